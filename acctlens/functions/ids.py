@@ -1,5 +1,7 @@
 """Cleaning of account ids."""
 
+from string import ascii_lowercase, digits
+
 from acctlens.functions.expressions import characters
 
 # The code points with Unicode's White_Space property.
@@ -20,8 +22,8 @@ _WHITE_SPACE = (
 _SEPARATORS = (0x001C, 0x001D, 0x001E, 0x001F)
 # Zero-width space, non-joiner and joiner, and the byte order mark.
 _INVISIBLE = (0x200B, 0x200C, 0x200D, 0xFEFF)
-# Anything other than visible ASCII without capitals. An id free of these is already clean.
-_NEEDS_CLEANING = r"[^!-@\[-~]"
+# Nearly all ids look like this. Java tests listed characters by table, and ranges by branching.
+_ALREADY_CLEAN = rf"\A[{ascii_lowercase}{digits}_-]*+\z"
 
 
 def strip_white_space(text: str) -> str:
@@ -44,4 +46,4 @@ def clean_id(raw: str) -> str:
     # The letter I is lowered by hand because a Turkish default locale would drop its dot.
     dotted = f"replace({stripped}, 'I', 'i')"
     lowered = f"reflect('com.ibm.icu.lang.UCharacter', 'toLowerCase', {dotted})"
-    return f"IF({raw} RLIKE r'{_NEEDS_CLEANING}', {lowered}, coalesce({raw}, ''))"
+    return f"IF({raw} NOT RLIKE r'{_ALREADY_CLEAN}', {lowered}, coalesce({raw}, ''))"

@@ -6,6 +6,8 @@ edges that a busy account would have anyway, so a payment processor does not fus
 into one community, as it would under plain label propagation.
 """
 
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +15,23 @@ from acctlens.functions.expressions import exprs
 from acctlens.graph.edges import Adjacency, mutual_edges
 from acctlens.operators.cohorts import label_accounts
 from acctlens.operators.ledger import active_accounts
-from acctlens.plans.ordering import running_totals
+from acctlens.plans.ordering import with_place
 from acctlens.plans.scratch import materialize, materialize_measured
 from acctlens.plans.skew import Salting
 
+# The percentage of nodes that may move in one sweep. If all moved at once, neighbours would swap.
+_MOVING_PERCENT = 60
+
 
 def _sweep(
     graph: Adjacency, members: DataFrame, node_count: int, total_weight: int, turn: int
 ) -> DataFrame:
-    """Let half of the nodes pick their best community. If all moved, neighbours would swap."""
+    """Let the nodes that are drawn for this ``turn`` pick their best community."""
     volumes = members.groupBy("community").agg(F.expr("sum(strength) AS volume"))
     placed = Salting.of(members, ["community"], at_most=node_count).join(members, volumes)
     offers = (
         graph.follow(placed.selectExpr("node AS src", "community", "volume"))
-        .where(f"pmod(xxhash64({turn // 2}, dst), 2) = {turn % 2}")
+        .where(f"pmod(xxhash64({turn}, dst), 100) < {_MOVING_PERCENT}")
         .selectExpr("dst AS node", "strength", "community", "volume", "weight", "false AS is_own")
     )
     others = "volume - IF(is_own, strength, 0)"
@@ -40,13 +45,13 @@ def _sweep(
     )
 
 
-def find_communities(edges: DataFrame, sweeps: tuple[int, ...] = (4, 2, 2, 2)) -> DataFrame:
+def find_communities(edges: DataFrame, sweeps: tuple[int, ...] = (4, 4, 3)) -> DataFrame:
     """``(node, community)`` for the nodes of symmetric ``(src, dst, weight)`` edges.
 
     ``sweeps`` gives the number of sweeps at each level. More of them refine the result.
     """
     edges, size = materialize_measured(edges, "count(*)")
-    levels = []
+    levels, turns = [], count()
     for level, sweep_count in enumerate(sweeps):
         saltings = {end: Salting.of(edges, [end], at_most=size) for end in ("src", "dst")}
         members, node_count, total_weight = materialize_measured(
@@ -58,7 +63,7 @@ def find_communities(edges: DataFrame, sweeps: tuple[int, ...] = (4, 2, 2, 2)) -
         )
         strengths = members.selectExpr("node AS dst", "strength")
         with Adjacency(saltings["dst"].join(edges.where("src != dst"), strengths)) as graph:
-            for turn in range(sweep_count if graph.size else 0):
+            for turn in islice(turns, sweep_count if graph.size else 0):
                 members = materialize(_sweep(graph, members, node_count, total_weight, turn))
         levels.append((members.select("node", "community"), node_count))
         if graph.size == 0 or level == len(sweeps) - 1:
@@ -99,12 +104,9 @@ def account_communities(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
             "count(*) AS community_size",
             "sum(label) AS alerted_accounts",
             "avg(label) AS alert_share",
-            "1 AS one",
         )
     )
     order = [F.desc("alert_share"), F.desc("community_size"), "community_id"]
-    ranked = running_totals(described, [], order, ["one"]).selectExpr(
-        "* EXCEPT (one, one_through, one_total)", "one_through AS community_rank"
-    )
+    ranked = with_place(described, order, "community_rank")
     salting = Salting.of(members, ["community"], at_most=size)
     return salting.join(members.drop("label"), ranked).drop("community")

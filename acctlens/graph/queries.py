@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acctlens.graph import communities, components, cycles, edges, reach
+from acctlens.graph import communities, components, cycles, diffusion, edges, reach
 from acctlens.operators.currency import convert_currency
 from acctlens.operators.screening import Watchlist
 from acctlens.sources.tables import Tables
@@ -53,7 +53,7 @@ def trace_funds(spark: SparkSession, sf_dir: str) -> DataFrame:
 def risk_propagation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score accounts by how much of the alerted accounts' traffic ends up with them."""
     tables = Tables(spark, sf_dir)
-    return reach.propagate_risk(tables.transfers, tables.alerts)
+    return diffusion.propagate_risk(tables.transfers, tables.alerts)
 
 
 def account_communities(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How far alerted accounts reach: by distance, along the flow of time, and by diffusion.
+"""How far alerted accounts reach, by distance and along the flow of time.
 
 Every step is stored, so a lost executor costs a part of one step at most.
 """
@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from acctlens.functions.clock import moment_of
 from acctlens.functions.expressions import exprs
-from acctlens.graph.edges import Adjacency, directed_edges, mutual_edges
-from acctlens.operators.cohorts import label_accounts
+from acctlens.graph.edges import Adjacency, mutual_edges
 from acctlens.operators.ledger import active_accounts
-from acctlens.plans.scratch import materialize, materialize_measured
-from acctlens.plans.skew import Salting, lookup_join
+from acctlens.plans.scratch import materialize_measured
+from acctlens.plans.skew import lookup_join
 
 
 def hops_to_alert(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -75,45 +74,3 @@ def trace_funds(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     return reached.selectExpr(
         "acct", "arrival.moment AS reached_second", "arrival.src AS reached_from"
     )
-
-
-def propagate_risk(
-    transfers: DataFrame, alerts: DataFrame, steps: int = 20, passed_on: float = 0.85
-) -> DataFrame:
-    """Personalised PageRank: spread a total risk of 1 from the alerted accounts along transfers.
-
-    In each step an account hands the share ``passed_on`` to its receivers, in proportion to the
-    number of transfers. Whatever is not handed on returns to the alerted accounts in equal parts.
-    """
-    edges, size = materialize_measured(directed_edges(transfers), "count(*)")
-    nodes, source_count = materialize_measured(
-        label_accounts(
-            edges.selectExpr("stack(2, src, weight, dst, 0L) AS (acct, sent)")
-            .groupBy("acct")
-            .agg(F.expr("sum(sent) AS sent")),
-            alerts,
-        ),
-        "count_if(label = 1)",
-    )
-    accounts = nodes.selectExpr("acct", "label = 1 AS is_source")
-    if source_count == 0:
-        return accounts.selectExpr("*", "0D AS risk")
-
-    senders = nodes.selectExpr("acct AS src", "sent")
-    shares = Salting.of(edges, ["src"], at_most=size).join(edges, senders)
-    sources = materialize(nodes.where("label = 1").selectExpr("acct AS src"))
-    # A source may have two rows, one for what it was sent and one for what returned to it.
-    held = sources.withColumn("risk", F.lit(1 / source_count))
-    with Adjacency(shares.selectExpr("src", "dst", "weight / sent AS share")) as graph:
-        for _ in range(steps):
-            received, in_flow = materialize_measured(
-                graph.follow(held)
-                .groupBy("dst")
-                .agg(F.expr(f"{passed_on!r}D * sum(risk * share) AS risk"))
-                .withColumnRenamed("dst", "src"),
-                "coalesce(sum(risk), 0D)",
-            )
-            returned = sources.withColumn("risk", F.lit((1 - in_flow) / source_count))
-            held = received.unionByName(returned)
-    risks = held.groupBy(F.expr("src AS acct")).agg(F.expr("sum(risk) AS risk"))
-    return accounts.join(risks, "acct", "left").fillna(0.0, ["risk"])

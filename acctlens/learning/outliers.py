@@ -3,17 +3,19 @@
 The score follows ECOD (Li et al., 2022). A value's surprise is minus the base-2 logarithm of the
 share of accounts that lie at least as far out on its side, so one account in 1,024 means 10 bits.
 Working on ranks makes amounts, counts and ratios comparable whatever their distributions.
-"""
 
-from math import ceil, log2
+Each account is compared with peers that are about as busy. Half of all legs at night is nothing
+special with two legs, and remarkable with forty.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctlens.plans.ordering import running_totals
-from acctlens.plans.scratch import materialize, materialize_measured
+from acctlens.functions.expressions import exprs
+from acctlens.plans.ordering import with_place
+from acctlens.plans.scratch import materialize
 from acctlens.plans.skew import lookup_join
-from acctlens.schemas import NUMERIC_FEATURES
+from acctlens.schemas import CATEGORICAL_FEATURES, FEATURES
 
 # Features of one family rise and fall together. Only a family's most surprising feature counts,
 # so that sheer size is not counted a dozen times over.
@@ -44,60 +46,62 @@ FAMILIES = {
     "currencies": ("ratio_twd", "ratio_usd", "ratio_other"),
 }
 
-# Surprise is measured in half bits, out to the tails that a quantile sketch still resolves.
-_STEPS_PER_BIT = 2
-_MOST_BITS = 15
-_QUANTILE_ACCURACY = 2 ** (_MOST_BITS + 1)
-
-
-def _tail_bits(name: str, cuts: list[float] | None) -> str:
-    """The surprise of a numeric feature, given ever further quantiles below and then above."""
-    if cuts is None:
-        return "0D"
-    steps = len(cuts) // 2
-    beyond = (
-        f"WHEN {name} >= double('{cuts[step]}') AND {name} <= double('{cuts[steps + step]}')"
-        f" THEN {step / _STEPS_PER_BIT}D"
-        for step in range(steps)
-    )
-    return f"CASE WHEN {name} IS NULL THEN 0D {' '.join(beyond)} ELSE {steps / _STEPS_PER_BIT}D END"
+# Peer groups: 1 leg, 2 to 3, 4 to 7, 8 to 15, 16 to 31, and 32 or more.
+_PEERS = "least(floor(log2(txn_count)), 5)"
+
+
+def _bin_of(name: str) -> str:
+    """Numbers fall into bins 1.6% wide, of which all doubles together fill fewer than 100,000."""
+    if name in CATEGORICAL_FEATURES:
+        return f"double(pmod(xxhash64({name}), 100000))"
+    return f"rint(64 * asinh(100 * {name}))"
+
+
+def _surprises(cells: DataFrame) -> DataFrame:
+    """The ``bits`` of each occupied bin of each feature. The middle of a distribution has none."""
+    categorical = ", ".join(str(list(FEATURES).index(name)) for name in CATEGORICAL_FEATURES)
+
+    def share(order: str) -> str:
+        own = "PARTITION BY peers, slot"
+        return f"sum(count) OVER ({own} ORDER BY {order}) / sum(count) OVER ({own})"
+
+    # Categories have no sides. What counts is the share of those that are no more common.
+    as_far_out = f"""IF(slot IN ({categorical}),
+        {share("count")}, least(1, 2 * {share("bin")}, 2 * {share("bin DESC")}))"""
+    histograms = cells.groupBy("peers", "slot", "bin").count()
+    return histograms.selectExpr("peers", "slot", "bin", f"log2(1 / {as_far_out}) AS bits")
 
 
 def unusual_accounts(features: DataFrame, reasons: int = 3) -> DataFrame:
-    """Every account's ``anomaly_score`` in bits, its ``place`` from 1, and its rarest features."""
-    accounts, count = materialize_measured(features, "count(*)")
-    steps = _STEPS_PER_BIT * min(_MOST_BITS, ceil(log2(max(count, 2))))
-    tails = [2 ** -(1 + step / _STEPS_PER_BIT) for step in range(steps - 1)]
-    levels = ", ".join(f"{level!r}D" for level in tails + [1 - tail for tail in tails])
-    quantiles = accounts.selectExpr(
-        *(
-            f"percentile_approx(double({name}), array({levels}), {_QUANTILE_ACCURACY})"
-            for name in NUMERIC_FEATURES
-        )
-    ).first()
-    bits = {name: _tail_bits(name, cuts) for name, cuts in zip(NUMERIC_FEATURES, quantiles)}
-    bits["channel_type_mode"] = "channel_bits"
-    channels = accounts.groupBy("channel_type_mode").agg(
-        F.expr(f"greatest(log2({count} / count(*)) - 1, 0D) AS channel_bits")
+    """Every account's ``place`` from 1, its ``anomaly_score`` in bits, and its rarest features.
+
+    A missing value is no surprise: it nearly always just means that the account has few legs.
+    """
+    bins = f"array({', '.join(map(_bin_of, FEATURES))}) AS bins"
+    binned = materialize(features.selectExpr("acct", f"{_PEERS} AS peers", bins))
+    cells = binned.selectExpr("acct", "peers", "posexplode(bins) AS (slot, bin)")
+    surprises = materialize(_surprises(cells.where("bin IS NOT NULL")))
+    per_feature = (
+        f"max(IF(slot = {slot}, coalesce(bits, 0D), 0D)) AS {name}"
+        for slot, name in enumerate(FEATURES)
     )
 
     def rarest(family: tuple[str, ...]) -> str:
         members = (f"struct({name} AS bits, '{name}' AS feature)" for name in family)
         return f"array_max(array({', '.join(members)}))"
 
+    found = f"sort_array(array({', '.join(map(rarest, FAMILIES.values()))}), false) AS found"
+    telling = f"slice(filter(found, family -> family.bits > 0), 1, {reasons})"
     scored = (
-        lookup_join(accounts, materialize(channels), ["channel_type_mode"])
-        .selectExpr("acct", *(f"{sql} AS {name}" for name, sql in bits.items()))
-        .selectExpr(
-            "acct", f"sort_array(array({', '.join(map(rarest, FAMILIES.values()))}), false) AS found"
-        )
+        lookup_join(cells, surprises, ["peers", "slot", "bin"], "left")
+        .groupBy("acct")
+        .agg(*exprs(*per_feature))
+        .selectExpr("acct", found)
         .selectExpr(
             "acct",
             "aggregate(found, 0D, (total, family) -> total + family.bits) AS anomaly_score",
-            f"array_join(slice(filter(found, family -> family.bits > 0), 1, {reasons}).feature, ', ')"
-            " AS rarest_features",
-            "1 AS one",
+            f"array_join({telling}.feature, ', ') AS rarest_features",
         )
     )
-    ranked = running_totals(materialize(scored), [], [F.desc("anomaly_score"), "acct"], ["one"])
-    return ranked.selectExpr("acct", "one_through AS place", "anomaly_score", "rarest_features")
+    ranked = with_place(scored, [F.desc("anomaly_score"), "acct"])
+    return ranked.select("acct", "place", "anomaly_score", "rarest_features")

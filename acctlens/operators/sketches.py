@@ -79,7 +79,9 @@ def estimate_hub_accounts(transfers: DataFrame, share: float = 0.001) -> DataFra
         .selectExpr("acct", f"spark_partition_id() % {_MERGE_TASKS} AS merger")
         .groupBy("merger")
         .agg(*exprs(f"approx_top_k_accumulate(acct, {tracked}) AS seen", "count(*) AS legs"))
-        .selectExpr(f"approx_top_k_combine(seen, {tracked}) AS seen", "sum(legs) AS total_legs")
+        # Without a grouping key Spark would combine empty partitions too, and fail on them.
+        .groupBy(F.lit(True))
+        .agg(*exprs(f"approx_top_k_combine(seen, {tracked}) AS seen", "sum(legs) AS total_legs"))
         .selectExpr("total_legs", f"inline(approx_top_k_estimate(seen, {ceil(2 / share)}))")
         .selectExpr("item AS acct", "count AS approx_legs", "total_legs")
         .where(f"approx_legs >= {0.75 * share!r}D * total_legs")

@@ -46,6 +46,12 @@ def running_totals(
     return ranged.join(offsets, cell).select(*rows.columns, *through, *totals)
 
 
+def with_place(rows: DataFrame, order: Sequence[Column | str], name: str = "place") -> DataFrame:
+    """Number all rows from 1, without passing them through one task."""
+    counted = running_totals(rows.withColumn("_row", F.lit(1)), [], order, ["_row"])
+    return counted.select(*rows.columns, F.col("_row_through").alias(name))
+
+
 def median_of(value: str, count: str) -> str:
     """The aggregate for an exact median, after ``running_totals`` of ``count`` by ``value``."""
     middle = (

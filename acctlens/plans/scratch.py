@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from acctlens import filesystem
 
+# Small row groups let a table that few tasks wrote be read by many.
+SPLITTABLE = {"parquet.block.size": str(16 * 2**20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -41,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").options(**SPLITTABLE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from acctlens.plans.scratch import scratch_folder
+from acctlens.plans.scratch import SPLITTABLE, scratch_folder
 
 # A backlog is worked off in batches of this size, so that a failure repeats no more than that.
 BATCH_BYTES = 256 * 2**30
@@ -91,6 +91,6 @@ def replay(job: StreamJob, *histories: Sequence[DataFrame]) -> DataFrame:
     streams = [read_landing(spark, path, parts[0].schema) for path, parts in zip(landings, histories)]
     for arrivals in zip(*histories, strict=True):
         for path, delivery in zip(landings, arrivals):
-            delivery.write.mode("append").parquet(path)
+            delivery.write.mode("append").options(**SPLITTABLE).parquet(path)
         job.catch_up(*streams)
     return job.result()
