@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,7 +15,8 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -39,6 +40,28 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample", "awkward and as if huge"])
+def tables_dir(request) -> str:
+    """Run a test on the sample tables, and again on odd rows with the plans for huge data."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    request.getfixturevalue("as_if_huge")
+    return request.getfixturevalue("awkward_dir")
+
+
+@pytest.fixture
+def file(tmp_path) -> Callable[[str, str], str]:
+    """Write a text file exactly as given and return its path."""
+
+    def write(name: str, body: str) -> str:
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(body.encode())
+        return str(path)
+
+    return write
+
+
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
     """Make small data take the plans of huge data: hubs, salts, many ranges and no broadcasts."""

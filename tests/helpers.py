@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,12 @@ def by_key(table: DataFrame, key: str = "acct") -> dict:
     return keyed
 
 
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]

@@ -1,44 +1,20 @@
 """Every query with a SQL definition must return what the definition does."""
 
-import importlib
-import inspect
-from pathlib import Path
-
 import pytest
 
-import acctlens
+from acctlens.catalog import ready_made_queries
 from acctlens.definitions import has_definition
-from tests.helpers import assert_rows, run_definition
-
-_MODULES = [
-    importlib.import_module(f"acctlens.{path.parent.name}.queries")
-    for path in sorted(Path(acctlens.__file__).parent.glob("*/queries.py"))
-]
+from tests.helpers import assert_rows, plan_of, run_definition
 
-defined_queries = pytest.mark.parametrize(
-    "query",
-    [
-        function
-        for module in _MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and has_definition(name)
-    ],
-)
+_UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
-def _check(query, spark, folder):
-    columns, expected = run_definition(query.__name__, folder)
-    result = query(spark, folder)
+@pytest.mark.parametrize("name", list(filter(has_definition, ready_made_queries())))
+def test_query_equals_its_definition(spark, tables_dir, name):
+    columns, expected = run_definition(name, tables_dir)
     assert expected, "the tables give this query nothing to do"
+    result = ready_made_queries()[name](spark, tables_dir)
+    plan = plan_of(result)
+    assert not [operator for operator in _UNWANTED_OPERATORS if operator in plan]
     assert result.dtypes == columns
     assert_rows(result, expected)
-
-
-@defined_queries
-def test_on_sample_tables(query, spark, sample_dir):
-    _check(query, spark, sample_dir)
-
-
-@defined_queries
-def test_on_awkward_tables_with_the_plans_for_huge_data(query, spark, awkward_dir, as_if_huge):
-    _check(query, spark, awkward_dir)
