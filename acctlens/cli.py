@@ -46,13 +46,18 @@ _OPTIONS = {
     "stop_after": {"choices": STAGES},
     "metric": {"choices": METRICS},
     "pos_weight": {"type": _pos_weight, "help": "a number, or auto"},
-    **dict.fromkeys(
-        ["valid_ratio", "threshold", "learning_rate", "row_share", "feature_share"], {"type": float}
-    ),
-    **dict.fromkeys(
-        ["max_rounds", "patience", "num_leaves", "max_depth", "min_child_samples", "max_bin", "seed"],
-        {"type": int},
-    ),
+    "valid_ratio": {"type": float, "help": "the share of accounts to hold out"},
+    "threshold": {"type": float, "help": "the probability from which an account is flagged"},
+    "learning_rate": {"type": float},
+    "max_rounds": {"type": int, "help": "the most trees to grow"},
+    "patience": {"type": int, "help": "the trees to grow after the best one before stopping"},
+    "num_leaves": {"type": int},
+    "max_depth": {"type": int},
+    "min_child_samples": {"type": int, "help": "the fewest rows in a leaf"},
+    "row_share": {"type": float, "help": "the share of rows that a tree sees"},
+    "feature_share": {"type": float, "help": "the share of features that a split considers"},
+    "max_bin": {"type": int},
+    "seed": {"type": int},
 }
 
 _LEARNER_OPTIONS = [field.name for field in fields(BoostingParams)]

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 Each package keeps them in its ``sql`` folder. They are written for clarity rather than scale, and
-the tests hold the Spark queries to them. ``${name}`` in a statement stands for the file of that name.
+the tests hold the Spark queries to them. ``${name}`` stands for the statement of that name.
 """
 
 import re

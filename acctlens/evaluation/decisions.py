@@ -8,7 +8,7 @@ from acctlens.functions.expressions import exprs
 from acctlens.operators.ledger import DIRECTED_AMOUNTS, to_legs
 from acctlens.plans.ordering import first_places
 from acctlens.plans.scratch import materialize
-from acctlens.plans.skew import flag_members, lookup_join
+from acctlens.plans.skew import AccountSet
 
 # Aggregates over decisions.
 DECISION_COUNTS = {"flagged": "count_if(label = 1)", "scored": "count(*)"}
@@ -39,9 +39,10 @@ def review_queue(
     """
     unalerted = scores.join(alerts.select("acct").distinct(), "acct", "left_anti")
     queue = materialize(first_places(unalerted, ["model_name"], [F.desc("prob"), "acct"], length))
-    legs = lookup_join(to_legs(transfers), queue.select("acct"), ["acct"], "left_semi")
+    legs = AccountSet(queue).own_rows(to_legs(transfers))
     flows = (
-        flag_members(legs, alerts, {"is_alerted": "partner"})
+        AccountSet(alerts)
+        .flag(legs, {"is_alerted": "partner"})
         .groupBy("acct")
         .agg(
             *exprs(

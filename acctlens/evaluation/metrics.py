@@ -16,7 +16,8 @@ ROC_AUC = """try_divide(
 _AVERAGE_PRECISION = """try_divide(
     sum(pos * (pos_through / (pos_through + neg_through))), sum(pos))"""
 _LOG_LOSS = """try_divide(
-    0 - sum(pos * ln(greatest(prob, 1e-15)) + neg * ln(greatest(1 - prob, 1e-15))), sum(pos + neg))"""
+    sum(0 - pos * ln(greatest(prob, 1e-15)) - neg * ln(greatest(1 - prob, 1e-15))),
+    sum(pos + neg))"""
 
 _QUANTILES = 1_000
 _QUANTILE_ACCURACY = 10_000

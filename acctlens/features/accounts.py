@@ -1,34 +1,35 @@
 """Feature tables for all accounts, a roster, one account, or the populations of a training run."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.features.aggregation import aggregate_features
 from acctlens.features.profiles import BATCH, ON_DEMAND, Profile
-from acctlens.operators.cohorts import flag_ends
 from acctlens.operators.ledger import account_statement, enrich, to_legs
 from acctlens.plans.scratch import small_table
-from acctlens.plans.skew import Salting, lookup_join
+from acctlens.plans.skew import AccountSet, Salting
 from acctlens.schemas import FEATURES
 
 
-def cohort_legs(legs: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The legs that belong to an account of the cohort."""
-    return lookup_join(legs, cohort.select("acct").distinct(), ["acct"], "left_semi")
-
-
 def account_features(
     transfers: DataFrame,
     rates: DataFrame,
     cohort: DataFrame | None = None,
     profile: Profile = BATCH,
+    latest: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row of features for every account with a transfer, or only for those of a cohort."""
+    """One row of features for every account with a transfer, or only for those of a cohort.
+
+    For each ``name: column`` in ``latest``, the account's greatest value of the column is added.
+    """
     if cohort is None:
         legs = to_legs(enrich(transfers, rates), profile.loops_once)
-    else:
-        legs = enrich(cohort_legs(to_legs(transfers, profile.loops_once), cohort), rates)
-    return aggregate_features(legs, profile)
+        return aggregate_features(legs, profile, latest=latest)
+    members = AccountSet(cohort)
+    legs = enrich(members.own_rows(to_legs(transfers, profile.loops_once)), rates)
+    return aggregate_features(legs, profile, latest=latest, costly=not members.is_small)
 
 
 def align_to_roster(features: DataFrame, roster: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def align_to_roster(features: DataFrame, roster: DataFrame) -> DataFrame:
 def roster_features(
     transfers: DataFrame, rates: DataFrame, roster: DataFrame, profile: Profile = ON_DEMAND
 ) -> DataFrame:
-    """The features of every roster entry. Only the roster's own legs are shuffled."""
+    """The features of every roster entry. Only the roster's own legs are aggregated."""
     return align_to_roster(account_features(transfers, rates, roster, profile), roster)
 
 
@@ -56,7 +57,7 @@ def single_account_features(
 
 
 def population_features(
-    transfers: DataFrame, rates: DataFrame, excluded: DataFrame | None, cohort: DataFrame | None
+    transfers: DataFrame, rates: DataFrame, excluded: AccountSet | None, cohort: AccountSet | None
 ) -> DataFrame:
     """The features to learn from and the features to score, told apart by ``to_predict``.
 
@@ -65,16 +66,17 @@ def population_features(
     """
     flagged, learns, predicts = transfers, "true", "false"
     if excluded is not None:
-        flagged = flag_ends(flagged, excluded, "excluded")
+        flagged = excluded.flag_ends(flagged, "excluded")
         learns = "NOT (from_excluded OR to_excluded)"
     if cohort is not None and cohort is excluded:
         predicts = "IF(is_out, from_excluded, to_excluded)"
     elif cohort is not None:
-        flagged = flag_ends(flagged, cohort, "wanted")
+        flagged = cohort.flag_ends(flagged, "wanted")
         predicts = "IF(is_out, from_wanted, to_wanted)"
     legs = (
         to_legs(enrich(flagged, rates))
         .selectExpr("*", "explode(array(false, true)) AS to_predict")
         .where(f"IF(to_predict, {predicts}, {learns})")
     )
-    return aggregate_features(legs, BATCH, ["acct", "to_predict"])
+    shuffled = any(members is not None and not members.is_small for members in (excluded, cohort))
+    return aggregate_features(legs, BATCH, ["acct", "to_predict"], costly=shuffled)

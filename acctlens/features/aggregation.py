@@ -19,6 +19,7 @@ from acctlens.functions.expressions import exprs
 from acctlens.operators.amounts import deviation, is_large, large_threshold, with_hub_thresholds
 from acctlens.operators.ledger import DIRECTED_COUNTS, amount_where
 from acctlens.operators.timelines import TRAILING_DAYS
+from acctlens.plans.scratch import materialize
 from acctlens.plans.skew import split_hubs
 from acctlens.schemas import FEATURES
 
@@ -61,15 +62,17 @@ def aggregate_features(
     profile: Profile,
     keys: Sequence[str] = ("acct",),
     latest: Mapping[str, str] | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """The features of each group of enriched legs. ``keys`` must include ``acct``.
 
     For each ``name: column`` in ``latest``, the group's greatest value of the column is added.
+    Legs that are ``costly``, because making them takes a shuffle, are stored and not made again.
     """
     latest = latest or {}
     legs = with_channel_of(legs.select(*keys, *LEG_COLUMNS, *latest.values()), profile)
     totals = [*_TOTALS, *(f"max({column}) AS {name}" for name, column in latest.items())]
-    ordinary, hubs = split_hubs(legs)
+    ordinary, hubs = split_hubs(materialize(legs) if costly else legs)
     summaries = _summarize_ordinary(ordinary, keys, totals)
     if hubs is not None:
         summaries = summaries.unionByName(_summarize_hubs(hubs, keys, totals))
@@ -80,7 +83,8 @@ def aggregate_features(
 
 def with_channel_of(legs: DataFrame, profile: Profile) -> DataFrame:
     """Give legs without a channel the one that the profile counts them under, if any."""
-    return legs.withColumn("channel_type", F.coalesce("channel_type", F.lit(profile.missing_channel)))
+    channel = F.coalesce("channel_type", F.lit(profile.missing_channel))
+    return legs.withColumn("channel_type", channel)
 
 
 def channel_usage(legs: DataFrame, keys: Sequence[str] = ("acct",)) -> DataFrame:
@@ -151,17 +155,19 @@ def _formulas(profile: Profile) -> dict[str, str]:
     ``calendar`` lists ``(day, legs, amt_twd)`` by ascending day. A day may have several entries.
     """
     outgoing = "greatest(outgoing_count, 1)" if profile.ratio_always_defined else "outgoing_count"
+    total = "coalesce(amount_sum, 0D)" if profile.total_defaults_to_zero else "amount_sum"
     fewest_amounts = 1 if profile.lone_amount_is_large else 2
 
     # The gaps between consecutive legs add up to the span of the calendar, and legs on one day are
     # 0 apart, so the steps between entries give all the squares.
     span = "(last_day - first_day)"
-    steps = "transform(calendar, (entry, i) -> double(entry.day) - calendar[greatest(i - 1, 0)].day)"
+    previous_day = "calendar[greatest(index - 1, 0)].day"
+    steps = f"transform(calendar, (entry, index) -> double(entry.day) - {previous_day})"
     squares = f"aggregate({steps}, 0D, (total, step) -> total + step * step)"
     gap_variance = f"greatest({squares} - pow({span}, 2) / gap_count, 0D) / (gap_count - 1)"
 
     formulas = {
-        "total_amt_twd": "coalesce(amount_sum, 0D)" if profile.total_defaults_to_zero else "amount_sum",
+        "total_amt_twd": total,
         "avg_amt_twd": "try_divide(amount_sum, amount_count)",
         "amt_twd_std": "IF(amount_count >= 2, spread, NULL)",
         "big_amt_count_twd": f"IF(amount_count >= {fewest_amounts}, large_count, 0)",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from acctlens.features.accounts import population_features
 from acctlens.operators.cohorts import label_accounts, split_accounts
 from acctlens.plans.scratch import materialize
+from acctlens.plans.skew import AccountSet
 
 
 class Datasets(NamedTuple):
@@ -33,9 +34,13 @@ def prepare_datasets(
     seed: int = 42,
 ) -> Datasets:
     """Compute all features once, then label them and hold out ``valid_ratio`` of the accounts."""
-    if cohort is not None and cohort.where("acct IS NOT NULL").isEmpty():
-        raise ValueError("the predict list names no account")
-    features = population_features(transfers, rates, excluded, cohort)
+    left_out = None if excluded is None else AccountSet(excluded)
+    wanted = None
+    if cohort is not None:
+        wanted = left_out if cohort is excluded else AccountSet(cohort)
+        if wanted.is_empty:
+            raise ValueError("the predict list names no account")
+    features = population_features(transfers, rates, left_out, wanted)
     stored = materialize(label_accounts(features, alerts))
     labelled = split_accounts(stored.where("NOT to_predict").drop("to_predict"), valid_ratio, seed)
     return Datasets(

@@ -53,7 +53,7 @@ def summary_by_label(labelled: DataFrame) -> DataFrame:
 def single_feature_auc(labelled: DataFrame) -> DataFrame:
     """The ROC-AUC of each numeric feature, taken as a score. Near 0 or 1 it hints at a leak.
 
-    Values are compared in single precision, so that noise in the last digits of a sum breaks no tie.
+    Values are compared in single precision, so that rounding noise in a sum breaks no tie.
     """
     values = _feature_values(labelled, "label").where("value IS NOT NULL")
     ranked = ranked_outcomes(values.selectExpr("*", "float(value) AS score"), ["feature"], "score")

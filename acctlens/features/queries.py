@@ -10,6 +10,7 @@ from acctlens.operators.cohorts import first_entry, label_accounts
 from acctlens.operators.screening import ENDS, normalize_ids
 from acctlens.plans.concurrency import run_together
 from acctlens.plans.scratch import scratch_folder
+from acctlens.plans.skew import AccountSet
 from acctlens.sources.batches import BatchTable
 from acctlens.sources.specs import parse_feature_specs
 from acctlens.sources.tables import Tables
@@ -98,6 +99,6 @@ def feature_label_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cohort_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how far the roster's features lie from those that the model is trained on."""
     tables = Tables(spark, sf_dir)
-    roster = tables.roster
+    roster = AccountSet(tables.roster)
     populations = accounts.population_features(tables.transfers, tables.rates, roster, roster)
     return diagnostics.population_drift(populations)

@@ -5,12 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acctlens.features.accounts import cohort_legs
-from acctlens.features.aggregation import aggregate_features
-from acctlens.features.profiles import BATCH
+from acctlens.features.accounts import account_features
 from acctlens.operators.cohorts import exclude_accounts
-from acctlens.operators.ledger import active_accounts, enrich, to_legs
-from acctlens.plans.scratch import materialize
+from acctlens.operators.ledger import active_accounts
+from acctlens.plans.scratch import materialize, scratch_scope
 from acctlens.sources.batches import BatchTable, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -19,9 +17,9 @@ log = logging.getLogger(__name__)
 class IncrementalFeatures:
     """A table with one row per account, kept current as numbered deliveries of transfers arrive.
 
-    Exact medians and distinct counts cannot be merged from totals, so the deliveries are kept, and
-    the accounts that a new one touches are recomputed from their history. Only their legs are
-    shuffled and only their rows are written. ``finish`` turns fresh features into the stored rows.
+    Exact medians and distinct counts cannot be merged from totals. So the deliveries are kept, and
+    the accounts that a new one touches are recomputed from their history: only their legs are
+    aggregated and only their rows are written. ``finish`` turns features into the rows to store.
     """
 
     def __init__(
@@ -44,16 +42,15 @@ class IncrementalFeatures:
         if not pending:
             log.info("delivery %d has been merged before", number)
             return
-        legs = to_legs(self.history.read(delivered))
-        if merged:
-            legs = cohort_legs(legs, materialize(active_accounts(self.history.read(pending))))
-        features = aggregate_features(
-            enrich(legs, self.rates), BATCH, latest={"last_load_day": "load_day"}
-        )
-        self.accounts.upsert(pending[-1], self.finish(features))
-
-    def read(self) -> DataFrame | None:
-        """The table after the last complete merge, or ``None`` before the first."""
+        with scratch_scope():
+            touched = materialize(active_accounts(self.history.read(pending))) if merged else None
+            features = account_features(
+                self.history.read(), self.rates, touched, latest={"last_load_day": "load_day"}
+            )
+            self.accounts.upsert(pending[-1], self.finish(features))
+
+    def read(self) -> DataFrame:
+        """The table after the last complete merge."""
         return self.accounts.read()
 
 

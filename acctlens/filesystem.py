@@ -1,5 +1,7 @@
 """Small files and folder listings on any storage that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -55,10 +57,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet and that goes away when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that did not exist, and return a function that removes it again.
+
+    If that is never called, the folder goes away when the application ends.
+    """
     storage, location = _resolve(spark, path)
     if storage.exists(location):
         raise FileExistsError(path)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
+
+    def remove() -> None:
+        storage.delete(location, True)
+        storage.cancelDeleteOnExit(location)
+
+    return remove

@@ -28,12 +28,11 @@ def first_line_of(body: str) -> str:
 def csv_fields(line: str) -> str:
     """The array of a line's unquoted fields, or null if a quote is left open.
 
-    ``from_csv`` cannot serve here: it needs the number of fields in advance and forgives open quotes.
+    ``from_csv`` would need the number of fields in advance, and it forgives open quotes.
     """
-    quoted = rf"""r'(?s)\A"({_INSIDE_QUOTES})"(.*)'"""
-    unquoted = f"""IF(startswith(field, '"'),
-        replace(regexp_extract(field, {quoted}, 1), '""', '"') || regexp_extract(field, {quoted}, 2),
-        field)"""
+    parts = rf"""r'(?s)\A"({_INSIDE_QUOTES})"(.*)'"""
+    inside, after = (f"regexp_extract(field, {parts}, {group})" for group in (1, 2))
+    unquoted = f"""IF(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
     return rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
         WHEN ',' || {line} RLIKE r'\A(?:,{_FIELD})++\z'

@@ -6,6 +6,7 @@ edges that a busy account would have anyway, so a payment processor does not fus
 into one community, as it would under plain label propagation.
 """
 
+from collections.abc import Iterable, Sequence
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from acctlens.functions.expressions import exprs
 from acctlens.graph.edges import Adjacency, mutual_edges
+from acctlens.graph.hierarchy import Hierarchy
 from acctlens.operators.cohorts import label_accounts
 from acctlens.operators.ledger import active_accounts
 from acctlens.plans.ordering import with_place
@@ -45,40 +47,32 @@ def _sweep(
     )
 
 
-def find_communities(edges: DataFrame, sweeps: tuple[int, ...] = (4, 4, 3)) -> DataFrame:
+def _move_nodes(edges: DataFrame, size: int, turns: Iterable[int]) -> DataFrame:
+    """Start every node in a community of its own, and make one sweep per turn."""
+    alone = edges.groupBy(*exprs("src AS node", "src AS community"))
+    members, node_count, total_weight = materialize_measured(
+        alone.agg(F.expr("sum(weight) AS strength")), "count(*)", "sum(strength)"
+    )
+    strengths = members.selectExpr("node AS dst", "strength")
+    between = Salting.of(edges, ["dst"], at_most=size).join(edges.where("src != dst"), strengths)
+    with Adjacency(between) as graph:
+        for turn in turns if graph.size else ():
+            members = materialize(_sweep(graph, members, node_count, total_weight, turn))
+    return members.selectExpr("node", "community AS parent")
+
+
+def find_communities(edges: DataFrame, sweeps: Sequence[int] = (4, 4, 3)) -> DataFrame:
     """``(node, community)`` for the nodes of symmetric ``(src, dst, weight)`` edges.
 
     ``sweeps`` gives the number of sweeps at each level. More of them refine the result.
     """
-    edges, size = materialize_measured(edges, "count(*)")
-    levels, turns = [], count()
-    for level, sweep_count in enumerate(sweeps):
-        saltings = {end: Salting.of(edges, [end], at_most=size) for end in ("src", "dst")}
-        members, node_count, total_weight = materialize_measured(
-            edges.groupBy(*exprs("src AS node", "src AS community")).agg(
-                F.expr("sum(weight) AS strength")
-            ),
-            "count(*)",
-            "coalesce(sum(strength), 1)",
-        )
-        strengths = members.selectExpr("node AS dst", "strength")
-        with Adjacency(saltings["dst"].join(edges.where("src != dst"), strengths)) as graph:
-            for turn in islice(turns, sweep_count if graph.size else 0):
-                members = materialize(_sweep(graph, members, node_count, total_weight, turn))
-        levels.append((members.select("node", "community"), node_count))
-        if graph.size == 0 or level == len(sweeps) - 1:
-            break
-        for end, salting in saltings.items():
-            edges = salting.join(edges, members.selectExpr(f"node AS {end}", f"community AS new_{end}"))
-        merged = edges.groupBy(*exprs("new_src AS src", "new_dst AS dst"))
-        edges, size = materialize_measured(merged.agg(F.expr("sum(weight) AS weight")), "count(*)")
-
-    found, _ = levels.pop()
-    for members, node_count in reversed(levels):
-        salting = Salting.of(members, ["community"], at_most=node_count)
-        joined = salting.join(members, found.toDF("community", "merged"))
-        found = joined.selectExpr("node", "merged AS community")
-    return found
+    hierarchy, turns = Hierarchy(), count()
+    for sweep_count in sweeps:
+        edges, size = materialize_measured(edges, "count(*)")
+        parents = _move_nodes(edges, size, islice(turns, sweep_count))
+        merged = hierarchy.contract(edges, size, parents)
+        edges = merged.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
+    return hierarchy.roots().withColumnRenamed("root", "community")
 
 
 def account_communities(transfers: DataFrame, alerts: DataFrame) -> DataFrame:

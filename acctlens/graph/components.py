@@ -1,20 +1,30 @@
 """Groups of accounts that are connected over paths of any length."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.functions.expressions import exprs
+from acctlens.graph.hierarchy import Hierarchy
 from acctlens.operators.cohorts import label_accounts
 from acctlens.operators.screening import Watchlist
 from acctlens.plans.scratch import materialize, materialize_measured
 from acctlens.plans.skew import Salting
 
 
-def _distinct_pairs(rows: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
-    pairs = rows.where(f"{one} != {other}").selectExpr(
-        f"least({one}, {other}) AS low", f"greatest({one}, {other}) AS high"
+def _distinct_pairs(edges: DataFrame) -> tuple[DataFrame, int]:
+    pairs = edges.where("src != dst").selectExpr("least(src, dst)", "greatest(src, dst)")
+    return materialize_measured(pairs.toDF("src", "dst").distinct(), "count(*)")
+
+
+def _lowest_neighbours(pairs: DataFrame, seed: int) -> DataFrame:
+    draws = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in ("node", "other"))
+    return (
+        pairs.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+        .groupBy("node")
+        .agg(F.expr(f"min(least({', '.join(draws)})).id AS parent"))
     )
-    return materialize_measured(pairs.distinct(), "count(*)")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,28 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     draws the lowest hash, and the groups become the next graph's nodes. The graph shrinks by a
     constant factor each time, so even a long chain needs only logarithmically many passes.
     """
-    edges, size = _distinct_pairs(links, "from_acct", "to_acct")
-    levels = []
-    while size:
-        draws = (f"struct(xxhash64({len(levels)}, {end}) AS draw, {end} AS id)" for end in "ab")
-        parents = (
-            edges.selectExpr("stack(2, low, high, high, low) AS (a, b)")
-            .groupBy(F.expr("a AS node"))
-            .agg(F.expr(f"min(least({', '.join(draws)})).id AS parent"))
-        )
-        levels.append((parents, 2 * size))
-        renamed = edges
-        for end in ("low", "high"):
-            names = parents.selectExpr(f"node AS {end}", f"parent AS {end}_parent")
-            renamed = Salting.of(edges, [end], at_most=size).join(renamed, names)
-        edges, size = _distinct_pairs(renamed, "low_parent", "high_parent")
-
-    roots = edges.selectExpr("low AS node", "high AS root").limit(0)
-    for parents, most_nodes in reversed(levels):
-        salting = Salting.of(parents, ["parent"], at_most=most_nodes)
-        joined = salting.join(parents, roots.withColumnRenamed("node", "parent"), "left")
-        roots = joined.selectExpr("node", "coalesce(root, parent) AS root")
-    return roots.withColumnRenamed("node", "acct")
+    hierarchy = Hierarchy()
+    pairs, size = _distinct_pairs(links.selectExpr("from_acct AS src", "to_acct AS dst"))
+    for seed in count():
+        parents = _lowest_neighbours(pairs, seed)
+        pairs, size = _distinct_pairs(hierarchy.contract(pairs, size, parents))
+        if size == 0:
+            break
+    return hierarchy.roots().withColumnRenamed("node", "acct")
 
 
 def _describe_groups(members: DataFrame, *aggregates: str) -> DataFrame:

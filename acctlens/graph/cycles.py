@@ -9,6 +9,8 @@ from acctlens.operators.cohorts import label_accounts
 from acctlens.plans.scratch import materialize, materialize_measured
 from acctlens.plans.skew import Salting
 
+_ROTATIONS = "array(src, dst, top), array(dst, top, src), array(top, src, dst)"
+
 
 def three_account_cycles(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """Every directed cycle over three accounts, starting from the smallest id.
@@ -52,10 +54,12 @@ def three_account_cycles(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     return (
         with_ends(ranked, payers, payees)
         .selectExpr("*", "explode(array_intersect(map_keys(payers), map_keys(payees))) AS top")
+        .selectExpr("*", f"least({_ROTATIONS}) AS ring")
         .selectExpr(
-            "least(array(src, dst, top), array(dst, top, src), array(top, src, dst)) AS ring",
+            "ring[0] AS acct_a",
+            "ring[1] AS acct_b",
+            "ring[2] AS acct_c",
             "least(weight, payees[top].weight, payers[top].weight) AS weakest_edge_count",
             "src_label + dst_label + payers[top].label AS alerted_members",
         )
-        .selectExpr("ring[0] AS acct_a", "ring[1] AS acct_b", "ring[2] AS acct_c", "* EXCEPT (ring)")
     )

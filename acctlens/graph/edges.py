@@ -7,7 +7,7 @@ from acctlens.functions.expressions import exprs
 from acctlens.operators.ledger import amount_where, to_legs
 from acctlens.plans.ordering import first_places
 from acctlens.plans.scratch import materialize_measured
-from acctlens.plans.skew import Salting, flag_members
+from acctlens.plans.skew import AccountSet, Salting
 
 
 def directed_edges(transfers: DataFrame) -> DataFrame:
@@ -32,10 +32,10 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame) -> None:
-        self.edges, self.size = materialize_measured(edges, "count(*)")
-        self._salting = Salting.of(self.edges, ["src"], at_most=self.size)
-        keys = self._salting.join_keys
-        self._layout = self._salting.spread(self.edges).repartition(*keys).sortWithinPartitions(*keys)
+        stored, self.size = materialize_measured(edges, "count(*)")
+        self._salting = Salting.of(stored, ["src"], at_most=self.size)
+        salted, keys = self._salting.spread(stored), self._salting.join_keys
+        self._layout = salted.repartition(*keys).sortWithinPartitions(*keys)
 
     def __enter__(self) -> "Adjacency":
         self._layout.persist()
@@ -69,7 +69,8 @@ def counterparty_flows(transfers: DataFrame) -> DataFrame:
         .groupBy(*exprs("least(from_acct, to_acct) AS low", "greatest(from_acct, to_acct) AS high"))
         .agg(*exprs(f"{flow('ascends')} AS up", f"{flow('NOT ascends')} AS down"))
         .selectExpr(
-            "stack(2, low, high, up, down, high, low, down, up) AS (from_acct, to_acct, along, back)"
+            "stack(2, low, high, up, down, high, low, down, up)"
+            " AS (from_acct, to_acct, along, back)"
         )
         .where("along.transfers > 0")
         .selectExpr(
@@ -86,7 +87,7 @@ def counterparty_flows(transfers: DataFrame) -> DataFrame:
 
 
 def top_counterparties(transfers: DataFrame, alerts: DataFrame, places: int = 3) -> DataFrame:
-    """Each account's most frequent partners, their share of its legs and whether they are alerted."""
+    """Each account's most frequent partners, their share of its legs and their alert status."""
     legs = to_legs(transfers).where("partner IS NOT NULL").select("acct", "partner")
     pairs = legs.groupBy("acct", "partner").agg(F.expr("count(*) AS leg_count"))
     totals = pairs.groupBy("acct").agg(F.expr("sum(leg_count) AS all_legs"))
@@ -95,4 +96,4 @@ def top_counterparties(transfers: DataFrame, alerts: DataFrame, places: int = 3)
         .join(totals, "acct")
         .selectExpr("acct", "place", "partner", "leg_count", "leg_count / all_legs AS leg_share")
     )
-    return flag_members(top, alerts, {"partner_alerted": "partner"}, skewed_like=legs)
+    return AccountSet(alerts).flag(top, {"partner_alerted": "partner"}, skewed_like=legs)

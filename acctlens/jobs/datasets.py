@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from acctlens.features.datasets import prepare_datasets
 from acctlens.plans.concurrency import run_together
+from acctlens.plans.scratch import scratch_scope
 from acctlens.sources.files import Source
 from acctlens.sources.lists import read_account_list, read_alerts
 from acctlens.sources.rates import read_rates
@@ -19,6 +20,7 @@ VALID = "account_features_valid"
 PREDICT = "account_features_predict"
 
 
+@scratch_scope()
 def build_datasets(
     spark: SparkSession,
     transfers: Source,
@@ -45,7 +47,9 @@ def build_datasets(
         cohort,
         valid_ratio,
     )
-    tables = {name: rows for name, rows in zip((TRAIN, VALID, PREDICT), datasets) if rows is not None}
+    tables = {TRAIN: datasets.train, VALID: datasets.valid}
+    if datasets.predict is not None:
+        tables[PREDICT] = datasets.predict
 
     def write(name: str) -> int:
         count = write_table(tables[name], out_dir, name, file_format)

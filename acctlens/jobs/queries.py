@@ -28,6 +28,11 @@ def _build(tables: Tables, predict: bool) -> str:
     return folder
 
 
+def _read_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    train, valid = (read_features(spark, f"{folder}/{name}") for name in (TRAIN, VALID))
+    return Datasets(train, valid, predict=None).labelled
+
+
 def _train(spark: SparkSession, folder: str) -> training.TrainingRun:
     stored = (f"{folder}/{TRAIN}", f"{folder}/{VALID}")
     return training.train_and_evaluate(spark, *stored, folder, params=SHORT_RUN)
@@ -43,18 +48,17 @@ def _score_from_transfers(tables: Tables, **subject) -> DataFrame:
 def build_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the train, validation and predict tables, and read them back as one."""
     folder = _build(Tables(spark, sf_dir), predict=True)
-    stored = Datasets(*(read_features(spark, f"{folder}/{name}") for name in (TRAIN, VALID, PREDICT)))
-    predict = stored.predict.selectExpr("*", "'predict' AS split", "int(NULL) AS label")
-    return stored.labelled.unionByName(predict).select("acct", "split", *FEATURES, "label")
+    predict = read_features(spark, f"{folder}/{PREDICT}").selectExpr("*", "'predict' AS split")
+    stored = _read_labelled(spark, folder).unionByName(predict, allowMissingColumns=True)
+    return stored.select("acct", "split", *FEATURES, "label")
 
 
 def train_and_evaluate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a model. Give its score for every labelled account, and its grades."""
     folder = _build(Tables(spark, sf_dir), predict=False)
     model, _, metrics = _train(spark, folder)
-    stored = Datasets(*(read_features(spark, f"{folder}/{name}") for name in (TRAIN, VALID)), None)
     grades = ("roc_auc", "average_precision", "f1")
-    return model.score(stored.labelled).select(
+    return model.score(_read_labelled(spark, folder)).select(
         "acct",
         "split",
         "label",

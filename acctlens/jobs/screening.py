@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from acctlens.operators.screening import Watchlist, route_summary
-from acctlens.plans.scratch import materialize_measured
+from acctlens.plans.scratch import materialize_measured, scratch_scope
 from acctlens.sources.batches import BatchTable
 from acctlens.sources.files import Source
 from acctlens.sources.lists import read_account_list
@@ -28,6 +28,7 @@ class ScreeningSummary(NamedTuple):
     check_sum: int
 
 
+@scratch_scope()
 def screen_transactions(
     spark: SparkSession,
     transfers: Source,

@@ -60,14 +60,9 @@ def _auc_by_round(ensemble: GBTClassificationModel, valid: DataFrame) -> Iterato
         margins = []
         for tree, weight in trees[start : start + _TREES_PER_PASS]:
             margins.append(f"margin_{len(margins)}")
-            margin = f"margin + {weight!r}D * prediction"
-            rows = (
-                tree.setFeaturesCol(VECTOR)
-                .transform(rows)
-                .selectExpr(
-                    "* EXCEPT (margin, prediction)", f"{margin} AS margin", f"{margin} AS {margins[-1]}"
-                )
-            )
+            added = tree.setFeaturesCol(VECTOR).transform(rows)
+            margin = F.expr(f"margin + {weight!r}D * prediction")
+            rows = added.withColumns({"margin": margin, margins[-1]: margin}).drop("prediction")
         by_round = rows.selectExpr(
             "label", f"posexplode(array({', '.join(margins)})) AS (iteration, margin)"
         )

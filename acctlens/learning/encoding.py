@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from math import ceil
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.functions.expressions import identifier
@@ -47,21 +47,28 @@ class Encoder:
         """
         self.spec.check(table)
         slots = [f"_slot_{index}" for index in range(len(self.spec.features))]
-        columns = []
-        for index, name in enumerate(self.spec.features):
-            if index < len(self.spec.numeric):
-                number = f"nanvl(double({identifier(name)}), NULL)"
-                bounded = f"float(greatest(least({number}, {_LARGEST}), -{_LARGEST}))"
-                columns.append(F.expr(f"nvl2({number}, {bounded}, {_MISSING}) AS {slots[index]}"))
-            else:
-                known = F.lit(self.categories[name]).cast("array<string>")
-                place = F.array_position(known, F.expr(f"string({identifier(name)})"))
-                nominal = {"type": "nominal", "num_vals": max(2, len(self.categories[name]) + 1)}
-                code = F.coalesce(place, F.lit(0)).cast("double")
-                columns.append(code.alias(slots[index], metadata={"ml_attr": nominal}))
+        numeric = len(self.spec.numeric)
+        columns = [
+            *map(_number, self.spec.numeric, slots),
+            *map(self._category, self.spec.categorical, slots[numeric:]),
+        ]
         assembler = VectorAssembler(inputCols=slots, outputCol=VECTOR)
         return assembler.transform(table.select("*", *columns)).drop(*slots)
 
+    def _category(self, name: str, slot: str) -> Column:
+        known = self.categories[name]
+        if not known:
+            return F.lit(0.0).alias(slot)
+        place = F.array_position(F.lit(known), F.expr(f"string({identifier(name)})"))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
+        return F.coalesce(place, F.lit(0.0)).alias(slot, metadata=nominal)
+
+
+def _number(name: str, slot: str) -> Column:
+    number = f"nanvl(double({identifier(name)}), NULL)"
+    bounded = f"float(greatest(least({number}, {_LARGEST}), -{_LARGEST}))"
+    return F.expr(f"nvl2({number}, {bounded}, {_MISSING}) AS {slot}")
+
 
 def arrange(rows: DataFrame, row_count: int, identity: Sequence[str]) -> DataFrame:
     """Partition and order rows by their content, so that a seeded learner repeats its result."""

@@ -14,6 +14,7 @@ from acctlens.plans.scratch import small_table
 from acctlens.plans.skew import lookup_join
 
 _ACCOUNTS_PER_SHUFFLE = 1_000
+_UNSHUFFLED = -1
 
 
 def gain_shares(model: RiskModel) -> list[float]:
@@ -29,7 +30,8 @@ def feature_importance(model: RiskModel, valid: DataFrame) -> DataFrame:
     neighbour in the circle. That is a true permutation, and it needs no global order.
     """
     features, shares = model.spec.features, gain_shares(model)
-    used = {index: identifier(features[index]) for index, share in enumerate(shares) if share > 0}
+    # Shuffling a feature that no tree splits on cannot change a score.
+    worth_trying = [_UNSHUFFLED, *(index for index, share in enumerate(shares) if share > 0)]
     circles = valid.count() // _ACCOUNTS_PER_SHUFFLE + 1
     seat = f"xxhash64('shuffle', {model.params.seed}L, acct)"
     circle = f"OVER (PARTITION BY pmod(seat, {circles}) ORDER BY seat, acct)"
@@ -37,7 +39,7 @@ def feature_importance(model: RiskModel, valid: DataFrame) -> DataFrame:
     variants = (
         valid.selectExpr("*", f"{seat} AS seat", f"struct({', '.join(columns)}) AS own")
         .selectExpr("*", f"coalesce(lead(own) {circle}, first(own) {circle}) AS other")
-        .selectExpr("*", f"explode(array({', '.join(map(str, [-1, *used]))})) AS shuffled")
+        .selectExpr("*", f"explode(array({', '.join(map(str, worth_trying))})) AS shuffled")
         .selectExpr(
             "shuffled",
             f"{identifier(model.spec.label)} AS label",
@@ -49,12 +51,13 @@ def feature_importance(model: RiskModel, valid: DataFrame) -> DataFrame:
     )
     graded = score_metrics(model.score(variants), ["shuffled"])
     areas = dict(graded.select("shuffled", "roc_auc").collect())
-    base = areas.get(-1)
-    return small_table(
-        valid.sparkSession,
-        [(name, shares[index], base, areas.get(index, base)) for index, name in enumerate(features)],
-        "feature string, gain_share double, base_auc double, shuffled_auc double",
+    base = areas.get(_UNSHUFFLED)
+    rows = (
+        (name, share, base, areas.get(index, base))
+        for index, (name, share) in enumerate(zip(features, shares))
     )
+    schema = "feature string, gain_share double, base_auc double, shuffled_auc double"
+    return small_table(valid.sparkSession, rows, schema)
 
 
 def _leaf_pushes(nodes: dict[int, Row], at: int, pushes: Counter) -> Iterator[Counter]:
@@ -69,6 +72,23 @@ def _leaf_pushes(nodes: dict[int, Row], at: int, pushes: Counter) -> Iterator[Co
         yield from _leaf_pushes(nodes, child, onward)
 
 
+def _leaf_credits(spark: SparkSession, model_dir: str, model: RiskModel) -> tuple[float, DataFrame]:
+    """The log-odds before any split, and what reaching each leaf adds to it, feature by feature."""
+    # MLlib's margin is half of the log-odds.
+    weights = [2 * weight for weight in model.ensemble.treeWeights]
+    trees = [{} for _ in weights]
+    for row in spark.read.parquet(f"{model_dir}/{MODEL}/data").collect():
+        trees[row.treeID][row.nodeData.id] = row.nodeData
+    base = sum(weight * nodes[0].prediction for nodes, weight in zip(trees, weights))
+    credits = (
+        (tree, leaf, slot, weights[tree] * push)
+        for tree, nodes in enumerate(trees)
+        for leaf, pushes in enumerate(_leaf_pushes(nodes, 0, Counter()))
+        for slot, push in pushes.items()
+    )
+    return base, small_table(spark, credits, "tree int, leaf int, slot int, push double")
+
+
 def explain_scores(
     spark: SparkSession, model_dir: str, features: DataFrame, places: int = 5
 ) -> DataFrame:
@@ -79,23 +99,7 @@ def explain_scores(
     and ``other_contribution`` add up to the log-odds of ``prob`` exactly.
     """
     model = RiskModel.load(spark, model_dir)
-    # MLlib's margin is half of the log-odds.
-    weights = [2 * weight for weight in model.ensemble.treeWeights]
-    trees = [{} for _ in weights]
-    for row in spark.read.parquet(f"{model_dir}/{MODEL}/data").collect():
-        trees[row.treeID][row.nodeData.id] = row.nodeData
-    base = sum(weight * nodes[0].prediction for nodes, weight in zip(trees, weights))
-    credits = small_table(
-        spark,
-        (
-            (tree, leaf, slot, weights[tree] * push)
-            for tree, nodes in enumerate(trees)
-            for leaf, pushes in enumerate(_leaf_pushes(nodes, 0, Counter()))
-            for slot, push in pushes.items()
-        ),
-        "tree int, leaf int, slot int, push double",
-    )
-
+    base, credits = _leaf_credits(spark, model_dir, model)
     model.ensemble.setLeafCol("_leaves")
     names = model.spec.features
     values = F.array(*(F.expr(f"string({identifier(name)})") for name in names))

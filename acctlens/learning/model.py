@@ -47,7 +47,7 @@ class RiskModel:
         return scored.withColumn(name, positive).drop(VECTOR, "_probability")
 
     def save(self, out_dir: str) -> None:
-        """Replace ``<out_dir>/model``. The description goes last, so half a model cannot be loaded."""
+        """Replace ``<out_dir>/model``. The description goes last, so half a model never loads."""
         writer = self.ensemble.write().overwrite()
         writer.save(f"{out_dir}/{MODEL}")
         description = {

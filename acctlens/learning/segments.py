@@ -22,6 +22,32 @@ _TRAITS = {
     "night": f"count_if({IS_NIGHT}) / count(*)",
     "domestic": "count_if(currency_type = 'TWD') / count(*)",
 }
+_AXES = range(len(_TRAITS))
+
+
+def _cluster(accounts: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add ``point``, the standardised traits, and the ``cluster`` that it belongs to."""
+    means = ", ".join(f"coalesce(avg({name}), 0D)" for name in _TRAITS)
+    scales = ", ".join(f"IF(min({name}) < max({name}), 1 / std({name}), 0D)" for name in _TRAITS)
+    accounts, count, means, scales = materialize_measured(
+        accounts, "count(*)", f"array({means})", f"array({scales})"
+    )
+    standard = map("({} - {!r}D) * {!r}D".format, _TRAITS, means, scales)
+    points = accounts.selectExpr("acct", "label", f"array({', '.join(standard)}) AS point")
+    if not any(scales):
+        return points.withColumn("cluster", F.lit(0))
+    points = points.withColumn(VECTOR, array_to_vector("point"))
+    learner = KMeans(
+        featuresCol=VECTOR,
+        predictionCol="cluster",
+        k=segments,
+        seed=seed,
+        maxIter=50,
+        tol=0.01,
+        # The block solver fails when there are fewer distinct points than clusters.
+        solver="row",
+    )
+    return learner.fit(arrange(points, count, ["acct"])).transform(points)
 
 
 def account_segments(
@@ -31,35 +57,27 @@ def account_segments(
 
     Segments are numbered from 0 by falling size. The alerts only describe them afterwards.
     """
-    legs = to_legs(transfers.selectExpr("*", f"{hour_of('txn_time')} AS txn_hour"))
-    traits = legs.groupBy("acct").agg(*exprs(*(f"{sql} AS {name}" for name, sql in _TRAITS.items())))
-    accounts, count, *moments = materialize_measured(
-        label_accounts(traits, alerts),
-        "count(*)",
-        *(f"coalesce(avg({name}), 0D)" for name in _TRAITS),
-        *(f"IF(min({name}) < max({name}), 1 / stddev_samp({name}), 0D)" for name in _TRAITS),
+    traits = (
+        to_legs(transfers.selectExpr("*", f"{hour_of('txn_time')} AS txn_hour"))
+        .groupBy("acct")
+        .agg(*exprs(*(f"{sql} AS {name}" for name, sql in _TRAITS.items())))
     )
-    means, scales = moments[: len(_TRAITS)], moments[len(_TRAITS) :]
-    standard = (f"({name} - {m!r}D) * {s!r}D" for name, m, s in zip(_TRAITS, means, scales))
-    points = accounts.selectExpr("acct", "label", f"array({', '.join(standard)}) AS point")
-    points = points.withColumn(VECTOR, array_to_vector("point"))
-
-    if any(scales):
-        learner = KMeans(featuresCol=VECTOR, predictionCol="cluster", k=segments, seed=seed)
-        assigned = learner.setMaxIter(50).setTol(0.01).fit(arrange(points, count, ["acct"])).transform(points)
-    else:
-        assigned = points.withColumn("cluster", F.lit(0))
+    assigned = _cluster(label_accounts(traits, alerts), segments, seed)
 
-    axes = range(len(_TRAITS))
-    centre = f"array({', '.join(f'avg(point[{axis}])' for axis in axes)}) AS centre"
+    centre = f"array({', '.join(f'avg(point[{axis}])' for axis in _AXES)})"
     clusters = assigned.groupBy("cluster").agg(*exprs(centre, "count(*) AS size", "avg(label)"))
     by_size = sorted(clusters.collect(), key=lambda cluster: (-cluster.size, cluster.cluster))
     described = small_table(
         transfers.sparkSession,
         [(number, *cluster) for number, cluster in enumerate(by_size)],
-        "segment int, cluster int, centre array<double>, segment_size long, segment_alert_rate double",
+        "segment int, cluster int, centre array<double>, size long, alert_rate double",
     )
-    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)
+    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in _AXES)
+    # The broadcast has one row per segment.
     return assigned.join(F.broadcast(described), "cluster").selectExpr(
-        "acct", "segment", f"sqrt({squares}) AS distance", "segment_size", "segment_alert_rate"
+        "acct",
+        "segment",
+        f"sqrt({squares}) AS distance",
+        "size AS segment_size",
+        "alert_rate AS segment_alert_rate",
     )

@@ -54,13 +54,15 @@ class Trainer:
         if not spec.features:
             raise ValueError("the feature spec lists no feature")
         self.positives, self.negatives = class_balance(train, spec)
-        if self.positives + self.negatives == 0:
+        row_count = self.positives + self.negatives
+        if row_count == 0:
             raise ValueError("there are no rows to train on")
         valid_classes = (0, 0) if valid is None else class_balance(valid, spec)
         self.can_rank = all(valid_classes)
-        self.encoder = Encoder.fit(train, spec, max_bin)
+        # MLlib uses no more bins than it has rows.
+        self.encoder = Encoder.fit(train, spec, min(max_bin, row_count))
         identity = [name for name in spec.id_cols if name in train.columns] or train.columns
-        self._train = self._encoded(arrange(train, self.positives + self.negatives, identity))
+        self._train = self._encoded(arrange(train, row_count, identity))
         self._valid = self._encoded(valid) if any(valid_classes) else None
         # MLlib cuts the lineage of its residuals only if the context has a checkpoint folder.
         shared_folder(train.sparkSession)
@@ -109,7 +111,9 @@ class Trainer:
             fits.append(Fit(RiskModel(self.encoder, kept, used, pos_weight), curve))
         return fits
 
-    def _grow(self, params: BoostingParams, pos_weight: float, rounds: int) -> GBTClassificationModel:
+    def _grow(
+        self, params: BoostingParams, pos_weight: float, rounds: int
+    ) -> GBTClassificationModel:
         learner = GBTClassifier(
             featuresCol=VECTOR,
             weightCol="weight",
@@ -129,8 +133,6 @@ class Trainer:
 
 def _first_trees(ensemble: GBTClassificationModel, count: int) -> GBTClassificationModel:
     """The first trees as a model of their own. Only the JVM API has this constructor."""
-    if count == ensemble.getNumTrees:
-        return ensemble
     jvm, whole = SparkContext._jvm, ensemble._java_obj
     shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
         ensemble.uid, whole.trees()[:count], whole.treeWeights()[:count]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.plans.scratch import materialize_measured
-from acctlens.plans.skew import flag_members
+from acctlens.plans.skew import AccountSet
 
 _HISTOGRAM_BITS = 12
 _MOST_SORTED_DRAWS = 10_000
@@ -19,14 +19,9 @@ def first_entry(roster: DataFrame) -> str | None:
     return entry.acct if entry else None
 
 
-def flag_ends(transfers: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    """Add ``from_<name>`` and ``to_<name>``: whether that end is one of the members."""
-    return flag_members(transfers, members, {f"from_{name}": "from_acct", f"to_{name}": "to_acct"})
-
-
 def cohort_transactions(transfers: DataFrame, cohort: DataFrame) -> DataFrame:
     """The transfers with at least one end in the cohort, each as often as it was given."""
-    flagged = flag_ends(transfers, cohort, "member")
+    flagged = AccountSet(cohort).flag_ends(transfers, "member")
     return flagged.where("from_member OR to_member").drop("from_member", "to_member")
 
 
@@ -34,7 +29,7 @@ def exclude_transactions(transfers: DataFrame, excluded: DataFrame | None) -> Da
     """The transfers with neither end excluded; all of them without a list."""
     if excluded is None:
         return transfers
-    flagged = flag_ends(transfers, excluded, "member")
+    flagged = AccountSet(excluded).flag_ends(transfers, "member")
     return flagged.where("NOT (from_member OR to_member)").drop("from_member", "to_member")
 
 

@@ -64,12 +64,10 @@ def revalue_turnover(legs: DataFrame, rates: DataFrame, sheets: DataFrame) -> Da
     def revalue(index: int) -> DataFrame:
         some = by_sheet.where(f"pmod(hash(file_name), {passes}) = {index}")
         carried = some.selectExpr("collect_list(struct(file_name, factors))").scalar()
+        factor = "coalesce(try_element_at(sheet.factors, currency_type), 1D)"
+        valued = f"transform(sheets, sheet -> struct(sheet.file_name, txn_amt * {factor}))"
         return turnover.withColumn("sheets", carried).selectExpr(
-            "acct",
-            "amt_twd",
-            """inline(transform(sheets, sheet -> named_struct(
-                'file_name', sheet.file_name,
-                'sheet_twd', txn_amt * coalesce(try_element_at(sheet.factors, currency_type), 1D))))""",
+            "acct", "amt_twd", f"inline({valued}) AS (file_name, sheet_twd)"
         )
 
     return (

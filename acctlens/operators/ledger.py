@@ -13,7 +13,7 @@ DIRECTED_COUNTS = ("count_if(is_in) AS incoming_count", "count_if(is_out) AS out
 
 
 def amount_where(condition: str = "true") -> str:
-    """The aggregate that adds the known ``amt_twd`` of the rows that qualify, 0 if there are none."""
+    """The aggregate that adds the known ``amt_twd`` of the rows that qualify; 0 if none."""
     return f"coalesce(sum(IF({condition}, amt_twd, NULL)), 0D)"
 
 
@@ -58,7 +58,7 @@ def active_accounts(transfers: DataFrame) -> DataFrame:
 
 
 def account_statement(transfers: DataFrame, acct: str | None) -> DataFrame:
-    """The transfers of one account, marked ``in``, ``out`` or ``loop``. The scan does the filtering."""
+    """The transfers of one account, marked ``in``, ``out`` or ``loop``."""
     sends, receives = F.col("from_acct") == acct, F.col("to_acct") == acct
     direction = F.when(sends & receives, "loop").when(sends, "out").otherwise("in")
     return transfers.where(sends | receives).withColumn("direction", direction)

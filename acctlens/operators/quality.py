@@ -1,14 +1,13 @@
 """Audits of the defects in transfers that change features and routes without raising an error."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from acctlens.functions.clock import is_valid_time
 from acctlens.functions.expressions import exprs
 from acctlens.functions.ids import clean_id
-from acctlens.operators.cohorts import flag_ends
 from acctlens.operators.currency import with_quoted_factor
 from acctlens.operators.ledger import amount_where, to_legs
+from acctlens.plans.skew import AccountSet
 from acctlens.schemas import TRANSFER
 
 _DEFECTS = {
@@ -84,7 +83,7 @@ def spelling_audit(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def exclusion_impact(transfers: DataFrame, excluded: DataFrame) -> DataFrame:
     """The history, in TWD, that other accounts lose with the excluded accounts' transfers."""
-    legs = to_legs(flag_ends(transfers, excluded, "excluded"))
+    legs = to_legs(AccountSet(excluded).flag_ends(transfers, "excluded"))
     lost = "from_excluded OR to_excluded"
     return (
         legs.where("NOT IF(is_out, from_excluded, to_excluded)")

@@ -1,16 +1,17 @@
-"""Screening transfers against a watchlist. Ids are cleaned on both sides before they are compared."""
+"""Screening transfers against a watchlist. Ids on both sides are cleaned first."""
 
 import logging
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.functions.expressions import exprs
 from acctlens.functions.ids import clean_id
-from acctlens.operators.cohorts import flag_ends
 from acctlens.operators.ledger import amount_where, to_legs
 from acctlens.plans.scratch import materialize_measured
+from acctlens.plans.skew import AccountSet
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,9 @@ _ROUTE = """CASE WHEN from_listed AND to_listed THEN 'both'
                  ELSE 'neither' END"""
 
 
-def normalize_ids(rows: DataFrame, columns: Sequence[str], blank_as_null: bool = False) -> DataFrame:
+def normalize_ids(
+    rows: DataFrame, columns: Sequence[str], blank_as_null: bool = False
+) -> DataFrame:
     """Replace id columns by their canonical spelling. A missing id becomes empty text, or null."""
     cleaned = rows.withColumns({name: F.expr(clean_id(name)) for name in columns})
     if blank_as_null:
@@ -64,13 +67,17 @@ class Watchlist:
     def from_alerts(cls, alerts: DataFrame) -> "Watchlist":
         return cls(normalize_ids(alerts.select("acct"), ["acct"]).where("acct != ''").distinct())
 
+    @cached_property
+    def _accounts(self) -> AccountSet:
+        return AccountSet(self.entries)
+
     def route(self, transfers: DataFrame) -> DataFrame:
         """Clean both ids of each transfer and add ``route``: which of its ends are listed."""
         return self.route_cleaned(normalize_ids(transfers, ENDS))
 
     def route_cleaned(self, transfers: DataFrame) -> DataFrame:
         """Add ``route`` to transfers whose ids have been cleaned already."""
-        flagged = flag_ends(transfers, self.entries, "listed")
+        flagged = self._accounts.flag_ends(transfers, "listed")
         return flagged.selectExpr("* EXCEPT (from_listed, to_listed)", f"{_ROUTE} AS route")
 
 

@@ -89,7 +89,7 @@ def estimate_hub_accounts(transfers: DataFrame, share: float = 0.001) -> DataFra
 
 
 def estimate_large_amount_counts(transfers: DataFrame) -> DataFrame:
-    """Count each account's large ``amt_twd`` exactly, against a threshold from a sketched median."""
+    """Count each account's large ``amt_twd`` against a threshold from a sketched median."""
     amounts = to_legs(transfers.where("amt_twd IS NOT NULL")).select("acct", "amt_twd")
     thresholds = (
         amounts.groupBy("acct")

@@ -95,7 +95,8 @@ def fan_in_peaks(transfers: DataFrame, span: int = 7) -> DataFrame:
     )
     steps = payments.selectExpr(
         "acct",
-        "stack(2, day, 1, received, is_new, leaves, -1, 0L, false) AS (day, step, received, is_new)",
+        "stack(2, day, 1, received, is_new, leaves, -1, 0L, false)"
+        " AS (day, step, received, is_new)",
     )
     windows = (
         steps.groupBy("acct", "day")

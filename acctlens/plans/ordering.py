@@ -15,7 +15,7 @@ def running_totals(
     """Add ``<amount>_through``, the sum up to and including each row, and ``<amount>_total``.
 
     Each group of ``keys`` is cut into ranges of ``order``. Sums run inside a range and start from
-    the totals of the ranges before it, so the only window over a whole group sees one row per range.
+    the totals of the ranges before it, so the one window over a whole group sees a row per range.
     ``keys`` must not be null, and ``order`` must tell the rows of a group apart.
     """
     group = [*keys] or ["_everything"]

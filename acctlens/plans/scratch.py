@@ -1,7 +1,9 @@
 """Intermediate tables on shared storage, which outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -15,6 +17,8 @@ from acctlens import filesystem
 # Small row groups let a table that few tasks wrote be read by many.
 SPLITTABLE = {"parquet.block.size": str(16 * 2**20)}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -30,12 +34,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder on shared storage that lasts until the application ends."""
+    """A new shared folder that lasts as long as its ``scratch_scope``, or else the application."""
     path = f"{shared_folder(spark)}/acctlens-{purpose}-{uuid4().hex}"
-    filesystem.make_temporary_folder(spark, path)
+    remove = filesystem.make_temporary_folder(spark, path)
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that were made in it.
+
+    For work that stores its result elsewhere, so that a job that runs for months leaves nothing.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
@@ -59,7 +76,7 @@ def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few Python rows. Going through Arrow keeps Python workers out of the plan."""
+    """A DataFrame of a few Python rows. By way of Arrow, it needs no Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

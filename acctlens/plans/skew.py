@@ -89,10 +89,6 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    return measured_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -100,47 +96,62 @@ def lookup_join(
 
     The table is read twice, so materialize it first if it is costly.
     """
-    if _fits_broadcast(table):
+    if measured_bytes(table) <= settings.broadcast_bytes(table.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return Salting.of(rows, keys).join(rows, table, how)
 
 
-def flag_members(
-    rows: DataFrame,
-    members: DataFrame,
-    flags: Mapping[str, str],
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
-    """For each ``flag: column``, add whether the column's value is among ``members.acct``.
+class AccountSet:
+    """The non-null values of a table's column ``acct``, for matching against skewed rows.
 
-    Null is never a member, and repeated members add no rows. If ``rows`` are costly to sample,
-    ``skewed_like`` names a cheaper table with the same hot values in the same columns.
+    The set is measured once. If it ``is_small`` it is broadcast, and otherwise joined with salt.
     """
-    members = members.select("acct").where("acct IS NOT NULL")
-    small = _fits_broadcast(members)
-    members = members.distinct()
-    flagged = rows
-    for flag, column in flags.items():
-        table = members.selectExpr(f"acct AS {column}", f"true AS {flag}")
-        if small:
-            flagged = flagged.join(F.broadcast(table), column, "left")
-        else:
-            salting = Salting.of(rows if skewed_like is None else skewed_like, [column])
-            flagged = salting.join(flagged, table, "left")
-    return flagged.selectExpr(
-        *map(identifier, rows.columns), *(f"{flag} IS NOT NULL AS {flag}" for flag in flags)
-    )
+
+    def __init__(self, accounts: DataFrame) -> None:
+        ids = accounts.select("acct").where("acct IS NOT NULL")
+        size = measured_bytes(ids)
+        self.is_empty = size == 0
+        self.is_small = size <= settings.broadcast_bytes(accounts.sparkSession)
+        self._ids = F.broadcast(ids.distinct()) if self.is_small else ids.distinct()
+
+    def _salting(self, rows: DataFrame, column: str) -> Salting:
+        return Salting((column,)) if self.is_small else Salting.of(rows, [column])
+
+    def own_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``acct`` is in the set."""
+        return self._salting(rows, "acct").join(rows, self._ids, "left_semi")
+
+    def flag(
+        self, rows: DataFrame, flags: Mapping[str, str], skewed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """For each ``flag: column``, add whether the column's value is in the set.
+
+        If ``rows`` are costly to sample, ``skewed_like`` names a cheaper table with the same hot
+        values in the same columns.
+        """
+        flagged = rows
+        for flag, column in flags.items():
+            members = self._ids.selectExpr(f"acct AS {column}", f"true AS {flag}")
+            salting = self._salting(rows if skewed_like is None else skewed_like, column)
+            flagged = salting.join(flagged, members, "left")
+        return flagged.selectExpr(
+            *map(identifier, rows.columns), *(f"{flag} IS NOT NULL AS {flag}" for flag in flags)
+        )
+
+    def flag_ends(self, transfers: DataFrame, name: str) -> DataFrame:
+        """Add ``from_<name>`` and ``to_<name>``: whether that end of a transfer is in the set."""
+        return self.flag(transfers, {f"from_{name}": "from_acct", f"to_{name}": "to_acct"})
 
 
 def split_hubs(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary accounts, which fit one task each, from those of hubs.
 
     The second table is ``None`` without hubs. Otherwise it is materialized, because measuring a
-    hub without gathering it takes several passes.
+    hub without gathering it takes several passes. ``rows`` are read up to three times.
     """
     hubs, hub_count = materialize_measured(_frequent(rows.select("acct")), "count(*)")
     if hub_count == 0:
         return rows, None
-    flagged = flag_members(rows, hubs, {"is_hub": "acct"})
+    flagged = AccountSet(hubs).flag(rows, {"is_hub": "acct"})
     ordinary = flagged.where("NOT is_hub").drop("is_hub")
     return ordinary, materialize(flagged.where("is_hub").drop("is_hub"))

@@ -10,6 +10,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default of 100, and would keep recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every start of a stream gets a new class loader and compiles from scratch.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -55,11 +55,11 @@ class BatchTable:
         marker = f"{number}.{'snapshot' if snapshot else 'part'}"
         filesystem.write_text(self.spark, f"{self.path}/_committed/{marker}", "")
 
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame | None:
-        """The given batches, else the current ones, with the column ``batch``; ``None`` if none."""
+    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The given batches, else the current ones, with their number in the column ``batch``."""
         numbers = self.current() if numbers is None else numbers
         if not numbers:
-            return None
+            raise FileNotFoundError(f"no committed batch in {self.path}")
         stored = filesystem.read_text(self.spark, self._schema_file(numbers[-1]))
         schema = StructType.fromJson(json.loads(stored)).add("batch", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -93,6 +93,9 @@ class KeyedTable:
     def has(self, number: int) -> bool:
         return self.batches.has(number)
 
+    def exists(self) -> bool:
+        return bool(self.batches.committed())
+
     def upsert(self, number: int, changed: DataFrame) -> None:
         """Insert or replace the rows of ``changed``, which has one row per key."""
         if len(self.batches.current()) < self.snapshot_every:
@@ -101,11 +104,9 @@ class KeyedTable:
             versions = self.batches.read().unionByName(changed.withColumn("batch", F.lit(number)))
             self.batches.write(number, self._present(self._latest(versions)), snapshot=True)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame | None:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only the rows that agree with ``matching`` on some of the key columns."""
         numbers = self.batches.current()
-        if not numbers:
-            return None
         versions = self.batches.read(numbers)
         if matching is not None:
             versions = versions.join(matching.distinct(), matching.columns, "left_semi")

@@ -1,11 +1,11 @@
 """The datasets that jobs leave in their output folder, and the readers that restore their types.
 
-A job owns only the datasets that it names. It replaces these and leaves the rest of the folder alone.
+A job replaces only the datasets that it names, and leaves the rest of the folder alone.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,12 +65,14 @@ def read_features(spark: SparkSession, source: Source, numeric: Sequence[str] =
         return spark.read.parquet(source)
     text = read_csv_text(spark, source)
     kinds = {**dict.fromkeys(numeric, "double"), **FEATURES, "acct": "string", "label": "int"}
-    restored = {
-        name: F.coalesce(name, F.lit("")) if kind == "string" else F.col(name).cast("double").cast(kind)
-        for name, kind in kinds.items()
-        if name in text.columns
-    }
-    return text.withColumns(restored)
+
+    def restored(name: str) -> Column:
+        if kinds[name] == "string":
+            # These columns are never null, but CSV reads empty text as null.
+            return F.coalesce(name, F.lit(""))
+        return F.col(name).cast("double").cast(kinds[name])
+
+    return text.withColumns({name: restored(name) for name in text.columns if name in kinds})
 
 
 def write_predictions(

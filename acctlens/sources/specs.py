@@ -44,7 +44,7 @@ class FeatureSpec:
 
 
 def parse_feature_specs(files: DataFrame) -> DataFrame:
-    """One row per file: ``is_readable`` and the fields of ``FeatureSpec``, empty where not given."""
+    """One row per file: ``is_readable`` and the fields of ``FeatureSpec``, empty by default."""
     id_cols = "try_variant_get(spec.id_cols, '$', 'array<string>')"
     return files.selectExpr("file_name", f"{once(json_object('body', _SPEC))} AS spec").selectExpr(
         "file_name",

@@ -24,8 +24,8 @@ def judge_lines(files: DataFrame) -> DataFrame:
     """Give line 1 and every other non-empty line of ``(file_name, body)`` a verdict.
 
     ``status`` is the file's: ``empty``, ``missing_columns`` or ``ok``. In a file that is not ok it
-    is also the ``verdict`` of each line. Otherwise that is ``header``, ``bad_width``, ``bad_amount``
-    or ``accepted``. The transfer columns come as text. Nothing is shuffled, so streams work too.
+    is also each line's ``verdict``. Otherwise that is ``header``, ``bad_width``, ``bad_amount`` or
+    ``accepted``. The transfer columns come as text. Nothing is shuffled, so streams work too.
     """
     slots = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in TRANSFER)
     cells = [

@@ -26,6 +26,42 @@ _SUMS = {
 }
 
 
+def _daily_states(legs: DataFrame) -> DataFrame:
+    """The state that each account would have from the legs of one day alone."""
+    sums = (f"{sql} AS {name}" for name, sql in _SUMS.items())
+    return (
+        legs.groupBy(*exprs("acct", "bigint(txn_date) AS last_day"))
+        .agg(*exprs(*sums, "max(amt_twd) AS max_amt_twd", f"{amount_where()} AS amt_twd"))
+        .selectExpr(
+            "* EXCEPT (amt_twd)",
+            "array(struct(last_day AS day, txn_count AS legs, amt_twd)) AS calendar",
+        )
+    )
+
+
+def _combine(states: DataFrame) -> DataFrame:
+    """Merge each account's states into one, and forget the days that can no longer be recent."""
+    recent = f"array_distinct(filter(entries.day, day -> day >= last_day - {_RECENT_DAYS}))"
+
+    def on_that_day(field: str, zero: str) -> str:
+        add = f"(total, entry) -> total + IF(entry.day = day, entry.{field}, {zero})"
+        return f"aggregate(entries, {zero}, {add}) AS {field}"
+
+    entry = f"struct(day AS day, {on_that_day('legs', '0L')}, {on_that_day('amt_twd', '0D')})"
+    return (
+        states.groupBy("acct")
+        .agg(
+            *exprs(
+                *(f"sum({name}) AS {name}" for name in _SUMS),
+                "max(max_amt_twd) AS max_amt_twd",
+                "max(last_day) AS last_day",
+                "flatten(collect_list(calendar)) AS entries",
+            )
+        )
+        .selectExpr("* EXCEPT (entries)", f"transform({recent}, day -> {entry}) AS calendar")
+    )
+
+
 class LiveFeatures(StreamJob):
     """Keeps the flow, night and last-week features current, without ever rereading a transfer.
 
@@ -45,43 +81,13 @@ class LiveFeatures(StreamJob):
         return {"accounts": once_per_batch(needed, self.accounts.has, self._merge)}
 
     def _merge(self, number: int, legs: DataFrame) -> None:
-        states = (
-            legs.groupBy(*exprs("acct", "bigint(txn_date) AS last_day"))
-            .agg(
-                *exprs(
-                    *(f"{sql} AS {name}" for name, sql in _SUMS.items()),
-                    "max(amt_twd) AS max_amt_twd",
-                    "sum(amt_twd) AS amt_twd",
-                )
-            )
-            .selectExpr(
-                "* EXCEPT (amt_twd)",
-                "array(struct(last_day AS day, txn_count AS legs, amt_twd)) AS calendar",
-            )
-        )
-        if stored := self.accounts.read(matching=legs.select("acct")):
-            states = states.unionByName(stored)
-        merged = states.groupBy("acct").agg(
-            *exprs(
-                *(f"sum({name}) AS {name}" for name in _SUMS),
-                "max(max_amt_twd) AS max_amt_twd",
-                "max(last_day) AS last_day",
-                "flatten(collect_list(calendar)) AS entries",
-            )
-        )
-        recent = f"array_distinct(filter(entries.day, day -> day >= last_day - {_RECENT_DAYS}))"
-        calendar = f"""transform({recent}, day -> aggregate(
-            filter(entries, entry -> entry.day = day),
-            struct(day AS day, 0L AS legs, 0D AS amt_twd),
-            (total, entry) -> struct(
-                day AS day,
-                total.legs + entry.legs AS legs,
-                total.amt_twd + coalesce(entry.amt_twd, 0D) AS amt_twd)))"""
-        self.accounts.upsert(number, merged.selectExpr("* EXCEPT (entries)", f"{calendar} AS calendar"))
-
-    def result(self) -> DataFrame | None:
-        states = self.accounts.read()
-        return states and states.selectExpr(
+        states = _daily_states(legs)
+        if self.accounts.exists():
+            states = states.unionByName(self.accounts.read(matching=legs.select("acct")))
+        self.accounts.upsert(number, _combine(states))
+
+    def result(self) -> DataFrame:
+        return self.accounts.read().selectExpr(
             "* EXCEPT (night_count, last_day, calendar)",
             "night_count / txn_count AS night_ratio",
             "int(last_day) AS last_day",
@@ -113,5 +119,5 @@ class LiveScores(StreamJob):
     def writers(self, transfers: DataFrame) -> dict[str, DataStreamWriter]:
         return {"scores": once_per_batch(transfers, self.scores.accounts.has, self.scores.apply)}
 
-    def result(self) -> DataFrame | None:
+    def result(self) -> DataFrame:
         return self.scores.read()

@@ -30,8 +30,9 @@ class AlertLookback(StreamJob):
         self.case_legs = BatchTable(spark, f"{folder}/case_legs")
 
     def writers(self, transfers: DataFrame, alerts: DataFrame) -> dict[str, DataStreamWriter]:
-        kept = "struct(from_acct, to_acct, txn_date, txn_time, amt_twd) AS transfer"
-        dated = convert_currency(transfers, self.rates).where("txn_date IS NOT NULL").selectExpr(kept)
+        dated = convert_currency(transfers.where("txn_date IS NOT NULL"), self.rates).selectExpr(
+            "struct(from_acct, to_acct, txn_date, txn_time, amt_twd) AS transfer"
+        )
         events = dated.unionByName(alerts.select(*_CASE), allowMissingColumns=True)
         return {"case_legs": once_per_batch(events, self.case_legs.has, self._match)}
 
@@ -54,15 +55,19 @@ class AlertLookback(StreamJob):
 
     def _legs_of(self, cases: DataFrame, transfers: DataFrame) -> DataFrame:
         """Match by account and period. A lookback is one period long, so it touches at most two."""
-        length = self.days + 1
-        periods = f"sequence(floor((alert_day - {self.days}L) / {length}), floor(alert_day / {length}))"
-        legs = to_legs(transfers).selectExpr("*", f"floor(txn_date / {length}) AS period")
+
+        def period(day: str) -> str:
+            return f"floor(({day}) / {self.days + 1})"
+
+        periods = f"sequence({period(f'alert_day - {self.days}L')}, {period('alert_day')})"
+        lookbacks = cases.selectExpr(*_CASE, f"explode({periods}) AS period")
+        legs = to_legs(transfers).selectExpr("*", f"{period('txn_date')} AS period")
         return (
-            lookup_join(legs, cases.selectExpr(*_CASE, f"explode({periods}) AS period"), ["acct", "period"])
+            lookup_join(legs, lookbacks, ["acct", "period"])
             .where(f"txn_date BETWEEN alert_day - {self.days}L AND alert_day")
             .select(*_CASE, "partner", "is_in", "is_out", "txn_date", "txn_time", "amt_twd")
         )
 
-    def result(self) -> DataFrame | None:
+    def result(self) -> DataFrame:
         legs = self.case_legs.read()
-        return legs and legs.groupBy(*_CASE).agg(*exprs(*DIRECTED_COUNTS, *DIRECTED_AMOUNTS))
+        return legs.groupBy(*_CASE).agg(*exprs(*DIRECTED_COUNTS, *DIRECTED_AMOUNTS))

@@ -53,10 +53,40 @@ class HourlyVolume(StreamJob):
             "set_aside": self._append_to("set_aside", aside),
         }
 
-    def result(self) -> DataFrame | None:
+    def result(self) -> DataFrame:
         return self.hours.read()
 
 
+def _join_runs(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join stored runs and new pieces that lie within the gap of each other.
+
+    Returns the runs that took in a new piece and, marked ``absorbed``, the stored runs that are
+    now part of an earlier one. Runs that stay as they were are left out.
+    """
+
+    def up_to(row: str) -> str:
+        order = "PARTITION BY acct ORDER BY start_second, is_new"
+        return f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND {row})"
+
+    reach = f"max(end_second) {up_to('1 PRECEDING')} + {gap_seconds}"
+    whole_run = "OVER (PARTITION BY acct, run_start)"
+    return (
+        pieces.selectExpr("*", f"coalesce(start_second > {reach}, true) AS opens")
+        .selectExpr("*", f"max(IF(opens, start_second, NULL)) {up_to('CURRENT ROW')} AS run_start")
+        .selectExpr(
+            "acct",
+            "start_second",
+            f"max(end_second) {whole_run} AS end_second",
+            f"sum(leg_count) {whole_run} AS leg_count",
+            f"sum(amt_twd_sum) {whole_run} AS amt_twd_sum",
+            "NOT is_new AND start_second != run_start AS absorbed",
+            f"opens AND bool_or(is_new) {whole_run} AS changed",
+        )
+        .where("changed OR absorbed")
+        .drop("changed")
+    )
+
+
 class ActivityBursts(StreamJob):
     """Finds runs of an account's legs that follow each other within ``gap_seconds``.
 
@@ -77,7 +107,8 @@ class ActivityBursts(StreamJob):
         self.rates = rates
         self.gap_seconds = gap_seconds
         self.fewest_legs = fewest_legs
-        self.runs = KeyedTable(spark, f"{folder}/runs", ["acct", "start_second"], removed="absorbed")
+        keys = ["acct", "start_second"]
+        self.runs = KeyedTable(spark, f"{folder}/runs", keys, removed="absorbed")
 
     def writers(self, transfers: DataFrame) -> dict[str, DataStreamWriter]:
         timed = convert_currency(transfers, self.rates).selectExpr(
@@ -100,30 +131,10 @@ class ActivityBursts(StreamJob):
             )
             .drop("slot")
         )
-        if stored := self.runs.read(matching=legs.select("acct")):
+        if self.runs.exists():
+            stored = self.runs.read(matching=legs.select("acct"))
             pieces = pieces.unionByName(stored.selectExpr("* EXCEPT (absorbed)", "false AS is_new"))
+        self.runs.upsert(number, _join_runs(pieces, self.gap_seconds))
 
-        in_order = "PARTITION BY acct ORDER BY start_second, is_new ROWS BETWEEN UNBOUNDED PRECEDING"
-        reach = f"max(end_second) OVER ({in_order} AND 1 PRECEDING) + {self.gap_seconds}"
-        whole_run = "OVER (PARTITION BY acct, run_start)"
-        changes = (
-            pieces.selectExpr("*", f"coalesce(start_second > {reach}, true) AS opens")
-            .selectExpr(
-                "*",
-                f"max(IF(opens, start_second, NULL)) OVER ({in_order} AND CURRENT ROW) AS run_start",
-            )
-            .selectExpr(
-                "acct",
-                "start_second",
-                f"max(end_second) {whole_run} AS end_second",
-                f"sum(leg_count) {whole_run} AS leg_count",
-                f"sum(amt_twd_sum) {whole_run} AS amt_twd_sum",
-                "NOT is_new AND start_second != run_start AS absorbed",
-                f"opens AND bool_or(is_new) {whole_run} AS changed",
-            )
-        )
-        self.runs.upsert(number, changes.where("changed OR absorbed").drop("changed"))
-
-    def result(self) -> DataFrame | None:
-        runs = self.runs.read()
-        return runs and runs.where(f"leg_count >= {self.fewest_legs}").drop("absorbed")
+    def result(self) -> DataFrame:
+        return self.runs.read().where(f"leg_count >= {self.fewest_legs}").drop("absorbed")

@@ -44,8 +44,8 @@ def stream_transfer_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Screen the raw uploads as they land, and count each file's stored lines per route."""
     tables, folder = _workspace(spark, sf_dir)
     job = UploadScreening(spark, folder, Watchlist.from_alerts(tables.alerts))
-    files = tables.transfer_files
-    history = [files.where(f"pmod(hash(file_name), {_DELIVERIES}) = {n}") for n in range(_DELIVERIES)]
+    # Uploads carry no day of arrival, so they are dealt into deliveries by name.
+    history = deliveries_by(tables.transfer_files, "hash(file_name)", _DELIVERIES)
     return replay(job, history).groupBy("file_name", "route").agg(F.expr("count(*) AS row_count"))
 
 

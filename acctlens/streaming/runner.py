@@ -25,7 +25,7 @@ class StreamJob(ABC):
         """The job's outputs by name. Each runs as a query with a checkpoint of that name."""
 
     @abstractmethod
-    def result(self) -> DataFrame | None:
+    def result(self) -> DataFrame:
         """What the job has stored so far."""
 
     def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
@@ -54,7 +54,7 @@ class StreamJob(ABC):
 def once_per_batch(
     rows: DataFrame, is_done: Callable[[int], bool], store: Callable[[int, DataFrame], None]
 ) -> DataStreamWriter:
-    """Hand each micro-batch to ``store``, unless it was stored before a stop and is only repeated."""
+    """Hand each micro-batch to ``store``, unless it is a repeat of one that was stored."""
 
     def handle(batch: DataFrame, number: int) -> None:
         if is_done(number):
@@ -74,7 +74,7 @@ def read_landing(
 
 
 def deliveries_by(table: DataFrame, day: str, count: int) -> list[DataFrame]:
-    """Cut a table into equally long ranges of a whole-number expression. Nulls go into the first."""
+    """Cut a table into equal ranges of a whole-number expression. Nulls go into the first."""
     first, last = table.selectExpr(f"coalesce(min({day}), 0)", f"coalesce(max({day}), 0)").first()
     ends = [first + (last - first + 1) * (index + 1) // count for index in range(count)]
     later = (f"{day} >= {start} AND {day} < {end}" for start, end in zip(ends, ends[1:]))
@@ -88,7 +88,9 @@ def replay(job: StreamJob, *histories: Sequence[DataFrame]) -> DataFrame:
     """
     spark = job.spark
     landings = [scratch_folder(spark, "landing") for _ in histories]
-    streams = [read_landing(spark, path, parts[0].schema) for path, parts in zip(landings, histories)]
+    streams = [
+        read_landing(spark, path, history[0].schema) for path, history in zip(landings, histories)
+    ]
     for arrivals in zip(*histories, strict=True):
         for path, delivery in zip(landings, arrivals):
             delivery.write.mode("append").options(**SPLITTABLE).parquet(path)

@@ -68,8 +68,7 @@ class RouteCounters(_Screening):
 
     def _record(self, number: int, summary: DataFrame) -> None:
         [(total, *running)] = summary.collect()
-        previous = self.result()
-        before = {} if previous is None else dict(previous.select("route", "row_count").collect())
+        before = dict(self.result().drop("total_rows").collect()) if self.counts.committed() else {}
         rows = [
             (route, count - before.get(route, 0), count, total)
             for route, count in zip(ROUTES, running)
@@ -82,6 +81,6 @@ class RouteCounters(_Screening):
         """The transfers that each batch added to each route."""
         return self.counts.read().select("batch", "route", "batch_rows")
 
-    def result(self) -> DataFrame | None:
+    def result(self) -> DataFrame:
         latest = self.counts.read(self.counts.committed()[-1:])
-        return latest and latest.select("route", "row_count", "total_rows")
+        return latest.select("route", "row_count", "total_rows")

@@ -25,7 +25,7 @@ SCHEMAS = {
     **dict.fromkeys(["transfer_files", "list_files", "rate_sheets", "feature_specs"], RAW_FILE),
 }
 
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+_ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "float64"}
 
 _PLAIN_IDS = [f"a{number}" for number in range(60)]
 _ODD_IDS = [
@@ -68,12 +68,12 @@ def _transfers(pick: random.Random) -> list[tuple]:
                 load_day=pick.choice([day] * 6 + [day + 3, day + 4, 119, 120, 125]),
             )
         )
-    nothing_known = dict.fromkeys(["txn_amt", "txn_date", "txn_time", "channel_type", "is_self_txn"])
-    rows += [transfer("blank hub", "blank", **nothing_known)] * 40
+    unknown = dict.fromkeys(["txn_amt", "txn_date", "txn_time", "channel_type", "is_self_txn"])
+    rows += [transfer("blank hub", "blank", **unknown)] * 40
     rows += [transfer("steady", "a5", txn_amt=80.1)] * 50
     rows += [transfer("a6", "a7", txn_amt=amount) for amount in (None, float("nan"), 1.0)]
     rows += [transfer("lone", None), transfer("mirror", "mirror"), transfer(None, None)]
-    rows += [transfer("quiet", "a8", **nothing_known), transfer("island 1", "island 2")]
+    rows += [transfer("quiet", "a8", **unknown), transfer("island 1", "island 2")]
     return rows + pick.sample(rows, 40)
 
 
@@ -104,7 +104,9 @@ a,01
 _LIST_FILES = {
     "a.txt": " a1 \r\n\r\nNA\n\N{IDEOGRAPHIC SPACE}007\na1\nacct,x",
     "b.LIST": "\n",
-    "c.txt.csv": f'{BOM}note,acct\r\n"x, ""y""",007\r\nshort\r\nz, A1 ,more\r\n"open,a9\r\n,NA\r\nw,007',
+    "c.txt.csv": "\r\n".join(
+        [f"{BOM}note,acct", '"x, ""y""",007', "short", "z, A1 ,more", '"open,a9', ",NA", "w,007"]
+    ),
     "d.dat": "id,account\n1,a2\n2,\n",
     "e.csv": "holder,ACCT\nA3,a4\n \n",
     "f.csv": "acct\n",
@@ -156,7 +158,8 @@ def write_tables(folder: Path, **rows) -> str:
     """Write every table, with the given rows or else with none."""
     for name, columns in SCHEMAS.items():
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
-        table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows.get(name, [])], schema)
+        records = [dict(zip(columns, row)) for row in rows.get(name, [])]
+        table = pa.Table.from_pylist(records, schema)
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=100)
     return str(folder)
 

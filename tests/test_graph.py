@@ -26,7 +26,8 @@ def accounts(tables_dir):
 
 def _edges(folder):
     """``(sender, receiver, moment)`` of each transfer between two different accounts."""
-    rows = [(r["from_acct"], r["to_acct"], r["moment"]) for r in defined_rows("timed_transfers", folder)]
+    timed = defined_rows("timed_transfers", folder)
+    rows = [(row["from_acct"], row["to_acct"], row["moment"]) for row in timed]
     return [row for row in rows if None not in row[:2] and row[0] != row[1]]
 
 
@@ -61,8 +62,8 @@ def test_trace_funds(spark, tables_dir, alerted):
 
 
 def test_a_longer_trail_can_arrive_sooner_but_not_at_the_same_moment(spark):
-    days = [("s", "c", 9), ("s", "a", 1), ("a", "b", 2), ("b", "c", 3), ("c", "d", 4), ("d", "e", 4)]
-    rows = [transfer(a, b, txn_date=day, txn_time="0:0:0") for a, b, day in days]
+    days = {"sc": 9, "sa": 1, "ab": 2, "bc": 3, "cd": 4, "de": 4}
+    rows = [transfer(*ends, txn_date=day, txn_time="0:0:0") for ends, day in days.items()]
     assert_rows(
         trace_funds(transfers_of(spark, rows), accounts_of(spark, "s")),
         [("a", 0, "s"), ("b", 86400, "a"), ("c", 2 * 86400, "b"), ("d", 3 * 86400, "c")],
@@ -116,14 +117,9 @@ def test_communities_are_described_and_ranked(spark, tables_dir, accounts, alert
     assert found.keys() == accounts
     groups = _groups((acct, row.community_id) for acct, row in found.items())
     ranked = sorted(groups, key=lambda g: (-len(g & alerted) / len(g), -len(g), min(g)))
-    assert_rows(
-        found.values(),
-        (
-            (acct, min(group), len(group), len(group & alerted), len(group & alerted) / len(group), rank)
-            for rank, group in enumerate(ranked, start=1)
-            for acct in group
-        ),
-    )
+    for rank, group in enumerate(ranked, start=1):
+        size, hits = len(group), len(group & alerted)
+        assert {found[acct][1:] for acct in group} == {(min(group), size, hits, hits / size, rank)}
 
 
 def test_communities_hold_far_more_transfers_than_chance(spark, sample_dir):

@@ -59,7 +59,8 @@ def trained(spark, inputs, tmp_path_factory) -> str:
     lists = dict.fromkeys(["exclude", "predict"], inputs["cohort"])
     _command("build", **sources, **lists, out_dir=out, file_format="csv")
     learner = {"max_rounds": 2, "num_leaves": 2, "min_child_samples": 1, "pos_weight": "auto"}
-    _command("train", train=out / TRAIN, valid=out / VALID, spec=inputs["spec"], out_dir=out, **learner)
+    tables = {"train": out / TRAIN, "valid": out / VALID}
+    _command("train", **tables, spec=inputs["spec"], out_dir=out, **learner)
     return str(out)
 
 
@@ -112,8 +113,9 @@ def test_building_without_lists_and_with_an_empty_one(spark, inputs, file, tmp_p
 
 
 def test_training_without_validation_leaves_no_curve(spark, trained, tmp_path):
+    train = f"{trained}/{TRAIN}"
     for valid in (f"{trained}/{VALID}", None):
-        run = training.train_and_evaluate(spark, f"{trained}/{TRAIN}", valid, str(tmp_path), params=TINY)
+        run = training.train_and_evaluate(spark, train, valid, str(tmp_path), params=TINY)
     assert (run.curve, run.metrics, run.model.best_round) == (None, None, 1)
     assert not (tmp_path / training.CURVE).exists()
 
@@ -140,7 +142,8 @@ def test_the_workflow_redoes_just_what_is_unfinished_or_outdated(
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_screening_replaces_all_earlier_routes(spark, inputs, file, tmp_path, caplog, file_format):
     def screen(alerts):
-        summary = screen_transactions(spark, inputs["transfers"], alerts, str(tmp_path), file_format)
+        transfers = inputs["transfers"]
+        summary = screen_transactions(spark, transfers, alerts, str(tmp_path), file_format)
         return summary, sorted(path.name for path in (tmp_path / "routes").glob("route=*"))
 
     listed = file("listed.csv", "holder,day\n SHOP ,1\n007,2\n7,3\n")

@@ -128,6 +128,11 @@ def test_more_categories_than_bins_and_none_at_all(train):
     assert curve is None and fitted.best_round == 1
 
 
+def test_a_single_row_can_be_fitted(train):
+    one = train.where("acct = '1'")
+    assert len(_probs(Trainer(one, spec=SPEC).fit(replace(TINY, max_rounds=1)).model, one)) == 1
+
+
 def test_unusable_input_is_refused(train, valid):
     for rows, spec, message in [
         (train, replace(SPEC, drop=("noise",)), "noise"),

@@ -32,7 +32,8 @@ def _alerted(folder):
 
 
 def _population(folder, part):
-    return {row["acct"] for row in defined_rows("population_features", folder) if row["part"] == part}
+    rows = defined_rows("population_features", folder)
+    return {row["acct"] for row in rows if row["part"] == part}
 
 
 def _auc(rows, folder, score="prob"):
@@ -50,7 +51,7 @@ def test_build_datasets(spark, tables_dir):
     base, cohort = (len(_population(tables_dir, part)) for part in ("base", "cohort"))
     valid = math.ceil(base / 5)
     assert_rows(
-        found.selectExpr("split", "label IS NULL AS unlabelled").groupBy("split", "unlabelled").count(),
+        found.groupBy("split", found.label.isNull()).count(),
         [("train", False, base - valid), ("valid", False, valid), ("predict", True, cohort)],
     )
 
@@ -59,7 +60,9 @@ def test_train_and_evaluate(spark, large_sample_dir):
     found = by_key(jobs.train_and_evaluate(spark, large_sample_dir))
     assert found.keys() == _population(large_sample_dir, "base")
     valid = [row for row in found.values() if row.split == "valid"]
-    [(area, precision, f1)] = {(row.roc_auc, row.average_precision, row.f1) for row in found.values()}
+    [(area, precision, f1)] = {
+        (row.roc_auc, row.average_precision, row.f1) for row in found.values()
+    }
     positives = [row.prob for row in valid if row.label]
     precisions = [np.mean([row.label for row in valid if row.prob >= prob]) for prob in positives]
     flagged = [row.label for row in valid if row.prob >= 0.5]
@@ -159,7 +162,8 @@ def test_explain_scores(spark, sample_dir):
     for row in rows:
         log_odds[row.acct] += row.contribution
     assert log_odds.keys() == _population(sample_dir, "cohort")
-    assert log_odds == pytest.approx({row.acct: math.log(row.prob / (1 - row.prob)) for row in rows})
+    for row in rows:
+        assert log_odds[row.acct] == pytest.approx(math.log(row.prob / (1 - row.prob)))
 
 
 def test_account_segments(spark, tables_dir):
@@ -194,6 +198,12 @@ def test_accounts_that_are_all_alike_form_one_segment(spark):
     assert_rows(found, [("a", 0, 0.0, 2, 0.5), ("b", 0, 0.0, 2, 0.5)])
 
 
+def test_fewer_kinds_of_accounts_than_segments(spark):
+    rows = transfers_of(spark, [transfer("a", "c"), transfer("b", "c")])
+    found = account_segments(rows, accounts_of(spark))
+    assert_rows(found, [("a", 0, 0.0, 2, 0.0), ("b", 0, 0.0, 2, 0.0), ("c", 1, 0.0, 1, 0.0)])
+
+
 def test_a_planted_oddity_ranks_first(spark):
     rows = [transfer(f"a{n}", None, txn_amt=100.0 + n % 7) for n in range(200)]
     rows += [transfer("odd", None, txn_amt=103.0, txn_time="03:00:00", channel_type="99")]

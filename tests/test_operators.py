@@ -129,7 +129,8 @@ def test_large_amounts_from_an_estimated_median(spark, tables_dir, legs):
         if amounts:
             _, count, spread, median, threshold, large = found[acct]
             assert count == len(amounts)
-            assert spread == pytest.approx(statistics.stdev(amounts) if count > 1 else 0, rel=1e-9, abs=0)
+            exact_spread = statistics.stdev(amounts) if count > 1 else 0
+            assert spread == pytest.approx(exact_spread, rel=1e-9, abs=0)
             assert sum(amount <= median for amount in amounts) >= 0.49 * count
             assert sum(amount >= median for amount in amounts) >= 0.49 * count
             assert threshold == median + 3 * spread

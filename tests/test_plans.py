@@ -7,10 +7,16 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from acctlens import settings
+from acctlens import filesystem, settings
 from acctlens.plans.ordering import median_of, running_totals, with_place
-from acctlens.plans.scratch import materialize, materialize_measured, small_table
-from acctlens.plans.skew import Salting, flag_members, lookup_join, split_hubs
+from acctlens.plans.scratch import (
+    materialize,
+    materialize_measured,
+    scratch_folder,
+    scratch_scope,
+    small_table,
+)
+from acctlens.plans.skew import AccountSet, Salting, lookup_join, split_hubs
 from tests.helpers import accounts_of, assert_rows, plan_of
 
 
@@ -47,7 +53,7 @@ def test_even_data_is_not_salted(skewed):
 
 
 def test_repeated_and_null_members_add_no_rows(spark, skewed):
-    flagged = flag_members(skewed, accounts_of(spark, "hub", "hub", None), {"is_listed": "acct"})
+    flagged = AccountSet(accounts_of(spark, "hub", "hub", None)).flag(skewed, {"is_listed": "acct"})
     assert_rows(flagged.groupBy("is_listed").count(), [(True, 2000), (False, 4000)])
 
 
@@ -99,6 +105,16 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(folder.removeprefix("file:") in path for path in table.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    before = scratch_folder(spark, "test")
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        inside = scratch_folder(spark, "test")
+        raise ZeroDivisionError
+    after = scratch_folder(spark, "test")
+    left = [path for path in (before, inside, after) if filesystem.exists(spark, path)]
+    assert left == [before, after]
+
+
 def test_an_empty_table_can_be_materialized(spark):
     table, count = materialize_measured(accounts_of(spark).distinct(), "count(*)")
     assert (table.columns, table.count(), count) == (["acct"], 0, 0)

@@ -31,7 +31,8 @@ def test_features_take_one_scan_and_one_shuffle_of_the_legs(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["enrich_transfers", "route_transactions", "cohort_transactions", "exclude_transactions"]
+    "name",
+    ["enrich_transfers", "route_transactions", "cohort_transactions", "exclude_transactions"],
 )
 def test_row_by_row_queries_do_not_shuffle_transfers(plan, name):
     text = plan(name)

@@ -42,8 +42,9 @@ def test_bulk_csv_fails_rather_than_guess(spark, file, tmp_path):
         read_transfers(spark, str(tmp_path / "absent.csv"))
     with pytest.raises(ValueError, match="txn_amt"):
         read_transfers(spark, file("renamed.csv", HEADER.replace("txn_amt", "TXN_AMT")))
+    in_words = file("words.csv", f"{HEADER}\n{LINE.replace('10.5', 'ten')}")
     with pytest.raises(Exception, match="not a number: ten"):
-        read_transfers(spark, file("word.csv", f"{HEADER}\n{LINE.replace('10.5', 'ten')}")).collect()
+        read_transfers(spark, in_words).collect()
     file("mixed/a.csv", f"{HEADER}\n{LINE}")
     file("mixed/b.csv", f"{_reversed(HEADER)}\n{_reversed(LINE)}")
     with pytest.raises(Exception, match="header does not conform"):
@@ -108,7 +109,8 @@ def test_unusable_list_files_are_reported(spark, awkward_dir, caplog):
         [("e.csv", "error"), ("g.csv", "error"), ("f.csv", "warning"), ("g.csv", "warning")],
     )
     queries.read_roster_files(spark, awkward_dir)
-    assert caplog.messages == [f"{name}: no column named acct" for name in ("d.dat", "e.csv", "g.csv")]
+    rejected = ("d.dat", "e.csv", "g.csv")
+    assert caplog.messages == [f"{name}: no column named acct" for name in rejected]
 
 
 def test_a_long_report_ends_with_the_total(spark, caplog):
@@ -119,7 +121,7 @@ def test_a_long_report_ends_with_the_total(spark, caplog):
 def test_rate_sheets(spark, file, awkward_dir):
     quotes, problems = parse_rate_sheets(Tables(spark, awkward_dir).rate_sheets)
     assert quotes.select("file_name").distinct().count() == 4 and problems.count() == 8
-    sheet = file("fx.json", json.dumps({"rates": {"JPY": {"unit": "per_100", "twd": 20}}}, indent=2))
+    sheet = file("fx.json", '{"rates": {\n"JPY": {"unit": "per_100", "twd": 20}\n}}')
     assert_rows(read_rates(spark, sheet), [("JPY", "per_100", 20.0), ("TWD", "per_1", 1.0)])
     with pytest.raises(ValueError, match="twd for JPY"):
         read_rates(spark, file("gap.json", '{"rates": {"JPY": {"unit": "per_100"}}}'))
@@ -149,7 +151,8 @@ def test_feature_tables_keep_types_nulls_and_spelling(spark, tmp_path, file_form
 def test_a_batch_counts_only_once_it_is_committed(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     write_table(accounts_of(spark, "half written"), str(tmp_path), "batch=5")
-    assert table.read() is None
+    with pytest.raises(FileNotFoundError):
+        table.read()
     for acct in ("first try", "second try"):
         table.write(5, accounts_of(spark, acct))
     assert_rows(table.read(), [("first try", 5)])

@@ -111,7 +111,7 @@ def test_batch_counts_add_up_to_the_counters(tables, tmp_path, replay_with_crash
 
 def test_live_scores_equal_batch_scores(spark, tables, tmp_path, replay_with_crashes):
     table = features.account_features(spark, tables.folder)
-    model = Trainer(table).fit(BoostingParams(max_rounds=3, num_leaves=8, min_child_samples=2)).model
+    model, _ = Trainer(table).fit(BoostingParams(max_rounds=3, num_leaves=8, min_child_samples=2))
     model.save(str(tmp_path))
     job = LiveScores(spark, str(tmp_path), tables.rates, str(tmp_path))
     result = replay_with_crashes(job, _out_of_order(tables.transfers, "load_day"))
@@ -142,15 +142,20 @@ def test_a_late_row_joins_two_bursts(spark, tmp_path):
 
 def test_a_case_covers_thirty_days_whichever_side_comes_first(spark, tmp_path):
     legs = transfers_of(spark, [transfer("a", None, txn_date=day) for day in (9, 10, 40, 41)])
-    none, alert = (small_table(spark, rows, "acct string, alert_day int") for rows in ([], [("a", 40)]))
+    alert = small_table(spark, [("a", 40)], "acct string, alert_day int")
+    none = alert.limit(0)
     job = AlertLookback(spark, str(tmp_path), rates_of(spark))
     assert_rows(replay(job, [legs] * 3, [none, alert, alert]), [("a", 40, 0, 6, 0.0, 600.0)])
     assert_rows(job.case_legs.read().select("txn_date"), [(10,), (40,)] * 3)
 
 
 def test_late_and_untimed_rows_are_set_aside(spark, tmp_path):
-    rows = [transfer("punctual", "b", load_day=4), transfer("late", "b", load_day=5)]
-    rows += [transfer("no day", "b", txn_date=None), transfer("no time", "b", txn_time="", load_day=9)]
+    rows = [
+        transfer("punctual", "b", load_day=4),
+        transfer("late", "b", load_day=5),
+        transfer("no day", "b", txn_date=None),
+        transfer("no time", "b", txn_time="", load_day=9),
+    ]
     job = HourlyVolume(spark, str(tmp_path), rates_of(spark))
     assert_rows(replay(job, [transfers_of(spark, rows)]), [(1, 12, 1, 100.0, 1)])
     assert_rows(
@@ -161,8 +166,10 @@ def test_late_and_untimed_rows_are_set_aside(spark, tmp_path):
 
 def test_each_landed_upload_is_taken_once(spark, file, tmp_path):
     line = "A,01,b,01,N,5,1,01:00:00,TWD,03"
-    job = UploadScreening(spark, str(tmp_path / "out"), Watchlist.from_alerts(accounts_of(spark, "a")))
-    for name, body in [("1.csv", f"{HEADER}\n{line}\nshort\n"), ("later/2.csv", f"x,{HEADER}\n,{line}")]:
+    uploads = {"1.csv": f"{HEADER}\n{line}\nshort\n", "later/2.csv": f"x,{HEADER}\n,{line}"}
+    watchlist = Watchlist.from_alerts(accounts_of(spark, "a"))
+    job = UploadScreening(spark, str(tmp_path / "out"), watchlist)
+    for name, body in uploads.items():
         file(f"landing/{name}", body)
         for _ in range(2):
             job.catch_up(read_upload_stream(spark, str(tmp_path / "landing")))
