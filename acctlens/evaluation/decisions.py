@@ -39,9 +39,9 @@ def review_queue(
     """
     unalerted = scores.join(alerts.select("acct").distinct(), "acct", "left_anti")
     queue = materialize(first_places(unalerted, ["model_name"], [F.desc("prob"), "acct"], length))
-    legs = AccountSet(queue).own_rows(to_legs(transfers))
+    legs = AccountSet.of(queue).own_rows(to_legs(transfers))
     flows = (
-        AccountSet(alerts)
+        AccountSet.of(alerts)
         .flag(legs, {"is_alerted": "partner"})
         .groupBy("acct")
         .agg(

@@ -27,7 +27,7 @@ def account_features(
     if cohort is None:
         legs = to_legs(enrich(transfers, rates), profile.loops_once)
         return aggregate_features(legs, profile, latest=latest)
-    members = AccountSet(cohort)
+    members = AccountSet.of(cohort)
     legs = enrich(members.own_rows(to_legs(transfers, profile.loops_once)), rates)
     return aggregate_features(legs, profile, latest=latest, costly=not members.is_small)
 

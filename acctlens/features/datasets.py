@@ -34,10 +34,10 @@ def prepare_datasets(
     seed: int = 42,
 ) -> Datasets:
     """Compute all features once, then label them and hold out ``valid_ratio`` of the accounts."""
-    left_out = None if excluded is None else AccountSet(excluded)
+    left_out = None if excluded is None else AccountSet.of(excluded)
     wanted = None
     if cohort is not None:
-        wanted = left_out if cohort is excluded else AccountSet(cohort)
+        wanted = left_out if cohort is excluded else AccountSet.of(cohort)
         if wanted.is_empty:
             raise ValueError("the predict list names no account")
     features = population_features(transfers, rates, left_out, wanted)

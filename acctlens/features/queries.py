@@ -99,6 +99,6 @@ def feature_label_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cohort_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how far the roster's features lie from those that the model is trained on."""
     tables = Tables(spark, sf_dir)
-    roster = AccountSet(tables.roster)
+    roster = AccountSet.of(tables.roster)
     populations = accounts.population_features(tables.transfers, tables.rates, roster, roster)
     return diagnostics.population_drift(populations)

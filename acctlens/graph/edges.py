@@ -96,4 +96,4 @@ def top_counterparties(transfers: DataFrame, alerts: DataFrame, places: int = 3)
         .join(totals, "acct")
         .selectExpr("acct", "place", "partner", "leg_count", "leg_count / all_legs AS leg_share")
     )
-    return AccountSet(alerts).flag(top, {"partner_alerted": "partner"}, skewed_like=legs)
+    return AccountSet.of(alerts).flag(top, {"partner_alerted": "partner"}, skewed_like=legs)

@@ -21,7 +21,7 @@ def first_entry(roster: DataFrame) -> str | None:
 
 def cohort_transactions(transfers: DataFrame, cohort: DataFrame) -> DataFrame:
     """The transfers with at least one end in the cohort, each as often as it was given."""
-    flagged = AccountSet(cohort).flag_ends(transfers, "member")
+    flagged = AccountSet.of(cohort).flag_ends(transfers, "member")
     return flagged.where("from_member OR to_member").drop("from_member", "to_member")
 
 
@@ -29,7 +29,7 @@ def exclude_transactions(transfers: DataFrame, excluded: DataFrame | None) -> Da
     """The transfers with neither end excluded; all of them without a list."""
     if excluded is None:
         return transfers
-    flagged = AccountSet(excluded).flag_ends(transfers, "member")
+    flagged = AccountSet.of(excluded).flag_ends(transfers, "member")
     return flagged.where("NOT (from_member OR to_member)").drop("from_member", "to_member")
 
 

@@ -83,7 +83,7 @@ def spelling_audit(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def exclusion_impact(transfers: DataFrame, excluded: DataFrame) -> DataFrame:
     """The history, in TWD, that other accounts lose with the excluded accounts' transfers."""
-    legs = to_legs(AccountSet(excluded).flag_ends(transfers, "excluded"))
+    legs = to_legs(AccountSet.of(excluded).flag_ends(transfers, "excluded"))
     lost = "from_excluded OR to_excluded"
     return (
         legs.where("NOT IF(is_out, from_excluded, to_excluded)")

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from acctlens.functions.expressions import exprs
 from acctlens.functions.ids import clean_id
 from acctlens.operators.ledger import amount_where, to_legs
 from acctlens.plans.scratch import materialize_measured
-from acctlens.plans.skew import AccountSet
+from acctlens.plans.skew import AccountSet, total_bytes
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +57,10 @@ class Watchlist:
     """Cleaned, distinct account ids, fixed at the moment that the list is made."""
 
     def __init__(self, entries: DataFrame) -> None:
-        self.entries, self.size = materialize_measured(entries, "count(*)")
+        self.entries, self.size, size_bytes = materialize_measured(
+            entries, "count(*)", total_bytes(entries.select("acct"))
+        )
+        self._accounts = AccountSet(self.entries.select("acct"), size_bytes)
         log.info("the watchlist has %d accounts", self.size)
         if self.size == 0:
             log.warning("the watchlist is empty, so no transfer will match it")
@@ -67,10 +69,6 @@ class Watchlist:
     def from_alerts(cls, alerts: DataFrame) -> "Watchlist":
         return cls(normalize_ids(alerts.select("acct"), ["acct"]).where("acct != ''").distinct())
 
-    @cached_property
-    def _accounts(self) -> AccountSet:
-        return AccountSet(self.entries)
-
     def route(self, transfers: DataFrame) -> DataFrame:
         """Clean both ids of each transfer and add ``route``: which of its ends are listed."""
         return self.route_cleaned(normalize_ids(transfers, ENDS))

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from acctlens import settings
 from acctlens.functions.expressions import identifier
-from acctlens.plans.scratch import materialize, materialize_measured
+from acctlens.plans.scratch import materialize
 
 SALT = "_salt"
 
 # A key at the limit is expected this often in the sample, and half as many make it hot, so the
 # odds of missing it are about one in a hundred million.
 _SAMPLED_ROWS = 100
-# Any key beyond this many holds under 0.02% of the rows and can be joined as it is.
-_MOST_SALTED_KEYS = 5_000
+# Up to this many hot keys are written into the plan. Any further key holds under 0.02% of the rows.
+_MOST_LISTED_KEYS = 5_000
 # A stream cannot be sampled ahead, so all its keys are spread, over this many tasks each.
 _STREAM_SALTS = 16
 _BYTES_PER_FIELD = 24
@@ -34,6 +34,15 @@ def _frequent(values: DataFrame) -> DataFrame:
     return counts.where(F.col("count") >= fraction * limit / 2)
 
 
+def _hottest(rows: DataFrame, keys: Sequence[str]) -> tuple[str | None, int]:
+    """A condition that holds for the hottest of the hot keys, and how many keys it lists."""
+    digest = f"xxhash64({', '.join(keys)})"
+    frequent = _frequent(rows.selectExpr(f"{digest} AS digest"))
+    hottest = frequent.orderBy(F.desc("count"), "digest").take(_MOST_LISTED_KEYS)
+    digests = ", ".join(f"{row.digest}L" for row in hottest)
+    return f"{digest} IN ({digests})" if hottest else None, len(hottest)
+
+
 @dataclass(frozen=True)
 class Salting:
     """Spreads the rows of hot keys over ``salts`` tasks and copies their matches to each."""
@@ -50,14 +59,8 @@ class Salting:
             return cls(keys, "true", _STREAM_SALTS)
         if at_most is not None and at_most <= settings.heavy_key_rows(spark):
             return cls(keys)
-        digest = f"xxhash64({', '.join(keys)})"
-        frequent = _frequent(rows.selectExpr(f"{digest} AS digest"))
-        hottest = frequent.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
-        if not hottest:
-            return cls(keys)
-        digests = ", ".join(f"{row.digest}L" for row in hottest)
-        salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(keys, f"{digest} IN ({digests})", salts)
+        is_hot, _ = _hottest(rows, keys)
+        return cls(keys, is_hot, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     @property
     def join_keys(self) -> list[str]:
@@ -81,12 +84,16 @@ class Salting:
         return self.spread(rows).join(self.replicate(table), self.join_keys, how).drop(SALT)
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of numbers and text."""
+def total_bytes(table: DataFrame) -> str:
+    """The aggregate for the size in memory of a table of numbers and text."""
     texts = [name for name, kind in table.dtypes if kind == "string"]
     sizes = [f"coalesce(octet_length({identifier(name)}), 0)" for name in texts]
     row_size = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *sizes])
-    return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return f"coalesce(sum({row_size}), 0)"
+
+
+def measured_bytes(table: DataFrame) -> int:
+    return table.selectExpr(total_bytes(table)).first()[0]
 
 
 def lookup_join(
@@ -102,17 +109,21 @@ def lookup_join(
 
 
 class AccountSet:
-    """The non-null values of a table's column ``acct``, for matching against skewed rows.
+    """Distinct, non-null ids in the column ``acct``, for matching against skewed rows.
 
-    The set is measured once. If it ``is_small`` it is broadcast, and otherwise joined with salt.
+    If its measured size ``is_small`` the set is broadcast, and otherwise it is joined with salt.
     """
 
-    def __init__(self, accounts: DataFrame) -> None:
+    def __init__(self, ids: DataFrame, size_bytes: int) -> None:
+        self.is_empty = size_bytes == 0
+        self.is_small = size_bytes <= settings.broadcast_bytes(ids.sparkSession)
+        self._ids = F.broadcast(ids) if self.is_small else ids
+
+    @classmethod
+    def of(cls, accounts: DataFrame) -> "AccountSet":
+        """Measure the accounts of any table with a column ``acct``."""
         ids = accounts.select("acct").where("acct IS NOT NULL")
-        size = measured_bytes(ids)
-        self.is_empty = size == 0
-        self.is_small = size <= settings.broadcast_bytes(accounts.sparkSession)
-        self._ids = F.broadcast(ids.distinct()) if self.is_small else ids.distinct()
+        return cls(ids.distinct(), measured_bytes(ids))
 
     def _salting(self, rows: DataFrame, column: str) -> Salting:
         return Salting((column,)) if self.is_small else Salting.of(rows, [column])
@@ -147,11 +158,15 @@ def split_hubs(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary accounts, which fit one task each, from those of hubs.
 
     The second table is ``None`` without hubs. Otherwise it is materialized, because measuring a
-    hub without gathering it takes several passes. ``rows`` are read up to three times.
+    hub without gathering it takes several passes. ``rows`` are read several times.
     """
-    hubs, hub_count = materialize_measured(_frequent(rows.select("acct")), "count(*)")
-    if hub_count == 0:
+    is_hub, listed = _hottest(rows, ["acct"])
+    if listed == 0:
         return rows, None
-    flagged = AccountSet(hubs).flag(rows, {"is_hub": "acct"})
+    if listed < _MOST_LISTED_KEYS:
+        flagged = rows.selectExpr("*", f"{is_hub} AS is_hub")
+    else:
+        hubs = AccountSet.of(materialize(_frequent(rows.select("acct"))))
+        flagged = hubs.flag(rows, {"is_hub": "acct"})
     ordinary = flagged.where("NOT is_hub").drop("is_hub")
     return ordinary, materialize(flagged.where("is_hub").drop("is_hub"))
