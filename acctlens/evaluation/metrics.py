@@ -19,6 +19,8 @@ _LOG_LOSS = """try_divide(
     sum(0 - pos * ln(greatest(prob, 1e-15)) - neg * ln(greatest(1 - prob, 1e-15))),
     sum(pos + neg))"""
 
+_ERRORS_FOR_95_PERCENT = 1.96
+
 _QUANTILES = 1_000
 _QUANTILE_ACCURACY = 10_000
 
@@ -63,6 +65,45 @@ def score_metrics(
     )
 
 
+def roc_auc_intervals(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's exact ROC-AUC with its standard error and its 95% confidence interval.
+
+    With few positives, an AUC is far less certain than its digits suggest. The error is that of
+    DeLong et al. (1988). It comes from how much the accounts of a class differ in the share of the
+    other class that they are rightly ranked against, and is null below two accounts in a class.
+    """
+    placed = ranked_outcomes(scored, keys).selectExpr(
+        "*",
+        "try_divide(neg_total - neg_through + neg / 2, neg_total) AS pos_share",
+        "try_divide(pos_through - pos / 2, pos_total) AS neg_share",
+    )
+
+    def variance_of_mean(side: str) -> str:
+        share, size = f"IF({side} > 0, {side}_share, NULL)", f"sum({side})"
+        spread = f"try_divide(sum({side} * pow({share}, 2)), {size}) - pow({ROC_AUC}, 2)"
+        return f"try_divide(IF(min({share}) = max({share}), 0D, abs({spread})), {size} - 1)"
+
+    def bound(clip: str, errors: float, edge: int) -> str:
+        return f"nvl2(standard_error, {clip}(roc_auc + {errors}D * standard_error, {edge}), NULL)"
+
+    return (
+        placed.groupBy(*keys)
+        .agg(
+            *exprs(
+                "sum(pos) AS positives",
+                "sum(neg) AS negatives",
+                f"{ROC_AUC} AS roc_auc",
+                f"sqrt({variance_of_mean('pos')} + {variance_of_mean('neg')}) AS standard_error",
+            )
+        )
+        .selectExpr(
+            "*",
+            f"{bound('greatest', -_ERRORS_FOR_95_PERCENT, 0)} AS auc_low",
+            f"{bound('least', _ERRORS_FOR_95_PERCENT, 1)} AS auc_high",
+        )
+    )
+
+
 def threshold_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision, recall and F1 with every distinct score as the threshold.
 

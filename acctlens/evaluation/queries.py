@@ -22,6 +22,11 @@ def score_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.score_metrics(_labelled_scores(Tables(spark, sf_dir)), _BY_MODEL)
 
 
+def roc_auc_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how much of each model's ROC-AUC could be chance, given how few accounts are alerted."""
+    return metrics.roc_auc_intervals(_labelled_scores(Tables(spark, sf_dir)), _BY_MODEL)
+
+
 def threshold_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show what each model would catch and miss at every threshold, to choose one."""
     return metrics.threshold_curve(_labelled_scores(Tables(spark, sf_dir)), _BY_MODEL)

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acctlens.operators import amounts, cohorts, ledger, quality, screening, sketches, timelines
+from acctlens.operators import (
+    amounts,
+    cohorts,
+    ledger,
+    patterns,
+    quality,
+    screening,
+    sketches,
+    timelines,
+)
 from acctlens.operators.currency import convert_currency, revalue_turnover
 from acctlens.operators.screening import Watchlist
 from acctlens.sources.rates import parse_rate_sheets
@@ -125,6 +134,16 @@ def rapid_pass_through(spark: SparkSession, sf_dir: str) -> DataFrame:
     return timelines.rapid_pass_through(_in_twd(Tables(spark, sf_dir)))
 
 
+def structured_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the accounts that pay a reportable sum within three days, in pieces below the limit."""
+    return patterns.structured_payments(_in_twd(Tables(spark, sf_dir)))
+
+
+def round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the sums that return to their sender within three days, give or take a tenth."""
+    return patterns.round_trips(_in_twd(Tables(spark, sf_dir)))
+
+
 def delivery_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the faulty ids, amounts, days, times, currencies and flags in each delivery."""
     tables = Tables(spark, sf_dir)

@@ -1,0 +1,10 @@
+WITH daily AS (
+    SELECT from_acct, to_acct, txn_date, sum(amt_twd) AS amt_twd FROM (${payments}) GROUP BY ALL
+)
+SELECT sent.from_acct, sent.to_acct, sent.txn_date, sent.amt_twd AS sent_twd,
+    sum(back.amt_twd) AS returned_twd
+FROM daily sent JOIN daily back
+    ON back.from_acct = sent.to_acct AND back.to_acct = sent.from_acct
+    AND back.txn_date BETWEEN sent.txn_date + 1 AND sent.txn_date + 3
+GROUP BY ALL
+HAVING round(abs(returned_twd / sent_twd - 1), 9) <= 0.1

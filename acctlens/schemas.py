@@ -20,6 +20,8 @@ TRANSFER = {
 # A transfer together with the day of the delivery that brought it.
 DELIVERED_TRANSFER = {**TRANSFER, "load_day": "int"}
 
+ALERT = {"acct": "string", "alert_day": "int"}
+
 RAW_FILE = {"file_name": "string", "body": "string"}
 
 RATE = {"currency": "string", "unit": "string", "twd": "double"}

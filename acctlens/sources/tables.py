@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acctlens.schemas import DELIVERED_TRANSFER, RATE, RAW_FILE, ddl
+from acctlens.schemas import ALERT, DELIVERED_TRANSFER, RATE, RAW_FILE, ddl
 from acctlens.sources.transfers import without_nan
 
 
@@ -29,7 +29,7 @@ class Tables:
 
     @property
     def alerts(self) -> DataFrame:
-        return self._read("acct_alerts", {"acct": "string", "alert_day": "int"})
+        return self._read("acct_alerts", ALERT)
 
     @property
     def roster(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from acctlens.schemas import DELIVERED_TRANSFER, RATE, RAW_FILE, TRANSFER
+from acctlens.schemas import ALERT, DELIVERED_TRANSFER, RATE, RAW_FILE, TRANSFER
 from tests.helpers import RATES, transfer
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -19,7 +19,7 @@ HEADER = ",".join(TRANSFER)
 SCHEMAS = {
     "transfers": DELIVERED_TRANSFER,
     "fx_rates": RATE,
-    "acct_alerts": {"acct": "string", "alert_day": "int"},
+    "acct_alerts": ALERT,
     "acct_roster": {"pos": "bigint", "acct": "string"},
     "score_log": {"acct": "string", "model_name": "string", "prob": "double"},
     **dict.fromkeys(["transfer_files", "list_files", "rate_sheets", "feature_specs"], RAW_FILE),
@@ -74,7 +74,13 @@ def _transfers(pick: random.Random) -> list[tuple]:
     rows += [transfer("a6", "a7", txn_amt=amount) for amount in (None, float("nan"), 1.0)]
     rows += [transfer("lone", None), transfer("mirror", "mirror"), transfer(None, None)]
     rows += [transfer("quiet", "a8", **unknown), transfer("island 1", "island 2")]
-    return rows + pick.sample(rows, 40)
+    rows += pick.sample(rows, 40)
+    # Large sums at the edges of the reporting limit, of a window of days and of a tolerance.
+    for day, amount in [(1, 50_000), (1, 49_999), (3, 450_000), (3, 500_000), (6, 499_999)]:
+        rows.append(transfer("smurf", "mule", txn_date=day, txn_amt=float(amount)))
+    for day, amount in [(1, 99_999), (4, 400_000), (6, 455_000), (10, 499_999)]:
+        rows.append(transfer("mule", "smurf", txn_date=day, txn_amt=float(amount)))
+    return rows
 
 
 def _transfer_files() -> dict[str, str]:

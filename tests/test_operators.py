@@ -9,6 +9,7 @@ import pytest
 from acctlens.operators import currency, queries, sketches
 from acctlens.operators.cohorts import exclude_transactions, first_entry
 from acctlens.operators.ledger import account_statement
+from acctlens.operators.patterns import round_trips
 from acctlens.operators.screening import Watchlist, route_summary
 from acctlens.plans.scratch import small_table
 from tests.helpers import (
@@ -135,3 +136,17 @@ def test_large_amounts_from_an_estimated_median(spark, tables_dir, legs):
             assert sum(amount >= median for amount in amounts) >= 0.49 * count
             assert threshold == median + 3 * spread
             assert large == sum(amount >= threshold - 1e-9 * abs(threshold) for amount in amounts)
+
+
+def test_pieces_count_from_a_tenth_of_the_limit_and_within_three_days(spark, awkward_dir):
+    found = queries.structured_payments(spark, awkward_dir).where("acct IN ('smurf', 'mule')")
+    expected = [("smurf", 3, 2, 500_000.0, 450_000.0), ("mule", 6, 2, 855_000.0, 455_000.0)]
+    assert_rows(found, expected)
+
+
+def test_a_round_trip_ends_on_one_of_the_next_three_days(spark):
+    paid = [("ab", 1, 100), ("ba", 1, 999), ("ba", 2, 60), ("ba", 4, 50), ("ba", 5, 7)]
+    paid += [("ab", 8, 7), ("cd", 1, 100), ("dc", 2, 111), ("ee", 1, 5), ("ee", 2, 5)]
+    rows = [transfer(*ends, txn_date=day, txn_amt=float(amount)) for ends, day, amount in paid]
+    found = round_trips(currency.convert_currency(transfers_of(spark, rows), rates_of(spark)))
+    assert_rows(found, [("a", "b", 1, 100.0, 110.0), ("b", "a", 5, 7.0, 7.0)])
