@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 from acctlens.catalog import ready_made_queries
 from acctlens.features.profiles import PROFILES
 from acctlens.jobs.datasets import build_datasets
-from acctlens.jobs.scoring import predict_accounts
-from acctlens.jobs.screening import screen_transactions
-from acctlens.jobs.training import train_and_evaluate
+from acctlens.jobs.deliveries import load_upload_folder, merge_delivery
+from acctlens.jobs.scoring import explain_accounts, predict_accounts
+from acctlens.jobs.screening import rescreen_transactions, screen_transactions
+from acctlens.jobs.streams import STREAMS, run_stream
+from acctlens.jobs.training import train_and_evaluate, tune_and_save
 from acctlens.jobs.workflow import STAGES, build_train_score
 from acctlens.learning.params import METRICS, BoostingParams
 from acctlens.session import open_session
@@ -39,6 +41,11 @@ _OPTIONS = {
     "roster": {"help": "a table of accounts to score, in the column acct"},
     "spec": {"help": "a JSON feature spec; all 28 features by default"},
     "model_dir": {"help": "the output folder of a training run"},
+    "uploads": {"help": "a folder of raw CSV files"},
+    "landing": {"help": "the folder in which transfers or uploads arrive"},
+    "alert_landing": {"help": "the folder in which alerts arrive"},
+    "every": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "load_day": {"type": int, "help": "the day of the delivery"},
     "tables": {"help": "a folder of Parquet tables"},
     "out_dir": {"help": "the folder to write to"},
     "file_format": {"choices": FORMAT_OPTIONS},
@@ -48,6 +55,9 @@ _OPTIONS = {
     "pos_weight": {"type": _pos_weight, "help": "a number, or auto"},
     "valid_ratio": {"type": float, "help": "the share of accounts to hold out"},
     "threshold": {"type": float, "help": "the probability from which an account is flagged"},
+    "calibrate": {"action": "store_true", "help": "fit the probabilities to the validation rows"},
+    "leaf_counts": {"type": int, "nargs": "+", "help": "the values of --num-leaves to try"},
+    "leaf_minimums": {"type": int, "nargs": "+", "help": "those of --min-child-samples to try"},
     "learning_rate": {"type": float},
     "max_rounds": {"type": int, "help": "the most trees to grow"},
     "patience": {"type": int, "help": "the trees to grow after the best one before stopping"},
@@ -87,21 +97,30 @@ def _parser() -> ArgumentParser:
     inputs = ["transfers", "rates", "alerts"]
     subjects = ["features", "acct", "roster", "transfers", "rates"]
     add("build", build_datasets, inputs, ["exclude", "predict", "valid_ratio", "file_format"])
-    train = add("train", train_and_evaluate, ["train"], ["valid", "spec", *_LEARNER_OPTIONS])
+    learner = ["spec", *_LEARNER_OPTIONS]
+    train = add("train", train_and_evaluate, ["train"], ["valid", "calibrate", *learner])
     train.set_defaults(valid=None)
+    add("tune", tune_and_save, ["train", "valid"], ["leaf_counts", "leaf_minimums", *learner])
     add(
         "score",
         predict_accounts,
         ["model_dir"],
         [*subjects, "spec", "threshold", "profile", "file_format"],
     )
+    add("explain", explain_accounts, ["model_dir", "features"], ["file_format"])
     add(
         "build-train-score",
         build_train_score,
         [*inputs, "cohort"],
-        ["valid_ratio", "spec", "threshold", "stop_after", *_LEARNER_OPTIONS],
+        ["valid_ratio", "calibrate", "threshold", "stop_after", *learner],
     )
     add("screen", screen_transactions, ["transfers", "alerts"], ["file_format"])
+    add("rescreen", rescreen_transactions, ["alerts"], ["transfers"])
+    add("load-uploads", load_upload_folder, ["uploads"], [])
+    add("merge", merge_delivery, ["transfers", "rates", "load_day"], [])
+    stream_inputs = ["alerts", "rates", "model_dir", "alert_landing"]
+    stream = add("stream", run_stream, ["landing"], [*stream_inputs, "every"])
+    stream.add_argument("name", choices=STREAMS)
     query = add("query", run_query, ["tables"], ["file_format"])
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     return parser

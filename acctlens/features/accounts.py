@@ -16,7 +16,7 @@ from acctlens.schemas import FEATURES
 def account_features(
     transfers: DataFrame,
     rates: DataFrame,
-    cohort: DataFrame | None = None,
+    cohort: DataFrame | AccountSet | None = None,
     profile: Profile = BATCH,
     latest: Mapping[str, str] | None = None,
 ) -> DataFrame:
@@ -27,7 +27,7 @@ def account_features(
     if cohort is None:
         legs = to_legs(enrich(transfers, rates), profile.loops_once)
         return aggregate_features(legs, profile, latest=latest)
-    members = AccountSet.of(cohort)
+    members = cohort if isinstance(cohort, AccountSet) else AccountSet.of(cohort)
     legs = enrich(members.own_rows(to_legs(transfers, profile.loops_once)), rates)
     return aggregate_features(legs, profile, latest=latest, costly=not members.is_small)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from acctlens.features.accounts import account_features
 from acctlens.operators.cohorts import exclude_accounts
 from acctlens.operators.ledger import active_accounts
-from acctlens.plans.scratch import materialize, scratch_scope
+from acctlens.plans.scratch import scratch_scope
+from acctlens.plans.skew import AccountSet
 from acctlens.sources.batches import BatchTable, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,9 @@ class IncrementalFeatures:
             log.info("delivery %d has been merged before", number)
             return
         with scratch_scope():
-            touched = materialize(active_accounts(self.history.read(pending))) if merged else None
+            touched = None
+            if merged:
+                touched = AccountSet.stored(active_accounts(self.history.read(pending)))
             features = account_features(
                 self.history.read(), self.rates, touched, latest={"last_load_day": "load_day"}
             )

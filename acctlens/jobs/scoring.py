@@ -1,4 +1,4 @@
-"""The jobs that write probabilities and decisions."""
+"""The jobs that write probabilities, decisions and the reasons for them."""
 
 import logging
 from typing import NamedTuple
@@ -9,13 +9,14 @@ from acctlens.evaluation.decisions import DECISION_COUNTS, apply_threshold, deci
 from acctlens.evaluation.metrics import DEFAULT_THRESHOLD
 from acctlens.features.accounts import roster_features, single_account_features
 from acctlens.features.profiles import ON_DEMAND, Profile
+from acctlens.learning.explanation import explain_scores
 from acctlens.learning.model import RiskModel
 from acctlens.plans.scratch import materialize, materialize_measured
 from acctlens.plans.skew import lookup_join
 from acctlens.sources.files import Source
 from acctlens.sources.lists import read_roster
 from acctlens.sources.rates import read_rates
-from acctlens.sources.sinks import read_features, write_predictions
+from acctlens.sources.sinks import EXPLANATIONS, read_features, write_predictions, write_table
 from acctlens.sources.specs import FeatureSpec, read_feature_spec
 from acctlens.sources.transfers import read_transfers
 
@@ -81,6 +82,19 @@ def predict_accounts(
     return result
 
 
+def explain_accounts(
+    spark: SparkSession,
+    model_dir: str,
+    features: Source,
+    out_dir: str,
+    file_format: str = "parquet",
+) -> None:
+    """Write the five features that weighed most in the score of each account of a feature table."""
+    model = RiskModel.load(spark, model_dir)
+    table = read_features(spark, features, model.spec.numeric)
+    write_table(explain_scores(model, table), out_dir, EXPLANATIONS, file_format)
+
+
 def publish_decisions(
     scores: DataFrame, out_dir: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:

@@ -4,9 +4,11 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from acctlens.operators.screening import Watchlist, route_summary
+from acctlens.operators.screening import ENDS, Watchlist, route_summary
 from acctlens.plans.scratch import materialize_measured, scratch_scope
+from acctlens.plans.skew import lookup_join
 from acctlens.sources.batches import BatchTable
 from acctlens.sources.files import Source
 from acctlens.sources.lists import read_account_list
@@ -55,21 +57,47 @@ def screen_transactions(
     return summary
 
 
+@scratch_scope()
+def rescreen_transactions(
+    spark: SparkSession, alerts: Source, out_dir: str, transfers: Source | None = None
+) -> None:
+    """Bring the ``RoutedStore`` in ``out_dir`` in line with the present alerts.
+
+    Given ``transfers``, the store is filled with them instead, which is how it is first made.
+    """
+    store = RoutedStore(spark, out_dir)
+    watchlist = Watchlist.from_alerts(read_account_list(spark, alerts))
+    if transfers is None:
+        store.rescreen(watchlist)
+    else:
+        store.replace(watchlist.route(read_transfers(spark, transfers)))
+
+
 class RoutedStore:
-    """Transfers stored by route, which can follow a changing watchlist.
+    """Transfers stored by route. Readers see all of a change of the watchlist or none of it.
 
-    Every change is committed as a new snapshot, so readers see all of a move or none of it.
+    A few new alerts touch a sliver of the transfers but nearly every file. So a change writes only
+    the transfers that move, as a batch that supersedes the earlier rows of the accounts that joined
+    or left the list. Every ``snapshot_every`` changes, the store is written whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 16) -> None:
         self.table = BatchTable(spark, path)
+        self.snapshot_every = snapshot_every
 
     def replace(self, routed: DataFrame) -> None:
-        number = max(self.table.committed(), default=-1) + 1
-        self.table.write(number, routed, snapshot=True, partition_by=["route"])
+        """Make ``routed`` the whole content of the store."""
+        self._commit(routed.selectExpr("*", "route AS old_route"), snapshot=True)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("batch")
+        """Every transfer once, on its present route. A filter on ``route`` skips other folders."""
+        rows, changes = self.table.read(), self.table.current()[1:]
+        columns = rows.drop("old_route", "batch").columns
+        for end in ENDS if changes else ():
+            relisted = _relisted(self.table.read(changes)).withColumnRenamed("acct", end)
+            matched = lookup_join(rows, relisted, [end], "left")
+            rows = matched.where("last_move IS NULL OR last_move <= batch").drop("last_move")
+        return rows.select(*columns)
 
     def rescreen(self, watchlist: Watchlist) -> DataFrame:
         """Move transfers to their routes under ``watchlist``, and return the ones that moved.
@@ -78,7 +106,24 @@ class RoutedStore:
         """
         rerouted = watchlist.route_cleaned(self.read().withColumnRenamed("route", "old_route"))
         moved, count = materialize_measured(rerouted.where("route != old_route"), "count(*)")
-        if count:
+        if count and len(self.table.current()) < self.snapshot_every:
+            self._commit(moved, snapshot=False)
+        elif count:
             self.replace(rerouted.drop("old_route"))
         log.info("%d transfers changed their route", count)
         return moved.withColumnRenamed("route", "new_route")
+
+    def _commit(self, rows: DataFrame, snapshot: bool) -> None:
+        number = max(self.table.committed(), default=-1) + 1
+        self.table.write(number, rows, snapshot, partition_by=["route"])
+
+
+def _relisted(moved: DataFrame) -> DataFrame:
+    """The accounts that joined or left the list, each with the batch of its ``last_move``."""
+
+    def relisted(side: str) -> str:
+        listed = f"IN ('both', '{side}_only')"
+        return f"IF((old_route {listed}) != (route {listed}), {side}_acct, NULL)"
+
+    ends = moved.selectExpr("batch", f"stack(2, {relisted('from')}, {relisted('to')}) AS acct")
+    return ends.dropna().groupBy("acct").agg(F.expr("max(batch) AS last_move"))

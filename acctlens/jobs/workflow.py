@@ -31,6 +31,7 @@ def build_train_score(
     valid_ratio: float = 0.2,
     spec: FeatureSpec | str = FeatureSpec(),
     params: BoostingParams = BoostingParams(),
+    calibrate: bool = False,
     threshold: float = DEFAULT_THRESHOLD,
     stop_after: str = STAGES[-1],
 ) -> list[str]:
@@ -44,7 +45,7 @@ def build_train_score(
     paths = [source for source in (transfers, rates, alerts, cohort) if isinstance(source, str)]
     settings = {
         "build": {"inputs": paths, "valid_ratio": valid_ratio},
-        "train": {"spec": asdict(spec), "params": asdict(params)},
+        "train": {"spec": asdict(spec), "params": asdict(params), "calibrate": calibrate},
         "score": {"threshold": threshold},
     }
     work = {
@@ -52,7 +53,7 @@ def build_train_score(
             spark, transfers, rates, alerts, out_dir, cohort, cohort, valid_ratio
         ),
         "train": lambda: train_and_evaluate(
-            spark, f"{out_dir}/{TRAIN}", f"{out_dir}/{VALID}", out_dir, spec, params
+            spark, f"{out_dir}/{TRAIN}", f"{out_dir}/{VALID}", out_dir, spec, params, calibrate
         ),
         "score": lambda: predict_accounts(
             spark, out_dir, out_dir, features=f"{out_dir}/{PREDICT}", threshold=threshold

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from acctlens.evaluation.metrics import score_metrics
 from acctlens.functions.expressions import identifier
-from acctlens.learning.model import MODEL, RiskModel
-from acctlens.plans.scratch import small_table
+from acctlens.learning.model import LOG_ODDS_PER_MARGIN, MODEL, RiskModel
+from acctlens.plans.scratch import scratch_folder, scratch_scope, small_table
 from acctlens.plans.skew import lookup_join
 
 _ACCOUNTS_PER_SHUFFLE = 1_000
@@ -72,14 +73,23 @@ def _leaf_pushes(nodes: dict[int, Row], at: int, pushes: Counter) -> Iterator[Co
         yield from _leaf_pushes(nodes, child, onward)
 
 
-def _leaf_credits(spark: SparkSession, model_dir: str, model: RiskModel) -> tuple[float, DataFrame]:
-    """The log-odds before any split, and what reaching each leaf adds to it, feature by feature."""
-    # MLlib's margin is half of the log-odds.
-    weights = [2 * weight for weight in model.ensemble.treeWeights]
-    trees = [{} for _ in weights]
-    for row in spark.read.parquet(f"{model_dir}/{MODEL}/data").collect():
+@scratch_scope()
+def _tree_nodes(spark: SparkSession, model: RiskModel) -> list[dict[int, Row]]:
+    """The nodes of each tree by id. MLlib shows them to Python only in a saved model."""
+    folder = scratch_folder(spark, "trees")
+    model.save(folder)
+    trees = [{} for _ in model.ensemble.treeWeights]
+    for row in spark.read.parquet(f"{folder}/{MODEL}/data").collect():
         trees[row.treeID][row.nodeData.id] = row.nodeData
-    base = sum(weight * nodes[0].prediction for nodes, weight in zip(trees, weights))
+    return trees
+
+
+def _leaf_credits(spark: SparkSession, model: RiskModel) -> tuple[float, DataFrame]:
+    """The log-odds before any split, and what reaching each leaf adds to it, feature by feature."""
+    slope, intercept = model.calibration
+    weights = [slope * LOG_ODDS_PER_MARGIN * weight for weight in model.ensemble.treeWeights]
+    trees = _tree_nodes(spark, model)
+    base = intercept + sum(weight * nodes[0].prediction for nodes, weight in zip(trees, weights))
     credits = (
         (tree, leaf, slot, weights[tree] * push)
         for tree, nodes in enumerate(trees)
@@ -89,18 +99,15 @@ def _leaf_credits(spark: SparkSession, model_dir: str, model: RiskModel) -> tupl
     return base, small_table(spark, credits, "tree int, leaf int, slot int, push double")
 
 
-def explain_scores(
-    spark: SparkSession, model_dir: str, features: DataFrame, places: int = 5
-) -> DataFrame:
-    """For each account, the features that moved its log-odds furthest under a saved model.
+def explain_scores(model: RiskModel, features: DataFrame, places: int = 5) -> DataFrame:
+    """For each account, the features that moved its log-odds furthest.
 
     Every split on an account's way down a tree changes the expected output, and the change is
     credited to the feature that was split on. ``base_log_odds``, the listed ``contribution`` values
     and ``other_contribution`` add up to the log-odds of ``prob`` exactly.
     """
-    model = RiskModel.load(spark, model_dir)
-    base, credits = _leaf_credits(spark, model_dir, model)
-    model.ensemble.setLeafCol("_leaves")
+    base, credits = _leaf_credits(features.sparkSession, model)
+    model = replace(model, ensemble=model.ensemble.copy().setLeafCol("_leaves"))
     names = model.spec.features
     values = F.array(*(F.expr(f"string({identifier(name)})") for name in names))
     # One shuffle of the accounts, before they are multiplied by the trees, serves all later steps.

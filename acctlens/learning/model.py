@@ -1,19 +1,25 @@
 """A trained risk model: scoring with it, saving it and loading it."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acctlens import filesystem
+from acctlens.functions.expressions import identifier
+from acctlens.learning.calibration import Calibration, fit_calibration
 from acctlens.learning.encoding import VECTOR, Encoder
 from acctlens.learning.params import BoostingParams
 from acctlens.sources.specs import FeatureSpec
 
 MODEL = "model"
 
+# The margin, which MLlib's trees add up to, is half of the log-odds.
+LOG_ODDS_PER_MARGIN = 2
+
 _DESCRIPTION = "description.json"
 
 
@@ -26,10 +32,11 @@ class RiskModel:
     params: BoostingParams
     # The weight that positive rows had in training.
     pos_weight: float
+    calibration: Calibration = Calibration()
 
     def __post_init__(self) -> None:
-        self.ensemble.setFeaturesCol(VECTOR).setProbabilityCol("_probability")
-        self.ensemble.setRawPredictionCol("").setPredictionCol("")
+        self.ensemble.setFeaturesCol(VECTOR).setRawPredictionCol("_margins")
+        self.ensemble.setProbabilityCol("").setPredictionCol("")
 
     @property
     def spec(self) -> FeatureSpec:
@@ -42,9 +49,19 @@ class RiskModel:
 
     def score(self, features: DataFrame, name: str = "prob") -> DataFrame:
         """Add each row's probability of an alert. Nothing is shuffled."""
+        probability = self.calibration.probability(F.col("_log_odds"))
+        return self._with_log_odds(features).withColumn(name, probability).drop("_log_odds")
+
+    def calibrated_on(self, valid: DataFrame) -> "RiskModel":
+        """The same trees, with probabilities that match the alert rates in labelled rows."""
+        label = f"{identifier(self.spec.label)} AS label"
+        scored = self._with_log_odds(valid).selectExpr("_log_odds AS log_odds", label)
+        return replace(self, calibration=fit_calibration(scored))
+
+    def _with_log_odds(self, features: DataFrame) -> DataFrame:
         scored = self.ensemble.transform(self.encoder.encode(features))
-        positive = vector_to_array("_probability")[1]
-        return scored.withColumn(name, positive).drop(VECTOR, "_probability")
+        log_odds = LOG_ODDS_PER_MARGIN * vector_to_array("_margins")[1]
+        return scored.withColumn("_log_odds", log_odds).drop(VECTOR, "_margins")
 
     def save(self, out_dir: str) -> None:
         """Replace ``<out_dir>/model``. The description goes last, so half a model never loads."""
@@ -53,6 +70,7 @@ class RiskModel:
         description = {
             "best_round": self.best_round,
             "pos_weight": self.pos_weight,
+            "calibration": self.calibration._asdict(),
             "params": asdict(self.params),
             "spec": asdict(self.spec),
             "categories": self.encoder.categories,
@@ -69,4 +87,5 @@ class RiskModel:
             ensemble=GBTClassificationModel.load(f"{out_dir}/{MODEL}"),
             params=BoostingParams(**saved["params"]),
             pos_weight=saved["pos_weight"],
+            calibration=Calibration(**saved["calibration"]),
         )

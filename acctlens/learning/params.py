@@ -20,7 +20,8 @@ class BoostingParams:
     metric: str = LOG_LOSS
     # Trees grow level by level, to the depth that has room for this many leaves.
     num_leaves: int = 63
-    max_depth: int | None = None
+    # A further limit on that depth, if positive.
+    max_depth: int = -1
     min_child_samples: int = 100
     # The share of the rows that each tree sees, and of the features that each split considers.
     row_share: float = 0.8
@@ -42,8 +43,8 @@ class BoostingParams:
     @property
     def depth(self) -> int:
         for_leaves = ceil(log2(self.num_leaves))
-        return for_leaves if self.max_depth is None else min(for_leaves, self.max_depth)
+        return min(for_leaves, self.max_depth) if self.max_depth > 0 else for_leaves
 
 
-# Enough to rank accounts, though too few rounds for calibrated probabilities.
+# Enough to rank accounts. Its probabilities are too high unless the model is calibrated.
 SHORT_RUN = BoostingParams(max_rounds=12, patience=4)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from acctlens.features.accounts import account_features
 from acctlens.features.datasets import Datasets, prepare_datasets
 from acctlens.features.snapshots import point_in_time_features
-from acctlens.jobs.training import save_fit
+from acctlens.jobs.training import save_fit, tune_and_save
 from acctlens.learning import experiments, explanation, outliers, segments
 from acctlens.learning.model import RiskModel
 from acctlens.learning.params import LOG_LOSS, METRICS, SHORT_RUN
@@ -79,6 +79,14 @@ def train_without_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def calibrated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score the roster before and after fitting the probabilities to the validation rows."""
+    data = _datasets(spark, sf_dir, predict=True)
+    model = Trainer(data.train, data.valid).fit(SHORT_RUN).model
+    scored = model.calibrated_on(data.valid).score(model.score(data.predict, "raw_prob"))
+    return scored.select("acct", "raw_prob", "prob")
+
+
 def cross_validated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every labelled account an out-of-fold score, from five folds."""
     return experiments.cross_validate(_datasets(spark, sf_dir).labelled, SHORT_RUN)
@@ -87,8 +95,8 @@ def cross_validated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tune_hyperparameters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Try two tree sizes with two leaf minimums, and save the model with the lowest log-loss."""
     data = _datasets(spark, sf_dir)
-    trials = experiments.tune(data.train, data.valid, SHORT_RUN)
-    trials[0].model.save(scratch_folder(spark, "model"))
+    folder = scratch_folder(spark, "model")
+    trials = tune_and_save(spark, data.train, data.valid, folder, params=SHORT_RUN)
     return small_table(
         spark,
         (
@@ -124,9 +132,8 @@ def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def explain_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the roster's accounts and give the five features that weighed most for each."""
     data = _datasets(spark, sf_dir, predict=True)
-    folder = scratch_folder(spark, "model")
-    Trainer(data.train, data.valid).fit(SHORT_RUN).model.save(folder)
-    return explanation.explain_scores(spark, folder, data.predict)
+    model = Trainer(data.train, data.valid).fit(SHORT_RUN).model
+    return explanation.explain_scores(model, data.predict)
 
 
 def account_segments(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from acctlens.learning.encoding import VECTOR, Encoder, arrange
 from acctlens.learning.model import RiskModel
 from acctlens.learning.params import AUC, BoostingParams
 from acctlens.operators.cohorts import balancing_weight
-from acctlens.plans.scratch import shared_folder
+from acctlens.plans.scratch import checkpoint
 from acctlens.sources.specs import FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -58,14 +58,13 @@ class Trainer:
         if row_count == 0:
             raise ValueError("there are no rows to train on")
         valid_classes = (0, 0) if valid is None else class_balance(valid, spec)
-        self.can_rank = all(valid_classes)
+        self.validates, self.can_rank = any(valid_classes), all(valid_classes)
         # MLlib uses no more bins than it has rows.
         self.encoder = Encoder.fit(train, spec, min(max_bin, row_count))
         identity = [name for name in spec.id_cols if name in train.columns] or train.columns
-        self._train = self._encoded(arrange(train, row_count, identity))
-        self._valid = self._encoded(valid) if any(valid_classes) else None
-        # MLlib cuts the lineage of its residuals only if the context has a checkpoint folder.
-        shared_folder(train.sparkSession)
+        # MLlib ships the lineage of its input with the tasks of every tree level.
+        self._train = checkpoint(self._encoded(arrange(train, row_count, identity)))
+        self._valid = self._encoded(valid) if self.validates else None
 
     def _encoded(self, table: DataFrame) -> DataFrame:
         label = f"double({identifier(self.encoder.spec.label)}) AS label"
@@ -85,7 +84,7 @@ class Trainer:
             pos_weight = balancing_weight(self.positives, self.negatives)
         else:
             pos_weight = float(params.pos_weight or 1)
-        if self._valid is None:
+        if not self.validates:
             ensemble = self._grow(params, pos_weight, params.max_rounds)
             return [Fit(RiskModel(self.encoder, ensemble, params, pos_weight), None)] * len(metrics)
         if AUC in metrics and not self.can_rank:

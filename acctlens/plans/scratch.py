@@ -75,6 +75,12 @@ def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple:
     return table, *(values[name] for name in names)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions of ``rows`` and the order within them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. By way of Arrow, it needs no Python workers."""
     struct = StructType.fromDDL(schema)

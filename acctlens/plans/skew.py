@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from acctlens import settings
 from acctlens.functions.expressions import identifier
-from acctlens.plans.scratch import materialize
+from acctlens.plans.scratch import materialize, materialize_measured
 
 SALT = "_salt"
 
@@ -125,6 +125,11 @@ class AccountSet:
         ids = accounts.select("acct").where("acct IS NOT NULL")
         return cls(ids.distinct(), measured_bytes(ids))
 
+    @classmethod
+    def stored(cls, ids: DataFrame) -> "AccountSet":
+        """Compute costly distinct ids once, and measure them on the way."""
+        return cls(*materialize_measured(ids, total_bytes(ids)))
+
     def _salting(self, rows: DataFrame, column: str) -> Salting:
         return Salting((column,)) if self.is_small else Salting.of(rows, [column])
 
@@ -166,7 +171,7 @@ def split_hubs(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     if listed < _MOST_LISTED_KEYS:
         flagged = rows.selectExpr("*", f"{is_hub} AS is_hub")
     else:
-        hubs = AccountSet.of(materialize(_frequent(rows.select("acct"))))
+        hubs = AccountSet.stored(_frequent(rows.select("acct")).drop("count"))
         flagged = hubs.flag(rows, {"is_hub": "acct"})
     ordinary = flagged.where("NOT is_hub").drop("is_hub")
     return ordinary, materialize(flagged.where("is_hub").drop("is_hub"))

@@ -13,6 +13,7 @@ from acctlens import filesystem
 from acctlens.functions.expressions import identifier, once
 from acctlens.functions.ids import clean_id, strip_white_space
 from acctlens.functions.text_formats import csv_fields, first_line_of, known, lines_of
+from acctlens.plans.ordering import with_place
 from acctlens.plans.scratch import small_table
 from acctlens.schemas import require_columns
 from acctlens.sources.files import Parsed, Source, read_table
@@ -60,11 +61,18 @@ def read_alerts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_roster(spark: SparkSession, source: Source) -> DataFrame:
-    """The entries ``(pos, acct)`` to score, repeats included. ``pos`` defaults to file order."""
+    """The entries ``(pos, acct)`` to score, repeats included.
+
+    Without a column ``pos`` they are numbered from 1 as they come, several files in order of name.
+    """
     table = read_table(spark, source)
     require_columns(table, ["acct"], "the roster")
-    pos = "bigint(pos)" if "pos" in table.columns else "monotonically_increasing_id()"
-    return table.where("acct IS NOT NULL").selectExpr(f"{pos} AS pos", "string(acct) AS acct")
+    entries = table.where("acct IS NOT NULL")
+    if "pos" not in table.columns:
+        splits = "_metadata.file_path, _metadata.file_block_start," if table is not source else ""
+        origin = f"struct({splits} monotonically_increasing_id()) AS origin"
+        entries = with_place(entries.selectExpr("acct", origin), ["origin"], "pos")
+    return entries.selectExpr("bigint(pos) AS pos", "string(acct) AS acct")
 
 
 def _csv_files(files: DataFrame) -> DataFrame:

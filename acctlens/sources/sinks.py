@@ -16,6 +16,7 @@ from acctlens.sources.files import Source, is_parquet, read_csv_text
 ROUTED = "routes"
 PROBABILITIES = "predict_raw"
 DECISIONS = "predict"
+EXPLANATIONS = "explanations"
 
 FORMAT_OPTIONS = {
     "parquet": {},

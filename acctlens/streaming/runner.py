@@ -38,19 +38,28 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived, then stop."""
-        queries = self.start(*streams, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        _await_all(self.start(*streams, availableNow=True))
+
+    def follow(self, *streams: DataFrame, every: str) -> None:
+        """Process what arrives at intervals such as ``"1 minute"``, until stopped."""
+        _await_all(self.start(*streams, processingTime=every))
 
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Spark's file sink, whose own log makes each batch appear exactly once."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
 
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all queries to end. If one fails, stop the others and raise its error."""
+    running = queries
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def once_per_batch(
     rows: DataFrame, is_done: Callable[[int], bool], store: Callable[[int, DataFrame], None]
 ) -> DataStreamWriter:

@@ -10,6 +10,7 @@ from acctlens.plans.scratch import small_table
 from acctlens.schemas import DELIVERED_TRANSFER, TRANSFER, ddl
 from acctlens.sources.batches import BatchTable
 from acctlens.sources.sinks import ROUTED
+from acctlens.sources.transfers import without_nan
 from acctlens.sources.uploads import accepted_transfers, judge_lines, quarantined_lines
 from acctlens.streaming.runner import BATCH_BYTES, StreamJob, once_per_batch
 
@@ -28,7 +29,7 @@ class TransferScreening(_Screening):
     columns = DELIVERED_TRANSFER
 
     def writers(self, transfers: DataFrame) -> dict[str, DataStreamWriter]:
-        routed = self.watchlist.route(transfers.select(*self.columns))
+        routed = self.watchlist.route(without_nan(transfers.select(*self.columns)))
         return {ROUTED: self._append_to(ROUTED, routed).partitionBy("route")}
 
     def result(self) -> DataFrame:

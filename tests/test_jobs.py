@@ -5,6 +5,8 @@ The transfers and their misspelt ids are made up for these tests.
 
 import json
 import logging
+import re
+from pathlib import Path
 
 import pytest
 
@@ -12,16 +14,19 @@ from acctlens.cli import main
 from acctlens.features.profiles import BATCH
 from acctlens.jobs import training
 from acctlens.jobs.datasets import PREDICT, TRAIN, VALID, build_datasets
+from acctlens.jobs.deliveries import merge_delivery
 from acctlens.jobs.scoring import predict_accounts, publish_decisions
 from acctlens.jobs.screening import RoutedStore, screen_transactions
 from acctlens.jobs.workflow import build_train_score
+from acctlens.learning.calibration import Calibration
+from acctlens.learning.model import RiskModel
 from acctlens.learning.params import BoostingParams
 from acctlens.operators.screening import Watchlist
 from acctlens.plans.scratch import small_table
 from acctlens.sources.sinks import read_features
 from acctlens.sources.specs import FeatureSpec
 from tests.awkward import BOM, HEADER
-from tests.helpers import accounts_of, assert_rows, by_key, transfer, transfers_of
+from tests.helpers import accounts_of, assert_rows, by_key, plan_of, transfer, transfers_of
 
 TINY = BoostingParams(max_rounds=2, num_leaves=2, min_child_samples=1, feature_share=1)
 
@@ -166,6 +171,60 @@ def test_rescreening_equals_a_fresh_screening_and_can_be_repeated(spark, tmp_pat
     assert_rows(store.read(), grown.route(rows))
 
 
+def test_a_store_follows_accounts_on_and_off_the_list(spark, tmp_path):
+    rows = transfers_of(spark, [transfer(*ends) for ends in ("ab", "ab", "bc", "cc", "de", "ef")])
+    store = RoutedStore(spark, str(tmp_path), snapshot_every=4)
+    store.replace(Watchlist.from_alerts(accounts_of(spark)).route(rows))
+    for listed, written in [("a", 2), ("ac", 2), ("b", 4), ("bf", 6), ("b", 1)]:
+        watchlist = Watchlist.from_alerts(accounts_of(spark, *listed))
+        store.rescreen(watchlist)
+        assert_rows(store.read(), watchlist.route(rows))
+        assert store.table.read(store.table.committed()[-1:]).count() == written
+    assert re.search("PartitionFilters: .*= both", plan_of(store.read().where("route = 'both'")))
+
+
+def test_rescreening_from_the_command_line(spark, inputs, file, tmp_path):
+    out = tmp_path / "store"
+    _command("rescreen", transfers=inputs["transfers"], alerts=inputs["alerts"], out_dir=out)
+    _command("rescreen", alerts=file("more.txt", "000\nSHOP"), out_dir=out)
+    stored = RoutedStore(spark, str(out)).read()
+    assert_rows(stored.groupBy("route").count(), [("both", 1), ("to_only", 39)])
+
+
+def test_a_tuned_model_is_saved_and_explained(spark, inputs, trained, tmp_path):
+    tables = {"train": f"{trained}/{TRAIN}", "valid": f"{trained}/{VALID}"}
+    grid = {"leaf_counts": 2, "leaf_minimums": 1, "max_rounds": 2}
+    _command("tune", **tables, **grid, spec=inputs["spec"], out_dir=tmp_path)
+    _command("explain", model_dir=tmp_path, features=f"{trained}/{PREDICT}", out_dir=tmp_path)
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "explanations")).select("acct", "feature", "direction"),
+        [("000", "night_ratio", "up"), ("039", "night_ratio", "down")],
+    )
+
+
+def test_a_calibrated_model_is_saved(spark, trained, tmp_path):
+    train, out = f"{trained}/{TRAIN}", str(tmp_path)
+    run = training.train_and_evaluate(spark, train, train, out, params=TINY, calibrate=True)
+    assert RiskModel.load(spark, out).calibration == run.model.calibration != Calibration()
+    with pytest.raises(ValueError, match="needs a validation table"):
+        training.train_and_evaluate(spark, train, None, out, calibrate=True)
+
+
+def test_a_delivery_is_merged_once(spark, inputs, tmp_path):
+    sources = {name: inputs[name] for name in ("transfers", "rates")}
+    for day in (40, 41):
+        _command("merge", **sources, load_day=day, out_dir=tmp_path)
+    shop = by_key(merge_delivery(spark, **sources, load_day=41, out_dir=str(tmp_path)))["shop"]
+    assert (shop.txn_count, shop.unique_counterparty, shop.last_load_day) == (80, 40, 41)
+
+
+def test_a_folder_of_uploads_is_loaded(spark, inputs, tmp_path):
+    _command("load-uploads", uploads=Path(inputs["transfers"]).parent, out_dir=tmp_path)
+    assert spark.read.parquet(str(tmp_path / "accepted")).count() == 40
+    rejected = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert rejected.select("file_name").distinct().count() == len(inputs) - 1
+
+
 def test_decisions_replace_those_of_earlier_models(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "acctlens")
     for model in ("old", "new"):

@@ -7,7 +7,9 @@ import pytest
 
 from acctlens.evaluation.metrics import score_metrics
 from acctlens.learning import curves, training
+from acctlens.learning.calibration import fit_calibration
 from acctlens.learning.curves import stop_early
+from acctlens.learning.experiments import grade
 from acctlens.learning.explanation import explain_scores, feature_importance
 from acctlens.learning.model import RiskModel
 from acctlens.learning.params import AUC, LOG_LOSS, METRICS, BoostingParams
@@ -120,6 +122,36 @@ def test_positives_can_be_weighted(spark, trainer, train, valid, model, tmp_path
         assert curve.values[curve.best_round] == pytest.approx(unweighted_loss)
 
 
+def test_calibration_recovers_a_planted_line(spark):
+    levels = spark.range(40_000).selectExpr("id", "(id % 100) / 25 - 2 AS log_odds")
+    chance = "1 / (1 + exp(-(2 * log_odds - 1)))"
+    scored = levels.selectExpr("log_odds", f"int((id DIV 100 + 0.5) / 400 < {chance}) AS label")
+    assert fit_calibration(scored) == pytest.approx((2, -1), abs=0.01)
+
+
+def test_calibration_stays_finite_on_separated_classes_and_constant_scores(spark):
+    def fitted(*rows):
+        return fit_calibration(small_table(spark, rows, "log_odds double, label int"))
+
+    assert fitted((-1.0, 0), (1.0, 1)) == pytest.approx((math.log(2), 0), abs=1e-3)
+    slope, intercept = fitted(*[(0.5, 0)] * 3, (0.5, 1))
+    assert slope == 0 and intercept < 0
+    with pytest.raises(ValueError, match="both classes"):
+        fitted((0.5, 0))
+
+
+def test_a_calibrated_model_ranks_as_before_with_a_lower_loss(spark, model, valid, tmp_path):
+    model.calibrated_on(valid).save(str(tmp_path))
+    unseen = _rows(spark, 3000, 4500)
+    before, after = grade(model, unseen), grade(RiskModel.load(spark, str(tmp_path)), unseen)
+    assert after.roc_auc == pytest.approx(before.roc_auc)
+    assert after.log_loss < 0.9 * before.log_loss
+
+
+def test_depth_makes_room_for_the_leaves_unless_it_is_limited():
+    assert [BoostingParams(max_depth=limit).depth for limit in (-1, 0, 4, 9)] == [6, 6, 4, 6]
+
+
 def test_more_categories_than_bins_and_none_at_all(train):
     table = train.selectExpr("*", "string(NULL) AS unknown")
     spec = FeatureSpec(numeric=(), categorical=("noise", "unknown"))
@@ -165,9 +197,10 @@ def test_a_model_without_splits_has_no_importance(trainer, valid):
     assert found == [(0.0, None, None)] * 4
 
 
-def test_explanations_add_up_and_name_the_cause(spark, model, valid, tmp_path):
-    model.save(str(tmp_path))
-    found = by_key(explain_scores(spark, str(tmp_path), valid, places=1))
+@pytest.mark.parametrize("calibrate", [False, True])
+def test_explanations_add_up_and_name_the_cause(model, valid, calibrate):
+    explained = model.calibrated_on(valid) if calibrate else model
+    found = by_key(explain_scores(explained, valid, places=1))
     for acct, signal, _, _, channel, _ in valid.collect():
         row = found[acct]
         log_odds = row.base_log_odds + row.contribution + row.other_contribution

@@ -125,6 +125,20 @@ def test_train_without_validation(spark, large_sample_dir):
     assert _auc(found.values(), large_sample_dir) > GOOD_ENOUGH
 
 
+def test_calibrated_scores(spark, large_sample_dir):
+    found = by_key(queries.calibrated_scores(spark, large_sample_dir))
+    assert found.keys() == _population(large_sample_dir, "cohort")
+    alerted = _alerted(large_sample_dir)
+
+    def log_loss(score):
+        given = (row[score] if acct in alerted else 1 - row[score] for acct, row in found.items())
+        return -np.log(list(given)).mean()
+
+    assert log_loss("prob") < log_loss("raw_prob")
+    ranked = [row.prob for row in sorted(found.values(), key=lambda row: row.raw_prob)]
+    assert ranked == sorted(ranked)
+
+
 def test_cross_validated_scores(spark, large_sample_dir):
     found = by_key(queries.cross_validated_scores(spark, large_sample_dir))
     assert found.keys() == _population(large_sample_dir, "base")

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from acctlens import filesystem, settings
+from acctlens.plans import skew
+from acctlens.plans.concurrency import run_together
 from acctlens.plans.ordering import median_of, running_totals, with_place
 from acctlens.plans.scratch import (
     materialize,
@@ -64,6 +66,13 @@ def test_hubs_are_split_off_without_losing_a_row(skewed, as_if_huge):
     assert_rows(ordinary.unionByName(hubs), known)
 
 
+def test_there_may_be_more_hubs_than_a_plan_can_list(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_LISTED_KEYS", 2)
+    ordinary, hubs = split_hubs(accounts_of(spark, *"abc" * 40, "d"))
+    assert_rows(hubs.groupBy("acct").count(), [("a", 40), ("b", 40), ("c", 40)])
+    assert_rows(ordinary, [("d",)])
+
+
 def test_running_totals_and_medians_cross_range_boundaries(spark, as_if_huge):
     pick = random.Random(1)
     counts = {
@@ -109,9 +118,10 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
     before = scratch_folder(spark, "test")
     with pytest.raises(ZeroDivisionError), scratch_scope():
         inside = scratch_folder(spark, "test")
+        [threaded] = run_together(spark, lambda purpose: scratch_folder(spark, purpose), ["test"])
         raise ZeroDivisionError
     after = scratch_folder(spark, "test")
-    left = [path for path in (before, inside, after) if filesystem.exists(spark, path)]
+    left = [path for path in (before, inside, threaded, after) if filesystem.exists(spark, path)]
     assert left == [before, after]
 
 

@@ -102,6 +102,16 @@ def test_a_roster_keeps_its_order_across_partitions(spark, file, as_if_huge):
         lists.read_roster(spark, file("s.csv", "account\nx"))
 
 
+def test_a_roster_of_several_files_is_numbered_in_order_of_name(spark, file, tmp_path):
+    file("roster/1.csv", "acct\nb\n")
+    file("roster/2.csv", "acct\nlonger\nNA\nb\n")
+    assert_rows(
+        lists.read_roster(spark, str(tmp_path / "roster")), [(1, "b"), (2, "longer"), (3, "b")]
+    )
+    given = small_table(spark, [("z",), (None,), ("a",)], "acct string")
+    assert_rows(lists.read_roster(spark, given), [(1, "z"), (2, "a")])
+
+
 def test_unusable_list_files_are_reported(spark, awkward_dir, caplog):
     files = Tables(spark, awkward_dir).list_files
     assert_rows(

@@ -3,11 +3,15 @@
 The broken upload is made up for its test.
 """
 
+import shutil
+
 import pytest
 
 from acctlens import filesystem
+from acctlens.cli import main
 from acctlens.evaluation.decisions import apply_threshold
 from acctlens.features import queries as features
+from acctlens.jobs.streams import run_stream
 from acctlens.learning.params import BoostingParams
 from acctlens.learning.training import Trainer
 from acctlens.operators.screening import Watchlist
@@ -176,3 +180,42 @@ def test_each_landed_upload_is_taken_once(spark, file, tmp_path):
     assert_rows(job.result().select("from_acct", "txn_amt", "route"), [("a", 5.0, "from_only")] * 2)
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
     assert_rows(quarantine.drop("file_name"), [(3, "bad_width", "short")])
+
+
+@pytest.fixture
+def landed(awkward_dir, tmp_path):
+    """Put one of the tables into a landing folder of its own, and return that folder."""
+
+    def land(name):
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path / name)
+        return str(tmp_path / name)
+
+    return land
+
+
+def test_a_stream_from_the_command_line(spark, awkward_dir, landed, tmp_path):
+    folders = ["--landing", landed("transfers"), "--out-dir", str(tmp_path / "out")]
+    for _ in range(2):
+        main(["stream", "routes", *folders, "--alerts", f"{awkward_dir}/acct_alerts.parquet"])
+    _, expected = run_definition("stream_routes", awkward_dir)
+    assert_rows(spark.read.parquet(str(tmp_path / "out/routes")), expected)
+
+
+def test_a_stream_of_two_landing_folders(spark, tables, landed, tmp_path):
+    folders = (landed("transfers"), str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="rates, alert_landing"):
+        run_stream(spark, "lookback", *folders, rates=tables.rates)
+    inputs = {"rates": tables.rates, "alert_landing": landed("acct_alerts")}
+    job = run_stream(spark, "lookback", *folders, **inputs)
+    assert_rows(job.result(), run_definition("stream_alert_lookback", tables.folder)[1])
+
+
+def test_a_running_job_ends_when_one_of_its_outputs_fails(
+    spark, tables, landed, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(filesystem, "write_text", lambda *_: 1 / 0)
+    folders = (landed("transfers"), str(tmp_path / "out"))
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        run_stream(spark, "hourly-volume", *folders, every="1 second", rates=tables.rates)
+    assert not spark.streams.active
