@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acctlens.evaluation import decisions, metrics
-from acctlens.features.aggregation import channel_usage, with_channel_of
+from acctlens.features.aggregation import main_channels
 from acctlens.features.profiles import BATCH
 from acctlens.operators.cohorts import label_accounts
 from acctlens.operators.currency import convert_currency
@@ -45,8 +45,7 @@ def approx_roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
 def metrics_by_channel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Grade every model within groups of accounts that mostly use the same channel."""
     tables = Tables(spark, sf_dir)
-    usage = channel_usage(with_channel_of(to_legs(tables.transfers), BATCH))
-    channels = usage.selectExpr("acct", "top_channel AS channel_type_mode")
+    channels = main_channels(to_legs(tables.transfers), BATCH)
     keys = [*_BY_MODEL, "channel_type_mode"]
     graded = metrics.score_metrics(_labelled_scores(tables).join(channels, "acct"), keys)
     return graded.select(*keys, "scored", "positives", "roc_auc", "f1")

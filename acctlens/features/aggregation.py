@@ -56,6 +56,10 @@ _TOTALS = (
     "count_if(currency_type = 'USD') AS usd_count",
 )
 
+# The aggregate over a tally of ``legs`` for the commonest channel. A tie goes to the smallest.
+_TOP_CHANNEL = "min(nvl2(channel_type, struct(-legs, channel_type), NULL)).channel_type"
+_NO_CHANNEL = "'UNK'"
+
 
 def aggregate_features(
     legs: DataFrame,
@@ -70,7 +74,7 @@ def aggregate_features(
     Legs that are ``costly``, because making them takes a shuffle, are stored and not made again.
     """
     latest = latest or {}
-    legs = with_channel_of(legs.select(*keys, *LEG_COLUMNS, *latest.values()), profile)
+    legs = _with_channel_of(legs.select(*keys, *LEG_COLUMNS, *latest.values()), profile)
     totals = [*_TOTALS, *(f"max({column}) AS {name}" for name, column in latest.items())]
     ordinary, hubs = split_hubs(materialize(legs) if costly else legs)
     summaries = _summarize_ordinary(ordinary, keys, totals)
@@ -81,26 +85,17 @@ def aggregate_features(
     return summaries.selectExpr(*keys, *features, *latest)
 
 
-def with_channel_of(legs: DataFrame, profile: Profile) -> DataFrame:
+def _with_channel_of(legs: DataFrame, profile: Profile) -> DataFrame:
     """Give legs without a channel the one that the profile counts them under, if any."""
     channel = F.coalesce("channel_type", F.lit(profile.missing_channel))
     return legs.withColumn("channel_type", channel)
 
 
-def channel_usage(legs: DataFrame, keys: Sequence[str] = ("acct",)) -> DataFrame:
-    """Each group's ``channel_count`` and ``top_channel``. A tie goes to the smallest channel."""
-    return (
-        legs.where("channel_type IS NOT NULL")
-        .groupBy(*keys, "channel_type")
-        .agg(F.expr("count(*) AS legs"))
-        .groupBy(*keys)
-        .agg(
-            *exprs(
-                "count(*) AS channel_count",
-                "min(struct(-legs, channel_type)).channel_type AS top_channel",
-            )
-        )
-    )
+def main_channels(legs: DataFrame, profile: Profile) -> DataFrame:
+    """The feature ``channel_type_mode`` alone, at a fraction of the cost of all 28."""
+    tally = _with_channel_of(legs, profile).groupBy("acct", "channel_type")
+    mode = F.expr(f"coalesce({_TOP_CHANNEL}, {_NO_CHANNEL}) AS channel_type_mode")
+    return tally.agg(F.expr("count(*) AS legs")).groupBy("acct").agg(mode)
 
 
 def _summarize_ordinary(legs: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
@@ -116,7 +111,7 @@ def _summarize_ordinary(legs: DataFrame, keys: Sequence[str], totals: Sequence[s
                     FILTER (WHERE txn_date IS NOT NULL)) AS calendar""",
                 "sort_array(collect_list(amt_twd)) AS amounts",
                 "bigint(size(collect_set(partner))) AS unique_counterparty",
-                "bigint(size(collect_set(channel_type))) AS channel_count",
+                "bigint(size(collect_set(channel_type))) AS unique_channel",
                 "mode(channel_type, true) AS top_channel",
             )
         )
@@ -136,17 +131,22 @@ def _summarize_hubs(legs: DataFrame, keys: Sequence[str], totals: Sequence[str])
         .groupBy(*keys)
         .agg(*exprs(*totals, f"count_if({is_large('amt_twd')}) AS large_count"))
     )
-    calendars = (
-        legs.where("txn_date IS NOT NULL")
-        .groupBy(*keys, F.expr("txn_date AS day"))
+    facets = ("txn_date", "partner", "channel_type")
+    tallied = (
+        legs.groupingSets([[*keys, facet] for facet in facets], *keys, *facets)
         .agg(*exprs("count(*) AS legs", "sum(amt_twd) AS amt_twd"))
         .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(day, legs, amt_twd))) AS calendar"))
+        .agg(
+            *exprs(
+                """sort_array(collect_list(struct(txn_date AS day, legs, amt_twd))
+                    FILTER (WHERE txn_date IS NOT NULL)) AS calendar""",
+                "count(partner) AS unique_counterparty",
+                "count(channel_type) AS unique_channel",
+                f"{_TOP_CHANNEL} AS top_channel",
+            )
+        )
     )
-    partners = legs.groupBy(*keys).agg(F.expr("count(DISTINCT partner) AS unique_counterparty"))
-    for part in (calendars, partners, channel_usage(legs, keys)):
-        summaries = summaries.join(part, list(keys), "left")
-    return summaries
+    return summaries.join(tallied, list(keys))
 
 
 def _formulas(profile: Profile) -> dict[str, str]:
@@ -175,8 +175,7 @@ def _formulas(profile: Profile) -> dict[str, str]:
         "night_ratio": "night_count / txn_count",
         "interarrival_days_mean": f"IF(gap_count >= 1, {span} / gap_count, NULL)",
         "interarrival_days_std": f"IF(gap_count >= 2, sqrt({gap_variance}), NULL)",
-        "unique_channel": "coalesce(channel_count, 0)",
-        "channel_type_mode": "coalesce(top_channel, 'UNK')",
+        "channel_type_mode": f"coalesce(top_channel, {_NO_CHANNEL})",
         "ratio_twd": "twd_count / txn_count",
         "ratio_usd": "usd_count / txn_count",
         "ratio_other": "(txn_count - twd_count - usd_count) / txn_count",

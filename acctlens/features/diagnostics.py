@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from acctlens.evaluation.metrics import ROC_AUC, ranked_outcomes
 from acctlens.functions.expressions import exprs
-from acctlens.plans.ordering import median_of, running_totals
+from acctlens.plans.ordering import deviation_of, median_of, running_totals
 from acctlens.schemas import FEATURES, NUMERIC_FEATURES
 
 
@@ -30,7 +30,6 @@ def summary_by_label(labelled: DataFrame) -> DataFrame:
         .groupBy(*keys, "value")
         .agg(*exprs("count(*) AS accounts", "count(value) AS known", "value * count(*) AS mass"))
     )
-    squares = "sum(known * pow(value - try_divide(mass_total, known_total), 2))"
     return (
         running_totals(tally, keys, ["value"], ["known", "mass"])
         .groupBy(*keys)
@@ -39,9 +38,7 @@ def summary_by_label(labelled: DataFrame) -> DataFrame:
                 "sum(accounts) AS accounts",
                 "sum(accounts - known) AS null_count",
                 "try_divide(sum(mass), sum(known)) AS mean_value",
-                f"""CASE WHEN sum(known) < 2 THEN NULL
-                         WHEN min(value) = max(value) THEN 0D
-                         ELSE sqrt({squares} / (sum(known) - 1)) END AS std_value""",
+                f"IF(sum(known) >= 2, {deviation_of('value', 'known', 'mass')}, NULL) AS std_value",
                 "min(value) AS min_value",
                 f"{median_of('value', 'known')} AS median_value",
                 "max(value) AS max_value",

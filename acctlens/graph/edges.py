@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.functions.expressions import exprs
-from acctlens.operators.ledger import amount_where, to_legs
+from acctlens.operators.ledger import UNORDERED_PAIR, amount_where, to_legs
 from acctlens.plans.ordering import first_places
 from acctlens.plans.scratch import materialize_measured
 from acctlens.plans.skew import AccountSet, Salting
@@ -20,8 +20,16 @@ def directed_edges(transfers: DataFrame) -> DataFrame:
 
 
 def mutual_edges(transfers: DataFrame) -> DataFrame:
-    """``(src, dst, weight)`` both ways: the number of transfers between two different accounts."""
-    return directed_edges(to_legs(transfers).selectExpr("acct AS from_acct", "partner AS to_acct"))
+    """``(src, dst, weight)`` both ways: the number of legs that an account has with a partner.
+
+    A transfer is shuffled once, under its unordered pair. One to oneself makes a loop of two legs.
+    """
+    both_ways = """IF(low = high,
+        array(struct(low AS src, high AS dst, 2 * count AS weight)),
+        array(struct(low AS src, high AS dst, count AS weight),
+              struct(high AS src, low AS dst, count AS weight)))"""
+    linked = transfers.where("from_acct IS NOT NULL AND to_acct IS NOT NULL")
+    return linked.groupBy(*exprs(*UNORDERED_PAIR)).count().selectExpr(f"inline({both_ways})")
 
 
 class Adjacency:
@@ -66,7 +74,7 @@ def counterparty_flows(transfers: DataFrame) -> DataFrame:
     return (
         transfers.where("from_acct != to_acct")
         .selectExpr("*", "from_acct < to_acct AS ascends")
-        .groupBy(*exprs("least(from_acct, to_acct) AS low", "greatest(from_acct, to_acct) AS high"))
+        .groupBy(*exprs(*UNORDERED_PAIR))
         .agg(*exprs(f"{flow('ascends')} AS up", f"{flow('NOT ascends')} AS down"))
         .selectExpr(
             "stack(2, low, high, up, down, high, low, down, up)"
@@ -88,12 +96,12 @@ def counterparty_flows(transfers: DataFrame) -> DataFrame:
 
 def top_counterparties(transfers: DataFrame, alerts: DataFrame, places: int = 3) -> DataFrame:
     """Each account's most frequent partners, their share of its legs and their alert status."""
-    legs = to_legs(transfers).where("partner IS NOT NULL").select("acct", "partner")
-    pairs = legs.groupBy("acct", "partner").agg(F.expr("count(*) AS leg_count"))
+    pairs = mutual_edges(transfers).toDF("acct", "partner", "leg_count")
     totals = pairs.groupBy("acct").agg(F.expr("sum(leg_count) AS all_legs"))
     top = (
         first_places(pairs, ["acct"], [F.desc("leg_count"), "partner"], places)
         .join(totals, "acct")
         .selectExpr("acct", "place", "partner", "leg_count", "leg_count / all_legs AS leg_share")
     )
-    return AccountSet.of(alerts).flag(top, {"partner_alerted": "partner"}, skewed_like=legs)
+    alerted = AccountSet.of(alerts)
+    return alerted.flag(top, {"partner_alerted": "partner"}, skewed_like=to_legs(transfers))

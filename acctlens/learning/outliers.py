@@ -80,7 +80,7 @@ def unusual_accounts(features: DataFrame, reasons: int = 3) -> DataFrame:
     bins = f"array({', '.join(map(_bin_of, FEATURES))}) AS bins"
     binned = materialize(features.selectExpr("acct", f"{_PEERS} AS peers", bins))
     cells = binned.selectExpr("acct", "peers", "posexplode(bins) AS (slot, bin)")
-    surprises = materialize(_surprises(cells.where("bin IS NOT NULL")))
+    surprises = _surprises(cells.where("bin IS NOT NULL"))
     per_feature = (
         f"max(IF(slot = {slot}, coalesce(bits, 0D), 0D)) AS {name}"
         for slot, name in enumerate(FEATURES)
@@ -93,7 +93,7 @@ def unusual_accounts(features: DataFrame, reasons: int = 3) -> DataFrame:
     found = f"sort_array(array({', '.join(map(rarest, FAMILIES.values()))}), false) AS found"
     telling = f"slice(filter(found, family -> family.bits > 0), 1, {reasons})"
     scored = (
-        lookup_join(cells, surprises, ["peers", "slot", "bin"], "left")
+        lookup_join(cells, surprises, ["peers", "slot", "bin"], "left", costly=True)
         .groupBy("acct")
         .agg(*exprs(*per_feature))
         .selectExpr("acct", found)

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from acctlens.plans.ordering import median_of, running_totals
-from acctlens.plans.scratch import materialize
+from acctlens.functions.expressions import exprs
+from acctlens.plans.ordering import deviation_of, median_of, running_totals
 from acctlens.plans.skew import lookup_join, split_hubs
 
 LARGE_DEVIATIONS = 3
@@ -28,18 +27,19 @@ def is_large(amount: str) -> str:
 
 def with_hub_thresholds(hub_legs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the exact ``median_twd`` and ``threshold_twd`` without bringing a hub into one task."""
-    known = hub_legs.where("amt_twd IS NOT NULL")
-    tally = known.groupBy(*keys, "amt_twd").agg(F.expr("count(*) AS legs"))
-    medians = (
-        running_totals(tally, keys, ["amt_twd"], ["legs"])
-        .groupBy(*keys)
-        .agg(F.expr(f"{median_of('amt_twd', 'legs')} AS median_twd"))
+    tally = (
+        hub_legs.where("amt_twd IS NOT NULL")
+        .groupBy(*keys, "amt_twd")
+        .agg(*exprs("count(*) AS legs", "amt_twd * count(*) AS mass"))
     )
-    spreads = known.groupBy(*keys).agg(F.expr(f"{deviation()} AS spread"))
-    thresholds = medians.join(spreads, list(keys)).selectExpr(
-        *keys, "median_twd", f"{large_threshold('median_twd', 'spread')} AS threshold_twd"
+    median, spread = median_of("amt_twd", "legs"), deviation_of("amt_twd", "legs", "mass")
+    threshold = large_threshold(median, spread)
+    thresholds = (
+        running_totals(tally, keys, ["amt_twd"], ["legs", "mass"])
+        .groupBy(*keys)
+        .agg(*exprs(f"{median} AS median_twd", f"{threshold} AS threshold_twd"))
     )
-    return lookup_join(hub_legs, materialize(thresholds), keys, "left")
+    return lookup_join(hub_legs, thresholds, keys, "left", costly=True)
 
 
 def large_legs(legs: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from acctlens.functions.clock import hour_of
 from acctlens.operators.currency import convert_currency
 
 IS_LOOP = "coalesce(from_acct = to_acct, false)"
+# Grouping keys that bring both directions between two accounts together.
+UNORDERED_PAIR = ("least(from_acct, to_acct) AS low", "greatest(from_acct, to_acct) AS high")
 
 # Aggregates over legs.
 DIRECTED_COUNTS = ("count_if(is_in) AS incoming_count", "count_if(is_out) AS outgoing_count")

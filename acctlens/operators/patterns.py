@@ -7,7 +7,7 @@ busiest pair brings more rows to a window than the calendar has days.
 from pyspark.sql import DataFrame
 
 from acctlens.functions.expressions import exprs
-from acctlens.operators.ledger import amount_where
+from acctlens.operators.ledger import UNORDERED_PAIR, amount_where
 
 # The amount in TWD from which a single cash transaction must be reported in Taiwan.
 REPORTING_LIMIT = 500_000.0
@@ -57,11 +57,10 @@ def round_trips(transfers: DataFrame, span: int = 3, tolerance: float = 0.1) ->
         days = f"RANGE BETWEEN 1 FOLLOWING AND {span} FOLLOWING"
         return f"sum({amount}) OVER (PARTITION BY low, high ORDER BY day {days})"
 
-    ends = ("least(from_acct, to_acct) AS low", "greatest(from_acct, to_acct) AS high")
     up, down = amount_where("from_acct < to_acct"), amount_where("from_acct > to_acct")
     return (
         _payments(transfers)
-        .groupBy(*exprs(*ends, "day"))
+        .groupBy(*exprs(*UNORDERED_PAIR, "day"))
         .agg(*exprs(f"{up} AS up", f"{down} AS down"))
         .selectExpr("*", f"{later('up')} AS later_up", f"{later('down')} AS later_down")
         .selectExpr(

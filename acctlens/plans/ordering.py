@@ -61,6 +61,15 @@ def median_of(value: str, count: str) -> str:
     return f"(min({value}) {middle} / 2 + max({value}) {middle} / 2)"
 
 
+def deviation_of(value: str, count: str, mass: str) -> str:
+    """The aggregate for the sample deviation, after ``running_totals`` of ``count`` and ``mass``.
+
+    ``mass`` is the value times its count. The result is exactly 0 if all values are equal.
+    """
+    squares = f"sum({count} * pow({value} - try_divide({mass}_total, {count}_total), 2))"
+    return f"IF(min({value}) = max({value}), 0D, sqrt(try_divide({squares}, sum({count}) - 1)))"
+
+
 def first_places(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

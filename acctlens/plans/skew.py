@@ -97,13 +97,17 @@ def measured_bytes(table: DataFrame) -> int:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
     """Join skewed ``rows`` with ``table``: by broadcast if it measures small, else salted.
 
-    The table is read twice, so materialize it first if it is costly.
+    A table that is too ``costly`` to compute twice is stored while it is measured.
     """
-    if measured_bytes(table) <= settings.broadcast_bytes(table.sparkSession):
+    if costly:
+        table, size_bytes = materialize_measured(table, total_bytes(table))
+    else:
+        size_bytes = measured_bytes(table)
+    if size_bytes <= settings.broadcast_bytes(table.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return Salting.of(rows, keys).join(rows, table, how)
 
