@@ -126,13 +126,20 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
-    job = options.pop("job")
+def _run(job: Callable, **options) -> None:
     if learner := {name: options.pop(name) for name in _LEARNER_OPTIONS if name in options}:
         options["params"] = BoostingParams(**learner)
     if "profile" in options:
         options["profile"] = PROFILES[options["profile"]]
+    job(open_session(), **options)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Input that is missing or unusable ends it with a message and status 1."""
+    options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("acctlens").setLevel(logging.INFO)
-    job(open_session(), **options)
+    try:
+        _run(**options)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"acctlens: {error}") from error

@@ -40,7 +40,7 @@ def first_data_file(spark: SparkSession, path: str) -> str:
 def read_text(spark: SparkSession, path: str) -> str:
     storage, location = _resolve(spark, path)
     if not storage.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"no file at {path}")
     stream = storage.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -16,6 +16,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Quote a string that comes from outside the library."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def characters(code_points: Iterable[int]) -> str:
     """A string literal of the given characters, spelt as escapes."""
     return "'" + "".join(rf"\U{point:08X}" for point in code_points) + "'"

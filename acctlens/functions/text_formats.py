@@ -1,9 +1,11 @@
 """CSV and JSON held in a text column, where every row may have a layout of its own."""
 
-from acctlens.functions.expressions import characters
+from collections.abc import Sequence
+
+from acctlens.functions.expressions import characters, literal
 
 # Field values that stand for "unknown" in the files that desks and banks send.
-NULL_TOKENS = ("", "NA", "NULL", "NaN", "nan")
+NULL_TOKENS = ("NA", "NULL", "NaN", "nan")
 
 _BYTE_ORDER_MARK = characters([0xFEFF])
 
@@ -40,10 +42,9 @@ def csv_fields(line: str) -> str:
     END"""
 
 
-def known(field: str) -> str:
-    """The field as it is, or null if it is one of the ``NULL_TOKENS``."""
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return f"IF({field} IN ({tokens}), NULL, {field})"
+def known(field: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
+    """The field as it is, or null if it is empty or one of the ``null_tokens``."""
+    return f"IF({field} IN ({', '.join(map(literal, ['', *null_tokens]))}), NULL, {field})"
 
 
 def json_object(body: str, fields: str) -> str:

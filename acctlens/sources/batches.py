@@ -104,10 +104,14 @@ class KeyedTable:
             versions = self.batches.read().unionByName(changed.withColumn("batch", F.lit(number)))
             self.batches.write(number, self._present(self._latest(versions)), snapshot=True)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only the rows that agree with ``matching`` on some of the key columns."""
+    def read(self, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The table, or only the rows that agree with ``matching`` on some of the key columns.
+
+        The condition ``where`` goes to the scan. Once it holds for a key, it must go on holding
+        for every later row of that key.
+        """
         numbers = self.batches.current()
-        versions = self.batches.read(numbers)
+        versions = self.batches.read(numbers).where(where)
         if matching is not None:
             versions = versions.join(matching.distinct(), matching.columns, "left_semi")
         return self._present(versions if len(numbers) == 1 else self._latest(versions))

@@ -1,13 +1,14 @@
 """What all readers share: telling formats apart, and reporting files that cannot be used."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acctlens import filesystem
 from acctlens.functions.expressions import identifier
-from acctlens.functions.text_formats import known
+from acctlens.functions.text_formats import NULL_TOKENS, known
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +49,17 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
 
 
-def read_table(spark: SparkSession, source: Source) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: Source, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
     """A table as it is given, or from Parquet, or from CSV as text with null tokens made null."""
     if isinstance(source, DataFrame):
         return source
     if is_parquet(spark, source):
         return spark.read.parquet(source)
     text = read_csv_text(spark, source)
-    return text.selectExpr(*(f"{known(name)} AS {name}" for name in map(identifier, text.columns)))
+    names = map(identifier, text.columns)
+    return text.selectExpr(*(f"{known(name, null_tokens)} AS {name}" for name in names))
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

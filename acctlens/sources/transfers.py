@@ -1,8 +1,11 @@
 """Bulk transfer tables. Uploads that each have their own layout are read by ``uploads``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acctlens.functions.text_formats import NULL_TOKENS
 from acctlens.schemas import DELIVERED_TRANSFER, TRANSFER, require_columns
 from acctlens.sources.files import Source, read_table
 
@@ -26,12 +29,14 @@ def _typed(name: str, kind: str) -> str:
     return f"CAST({name} AS {kind})"
 
 
-def read_transfers(spark: SparkSession, source: Source) -> DataFrame:
+def read_transfers(
+    spark: SparkSession, source: Source, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
     """Transfers from a table, Parquet or headed CSV, bound by name and given their declared types.
 
     Further columns are kept. A day that is not a number becomes null; such an amount fails the job.
     """
-    table = read_table(spark, source)
+    table = read_table(spark, source, null_tokens)
     require_columns(table, (name for name in TRANSFER if name not in _OPTIONAL), "the transfers")
     casts = {
         name: F.expr(_typed(name, DELIVERED_TRANSFER[name]))

@@ -132,7 +132,10 @@ class ActivityBursts(StreamJob):
             .drop("slot")
         )
         if self.runs.exists():
-            stored = self.runs.read(matching=legs.select("acct"))
+            # A run only grows, so the files of runs that ended before this batch can be skipped.
+            earliest = legs.selectExpr("coalesce(min(moment), 0)").first()[0]
+            within_reach = f"end_second >= {earliest - self.gap_seconds}L"
+            stored = self.runs.read(matching=legs.select("acct"), where=within_reach)
             pieces = pieces.unionByName(stored.selectExpr("* EXCEPT (absorbed)", "false AS is_new"))
         self.runs.upsert(number, _join_runs(pieces, self.gap_seconds))
 

@@ -117,6 +117,11 @@ def test_building_without_lists_and_with_an_empty_one(spark, inputs, file, tmp_p
         build_datasets(spark, *sources, predict=file("none.txt", "\n \n"))
 
 
+def test_a_command_says_which_input_is_missing(spark, inputs, tmp_path):
+    with pytest.raises(SystemExit, match="no data at .*none.csv"):
+        _command("screen", transfers=tmp_path / "none.csv", alerts=inputs["alerts"], out_dir="out")
+
+
 def test_training_without_validation_leaves_no_curve(spark, trained, tmp_path):
     train = f"{trained}/{TRAIN}"
     for valid in (f"{trained}/{VALID}", None):
@@ -133,7 +138,7 @@ def test_the_workflow_redoes_just_what_is_unfinished_or_outdated(
         return build_train_score(spark, *sources, str(tmp_path), params=TINY, **settings)
 
     with monkeypatch.context() as broken:
-        broken.setattr(training, "score_metrics", None)
+        broken.setattr(training, "grade", None)
         with pytest.raises(TypeError):
             run()
     assert (tmp_path / "model").exists()

@@ -37,6 +37,12 @@ def test_bulk_csv_is_bound_by_name_with_declared_types(spark, file):
     )
 
 
+def test_bulk_csv_can_have_null_tokens_of_its_own(spark, file):
+    path = file("t.csv", f"{HEADER}\nNA,,n'a,01,N,\\N,1,01:00:00,TWD,03")
+    row = read_transfers(spark, path, null_tokens=["\\N", "n'a"]).first()
+    assert row[:6] == ("NA", None, None, "01", "N", None)
+
+
 def test_bulk_csv_fails_rather_than_guess(spark, file, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_transfers(spark, str(tmp_path / "absent.csv"))

@@ -144,6 +144,13 @@ def test_a_late_row_joins_two_bursts(spark, tmp_path):
     assert job.runs.batches.read([0]).count() == 3 and job.runs.read().count() == 2
 
 
+def test_a_burst_goes_on_from_batch_to_batch_at_exactly_the_gap(spark, tmp_path):
+    times = ("1:0:0", "1:30:0", "2:0:0", "2:30:1")
+    batches = [transfers_of(spark, [transfer("a", None, txn_time=time)]) for time in times]
+    job = ActivityBursts(spark, str(tmp_path), rates_of(spark))
+    assert_rows(replay(job, batches), [("a", 3600, 7200, 3, 300.0)])
+
+
 def test_a_case_covers_thirty_days_whichever_side_comes_first(spark, tmp_path):
     legs = transfers_of(spark, [transfer("a", None, txn_date=day) for day in (9, 10, 40, 41)])
     alert = small_table(spark, [("a", 40)], "acct string, alert_day int")
