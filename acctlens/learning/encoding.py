@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ VECTOR = "_vector"
 _MISSING = "-3e38D"
 _LARGEST = "1e38D"
 
-_FEWEST_ROWS_PER_TASK = 5_000
+_ROWS_OF_FIRST_TASK = 2_500
 _MOST_ROWS_PER_TASK = 500_000
 
 
@@ -71,9 +71,12 @@ def _number(name: str, slot: str) -> Column:
 
 
 def arrange(rows: DataFrame, row_count: int, identity: Sequence[str]) -> DataFrame:
-    """Partition and order rows by their content, so that a seeded learner repeats its result."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, ceil(row_count / _FEWEST_ROWS_PER_TASK))
-    tasks = max(1, worthwhile, ceil(row_count / _MOST_ROWS_PER_TASK))
+    """Partition and order rows by their content, so that a seeded learner repeats its result.
+
+    The size of the cluster must play no part in that. Every task exchanges a histogram at every
+    step of the learner, so their number grows more slowly than the rows until they are full.
+    """
+    worthwhile = sqrt(row_count / _ROWS_OF_FIRST_TASK)
+    tasks = ceil(max(1, worthwhile, row_count / _MOST_ROWS_PER_TASK))
     place = F.xxhash64(*map(identifier, identity))
     return rows.repartition(tasks, place).sortWithinPartitions(place)

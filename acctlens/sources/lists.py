@@ -21,8 +21,8 @@ from acctlens.sources.files import Parsed, Source, read_table
 # The names that the account column of an alert file may have, in order of preference.
 LABEL_KEY_COLUMNS = ("acct", "account", "acct_id", "id", "from_acct", "to_acct")
 
-_PLAIN_TEXT_NAME = r"(?i)\.(txt|list)$"
-_IS_PLAIN_TEXT = f"file_name RLIKE r'{_PLAIN_TEXT_NAME}'"
+_PLAIN_TEXT_NAME = r"(?is).*\.(txt|list)"
+_IS_PLAIN_TEXT = rf"file_name RLIKE r'\A{_PLAIN_TEXT_NAME}\z'"
 _ACCT_ELSE_FIRST = "IF(array_contains(header, 'acct'), 'acct', header[0])"
 
 
@@ -32,7 +32,7 @@ def _ids(table: DataFrame, column: str) -> DataFrame:
 
 def _read_list(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, str):
-        if re.search(_PLAIN_TEXT_NAME, filesystem.first_data_file(spark, source)):
+        if re.fullmatch(_PLAIN_TEXT_NAME, filesystem.first_data_file(spark, source)):
             lines = spark.read.text(source, lineSep="\n")
             return lines.selectExpr(f"{strip_white_space('value')} AS acct").where("acct != ''")
     return read_table(spark, source)

@@ -1,16 +1,21 @@
 -- The lines of the relation "files", each with its fields and its file's header.
--- A line with an open quote has no fields. Null tokens are null in "cells".
+-- Only a quote at the start of a field opens it, and a line that leaves one open has no fields.
+-- Null tokens are null in "cells".
 WITH split AS (
     SELECT file_name, regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') AS lines
     FROM files
 ), numbered AS (
     SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no FROM split
 ), parsed AS (
-    SELECT *, CASE WHEN len(regexp_extract_all(line, '"')) % 2 = 0 THEN [
-        CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-        FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)
+    SELECT numbered.*, CASE WHEN regexp_full_match(',' || line, '(?:' || comma_and_field || ')+') THEN [
+        CASE WHEN field NOT LIKE '"%' THEN field
+            ELSE replace(regexp_extract(field, quoted, 1), '""', '"') || regexp_replace(field, quoted, '')
+        END
+        FOR field IN regexp_extract_all(',' || line, comma_and_field, 1)
     ] END AS fields
-    FROM numbered
+    FROM numbered, (
+        SELECT '"((?:[^"]|"")*)"' AS quoted, ',((?:' || quoted || ')?(?:[^,"][^,]*)?)' AS comma_and_field
+    )
 )
 SELECT *,
     first(fields) OVER (PARTITION BY file_name ORDER BY line_no) AS header,

@@ -95,6 +95,7 @@ def _transfer_files() -> dict[str, str]:
 a,01,b,01,N,"1,250.00",1,t,TWD,03
 a,01,b,01,N, 5,1,t,TWD,03
 a,01,b,01,N,,1234567890,t,TWD,03
+5" disk,01,"b"c,01,N,5,1,t,TWD,03
 {line},surplus
 a,01
  
@@ -117,6 +118,7 @@ _LIST_FILES = {
     "e.csv": "holder,ACCT\nA3,a4\n \n",
     "f.csv": "acct\n",
     "g.csv": "",
+    "h.txt\n": "acct\na1",
 }
 
 
