@@ -4,8 +4,10 @@ Hot keys are spotted in a thin sample. The sample only picks the plan: every row
 the result is the same whichever keys are taken to be hot.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,57 +29,74 @@ _BYTES_PER_FIELD = 24
 
 
 def _frequent(values: DataFrame) -> DataFrame:
-    """The distinct rows of ``values`` that may occur more often than one task should see."""
+    """The distinct rows of ``values`` that may occur more often than one task should see.
+
+    ``load`` estimates how many times more often.
+    """
     limit = settings.heavy_key_rows(values.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS / limit)
-    counts = values.sample(fraction, seed=1).groupBy(*values.columns).count()
-    return counts.where(F.col("count") >= fraction * limit / 2)
+    sample = values.sample(fraction, seed=1).groupBy(*values.columns)
+    return sample.agg(F.expr(f"count(*) / {fraction * limit!r}D AS load")).where("load >= 0.5")
+
+
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _hottest(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The load of the hottest of the hot keys by their digest, from the highest down."""
+    frequent = _frequent(rows.selectExpr(f"{_digest(keys)} AS digest"))
+    return dict(frequent.orderBy(F.desc("load"), "digest").take(_MOST_LISTED_KEYS))
 
 
-def _hottest(rows: DataFrame, keys: Sequence[str]) -> tuple[str | None, int]:
-    """A condition that holds for the hottest of the hot keys, and how many keys it lists."""
-    digest = f"xxhash64({', '.join(keys)})"
-    frequent = _frequent(rows.selectExpr(f"{digest} AS digest"))
-    hottest = frequent.orderBy(F.desc("count"), "digest").take(_MOST_LISTED_KEYS)
-    digests = ", ".join(f"{row.digest}L" for row in hottest)
-    return f"{digest} IN ({digests})" if hottest else None, len(hottest)
+def _is_among(keys: Sequence[str], digests: Iterable[int]) -> str:
+    return f"{_digest(keys)} IN ({', '.join(f'{digest}L' for digest in digests)})"
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Spreads the rows of hot keys over ``salts`` tasks and copies their matches to each."""
+    """Spreads the rows of each hot key over several tasks and copies its matches to all of them.
+
+    ``salts`` is SQL for the number of tasks that a row's key gets, or ``None`` if no key is hot.
+    """
 
     keys: tuple[str, ...]
-    is_hot: str | None = None
-    salts: int = 1
+    salts: str | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> "Salting":
-        """Find the hot keys of ``rows``, unless their number is known to be ``at_most`` a few."""
+        """Find the hot keys of ``rows``, unless there are known to be ``at_most`` a few rows.
+
+        Tasks are handed out in proportion to load, so the copies stay a sliver of the rows.
+        """
         spark, keys = rows.sparkSession, tuple(keys)
         if rows.isStreaming:
-            return cls(keys, "true", _STREAM_SALTS)
+            return cls(keys, str(_STREAM_SALTS))
         if at_most is not None and at_most <= settings.heavy_key_rows(spark):
             return cls(keys)
-        is_hot, _ = _hottest(rows, keys)
-        return cls(keys, is_hot, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        loads, tasks = _hottest(rows, keys), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+        def salts(digest: int) -> int:
+            # Rounding up to powers of four leaves few tiers for a row to be tested against.
+            return min(tasks, 4 ** ceil(log(4 * loads[digest], 4)))
+
+        tiers = [f"WHEN {_is_among(keys, hot)} THEN {size}" for size, hot in groupby(loads, salts)]
+        return cls(keys, f"CASE {' '.join(tiers)} ELSE 1 END" if tiers else None)
 
     @property
     def join_keys(self) -> list[str]:
-        return [*self.keys, SALT] if self.is_hot else list(self.keys)
+        return [*self.keys, SALT] if self.salts else list(self.keys)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt by input partition, which splits identical rows too and is the same on a retry."""
-        if not self.is_hot:
+        if not self.salts:
             return rows
-        salt = f"IF({self.is_hot}, spark_partition_id() % {self.salts}, 0)"
-        return rows.selectExpr("*", f"{salt} AS {SALT}")
+        return rows.selectExpr("*", f"spark_partition_id() % {self.salts} AS {SALT}")
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        if not self.is_hot:
+        if not self.salts:
             return table
-        salts = f"sequence(0, IF({self.is_hot}, {self.salts - 1}, 0))"
-        return table.selectExpr("*", f"explode({salts}) AS {SALT}")
+        return table.selectExpr("*", f"explode(sequence(0, {self.salts} - 1)) AS {SALT}")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of skewed ``rows`` with a table of few rows per key."""
@@ -169,13 +188,13 @@ def split_hubs(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     The second table is ``None`` without hubs. Otherwise it is materialized, because measuring a
     hub without gathering it takes several passes. ``rows`` are read several times.
     """
-    is_hub, listed = _hottest(rows, ["acct"])
-    if listed == 0:
+    hottest = _hottest(rows, ["acct"])
+    if not hottest:
         return rows, None
-    if listed < _MOST_LISTED_KEYS:
-        flagged = rows.selectExpr("*", f"{is_hub} AS is_hub")
+    if len(hottest) < _MOST_LISTED_KEYS:
+        flagged = rows.selectExpr("*", f"{_is_among(['acct'], hottest)} AS is_hub")
     else:
-        hubs = AccountSet.stored(_frequent(rows.select("acct")).drop("count"))
+        hubs = AccountSet.stored(_frequent(rows.select("acct")).drop("load"))
         flagged = hubs.flag(rows, {"is_hub": "acct"})
     ordinary = flagged.where("NOT is_hub").drop("is_hub")
     return ordinary, materialize(flagged.where("is_hub").drop("is_hub"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from acctlens.plans.scratch import SPLITTABLE, scratch_folder
+from acctlens.plans.scratch import SPLITTABLE, scratch_folder, scratch_scope
 
 # A backlog is worked off in batches of this size, so that a failure repeats no more than that.
 BATCH_BYTES = 256 * 2**30
@@ -90,6 +90,7 @@ def deliveries_by(table: DataFrame, day: str, count: int) -> list[DataFrame]:
     return [table.where(part) for part in (f"{day} IS NULL OR {day} < {ends[0]}", *later)]
 
 
+@scratch_scope()
 def replay(job: StreamJob, *histories: Sequence[DataFrame]) -> DataFrame:
     """Backfill a job from stored history, given as one list of deliveries per input stream.
 

@@ -18,6 +18,16 @@ def _lose_all_executors(spark):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+def test_the_simulated_loss_forces_a_recomputation(spark):
+    drawn = spark.range(1).selectExpr("reflect('java.util.UUID', 'randomUUID')")
+    held = drawn.repartition(2).persist()
+    before = held.collect()
+    assert held.collect() == before
+    _lose_all_executors(spark)
+    assert held.collect() != before
+    held.unpersist()
+
+
 @pytest.mark.parametrize(
     "name", ["account_features", "risk_propagation", "trace_funds", "same_owner_groups"]
 )

@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from acctlens.features.accounts import account_features, roster_features, single_account_features
 from acctlens.features.datasets import prepare_datasets
@@ -10,13 +12,14 @@ from acctlens.features.profiles import BATCH, ON_DEMAND
 from acctlens.features.store import IncrementalFeatures, remove_accounts
 from acctlens.operators import cohorts
 from acctlens.schemas import FEATURES
+from acctlens.settings import HEAVY_KEY_ROWS
 from acctlens.sources.batches import BatchTable
 from tests.helpers import accounts_of, assert_rows, by_key, rates_of, transfer, transfers_of
 
 _GIVEN = ("is_self_txn", "txn_amt", "txn_date", "txn_time", "currency_type", "channel_type")
 _ROWS = [
-    transfer(sender, receiver, **dict(zip(_GIVEN, given)))
-    for sender, receiver, *given in [
+    transfer(sender, receiver, **dict(zip(_GIVEN, values)))
+    for sender, receiver, *values in [
         ("A", "B", "N", 100.0, 1, "05:59:59", "TWD", "04"),
         ("A", "B", "Y", 10.0, 10, "06:00:00", "USD", "03"),
         ("C", "A", "UNK", 1000.0, 93, "bad", "JPY", "04"),
@@ -86,6 +89,37 @@ def test_features_worked_out_by_hand(inputs):
         assert found == pytest.approx(expected, abs=1e-4), (acct, feature)
 
 
+_ANY_TRANSFER = st.builds(
+    transfer,
+    st.sampled_from("abcdef"),
+    st.sampled_from("defghi"),
+    txn_amt=st.none() | st.integers(-100, 10**6).map(float),
+    txn_date=st.none() | st.integers(1, 120),
+    channel_type=st.sampled_from(["03", "04", None]),
+)
+
+
+@settings(
+    max_examples=3,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.function_scoped_fixture],
+)
+@given(st.lists(_ANY_TRANSFER, min_size=20, max_size=60))
+def test_the_books_balance_whether_or_not_accounts_are_hubs(spark, as_if_huge, rows):
+    def features_with_limit(limit):
+        spark.conf.set(HEAVY_KEY_ROWS, limit)
+        return account_features(transfers_of(spark, rows), rates_of(spark)).collect()
+
+    found = features_with_limit(10**6)
+    assert_rows(features_with_limit(1), found)
+    assert sum(row.txn_count for row in found) == 2 * len(rows)
+    assert sum(row.incoming_amt_twd_sum - row.outgoing_amt_twd_sum for row in found) == 0
+    for row in found:
+        assert row.txn_count_7d <= row.txn_count_30d <= row.txn_count_90d <= row.txn_count
+
+
 def test_a_cohort_has_each_known_account_once_and_a_roster_every_entry(spark, inputs):
     wanted = accounts_of(spark, "A", "A", "Z", None)
     assert list(by_key(account_features(*inputs, cohort=wanted))) == ["A"]

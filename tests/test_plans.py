@@ -44,6 +44,12 @@ def test_salting_spreads_identical_rows_and_null_keys(spark, skewed, as_if_huge)
     assert placed.where("acct IS NULL").count() >= 4
 
 
+def test_a_key_is_copied_in_proportion_to_its_rows(spark, as_if_huge):
+    rows = accounts_of(spark, *["hub"] * 900, *["busy"] * 20, "quiet")
+    copies = Salting.of(rows, ["acct"]).replicate(rows.distinct())
+    assert_rows(copies.groupBy("acct").count(), [("hub", 8), ("busy", 4), ("quiet", 1)])
+
+
 def test_a_table_is_broadcast_only_up_to_the_limit(spark, skewed, as_if_huge):
     spark.conf.set(settings.BROADCAST_BYTES, "1000")
     assert "Broadcast" in plan_of(lookup_join(skewed, accounts_of(spark, "x" * 900), ["acct"]))
