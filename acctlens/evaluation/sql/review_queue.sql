@@ -1,6 +1,7 @@
 WITH queue AS (
     SELECT model_name,
-        (row_number() OVER (PARTITION BY model_name ORDER BY prob DESC, acct))::INT AS place, acct, prob
+        (row_number() OVER (PARTITION BY model_name ORDER BY prob DESC, acct))::INT AS place,
+        acct, prob
     FROM (${labelled_scores})
     WHERE label = 0
     QUALIFY place <= 100

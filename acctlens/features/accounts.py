@@ -51,7 +51,7 @@ def single_account_features(
 ) -> DataFrame:
     """The one row of ``acct``, all null if it has no transfers. ``None`` gives no row."""
     legs = to_legs(enrich(account_statement(transfers, acct), rates), profile.loops_once)
-    features = aggregate_features(legs.where(F.col("acct") == acct), profile)
+    features = aggregate_features(legs.where(F.col("acct") == acct), profile, costly=True)
     request = small_table(transfers.sparkSession, [(acct,)], "acct string").dropna()
     return request.join(features, "acct", "left")
 

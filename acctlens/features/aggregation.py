@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from acctlens.features.profiles import Profile
 from acctlens.functions.expressions import exprs
@@ -70,8 +71,9 @@ def aggregate_features(
 ) -> DataFrame:
     """The features of each group of enriched legs. ``keys`` must include ``acct``.
 
+    A key that is an array puts a leg into the group of each of its values, for one shuffle of it.
     For each ``name: column`` in ``latest``, the group's greatest value of the column is added.
-    Legs that are ``costly``, because making them takes a shuffle, are stored and not made again.
+    Legs that are more ``costly`` to make than to store are made only once.
     """
     latest = latest or {}
     legs = _with_channel_of(legs.select(*keys, *LEG_COLUMNS, *latest.values()), profile)
@@ -79,7 +81,7 @@ def aggregate_features(
     ordinary, hubs = split_hubs(materialize(legs) if costly else legs)
     summaries = _summarize_ordinary(ordinary, keys, totals)
     if hubs is not None:
-        summaries = summaries.unionByName(_summarize_hubs(hubs, keys, totals))
+        summaries = summaries.unionByName(_summarize_hubs(_per_group(hubs, keys), keys, totals))
     formulas = _formulas(profile)
     features = (f"{formulas.get(name, name)} AS {name}" for name in FEATURES)
     return summaries.selectExpr(*keys, *features, *latest)
@@ -98,11 +100,18 @@ def main_channels(legs: DataFrame, profile: Profile) -> DataFrame:
     return tally.agg(F.expr("count(*) AS legs")).groupBy("acct").agg(mode)
 
 
+def _per_group(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    for name in keys:
+        if isinstance(legs.schema[name].dataType, ArrayType):
+            legs = legs.withColumn(name, F.explode(name))
+    return legs
+
+
 def _summarize_ordinary(legs: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
     # An input partition holds a leg or two of an ordinary account, so combining before the shuffle
     # would only widen the rows. Repartitioning first sends the legs as they are.
     gathered = (
-        legs.repartition(*keys)
+        _per_group(legs.repartition("acct"), keys)
         .groupBy(*keys)
         .agg(
             *exprs(

@@ -23,12 +23,11 @@ def point_in_time_features(
     What counts is ``load_day``, not the day of the transfer: a late row was not known at the time.
     ``label`` says whether the first alert followed within ``horizon_days``.
     """
-    known = transfers.where(f"load_day <= {max(cutoffs)}")
-    legs = (
-        to_legs(enrich(known, rates))
-        .selectExpr("*", f"explode(array({', '.join(map(str, set(cutoffs)))})) AS cutoff_day")
-        .where("load_day <= cutoff_day")
+    known_by = ", ".join(f"IF(load_day <= {day}, {day}, NULL)" for day in sorted(set(cutoffs)))
+    known = transfers.where(f"load_day <= {max(cutoffs)}").selectExpr(
+        "*", f"array_except(array({known_by}), array(NULL)) AS cutoff_day"
     )
+    legs = to_legs(enrich(known, rates))
     return (
         aggregate_features(legs, BATCH, ["cutoff_day", "acct"])
         .join(first_alerts(alerts), "acct", "left")

@@ -31,7 +31,8 @@ SELECT part, acct,
     count(*) FILTER (age <= 90) AS txn_count_90d,
     coalesce(sum(amt_twd) FILTER (age <= 90), 0) AS amt_twd_sum_90d,
     count(DISTINCT channel_type) AS unique_channel,
-    coalesce(first(channel_type ORDER BY channel_legs DESC, channel_type), 'UNK') AS channel_type_mode,
+    coalesce(first(channel_type ORDER BY channel_legs DESC, channel_type), 'UNK')
+        AS channel_type_mode,
     count(DISTINCT partner) AS unique_counterparty,
     avg(self_flag) AS self_txn_ratio,
     count(*) FILTER (currency_type = 'TWD') / count(*) AS ratio_twd,

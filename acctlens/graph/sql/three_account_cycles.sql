@@ -1,5 +1,6 @@
 WITH edges AS (
-    SELECT from_acct AS src, to_acct AS dst, count(*) AS weight, (src IN (${alerted}))::INT AS alerted
+    SELECT from_acct AS src, to_acct AS dst, count(*) AS weight,
+        (src IN (${alerted}))::INT AS alerted
     FROM transfers
     WHERE from_acct != to_acct
     GROUP BY src, dst

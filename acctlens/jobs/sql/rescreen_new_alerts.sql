@@ -1,4 +1,6 @@
-WITH earlier AS (SELECT acct FROM (${cleaned_alerts}) WHERE coalesce(alert_day, 0) <= 90), routed AS (
+WITH earlier AS (
+    SELECT acct FROM (${cleaned_alerts}) WHERE coalesce(alert_day, 0) <= 90
+), routed AS (
     SELECT * EXCLUDE (route), CASE
         WHEN from_acct IN (FROM earlier) AND to_acct IN (FROM earlier) THEN 'both'
         WHEN from_acct IN (FROM earlier) THEN 'from_only'

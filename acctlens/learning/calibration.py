@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from acctlens.plans.scratch import materialize_measured
 
-# Log-odds are clipped and rounded for the fit, so that it sees at most 120,000 weighted rows.
+# Log-odds are clipped and rounded for the fit, so that it sees only some 60,000 levels at most.
 _LARGEST_LOG_ODDS = 30.0
 _DECIMALS = 3
 

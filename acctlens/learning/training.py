@@ -113,6 +113,7 @@ class Trainer:
     def _grow(
         self, params: BoostingParams, pos_weight: float, rounds: int
     ) -> GBTClassificationModel:
+        log.info("growing %d trees on %d rows", rounds, self.positives + self.negatives)
         learner = GBTClassifier(
             featuresCol=VECTOR,
             weightCol="weight",

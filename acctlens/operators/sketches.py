@@ -10,7 +10,7 @@ from acctlens.functions.expressions import exprs
 from acctlens.operators.amounts import deviation, is_large, large_threshold
 from acctlens.operators.ledger import to_legs
 from acctlens.operators.timelines import TRAILING_DAYS
-from acctlens.plans.skew import Salting
+from acctlens.plans.skew import lookup_join, split_hubs
 
 # 2^14 registers give a standard error of 0.8%. Small sets take a few bytes and are all but exact.
 _HLL_BITS = 14
@@ -89,22 +89,30 @@ def estimate_hub_accounts(transfers: DataFrame, share: float = 0.001) -> DataFra
 
 
 def estimate_large_amount_counts(transfers: DataFrame) -> DataFrame:
-    """Count each account's large ``amt_twd`` against a threshold from a sketched median."""
-    amounts = to_legs(transfers.where("amt_twd IS NOT NULL")).select("acct", "amt_twd")
-    thresholds = (
-        amounts.groupBy("acct")
-        .agg(
-            *exprs(
-                "count(*) AS amount_count",
-                f"{deviation()} AS amt_twd_std",
-                f"percentile_approx(amt_twd, 0.5, {_MEDIAN_ACCURACY}) AS approx_median",
-            )
+    """Count each account's large ``amt_twd`` against a threshold from a sketched median.
+
+    The amounts of a hub are never shuffled: one pass merges their sketches and another counts.
+    """
+
+    def measures(over: str = "") -> list[str]:
+        median = f"percentile_approx(amt_twd, 0.5, {_MEDIAN_ACCURACY}) {over}"
+        return [f"{deviation(over)} AS amt_twd_std", f"{median} AS approx_median"]
+
+    def count_large(measured: DataFrame) -> DataFrame:
+        described = ("amt_twd_std", "approx_median", "threshold_twd")
+        threshold = large_threshold("approx_median", "amt_twd_std")
+        counts = ("count(*) AS amount_count", f"count_if({is_large('amt_twd')}) AS big_amt_count")
+        return (
+            measured.selectExpr("*", f"{threshold} AS threshold_twd")
+            .groupBy("acct", *described)
+            .agg(*exprs(*counts))
+            .select("acct", "amount_count", *described, "big_amt_count")
         )
-        .selectExpr("*", f"{large_threshold('approx_median', 'amt_twd_std')} AS threshold_twd")
-    )
-    return (
-        Salting.of(amounts, ["acct"])
-        .join(amounts, thresholds)
-        .groupBy(*thresholds.columns)
-        .agg(F.expr(f"count_if({is_large('amt_twd')}) AS big_amt_count"))
-    )
+
+    legs = to_legs(transfers.where("amt_twd IS NOT NULL"))
+    ordinary, hubs = split_hubs(legs.select("acct", "amt_twd"))
+    counted = count_large(ordinary.selectExpr("*", *measures("OVER (PARTITION BY acct)")))
+    if hubs is None:
+        return counted
+    sketched = hubs.groupBy("acct").agg(*exprs(*measures()))
+    return counted.unionByName(count_large(lookup_join(hubs, sketched, ["acct"], costly=True)))

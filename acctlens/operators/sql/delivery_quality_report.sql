@@ -11,7 +11,8 @@ WITH ids AS (
         count(*) FILTER (txn_date IS NULL) AS no_day_rows,
         count(*) FILTER (txn_date < load_day) AS late_rows,
         count(*) FILTER (txn_hour IS NULL) AS bad_time_rows,
-        count(*) FILTER (factor IS NULL AND currency_type IS DISTINCT FROM 'TWD') AS unconverted_rows,
+        count(*) FILTER (factor IS NULL AND currency_type IS DISTINCT FROM 'TWD')
+            AS unconverted_rows,
         count(*) FILTER (self_flag IS NULL) AS unknown_flag_rows
     FROM (${enrich_transfers}) LEFT JOIN (${quoted_factors}) USING (currency_type)
     GROUP BY load_day

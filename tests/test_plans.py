@@ -61,7 +61,8 @@ def test_even_data_is_not_salted(skewed):
 
 
 def test_repeated_and_null_members_add_no_rows(spark, skewed):
-    flagged = AccountSet.of(accounts_of(spark, "hub", "hub", None)).flag(skewed, {"is_listed": "acct"})
+    listed = AccountSet.of(accounts_of(spark, "hub", "hub", None))
+    flagged = listed.flag(skewed, {"is_listed": "acct"})
     assert_rows(flagged.groupBy("is_listed").count(), [(True, 2000), (False, 4000)])
 
 
