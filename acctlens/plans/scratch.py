@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow as pa
@@ -27,10 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="acctlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="acctlens-"))
+    return folder or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -77,7 +76,10 @@ def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeping the partitions of ``rows`` and the order within them."""
-    shared_folder(rows.sparkSession)
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    # Spark heeds the setting only when it starts, and the session may have been given it later.
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

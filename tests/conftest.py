@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from acctlens import settings
 from acctlens.session import open_session
 from tests.awkward import write_awkward_tables
+from tests.helpers import plans_of_huge_data
 
 
 @pytest.fixture(scope="session")
@@ -65,16 +65,5 @@ def file(tmp_path) -> Callable[[str, str], str]:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Make small data take the plans of huge data: hubs, salts, many ranges and no broadcasts."""
-    limits = {
-        settings.HEAVY_KEY_ROWS: "30",
-        settings.BROADCAST_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.files.maxPartitionBytes": "16k",
-    }
-    for name, value in limits.items():
-        spark.conf.set(name, value)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+    with plans_of_huge_data(spark):
+        yield

@@ -1,14 +1,17 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from acctlens import settings
 from acctlens.definitions import definition
 from acctlens.plans.scratch import small_table
 from acctlens.schemas import DELIVERED_TRANSFER, RATE, RAW_FILE, ddl
@@ -16,6 +19,7 @@ from acctlens.schemas import DELIVERED_TRANSFER, RATE, RAW_FILE, ddl
 RATES = [("USD", "per_1", 30.0), ("JPY", "per_100", 20.0), ("XTS", "per_10", 7.0)]
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_STDOUT = Lock()
 
 
 def transfer(sender: str | None, receiver: str | None, **given) -> tuple:
@@ -41,15 +45,44 @@ def files_of(spark: SparkSession, bodies: dict[str, str]) -> DataFrame:
     return small_table(spark, bodies.items(), ddl(RAW_FILE))
 
 
-def by_key(table: DataFrame, key: str = "acct") -> dict:
-    rows = table.collect()
+@contextmanager
+def plans_of_huge_data(spark: SparkSession) -> Iterator[None]:
+    """Make small data take the plans of huge data: hubs, salts, many ranges and no broadcasts."""
+    limits = {
+        settings.HEAVY_KEY_ROWS: "30",
+        settings.BROADCAST_BYTES: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "16k",
+    }
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+
+
+def run_ahead(request, names: Iterable[str], run: Callable[[str], object]) -> dict[str, Future]:
+    """Run, side by side, the queries that the module's selected tests are named after.
+
+    On small tables a single query leaves most cores idle. An error is raised in the query's test.
+    """
+    selected = " ".join(test.name for test in request.session.items if test.path == request.path)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names if name in selected}
+
+
+def by_key(table: DataFrame | list[Row], key: str = "acct") -> dict:
+    rows = table.collect() if isinstance(table, DataFrame) else table
     keyed = {row[key]: row for row in rows}
     assert len(keyed) == len(rows), f"{key} repeats"
     return keyed
 
 
 def plan_of(table: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
+    with _STDOUT, redirect_stdout(StringIO()) as printed:
         table.explain("formatted")
     return printed.getvalue()
 

@@ -1,20 +1,39 @@
 """Every query with a SQL definition must return what the definition does."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from acctlens.catalog import ready_made_queries
 from acctlens.definitions import has_definition
-from tests.helpers import assert_rows, plan_of, run_definition
+from tests.helpers import assert_rows, plan_of, plans_of_huge_data, run_ahead, run_definition
 
+_DEFINED = list(filter(has_definition, ready_made_queries()))
 _UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", list(filter(has_definition, ready_made_queries())))
-def test_query_equals_its_definition(spark, tables_dir, name):
-    columns, expected = run_definition(name, tables_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folder, awkward_dir):
+    """The plan, columns and rows of each query. The odd rows go through the plans of huge data."""
+
+    def run(name):
+        result = ready_made_queries()[name](spark, folder)
+        return plan_of(result), result.dtypes, result.collect()
+
+    with plans_of_huge_data(spark) if folder == awkward_dir else nullcontext():
+        return run_ahead(request, _DEFINED, run)
+
+
+@pytest.mark.parametrize("name", _DEFINED)
+def test_query_equals_its_definition(outcomes, folder, name):
+    expected_columns, expected = run_definition(name, folder)
     assert expected, "the tables give this query nothing to do"
-    result = ready_made_queries()[name](spark, tables_dir)
-    plan = plan_of(result)
+    plan, columns, rows = outcomes[name].result()
     assert not [operator for operator in _UNWANTED_OPERATORS if operator in plan]
-    assert result.dtypes == columns
-    assert_rows(result, expected)
+    assert columns == expected_columns
+    assert_rows(rows, expected)

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from acctlens.catalog import ready_made_queries
 from acctlens.features.accounts import account_features
 from acctlens.jobs import queries as jobs
 from acctlens.learning import queries
@@ -20,12 +21,35 @@ from tests.helpers import (
     defined_rows,
     pairwise_auc,
     rates_of,
+    run_ahead,
     transfer,
     transfers_of,
 )
 
 GOOD_ENOUGH = 0.7
 
+_ON_THE_LARGE_SAMPLE = (
+    "train_and_evaluate",
+    "score_feature_table",
+    "early_stopping_curve",
+    "train_class_weighted",
+    "train_without_validation",
+    "calibrated_scores",
+    "cross_validated_scores",
+    "tune_hyperparameters",
+    "out_of_time_backtest",
+    "feature_importance",
+)
+
+
+@pytest.fixture(scope="module")
+def rows_of(request, spark, large_sample_dir):
+    def run(name):
+        return ready_made_queries()[name](spark, large_sample_dir).collect()
+
+    outcomes = run_ahead(request, _ON_THE_LARGE_SAMPLE, run)
+    return lambda name: outcomes[name].result()
+
 
 def _alerted(folder):
     return {row["acct"] for row in defined_rows("alerted", folder)}
@@ -56,8 +80,8 @@ def test_build_datasets(spark, tables_dir):
     )
 
 
-def test_train_and_evaluate(spark, large_sample_dir):
-    found = by_key(jobs.train_and_evaluate(spark, large_sample_dir))
+def test_train_and_evaluate(rows_of, large_sample_dir):
+    found = by_key(rows_of("train_and_evaluate"))
     assert found.keys() == _population(large_sample_dir, "base")
     valid = [row for row in found.values() if row.split == "valid"]
     [(area, precision, f1)] = {
@@ -71,8 +95,8 @@ def test_train_and_evaluate(spark, large_sample_dir):
     assert f1 == pytest.approx(2 * sum(flagged) / (len(flagged) + len(positives)))
 
 
-def test_score_feature_table(spark, large_sample_dir):
-    found = by_key(jobs.score_feature_table(spark, large_sample_dir))
+def test_score_feature_table(rows_of, large_sample_dir):
+    found = by_key(rows_of("score_feature_table"))
     assert found.keys() == _population(large_sample_dir, "cohort")
     assert all(row.label == (row.prob >= 0.5) for row in found.values())
     assert _auc(found.values(), large_sample_dir) > GOOD_ENOUGH
@@ -96,8 +120,8 @@ def test_build_train_score(spark, awkward_dir):
     }
 
 
-def test_early_stopping_curve(spark, large_sample_dir):
-    rows = sorted(queries.early_stopping_curve(spark, large_sample_dir).collect())
+def test_early_stopping_curve(rows_of):
+    rows = sorted(rows_of("early_stopping_curve"))
     for metric in ("binary_logloss", "auc"):
         own = [row for row in rows if row.metric == metric]
         curve = stop_early(metric, [row.metric_value for row in own], own[0].patience)
@@ -107,8 +131,8 @@ def test_early_stopping_curve(spark, large_sample_dir):
     assert max(curve.values) > GOOD_ENOUGH
 
 
-def test_train_class_weighted(spark, large_sample_dir):
-    rows = queries.train_class_weighted(spark, large_sample_dir).collect()
+def test_train_class_weighted(rows_of, large_sample_dir):
+    rows = rows_of("train_class_weighted")
     classes = Counter(row.label for row in rows if row.split == "train")
     valid = [row for row in rows if row.split == "valid"]
     assert {row.pos_weight for row in rows} == {classes[0] / classes[1]}
@@ -117,16 +141,16 @@ def test_train_class_weighted(spark, large_sample_dir):
         assert _auc(valid, large_sample_dir, score) > GOOD_ENOUGH
 
 
-def test_train_without_validation(spark, large_sample_dir):
-    found = by_key(queries.train_without_validation(spark, large_sample_dir))
+def test_train_without_validation(rows_of, large_sample_dir):
+    found = by_key(rows_of("train_without_validation"))
     assert found.keys() == _population(large_sample_dir, "cohort")
     for row in found.values():
         assert (row.prob, row.max_rounds) == (row.reloaded_prob, row.rounds_used)
     assert _auc(found.values(), large_sample_dir) > GOOD_ENOUGH
 
 
-def test_calibrated_scores(spark, large_sample_dir):
-    found = by_key(queries.calibrated_scores(spark, large_sample_dir))
+def test_calibrated_scores(rows_of, large_sample_dir):
+    found = by_key(rows_of("calibrated_scores"))
     assert found.keys() == _population(large_sample_dir, "cohort")
     alerted = _alerted(large_sample_dir)
 
@@ -139,32 +163,32 @@ def test_calibrated_scores(spark, large_sample_dir):
     assert ranked == sorted(ranked)
 
 
-def test_cross_validated_scores(spark, large_sample_dir):
-    found = by_key(queries.cross_validated_scores(spark, large_sample_dir))
+def test_cross_validated_scores(rows_of, large_sample_dir):
+    found = by_key(rows_of("cross_validated_scores"))
     assert found.keys() == _population(large_sample_dir, "base")
     sizes = Counter(row.fold for row in found.values())
     assert all(0.15 < sizes[fold] / len(found) < 0.25 for fold in range(5))
     assert _auc(found.values(), large_sample_dir) > GOOD_ENOUGH
 
 
-def test_tune_hyperparameters(spark, large_sample_dir):
-    rows = queries.tune_hyperparameters(spark, large_sample_dir).collect()
+def test_tune_hyperparameters(rows_of):
+    rows = rows_of("tune_hyperparameters")
     assert sorted(row[:2] for row in rows) == [(15, 20), (15, 100), (63, 20), (63, 100)]
     [best] = [row for row in rows if row.is_best]
     assert best.valid_logloss == min(row.valid_logloss for row in rows)
     assert best.valid_auc > GOOD_ENOUGH
 
 
-def test_out_of_time_backtest(spark, large_sample_dir):
-    found = queries.out_of_time_backtest(spark, large_sample_dir)
+def test_out_of_time_backtest(rows_of, large_sample_dir):
+    found = rows_of("out_of_time_backtest")
     snapshots = defined_rows("point_in_time_features", large_sample_dir)
     expected = [(row["acct"], row["label"]) for row in snapshots if row["cutoff_day"] == 90]
-    assert_rows(found.drop("prob"), expected)
-    assert pairwise_auc(found.select("prob", "label").collect()) > GOOD_ENOUGH
+    assert_rows((row[:-1] for row in found), expected)
+    assert pairwise_auc((row.prob, row.label) for row in found) > GOOD_ENOUGH
 
 
-def test_feature_importance(spark, large_sample_dir):
-    found = by_key(queries.feature_importance(spark, large_sample_dir), "feature")
+def test_feature_importance(rows_of):
+    found = by_key(rows_of("feature_importance"), "feature")
     assert found.keys() == FEATURES.keys()
     top = max(found.values(), key=lambda row: row.gain_share)
     assert top.base_auc > max(GOOD_ENOUGH, top.shuffled_auc)

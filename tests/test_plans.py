@@ -12,6 +12,7 @@ from acctlens.plans import skew
 from acctlens.plans.concurrency import run_together
 from acctlens.plans.ordering import median_of, running_totals, with_place
 from acctlens.plans.scratch import (
+    checkpoint,
     materialize,
     materialize_measured,
     scratch_folder,
@@ -121,6 +122,14 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(folder.removeprefix("file:") in path for path in table.inputFiles())
 
 
+def test_a_checkpoint_folder_may_be_named_after_the_start(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert checkpoint(materialize(session.range(3))).count() == 3
+    assert list(tmp_path.glob("acctlens-table-*")) and list(tmp_path.glob("*/rdd-*"))
+
+
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
     before = scratch_folder(spark, "test")
     with pytest.raises(ZeroDivisionError), scratch_scope():

@@ -3,14 +3,27 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from acctlens.catalog import ready_made_queries
 from tests.helpers import plan_of
 
 
 @pytest.fixture
-def plan(spark, sample_dir):
-    return lambda name: plan_of(ready_made_queries()[name](spark, sample_dir))
+def plan(spark, sample_dir, monkeypatch):
+    """The plans of the tables that a query stores on its way, followed by that of its result."""
+    stored, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        stored.append(writer._df)
+        write(writer, path)
+
+    def plans(name):
+        result = ready_made_queries()[name](spark, sample_dir)
+        return "\n\n".join(map(plan_of, [*stored, result]))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
 
 
 def _transfer_scans(text: str) -> list[str]:
