@@ -104,7 +104,8 @@ def explain_scores(model: RiskModel, features: DataFrame, places: int = 5) -> Da
 
     Every split on an account's way down a tree changes the expected output, and the change is
     credited to the feature that was split on. ``base_log_odds``, the listed ``contribution`` values
-    and ``other_contribution`` add up to the log-odds of ``prob`` exactly.
+    and ``other_contribution`` add up to the log-odds of ``prob`` exactly. If no tree splits at all,
+    each account gets one row without a feature.
     """
     base, credits = _leaf_credits(features.sparkSession, model)
     model = replace(model, ensemble=model.ensemble.copy().setLeafCol("_leaves"))
@@ -117,12 +118,12 @@ def explain_scores(model: RiskModel, features: DataFrame, places: int = 5) -> Da
         values.alias("values"),
         F.posexplode(vector_to_array("_leaves").cast("array<int>")).alias("tree", "leaf"),
     )
-    strongest = "OVER (PARTITION BY acct ORDER BY abs(contribution) DESC, slot)"
+    strongest = "OVER (PARTITION BY acct ORDER BY abs(contribution) DESC, slot NULLS LAST)"
     rest = f"sum(IF(place > {places}, contribution, 0D)) OVER (PARTITION BY acct)"
     return (
-        lookup_join(visits, credits, ["tree", "leaf"])
+        lookup_join(visits, credits, ["tree", "leaf"], "left")
         .groupBy("acct", "prob", "slot", F.expr("values[slot] AS feature_value"))
-        .agg(F.expr("sum(push) AS contribution"))
+        .agg(F.expr("coalesce(sum(push), 0D) AS contribution"))
         .withColumn("feature", F.lit(list(names))[F.col("slot")])
         .selectExpr("*", f"row_number() {strongest} AS place")
         .selectExpr(
@@ -132,9 +133,9 @@ def explain_scores(model: RiskModel, features: DataFrame, places: int = 5) -> Da
             "feature",
             "feature_value",
             "contribution",
-            "IF(contribution > 0, 'up', 'down') AS direction",
+            "CASE sign(contribution) WHEN 1 THEN 'up' WHEN -1 THEN 'down' END AS direction",
             f"{base!r}D AS base_log_odds",
             f"{rest} AS other_contribution",
         )
-        .where(f"place <= {places}")
+        .where(f"place = 1 OR place <= {places} AND feature IS NOT NULL")
     )

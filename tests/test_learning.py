@@ -191,10 +191,12 @@ def test_importance_points_at_the_signal(model, valid):
     assert (found["constant"].gain_share, found["constant"].shuffled_auc) == (0, base)
 
 
-def test_a_model_without_splits_has_no_importance(trainer, valid):
+def test_a_model_without_splits_relies_on_no_feature(trainer, valid):
     stump = trainer.fit(replace(TINY, min_child_samples=10_000)).model
     found = feature_importance(stump, valid.where("label = 0")).drop("feature").collect()
     assert found == [(0.0, None, None)] * 4
+    explained = explain_scores(stump, valid).select("feature", "contribution", "direction")
+    assert explained.collect() == [(None, 0.0, None)] * valid.count()
 
 
 @pytest.mark.parametrize("calibrate", [False, True])
