@@ -57,6 +57,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    storage, location = _resolve(spark, path)
+    storage.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a folder that did not exist, and return a function that removes it again.
 

@@ -91,7 +91,8 @@ class RoutedStore:
 
     def read(self) -> DataFrame:
         """Every transfer once, on its present route. A filter on ``route`` skips other folders."""
-        rows, changes = self.table.read(), self.table.current()[1:]
+        numbers = self.table.current()
+        rows, changes = self.table.read(numbers), numbers[1:]
         columns = rows.drop("old_route", "batch").columns
         for end in ENDS if changes else ():
             relisted = _relisted(self.table.read(changes)).withColumnRenamed("acct", end)

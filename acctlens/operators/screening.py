@@ -76,7 +76,7 @@ class Watchlist:
     def route_cleaned(self, transfers: DataFrame) -> DataFrame:
         """Add ``route`` to transfers whose ids have been cleaned already."""
         flagged = self._accounts.flag_ends(transfers, "listed")
-        return flagged.selectExpr("* EXCEPT (from_listed, to_listed)", f"{_ROUTE} AS route")
+        return flagged.withColumn("route", F.expr(_ROUTE)).drop("from_listed", "to_listed")
 
 
 def route_summary(routed: DataFrame) -> DataFrame:

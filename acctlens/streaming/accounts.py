@@ -117,7 +117,7 @@ class LiveScores(StreamJob):
         return decided.select("acct", "txn_count", "last_load_day", "prob", "label")
 
     def writers(self, transfers: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"scores": once_per_batch(transfers, self.scores.accounts.has, self.scores.apply)}
+        return {"accounts": once_per_batch(transfers, self.scores.accounts.has, self.scores.apply)}
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from acctlens import filesystem
 from acctlens.plans.scratch import SPLITTABLE, scratch_folder, scratch_scope
 
 # A backlog is worked off in batches of this size, so that a failure repeats no more than that.
@@ -22,7 +23,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's outputs by name. Each runs as a query with a checkpoint of that name."""
+        """The job's outputs by the name of their folder. Each runs as a query of its own."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -30,11 +31,11 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
         """Go on from where the job last stopped. Keywords are those of Spark's ``trigger``."""
-        queries = []
-        for name, writer in self.writers(*streams).items():
-            writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
-            queries.append((writer.trigger(**trigger) if trigger else writer).start())
-        return queries
+        writers = [
+            writer.option("checkpointLocation", self._checkpoint(name))
+            for name, writer in self.writers(*streams).items()
+        ]
+        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived, then stop."""
@@ -44,6 +45,14 @@ class StreamJob(ABC):
         """Process what arrives at intervals such as ``"1 minute"``, until stopped."""
         _await_all(self.start(*streams, processingTime=every))
 
+    def _checkpoint(self, name: str) -> str:
+        """Without its checkpoint a query would count from 0, and take new batches for repeats."""
+        output, path = f"{self.folder}/{name}", f"{self.folder}/_checkpoints/{name}"
+        if filesystem.exists(self.spark, output) and not filesystem.exists(self.spark, path):
+            raise FileNotFoundError(f"{output} has no checkpoint; start over in a new folder")
+        filesystem.make_folder(self.spark, path)
+        return path
+
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Spark's file sink, whose own log makes each batch appear exactly once."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")

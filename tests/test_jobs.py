@@ -188,6 +188,16 @@ def test_a_store_follows_accounts_on_and_off_the_list(spark, tmp_path):
     assert re.search("PartitionFilters: .*= both", plan_of(store.read().where("route = 'both'")))
 
 
+def test_a_change_that_lands_during_a_read_hides_no_row(spark, tmp_path, monkeypatch):
+    rows = transfers_of(spark, [transfer("a", "b")])
+    store = RoutedStore(spark, str(tmp_path))
+    store.replace(Watchlist.from_alerts(accounts_of(spark)).route(rows))
+    store.rescreen(Watchlist.from_alerts(accounts_of(spark, "a")))
+    listings = iter([[0], [0, 1]])
+    monkeypatch.setattr(store.table, "current", lambda: next(listings))
+    assert_rows(store.read().select("route"), [("neither",)])
+
+
 def test_rescreening_from_the_command_line(spark, inputs, file, tmp_path):
     out = tmp_path / "store"
     _command("rescreen", transfers=inputs["transfers"], alerts=inputs["alerts"], out_dir=out)

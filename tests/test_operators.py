@@ -57,6 +57,12 @@ def test_an_empty_watchlist_warns_and_matches_nothing(spark, caplog):
     assert_rows(route_summary(routed), [(1, 0, 0, 0, 1)])
 
 
+def test_an_earlier_route_is_replaced(spark):
+    routed = transfers_of(spark, [transfer("a", "b")]).selectExpr("*", "'neither' AS route")
+    rerouted = Watchlist.from_alerts(accounts_of(spark, "b")).route(routed)
+    assert rerouted.columns == routed.columns and rerouted.first().route == "to_only"
+
+
 def test_no_list_and_an_empty_list_exclude_nothing(spark):
     rows = transfers_of(spark, [transfer("a", None)] * 2)
     assert exclude_transactions(rows, None).count() == 2

@@ -226,3 +226,11 @@ def test_a_running_job_ends_when_one_of_its_outputs_fails(
     with pytest.raises(Exception, match="ZeroDivisionError"):
         run_stream(spark, "hourly-volume", *folders, every="1 second", rates=tables.rates)
     assert not spark.streams.active
+
+
+def test_output_without_its_checkpoint_is_not_continued(spark, tmp_path):
+    rows = transfers_of(spark, [transfer("a", "b")])
+    replay(LiveFeatures(spark, str(tmp_path / "first"), rates_of(spark)), [rows])
+    shutil.copytree(tmp_path / "first/accounts", tmp_path / "copy/accounts")
+    with pytest.raises(FileNotFoundError, match="has no checkpoint"):
+        replay(LiveFeatures(spark, str(tmp_path / "copy"), rates_of(spark)), [rows])
