@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from acctlens import settings
 from acctlens.functions.expressions import identifier
+from acctlens.plans.bloom import MAY_MATCH, BloomFilter
 from acctlens.plans.scratch import materialize, materialize_measured
 
 SALT = "_salt"
@@ -26,6 +27,8 @@ _MOST_LISTED_KEYS = 5_000
 # A stream cannot be sampled ahead, so all its keys are spread, over this many tasks each.
 _STREAM_SALTS = 16
 _BYTES_PER_FIELD = 24
+# A set over this many times the size of its Bloom filter would set nearly every bit.
+_MOST_BLOOM_COMPRESSION = 100
 
 
 def _frequent(values: DataFrame) -> DataFrame:
@@ -134,13 +137,16 @@ def lookup_join(
 class AccountSet:
     """Distinct, non-null ids in the column ``acct``, for matching against skewed rows.
 
-    If its measured size ``is_small`` the set is broadcast, and otherwise it is joined with salt.
+    If its measured size ``is_small`` the set is broadcast. Otherwise it is joined with salt, and as
+    long as a Bloom filter of the set can be broadcast, only rows that pass it go into that join.
     """
 
     def __init__(self, ids: DataFrame, size_bytes: int) -> None:
-        self.is_empty = size_bytes == 0
-        self.is_small = size_bytes <= settings.broadcast_bytes(ids.sparkSession)
+        limit = settings.broadcast_bytes(ids.sparkSession)
+        self.is_empty, self.is_small = size_bytes == 0, size_bytes <= limit
         self._ids = F.broadcast(ids) if self.is_small else ids
+        worth_filtering = limit < size_bytes <= _MOST_BLOOM_COMPRESSION * limit
+        self._filter = BloomFilter.of(ids, limit) if worth_filtering else None
 
     @classmethod
     def of(cls, accounts: DataFrame) -> "AccountSet":
@@ -158,6 +164,8 @@ class AccountSet:
 
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``acct`` is in the set."""
+        if self._filter:
+            rows = self._filter.mark(rows, ["acct"]).where(MAY_MATCH).drop(MAY_MATCH)
         return self._salting(rows, "acct").join(rows, self._ids, "left_semi")
 
     def flag(
@@ -165,14 +173,25 @@ class AccountSet:
     ) -> DataFrame:
         """For each ``flag: column``, add whether the column's value is in the set.
 
-        If ``rows`` are costly to sample, ``skewed_like`` names a cheaper table with the same hot
-        values in the same columns.
+        If ``rows`` are too costly to read more than once, ``skewed_like`` names a cheaper table
+        with the same hot values in the same columns.
         """
+        if skewed_like is not None:
+            return self._flag_by_join(rows, flags, skewed_like)
+        if not self._filter:
+            return self._flag_by_join(rows, flags, rows)
+        marked = self._filter.mark(rows, flags.values())
+        strangers = marked.where(f"NOT {MAY_MATCH}").withColumns(dict.fromkeys(flags, F.lit(False)))
+        candidates = self._flag_by_join(marked.where(MAY_MATCH), flags, rows)
+        return strangers.unionByName(candidates).drop(MAY_MATCH)
+
+    def _flag_by_join(
+        self, rows: DataFrame, flags: Mapping[str, str], skewed_like: DataFrame
+    ) -> DataFrame:
         flagged = rows
         for flag, column in flags.items():
             members = self._ids.selectExpr(f"acct AS {column}", f"true AS {flag}")
-            salting = self._salting(rows if skewed_like is None else skewed_like, column)
-            flagged = salting.join(flagged, members, "left")
+            flagged = self._salting(skewed_like, column).join(flagged, members, "left")
         return flagged.selectExpr(
             *map(identifier, rows.columns), *(f"{flag} IS NOT NULL AS {flag}" for flag in flags)
         )

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from acctlens import filesystem, settings
+from acctlens.catalog import ready_made_queries
 from acctlens.plans import skew
+from acctlens.plans.bloom import MAY_MATCH, BloomFilter
 from acctlens.plans.concurrency import run_together
 from acctlens.plans.ordering import median_of, running_totals, with_place
 from acctlens.plans.scratch import (
@@ -20,7 +22,7 @@ from acctlens.plans.scratch import (
     small_table,
 )
 from acctlens.plans.skew import AccountSet, Salting, lookup_join, split_hubs
-from tests.helpers import accounts_of, assert_rows, plan_of
+from tests.helpers import accounts_of, assert_rows, plan_of, run_definition
 
 
 @pytest.fixture
@@ -67,6 +69,33 @@ def test_repeated_and_null_members_add_no_rows(spark, skewed):
     assert_rows(flagged.groupBy("is_listed").count(), [(True, 2000), (False, 4000)])
 
 
+def test_a_bloom_filter_passes_all_members_and_few_strangers(spark):
+    ids = spark.range(20_000).selectExpr("string(id) AS acct", "id < 2000 AS is_member")
+    members = ids.where("is_member")
+    bloom = BloomFilter.of(members, size_bytes=24_000)
+    passed = dict(bloom.mark(ids, ["acct"]).where(MAY_MATCH).groupBy("is_member").count().collect())
+    assert passed[True] == 2000 and passed[False] < 0.02 * 18_000
+    assert skew.measured_bytes(bloom.table) <= 24_000
+    assert BloomFilter.of(members, size_bytes=2_400) is None
+
+
+def test_a_filtered_set_is_exact_although_strangers_pass(spark, skewed, as_if_huge):
+    spark.conf.set(settings.BROADCAST_BYTES, "500")
+    ids = ["hub", *(f"a{n}" for n in range(150))]
+    members = AccountSet.of(accounts_of(spark, *ids))
+    flagged = members.flag(skewed, {"is_member": "acct"})
+    assert "_bits" in plan_of(flagged)
+    assert_rows(flagged, ((acct, acct in ids) for [acct] in skewed.collect()))
+    assert_rows(members.own_rows(skewed), skewed.where(F.col("acct").isin(ids)))
+
+
+@pytest.mark.parametrize("name", ["exclude_transactions", "cohort_feature_drift", "stream_routes"])
+def test_queries_are_exact_with_filtered_lists(spark, awkward_dir, as_if_huge, name):
+    spark.conf.set(settings.BROADCAST_BYTES, "100")
+    _, expected = run_definition(name, awkward_dir)
+    assert_rows(ready_made_queries()[name](spark, awkward_dir), expected)
+
+
 def test_hubs_are_split_off_without_losing_a_row(skewed, as_if_huge):
     known = skewed.dropna()
     ordinary, hubs = split_hubs(known)
