@@ -118,6 +118,12 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(total_bytes(table)).first()[0]
 
 
+def _bloom_filter(table: DataFrame, size_bytes: int) -> BloomFilter | None:
+    """A filter for the accounts of a table that is too large to broadcast, if one can help."""
+    limit = settings.broadcast_bytes(table.sparkSession)
+    return BloomFilter.of(table, limit) if size_bytes <= _MOST_BLOOM_COMPRESSION * limit else None
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
@@ -131,6 +137,8 @@ def lookup_join(
         size_bytes = measured_bytes(table)
     if size_bytes <= settings.broadcast_bytes(table.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
+    if how == "inner" and "acct" in keys and (bloom := _bloom_filter(table, size_bytes)):
+        rows = bloom.candidates(rows)
     return Salting.of(rows, keys).join(rows, table, how)
 
 
@@ -142,11 +150,10 @@ class AccountSet:
     """
 
     def __init__(self, ids: DataFrame, size_bytes: int) -> None:
-        limit = settings.broadcast_bytes(ids.sparkSession)
-        self.is_empty, self.is_small = size_bytes == 0, size_bytes <= limit
+        self.is_empty = size_bytes == 0
+        self.is_small = size_bytes <= settings.broadcast_bytes(ids.sparkSession)
         self._ids = F.broadcast(ids) if self.is_small else ids
-        worth_filtering = limit < size_bytes <= _MOST_BLOOM_COMPRESSION * limit
-        self._filter = BloomFilter.of(ids, limit) if worth_filtering else None
+        self._filter = None if self.is_small else _bloom_filter(ids, size_bytes)
 
     @classmethod
     def of(cls, accounts: DataFrame) -> "AccountSet":
@@ -165,7 +172,7 @@ class AccountSet:
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``acct`` is in the set."""
         if self._filter:
-            rows = self._filter.mark(rows, ["acct"]).where(MAY_MATCH).drop(MAY_MATCH)
+            rows = self._filter.candidates(rows)
         return self._salting(rows, "acct").join(rows, self._ids, "left_semi")
 
     def flag(

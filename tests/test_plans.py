@@ -89,7 +89,10 @@ def test_a_filtered_set_is_exact_although_strangers_pass(spark, skewed, as_if_hu
     assert_rows(members.own_rows(skewed), skewed.where(F.col("acct").isin(ids)))
 
 
-@pytest.mark.parametrize("name", ["exclude_transactions", "cohort_feature_drift", "stream_routes"])
+@pytest.mark.parametrize(
+    "name",
+    ["exclude_transactions", "activity_around_alerts", "cohort_feature_drift", "stream_routes"],
+)
 def test_queries_are_exact_with_filtered_lists(spark, awkward_dir, as_if_huge, name):
     spark.conf.set(settings.BROADCAST_BYTES, "100")
     _, expected = run_definition(name, awkward_dir)
