@@ -62,7 +62,3 @@ class BloomFilter:
                 .drop("_word", "_bits")
             )
         return marked
-
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``acct`` may be a member."""
-        return self.mark(rows, ["acct"]).where(MAY_MATCH).drop(MAY_MATCH)
