@@ -48,15 +48,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     storage, location = _resolve(spark, path)
     stream = storage.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     storage, location = _resolve(spark, path)
     storage.mkdirs(location)

@@ -28,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="acctlens-"))
+        own = f"{tempfile.gettempdir()}/acctlens-{uuid4().hex}"
+        filesystem.make_temporary_folder(spark, own)
+        context.setCheckpointDir(own)
     return folder or context.getCheckpointDir()
 
 
@@ -48,8 +50,28 @@ def scratch_scope() -> Iterator[None]:
     For work that stores its result elsewhere, so that a job that runs for months leaves nothing.
     """
     with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        outer = _scope.set(scope)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+class Succession:
+    """Steps of which each reads the scratch tables of the one before it, but none that are older."""
+
+    def __init__(self) -> None:
+        self._latest = ExitStack()
+        if (scope := _scope.get()) is not None:
+            scope.callback(self._latest.close)
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Remove the previous step's scratch folders once the block has made its own."""
+        with scratch_scope():
+            yield
+            self._latest.close()
+            self._latest.push(_scope.get().pop_all())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
