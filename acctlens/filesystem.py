@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority of the storage that Spark takes it to be on."""
+    storage, location = _resolve(spark, path)
+    return storage.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     storage, location = _resolve(spark, path)
     return storage.exists(location)

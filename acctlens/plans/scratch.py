@@ -63,14 +63,18 @@ class Succession:
     def __init__(self) -> None:
         self._latest = ExitStack()
         if (scope := _scope.get()) is not None:
-            scope.callback(self._latest.close)
+            scope.callback(self.close)
+
+    def close(self) -> None:
+        """Remove the scratch folders of the latest step."""
+        self._latest.close()
 
     @contextmanager
     def step(self) -> Iterator[None]:
         """Remove the previous step's scratch folders once the block has made its own."""
         with scratch_scope():
             yield
-            self._latest.close()
+            self.close()
             self._latest.push(_scope.get().pop_all())
 
 

@@ -64,6 +64,15 @@ def plans_of_huge_data(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def lose_all_executors(spark: SparkSession) -> None:
+    """Discard every cached block and all shuffle output, which is what such a loss amounts to."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def run_ahead(request, names: Iterable[str], run: Callable[[str], object]) -> dict[str, Future]:
     """Run, side by side, the queries that the module's selected tests are named after.
 

@@ -6,16 +6,7 @@ from pyspark.sql import DataFrameReader
 from acctlens.catalog import ready_made_queries
 from acctlens.learning.params import BoostingParams
 from acctlens.learning.training import Trainer
-from tests.helpers import assert_rows
-
-
-def _lose_all_executors(spark):
-    """Discard every cached block and all shuffle output, which is what such a loss amounts to."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    for cached in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+from tests.helpers import assert_rows, lose_all_executors
 
 
 def test_the_simulated_loss_forces_a_recomputation(spark):
@@ -23,7 +14,7 @@ def test_the_simulated_loss_forces_a_recomputation(spark):
     held = drawn.repartition(2).persist()
     before = held.collect()
     assert held.collect() == before
-    _lose_all_executors(spark)
+    lose_all_executors(spark)
     assert held.collect() != before
     held.unpersist()
 
@@ -36,7 +27,7 @@ def test_a_loss_after_every_step_changes_nothing(spark, awkward_dir, as_if_huge,
     expected = query(spark, awkward_dir).collect()
 
     def read_after_loss(reader, *paths):
-        _lose_all_executors(spark)
+        lose_all_executors(spark)
         return read(reader, *paths)
 
     monkeypatch.setattr(DataFrameReader, "parquet", read_after_loss)
@@ -47,5 +38,5 @@ def test_the_same_model_is_fitted_after_a_loss(spark, awkward_dir):
     table = ready_made_queries()["account_features"](spark, awkward_dir)
     trainer, params = Trainer(table), BoostingParams(max_rounds=2, min_child_samples=2)
     before = trainer.fit(params).model.score(table).collect()
-    _lose_all_executors(spark)
+    lose_all_executors(spark)
     assert_rows(trainer.fit(params).model.score(table), before)
