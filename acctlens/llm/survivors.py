@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acctlens.functions.expressions import exprs
 from acctlens.llm.columns import column, text_of
 from acctlens.plans.scratch import materialize_measured
 from acctlens.plans.skew import lookup_join
@@ -27,11 +28,9 @@ def survivors(docs: DataFrame, keys: dict[str, Column], decisions: DataFrame) ->
 
     Only the keys of rows that go are looked up. Of rows that share their keys, one stays at most.
     """
-    by_key = decisions.groupBy(*keys).agg(
-        F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
-    )
+    by_key = decisions.groupBy(*keys).agg(*exprs("bool_or(kept) AS one_stays", "count(*) AS rows"))
     thinned, repeated = materialize_measured(
-        by_key.where("NOT all_stay").drop("all_stay"), "count_if(one_stays)"
+        by_key.where("rows > 1 OR NOT one_stays").drop("rows"), "count_if(one_stays)"
     )
     fate = f"fate_{uuid4().hex[:12]}"
     marked = lookup_join(docs.withColumns(keys), thinned.toDF(*keys, fate), list(keys), "left")
