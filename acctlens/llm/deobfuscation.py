@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from acctlens.llm.ragged import Ragged, offsets_of, ranges, runs_within
 from acctlens.llm.words import bucket_of, extend_hash, is_letter, split_words
-from acctlens.llm.workers import blocks, ship_package, valid_text, with_computed
+from acctlens.llm.workers import blocks, valid_text, with_computed
+from acctlens.plans.shipping import ship_package
 
 # The letters that a digit, a sign or a Cyrillic twin is written for. A star masks any vowel.
 LOOKALIKES = {

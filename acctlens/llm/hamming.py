@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.llm.ragged import ranges, runs_within
-from acctlens.llm.workers import ship_package
 from acctlens.plans.scratch import materialize_measured
+from acctlens.plans.shipping import ship_package
 from acctlens.plans.skew import lookup_join
 
 _PAIRS_AT_ONCE = 2**20

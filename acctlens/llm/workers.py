@@ -1,11 +1,6 @@
 """Running NumPy code on the executors, over blocks of bounded size."""
 
 from collections.abc import Callable, Iterator
-from io import BytesIO
-from pathlib import Path
-from uuid import uuid4
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -14,35 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from acctlens import filesystem
 from acctlens.llm.columns import text_of
 from acctlens.llm.ragged import Ragged, runs_within
-from acctlens.plans.scratch import shared_folder
+from acctlens.plans.shipping import ship_package
 
 # The working arrays of a block take some twenty times its size.
 BLOCK_BYTES = 4 * 2**20
 
 Compute = Callable[[pa.Array], tuple]
 
-_supplied_contexts = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
-    if spark.sparkContext in _supplied_contexts:
-        return
-    package, archive = Path(filesystem.__file__).parent, BytesIO()
-    with ZipFile(archive, "w") as zipped:
-        for module in package.rglob("*.py"):
-            zipped.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    # Executors that join later fetch the archive too, so it outlives any scratch scope.
-    name = f"acctlens-code-{uuid4().hex}"
-    folder = f"{shared_folder(spark)}/{name}"
-    filesystem.make_temporary_folder(spark, folder)
-    filesystem.write_bytes(spark, f"{folder}/{name}.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}.zip")
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Send the executors a model whose size is fixed by its parameters, not by the corpus."""
