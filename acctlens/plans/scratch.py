@@ -58,7 +58,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 class Succession:
-    """Steps of which each reads the scratch tables of the one before it, but none that are older."""
+    """Steps of which each reads the scratch tables of the one before it, but no older ones."""
 
     def __init__(self) -> None:
         self._latest = ExitStack()

@@ -5,9 +5,9 @@ the result is the same whichever keys are taken to be hot.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
-from math import ceil, log
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,38 +18,40 @@ from acctlens.plans.bloom import MAY_MATCH, BloomFilter
 from acctlens.plans.scratch import materialize, materialize_measured
 
 SALT = "_salt"
+_SALTS = "_salts"
 
 # A key at the limit is expected this often in the sample, and half as many make it hot, so the
 # odds of missing it are about one in a hundred million.
 _SAMPLED_ROWS = 100
-# Up to this many hot keys are written into the plan. Any further key holds under 0.02% of the rows.
+# Up to this many hot keys are written into the plan. More of them are looked up in a table.
 _MOST_LISTED_KEYS = 5_000
-# A stream cannot be sampled ahead, so all its keys are spread, over this many tasks each.
-_STREAM_SALTS = 16
+_FEWEST_SLOTS = 2**16
 _BYTES_PER_FIELD = 24
 # A set over this many times the size of its Bloom filter would set nearly every bit.
 _MOST_BLOOM_COMPRESSION = 100
 
 
-def _frequent(values: DataFrame) -> DataFrame:
-    """The distinct rows of ``values`` that may occur more often than one task should see.
-
-    ``load`` estimates how many times more often.
-    """
-    limit = settings.heavy_key_rows(values.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS / limit)
-    sample = values.sample(fraction, seed=1).groupBy(*values.columns)
-    return sample.agg(F.expr(f"count(*) / {fraction * limit!r}D AS load")).where("load >= 0.5")
-
-
 def _digest(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _hottest(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The load of the hottest of the hot keys by their digest, from the highest down."""
-    frequent = _frequent(rows.selectExpr(f"{_digest(keys)} AS digest"))
-    return dict(frequent.orderBy(F.desc("load"), "digest").take(_MOST_LISTED_KEYS))
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(digest, salts)`` of the keys that may occur more often than one task should see.
+
+    Tasks are handed out in proportion to load, so the copies stay a sliver of the rows. Rounding up
+    to powers of four leaves few tiers for a row to be tested against.
+    """
+    limit = settings.heavy_key_rows(rows.sparkSession)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _SAMPLED_ROWS / limit)
+    return (
+        rows.selectExpr(f"{_digest(keys)} AS digest")
+        .sample(fraction, seed=1)
+        .groupBy("digest")
+        .agg(F.expr(f"count(*) / {fraction * limit!r}D AS load"))
+        .where("load >= 0.5")
+        .selectExpr("digest", f"int(least({tasks}, pow(4, ceil(log(4, 4 * load))))) AS salts")
+    )
 
 
 def _is_among(keys: Sequence[str], digests: Iterable[int]) -> str:
@@ -60,46 +62,68 @@ def _is_among(keys: Sequence[str], digests: Iterable[int]) -> str:
 class Salting:
     """Spreads the rows of each hot key over several tasks and copies its matches to all of them.
 
-    ``salts`` is SQL for the number of tasks that a row's key gets, or ``None`` if no key is hot.
+    ``tiers`` lists the digests of the hot keys by their number of tasks. If there are too many to
+    list, that number is looked up in ``slots``, a table of at most ``slot_count`` rows.
     """
 
     keys: tuple[str, ...]
-    salts: str | None = None
+    tiers: Mapping[int, Sequence[int]] | None = None
+    slots: DataFrame | None = None
+    slot_count: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> "Salting":
-        """Find the hot keys of ``rows``, unless there are known to be ``at_most`` a few rows.
-
-        Tasks are handed out in proportion to load, so the copies stay a sliver of the rows.
-        """
+        """Find the hot keys of ``rows``, unless there are known to be ``at_most`` a few rows."""
         spark, keys = rows.sparkSession, tuple(keys)
-        if rows.isStreaming:
-            return cls(keys, str(_STREAM_SALTS))
         if at_most is not None and at_most <= settings.heavy_key_rows(spark):
             return cls(keys)
-        loads, tasks = _hottest(rows, keys), int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot = _hot_keys(rows, keys)
+        listed = hot.orderBy("salts", "digest").take(_MOST_LISTED_KEYS + 1)
+        if len(listed) <= _MOST_LISTED_KEYS:
+            tiers = groupby(listed, itemgetter("salts"))
+            return cls(keys, {salts: [row.digest for row in tier] for salts, tier in tiers})
+        # A fixed number of slots keeps the table fit for broadcast. A cold key that falls into the
+        # slot of a hot one is merely spread without need.
+        count = max(settings.broadcast_bytes(spark) // (2 * _BYTES_PER_FIELD), _FEWEST_SLOTS)
+        by_slot = hot.groupBy(F.expr(f"pmod(digest, {count}) AS _slot"))
+        return cls(keys, None, materialize(by_slot.agg(F.max("salts").alias(_SALTS))), count)
+
+    def on(self, *keys: str) -> "Salting":
+        """The same hot values, in columns of other names."""
+        return replace(self, keys=keys)
 
-        def salts(digest: int) -> int:
-            # Rounding up to powers of four leaves few tiers for a row to be tested against.
-            return min(tasks, 4 ** ceil(log(4 * loads[digest], 4)))
-
-        tiers = [f"WHEN {_is_among(keys, hot)} THEN {size}" for size, hot in groupby(loads, salts)]
-        return cls(keys, f"CASE {' '.join(tiers)} ELSE 1 END" if tiers else None)
+    @property
+    def is_needed(self) -> bool:
+        return bool(self.tiers or self.slot_count)
 
     @property
     def join_keys(self) -> list[str]:
-        return [*self.keys, SALT] if self.salts else list(self.keys)
+        return [*self.keys, SALT] if self.is_needed else list(self.keys)
+
+    def _add(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add a ``column`` computed from the key's number of tasks, null unless it is hot."""
+        if self.tiers:
+            tiers = (f"WHEN {_is_among(self.keys, hot)} THEN {n}" for n, hot in self.tiers.items())
+            counted = rows.withColumn(_SALTS, F.expr(f"CASE {' '.join(tiers)} END"))
+        else:
+            own_slot = F.expr(f"_slot = pmod({_digest(self.keys)}, {self.slot_count})")
+            counted = rows.join(F.broadcast(self.slots), own_slot, "left")
+        return counted.selectExpr("*", column).drop(_SALTS, "_slot")
+
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Add whether each row's key is hot."""
+        if not self.is_needed:
+            return rows.withColumn(flag, F.lit(False))
+        return self._add(rows, f"{_SALTS} IS NOT NULL AS {flag}")
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt by input partition, which splits identical rows too and is the same on a retry."""
-        if not self.salts:
-            return rows
-        return rows.selectExpr("*", f"spark_partition_id() % {self.salts} AS {SALT}")
+        salt = f"spark_partition_id() % coalesce({_SALTS}, 1) AS {SALT}"
+        return self._add(rows, salt) if self.is_needed else rows
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        if not self.salts:
-            return table
-        return table.selectExpr("*", f"explode(sequence(0, {self.salts} - 1)) AS {SALT}")
+        salts = f"explode(sequence(0, coalesce({_SALTS}, 1) - 1)) AS {SALT}"
+        return self._add(table, salts) if self.is_needed else table
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of skewed ``rows`` with a table of few rows per key."""
@@ -159,39 +183,43 @@ class AccountSet:
         """Compute costly distinct ids once, and measure them on the way."""
         return cls(*materialize_measured(ids, total_bytes(ids)))
 
-    def _salting(self, rows: DataFrame, column: str) -> Salting:
-        return Salting((column,)) if self.is_small else Salting.of(rows, [column])
+    def _salting(self, rows: DataFrame, columns: Iterable[str], at_most: int | None) -> Salting:
+        """The hot ids of all the columns, from one sample."""
+        if self.is_small:
+            return Salting(("acct",))
+        ids = rows.selectExpr(f"explode(array({', '.join(columns)})) AS acct")
+        return Salting.of(ids, ["acct"], at_most)
 
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``acct`` is in the set."""
         if self._filter:
             rows = self._filter.mark(rows, ["acct"]).where(MAY_MATCH).drop(MAY_MATCH)
-        return self._salting(rows, "acct").join(rows, self._ids, "left_semi")
+        return self._salting(rows, ["acct"], None).join(rows, self._ids, "left_semi")
 
     def flag(
         self, rows: DataFrame, flags: Mapping[str, str], skewed_like: DataFrame | None = None
     ) -> DataFrame:
         """For each ``flag: column``, add whether the column's value is in the set.
 
-        If ``rows`` are too costly to read more than once, ``skewed_like`` names a cheaper table
-        with the same hot values in the same columns.
+        ``rows`` are read once if the set is small, and else twice. If they are too costly for that,
+        ``skewed_like`` names a cheaper table with the same hot values in the same columns.
         """
-        if skewed_like is not None:
-            return self._flag_by_join(rows, flags, skewed_like)
-        if not self._filter:
-            return self._flag_by_join(rows, flags, rows)
+        if skewed_like is not None or not self._filter:
+            sampled = rows if skewed_like is None else skewed_like
+            return self._flag_by_join(rows, flags, self._salting(sampled, flags.values(), None))
         marked = self._filter.mark(rows, flags.values())
         strangers = marked.where(f"NOT {MAY_MATCH}").withColumns(dict.fromkeys(flags, F.lit(False)))
-        candidates = self._flag_by_join(marked.where(MAY_MATCH), flags, rows)
-        return strangers.unionByName(candidates).drop(MAY_MATCH)
+        candidates, count = materialize_measured(marked.where(MAY_MATCH), "count(*)")
+        salting = self._salting(candidates, flags.values(), count)
+        return strangers.unionByName(self._flag_by_join(candidates, flags, salting)).drop(MAY_MATCH)
 
     def _flag_by_join(
-        self, rows: DataFrame, flags: Mapping[str, str], skewed_like: DataFrame
+        self, rows: DataFrame, flags: Mapping[str, str], salting: Salting
     ) -> DataFrame:
         flagged = rows
         for flag, column in flags.items():
             members = self._ids.selectExpr(f"acct AS {column}", f"true AS {flag}")
-            flagged = self._salting(skewed_like, column).join(flagged, members, "left")
+            flagged = salting.on(column).join(flagged, members, "left")
         return flagged.selectExpr(
             *map(identifier, rows.columns), *(f"{flag} IS NOT NULL AS {flag}" for flag in flags)
         )
@@ -207,13 +235,9 @@ def split_hubs(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     The second table is ``None`` without hubs. Otherwise it is materialized, because measuring a
     hub without gathering it takes several passes. ``rows`` are read several times.
     """
-    hottest = _hottest(rows, ["acct"])
-    if not hottest:
+    salting = Salting.of(rows, ["acct"])
+    if not salting.is_needed:
         return rows, None
-    if len(hottest) < _MOST_LISTED_KEYS:
-        flagged = rows.selectExpr("*", f"{_is_among(['acct'], hottest)} AS is_hub")
-    else:
-        hubs = AccountSet.stored(_frequent(rows.select("acct")).drop("load"))
-        flagged = hubs.flag(rows, {"is_hub": "acct"})
+    flagged = salting.mark(rows, "is_hub")
     ordinary = flagged.where("NOT is_hub").drop("is_hub")
     return ordinary, materialize(flagged.where("is_hub").drop("is_hub"))

@@ -14,6 +14,7 @@ from acctlens.plans.bloom import MAY_MATCH, BloomFilter
 from acctlens.plans.concurrency import run_together
 from acctlens.plans.ordering import median_of, running_totals, with_place
 from acctlens.plans.scratch import (
+    Succession,
     checkpoint,
     materialize,
     materialize_measured,
@@ -110,6 +111,16 @@ def test_there_may_be_more_hubs_than_a_plan_can_list(spark, as_if_huge, monkeypa
     assert_rows(ordinary, [("d",)])
 
 
+def test_hot_keys_beyond_those_that_a_plan_can_list_are_spread_too(spark, as_if_huge):
+    rows = spark.range(0, 6000 * 32, 1, 8).selectExpr("string(id % 6000) AS acct")
+    salting = Salting.of(rows, ["acct"])
+    per_task = salting.spread(rows).groupBy(*salting.join_keys).count()
+    assert_rows(per_task.select("count").distinct(), [(4,)])
+    table = accounts_of(spark, "5999", "cold")
+    assert_rows(salting.replicate(table).groupBy("acct").count(), [("5999", 8), ("cold", 1)])
+    assert_rows(salting.join(rows, table), [("5999",)] * 32)
+
+
 def test_running_totals_and_medians_cross_range_boundaries(spark, as_if_huge):
     pick = random.Random(1)
     counts = {
@@ -170,6 +181,16 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
     assert left == [before, after]
 
 
+def test_a_step_frees_the_tables_of_the_one_before_it(spark):
+    with scratch_scope():
+        steps, folders = Succession(), []
+        for _ in range(3):
+            with steps.step():
+                folders.append(scratch_folder(spark, "test"))
+        assert [filesystem.exists(spark, path) for path in folders] == [False, False, True]
+    assert not filesystem.exists(spark, folders[-1])
+
+
 def test_an_empty_table_can_be_materialized(spark):
     table, count = materialize_measured(accounts_of(spark).distinct(), "count(*)")
     assert (table.columns, table.count(), count) == (["acct"], 0, 0)
