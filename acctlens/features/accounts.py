@@ -1,7 +1,5 @@
 """Feature tables for all accounts, a roster, one account, or the populations of a training run."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +14,14 @@ from acctlens.schemas import FEATURES
 def account_features(
     transfers: DataFrame,
     rates: DataFrame,
-    cohort: DataFrame | AccountSet | None = None,
+    cohort: DataFrame | None = None,
     profile: Profile = BATCH,
-    latest: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row of features for every account with a transfer, or only for those of a cohort.
-
-    For each ``name: column`` in ``latest``, the account's greatest value of the column is added.
-    """
+    """One row of features for every account with a transfer, or only for those of a cohort."""
     if cohort is None:
-        legs = to_legs(enrich(transfers, rates), profile.loops_once)
-        return aggregate_features(legs, profile, latest=latest)
-    members = cohort if isinstance(cohort, AccountSet) else AccountSet.of(cohort)
-    legs = enrich(members.own_rows(to_legs(transfers, profile.loops_once)), rates)
-    return aggregate_features(legs, profile, latest=latest, costly=not members.is_small)
+        return aggregate_features(to_legs(enrich(transfers, rates), profile.loops_once), profile)
+    legs = AccountSet.of(cohort).own_rows(to_legs(transfers, profile.loops_once))
+    return aggregate_features(enrich(legs, rates), profile, costly=True)
 
 
 def align_to_roster(features: DataFrame, roster: DataFrame) -> DataFrame:

@@ -1,32 +1,33 @@
 """From legs to the 28 features, exactly, however unevenly the legs are spread over accounts.
 
-Legs are reduced to one summary row per account, and the features are arithmetic on that row. Most
-of a summary is sums and counts, which Spark combines before the shuffle. The rest needs to see the
-account as a whole: its calendar, its median amount, and its distinct partners and channels. That
-part is reached in one of two ways:
+Legs are gathered into *parts*: rows with totals that can be merged, and with ``entries`` for what
+needs to see the account as a whole, which is its calendar, its median amount, and its distinct
+partners and channels. From there, an account's summary is reached in one of two ways:
 
-* Ordinary accounts have a bounded number of legs. They take one shuffle and one aggregation.
-* Hubs are never gathered. They are tallied by day, by amount, by partner and by channel instead.
+* An ordinary account has a bounded number of legs. It is one part, summarised within its row.
+* A hub stays in many parts. Their entries are tallied by day, amount, partner and channel instead.
+
+The features are arithmetic on the summary. Parts can be stored, and merged with later ones.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from acctlens.features.profiles import Profile
-from acctlens.functions.expressions import exprs
-from acctlens.operators.amounts import deviation, is_large, large_threshold, with_hub_thresholds
-from acctlens.operators.ledger import DIRECTED_COUNTS, amount_where
+from acctlens.functions.expressions import exprs, once
+from acctlens.operators.amounts import is_large, large_threshold, tally_thresholds
+from acctlens.operators.ledger import amount_where
 from acctlens.operators.timelines import TRAILING_DAYS
-from acctlens.plans.scratch import materialize
-from acctlens.plans.skew import split_hubs
+from acctlens.plans.scratch import materialize, materialize_measured
+from acctlens.plans.skew import SALT, Salting, lookup_join
 from acctlens.schemas import FEATURES
 
 IS_NIGHT = "txn_hour < 6"
 
-LEG_COLUMNS = (
+_LEG_COLUMNS = (
     "partner",
     "is_in",
     "is_out",
@@ -38,53 +39,134 @@ LEG_COLUMNS = (
     "currency_type",
 )
 
-_TOTALS = (
-    "count(*) AS txn_count",
-    *DIRECTED_COUNTS,
-    f"{amount_where('is_in')} AS incoming_amt_twd_sum",
-    f"{amount_where('is_out')} AS outgoing_amt_twd_sum",
-    "count(amt_twd) AS amount_count",
-    "sum(amt_twd) AS amount_sum",
-    "max(amt_twd) AS max_amt_twd",
-    f"{deviation()} AS spread",
-    "count(txn_date) - 1 AS gap_count",
-    "bigint(min(txn_date)) AS first_day",
-    "bigint(max(txn_date)) AS last_day",
-    "avg(txn_hour) AS hour_mean",
-    f"count_if({IS_NIGHT}) AS night_count",
-    "avg(self_flag) AS self_txn_ratio",
-    "count_if(currency_type = 'TWD') AS twd_count",
-    "count_if(currency_type = 'USD') AS usd_count",
-)
+# Each total's aggregate over legs, and the function that merges it.
+_TOTALS = {
+    "txn_count": ("count(*)", "sum"),
+    "incoming_count": ("count_if(is_in)", "sum"),
+    "outgoing_count": ("count_if(is_out)", "sum"),
+    "incoming_amt_twd_sum": (amount_where("is_in"), "sum"),
+    "outgoing_amt_twd_sum": (amount_where("is_out"), "sum"),
+    "amount_count": ("count(amt_twd)", "sum"),
+    "amount_sum": ("sum(amt_twd)", "sum"),
+    "max_amt_twd": ("max(amt_twd)", "max"),
+    "dated_count": ("count(txn_date)", "sum"),
+    "first_day": ("bigint(min(txn_date))", "min"),
+    "last_day": ("bigint(max(txn_date))", "max"),
+    "hour_count": ("count(txn_hour)", "sum"),
+    "hour_sum": ("sum(txn_hour)", "sum"),
+    "night_count": (f"count_if({IS_NIGHT})", "sum"),
+    "flag_count": ("count(self_flag)", "sum"),
+    "flag_sum": ("sum(self_flag)", "sum"),
+    "twd_count": ("count_if(currency_type = 'TWD')", "sum"),
+    "usd_count": ("count_if(currency_type = 'USD')", "sum"),
+}
+
+# An entry is a single leg, or else a tally of ``legs`` in which just one of the facets is filled.
+_FACETS = ("day", "amount", "partner", "channel_type")
+_LEG = "struct(txn_date AS day, amt_twd AS amount, partner, channel_type, 1L AS legs, amt_twd)"
+_ENTRIES_PER_PART = 2**13
+# Numbers the parts of a hub. A retry may number differently, so it is stored before any shuffle.
+_PART_NUMBER = f"monotonically_increasing_id() DIV {_ENTRIES_PER_PART}"
 
 # The aggregate over a tally of ``legs`` for the commonest channel. A tie goes to the smallest.
 _TOP_CHANNEL = "min(nvl2(channel_type, struct(-legs, channel_type), NULL)).channel_type"
 _NO_CHANNEL = "'UNK'"
 
 
-def aggregate_features(
+def gather_parts(
     legs: DataFrame,
     profile: Profile,
     keys: Sequence[str] = ("acct",),
     latest: Mapping[str, str] | None = None,
     costly: bool = False,
-) -> DataFrame:
-    """The features of each group of enriched legs. ``keys`` must include ``acct``.
+) -> tuple[DataFrame, bool]:
+    """The parts of each group of enriched legs, marked by ``is_hub``, and whether any is.
 
-    A key that is an array puts a leg into the group of each of its values, for one shuffle of it.
-    For each ``name: column`` in ``latest``, the group's greatest value of the column is added.
-    Legs that are more ``costly`` to make than to store are made only once.
+    ``keys`` must include ``acct``. A key that is an array puts a leg into the group of each of its
+    values. For each ``name: column`` in ``latest``, the column's greatest value is added. The legs
+    are read for a sample of their ids and then shuffled once, hubs and others together. Legs that
+    are more ``costly`` to make than to store are made only once.
     """
     latest = latest or {}
-    legs = _with_channel_of(legs.select(*keys, *LEG_COLUMNS, *latest.values()), profile)
-    totals = [*_TOTALS, *(f"max({column}) AS {name}" for name, column in latest.items())]
-    ordinary, hubs = split_hubs(materialize(legs) if costly else legs)
-    summaries = _summarize_ordinary(ordinary, keys, totals)
-    if hubs is not None:
-        summaries = summaries.unionByName(_summarize_hubs(_per_group(hubs, keys), keys, totals))
+    legs = _with_channel_of(legs.select(*keys, *_LEG_COLUMNS, *latest.values()), profile)
+    legs, size = materialize_measured(legs, "count(*)") if costly else (legs, None)
+    salting = Salting.of(legs, ["acct"], at_most=size)
+    # An input partition holds a leg or two of an ordinary account, so combining before the shuffle
+    # would only widen the rows. Repartitioning first sends the legs as they are.
+    dealt = salting.spread(salting.mark(legs, "is_hub")).repartition(*salting.join_keys)
+    number = f"IF(is_hub, {_PART_NUMBER}, 0)" if salting.is_needed else "0"
+    parts = (
+        _per_group(dealt, keys)
+        .withColumn("number", F.expr(number))
+        .groupBy(*dict.fromkeys([*keys, *salting.join_keys]), "is_hub", "number")
+        .agg(
+            *(F.expr(sql).alias(name) for name, (sql, _) in _TOTALS.items()),
+            *(F.max(column).alias(name) for name, column in latest.items()),
+            F.expr(f"collect_list({_LEG}) AS entries"),
+        )
+    )
+    return parts.drop(SALT, "number"), salting.is_needed
+
+
+def _merged_totals(latest: Iterable[str]) -> list[Column]:
+    merges = {name: merge for name, (_, merge) in _TOTALS.items()} | dict.fromkeys(latest, "max")
+    return exprs(*(f"{merge}({name}) AS {name}" for name, merge in merges.items()))
+
+
+def _tally(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    entries = parts.selectExpr(*keys, "inline(entries)")
+    return (
+        entries.groupingSets([[*keys, facet] for facet in _FACETS], *keys, *_FACETS)
+        .agg(*exprs("sum(legs) AS legs", "sum(amt_twd) AS amt_twd"))
+        .dropna(how="all", subset=list(_FACETS))
+    )
+
+
+def merge_ordinary(parts: DataFrame, latest: Iterable[str] = ()) -> DataFrame:
+    """One part for each account, none of which may be a hub."""
+    entries = exprs("false AS is_hub", "flatten(collect_list(entries)) AS entries")
+    return parts.repartition("acct").groupBy("acct").agg(*_merged_totals(latest), *entries)
+
+
+def condense_hubs(parts: DataFrame, latest: Iterable[str] = ()) -> DataFrame:
+    """Parts that say the same of hubs by tallies: one with the totals, and others with entries."""
+    tallies = _tally(parts, ["acct"]).selectExpr(
+        "acct", f"struct({', '.join(_FACETS)}, legs, amt_twd) AS entry", f"{_PART_NUMBER} AS number"
+    )
+    entries = F.expr("collect_list(entry) AS entries")
+    packed = materialize(tallies).groupBy("acct", "number").agg(entries)
+    totals = parts.groupBy("acct").agg(*_merged_totals(latest))
+    return totals.unionByName(packed.drop("number"), True).withColumn("is_hub", F.lit(True))
+
+
+def features_of_parts(
+    parts: DataFrame,
+    has_hubs: bool,
+    profile: Profile,
+    keys: Sequence[str] = ("acct",),
+    latest: Iterable[str] = (),
+) -> DataFrame:
+    """The features of each group. Only those marked ``is_hub`` may have several parts."""
     formulas = _formulas(profile)
-    features = (f"{formulas.get(name, name)} AS {name}" for name in FEATURES)
-    return summaries.selectExpr(*keys, *features, *latest)
+    columns = [*keys, *(f"{formulas.get(name, name)} AS {name}" for name in FEATURES), *latest]
+    if not has_hubs:
+        return _summarize_ordinary(parts).selectExpr(*columns)
+    # One pass finishes the ordinary accounts and sets the parts of hubs aside.
+    parted = parts.selectExpr(
+        "* EXCEPT (entries)",
+        f"IF(is_hub, struct({', '.join(_TOTALS)}, entries), NULL) AS part",
+        "IF(is_hub, NULL, entries) AS entries",
+    )
+    stored = materialize(_summarize_ordinary(parted).selectExpr(*columns, "is_hub", "part"))
+    hubs = _summarize_hubs(stored.where("is_hub").select(*keys, *latest, "part.*"), keys, latest)
+    return stored.where("NOT is_hub").drop("is_hub", "part").union(hubs.selectExpr(*columns))
+
+
+def aggregate_features(
+    legs: DataFrame, profile: Profile, keys: Sequence[str] = ("acct",), costly: bool = False
+) -> DataFrame:
+    """The features of each group of enriched legs, by way of ``gather_parts``."""
+    return features_of_parts(*gather_parts(legs, profile, keys, costly=costly), profile, keys)
 
 
 def _with_channel_of(legs: DataFrame, profile: Profile) -> DataFrame:
@@ -107,55 +189,62 @@ def _per_group(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return legs
 
 
-def _summarize_ordinary(legs: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    # An input partition holds a leg or two of an ordinary account, so combining before the shuffle
-    # would only widen the rows. Repartitioning first sends the legs as they are.
-    gathered = (
-        _per_group(legs.repartition("acct"), keys)
-        .groupBy(*keys)
-        .agg(
-            *exprs(
-                *totals,
-                """sort_array(collect_list(struct(txn_date AS day, 1L AS legs, amt_twd))
-                    FILTER (WHERE txn_date IS NOT NULL)) AS calendar""",
-                "sort_array(collect_list(amt_twd)) AS amounts",
-                "bigint(size(collect_set(partner))) AS unique_counterparty",
-                "bigint(size(collect_set(channel_type))) AS unique_channel",
-                "mode(channel_type, true) AS top_channel",
-            )
-        )
+def _summarize_ordinary(parts: DataFrame) -> DataFrame:
+    listed = parts.selectExpr(
+        "* EXCEPT (entries)",
+        "sort_array(arrays_zip(entries.day, entries.legs, entries.amt_twd)) AS days",
+        "sort_array(entries.amount) AS amounts",
+        "entries.channel_type AS channels",
+        "bigint(size(array_except(entries.partner, array(NULL)))) AS unique_counterparty",
+    )
+
+    def last(sorted_list: str, count: str) -> str:
+        """Nulls sort first, so the known values are at the end."""
+        return f"slice({sorted_list}, size({sorted_list}) - {count} + 1, {count})"
+
+    known = listed.selectExpr(
+        "* EXCEPT (days, amounts)",
+        f"{last('days', 'dated_count')} AS calendar",
+        f"{last('amounts', 'amount_count')} AS amounts",
+        "array_except(channels, array(NULL)) AS used",
     )
+    squares = "(total, amount) -> total + pow(amount - amount_sum / amount_count, 2)"
+    variance = f"try_divide(aggregate(amounts, 0D, {squares}), amount_count - 1)"
     lower, upper = "int((amount_count - 1) DIV 2)", "int(amount_count DIV 2)"
     median = f"get(amounts, {lower}) / 2 + get(amounts, {upper}) / 2"
-    measured = gathered.selectExpr("*", f"{large_threshold(median, 'spread')} AS threshold_twd")
-    return measured.selectExpr(
-        "* EXCEPT (amounts, threshold_twd)",
-        f"bigint(size(filter(amounts, amount -> {is_large('amount')}))) AS large_count",
+    others = "size(array_remove(channels, channel))"
+    return (
+        known.selectExpr("*", f"IF(get(amounts, 0) = max_amt_twd, 0D, sqrt({variance})) AS spread")
+        .selectExpr("*", f"{once(large_threshold(median, 'spread'))} AS threshold_twd")
+        .selectExpr(
+            "*",
+            f"bigint(size(filter(amounts, amount -> {is_large('amount')}))) AS large_count",
+            "bigint(size(used)) AS unique_channel",
+            f"array_min(transform(used, channel -> ({others} AS others, channel AS name))).name"
+            " AS top_channel",
+        )
     )
 
 
-def _summarize_hubs(legs: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    summaries = (
-        with_hub_thresholds(legs, keys)
-        .groupBy(*keys)
-        .agg(*exprs(*totals, f"count_if({is_large('amt_twd')}) AS large_count"))
-    )
-    facets = ("txn_date", "partner", "channel_type")
+def _summarize_hubs(parts: DataFrame, keys: Sequence[str], latest: Iterable[str]) -> DataFrame:
+    tally = materialize(_tally(parts, keys))
+    amounts = tally.where("amount IS NOT NULL").selectExpr(*keys, "amount AS amt_twd", "legs")
     tallied = (
-        legs.groupingSets([[*keys, facet] for facet in facets], *keys, *facets)
-        .agg(*exprs("count(*) AS legs", "sum(amt_twd) AS amt_twd"))
+        lookup_join(tally, tally_thresholds(amounts, keys), keys, "left", costly=True)
         .groupBy(*keys)
         .agg(
             *exprs(
-                """sort_array(collect_list(struct(txn_date AS day, legs, amt_twd))
-                    FILTER (WHERE txn_date IS NOT NULL)) AS calendar""",
+                """sort_array(collect_list(struct(day, legs, amt_twd))
+                    FILTER (WHERE day IS NOT NULL)) AS calendar""",
+                "max(spread) AS spread",
+                f"sum(IF({is_large('amount')}, legs, 0)) AS large_count",
                 "count(partner) AS unique_counterparty",
                 "count(channel_type) AS unique_channel",
                 f"{_TOP_CHANNEL} AS top_channel",
             )
         )
     )
-    return summaries.join(tallied, list(keys))
+    return parts.groupBy(*keys).agg(*_merged_totals(latest)).join(tallied, list(keys))
 
 
 def _formulas(profile: Profile) -> dict[str, str]:
@@ -169,11 +258,11 @@ def _formulas(profile: Profile) -> dict[str, str]:
 
     # The gaps between consecutive legs add up to the span of the calendar, and legs on one day are
     # 0 apart, so the steps between entries give all the squares.
-    span = "(last_day - first_day)"
+    span, gaps = "(last_day - first_day)", "(dated_count - 1)"
     previous_day = "calendar[greatest(index - 1, 0)].day"
     steps = f"transform(calendar, (entry, index) -> double(entry.day) - {previous_day})"
     squares = f"aggregate({steps}, 0D, (total, step) -> total + step * step)"
-    gap_variance = f"greatest({squares} - pow({span}, 2) / gap_count, 0D) / (gap_count - 1)"
+    gap_variance = f"greatest({squares} - pow({span}, 2) / {gaps}, 0D) / ({gaps} - 1)"
 
     formulas = {
         "total_amt_twd": total,
@@ -181,9 +270,11 @@ def _formulas(profile: Profile) -> dict[str, str]:
         "amt_twd_std": "IF(amount_count >= 2, spread, NULL)",
         "big_amt_count_twd": f"IF(amount_count >= {fewest_amounts}, large_count, 0)",
         "incoming_outgoing_ratio": f"try_divide(incoming_count, {outgoing})",
+        "hour_mean": "try_divide(hour_sum, hour_count)",
+        "self_txn_ratio": "try_divide(flag_sum, flag_count)",
         "night_ratio": "night_count / txn_count",
-        "interarrival_days_mean": f"IF(gap_count >= 1, {span} / gap_count, NULL)",
-        "interarrival_days_std": f"IF(gap_count >= 2, sqrt({gap_variance}), NULL)",
+        "interarrival_days_mean": f"IF({gaps} >= 1, {span} / {gaps}, NULL)",
+        "interarrival_days_std": f"IF({gaps} >= 2, sqrt({gap_variance}), NULL)",
         "channel_type_mode": f"coalesce(top_channel, {_NO_CHANNEL})",
         "ratio_twd": "twd_count / txn_count",
         "ratio_usd": "usd_count / txn_count",

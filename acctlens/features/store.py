@@ -4,23 +4,48 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from acctlens.features.accounts import account_features
+from acctlens import settings
+from acctlens.features.aggregation import (
+    condense_hubs,
+    features_of_parts,
+    gather_parts,
+    merge_ordinary,
+)
+from acctlens.features.profiles import BATCH
 from acctlens.operators.cohorts import exclude_accounts
-from acctlens.operators.ledger import active_accounts
-from acctlens.plans.scratch import scratch_scope
+from acctlens.operators.ledger import enrich, to_legs
+from acctlens.plans.scratch import materialize, scratch_scope
 from acctlens.plans.skew import AccountSet
 from acctlens.sources.batches import BatchTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
+_LATEST = {"last_load_day": "load_day"}
+# Parts lie in order of their account's bucket, in pages small enough for a scan to skip most.
+_BUCKET = "int(pmod(xxhash64(acct), 16384))"
+_LAYOUT = {"parquet.page.row.count.limit": "256", "parquet.block.size": str(32 * 2**20)}
+
+
+def _merged(parts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """One part per ordinary account, and apart from them the parts of hubs, if there are any."""
+    limit = settings.heavy_key_rows(parts.sparkSession)
+    sizes = parts.groupBy("acct").agg(F.expr(f"bool_or(is_hub) OR sum(txn_count) > {limit} AS big"))
+    hubs = AccountSet.stored(sizes.where("big").select("acct"))
+    if hubs.is_empty:
+        return merge_ordinary(parts, _LATEST), None
+    marked = hubs.flag(parts.drop("is_hub"), {"is_hub": "acct"})
+    return merge_ordinary(marked.where("NOT is_hub"), _LATEST), marked.where("is_hub")
+
 
 class IncrementalFeatures:
     """A table with one row per account, kept current as numbered deliveries of transfers arrive.
 
-    Exact medians and distinct counts cannot be merged from totals. So the deliveries are kept, and
-    the accounts that a new one touches are recomputed from their history: only their legs are
-    aggregated and only their rows are written. ``finish`` turns features into the rows to store.
+    Exact medians and distinct counts cannot be merged from totals. So each delivery is kept as the
+    parts of its accounts, at the rates of its day, and those of hubs as tallies. A merge makes one
+    pass over the buckets of the touched accounts, and writes only their rows. The history is
+    compacted every ``compact_every`` deliveries. ``finish`` turns features into the rows to store.
     """
 
     def __init__(
@@ -29,28 +54,56 @@ class IncrementalFeatures:
         folder: str,
         rates: DataFrame,
         finish: Callable[[DataFrame], DataFrame] = lambda features: features,
+        compact_every: int = 16,
     ) -> None:
-        self.history = BatchTable(spark, f"{folder}/history")
+        # Delivery n is batch 2n of the history, and a compaction after it is batch 2n + 1.
+        self.history = BatchTable(spark, f"{folder}/history", _LAYOUT)
         self.accounts = KeyedTable(spark, f"{folder}/accounts", ["acct"])
         self.rates = rates
         self.finish = finish
+        self.compact_every = compact_every
 
+    @scratch_scope()
     def apply(self, number: int, delivery: DataFrame) -> None:
         """Merge a delivery. Numbers must ascend, and one that was merged already is skipped."""
-        self.history.write(number, delivery)
-        delivered, merged = self.history.committed(), self.accounts.batches.committed()
-        pending = [batch for batch in delivered if not merged or batch > merged[-1]]
+        if not self.history.has(2 * number):
+            self._record(number, delivery)
+        merged = self.accounts.batches.committed()
+        pending = [n for n in self.history.current() if not merged or n // 2 > merged[-1]]
         if not pending:
             log.info("delivery %d has been merged before", number)
             return
-        with scratch_scope():
-            touched = None
-            if merged:
-                touched = AccountSet.stored(active_accounts(self.history.read(pending)))
-            features = account_features(
-                self.history.read(), self.rates, touched, latest={"last_load_day": "load_day"}
-            )
-            self.accounts.upsert(pending[-1], self.finish(features))
+        parts = self.history.read().drop("batch")
+        if merged:
+            parts = self._of_touched_accounts(parts, self.history.read(pending))
+        ordinary, hubs = _merged(parts.drop("bucket"))
+        whole = ordinary if hubs is None else ordinary.unionByName(hubs)
+        features = features_of_parts(whole, hubs is not None, BATCH, latest=_LATEST)
+        self.accounts.upsert(pending[-1] // 2, self.finish(features))
+        if len(self.history.current()) > self.compact_every:
+            self._store(pending[-1] + 1, *_merged(self.history.read().drop("batch", "bucket")))
+
+    def _record(self, number: int, delivery: DataFrame) -> None:
+        parts, has_hubs = gather_parts(to_legs(enrich(delivery, self.rates)), BATCH, latest=_LATEST)
+        if has_hubs:
+            parts = materialize(parts)
+            self._store(2 * number, parts.where("NOT is_hub"), parts.where("is_hub"))
+        else:
+            self._store(2 * number, parts, None)
+
+    def _store(self, batch: int, ordinary: DataFrame, hubs: DataFrame | None) -> None:
+        bucket = F.expr(_BUCKET)
+        parts = ordinary.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        if hubs is not None:
+            parts = parts.unionByName(condense_hubs(hubs, _LATEST).withColumn("bucket", bucket))
+        self.history.write(batch, parts.sortWithinPartitions("bucket"), snapshot=batch % 2 == 1)
+
+    @staticmethod
+    def _of_touched_accounts(parts: DataFrame, arrived: DataFrame) -> DataFrame:
+        touched = materialize(arrived.select("acct", "bucket").distinct())
+        buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]
+        nearby = parts.where(f"bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        return materialize(AccountSet.of(touched).own_rows(nearby))
 
     def read(self) -> DataFrame:
         """The table after the last complete merge."""

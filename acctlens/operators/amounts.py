@@ -25,20 +25,25 @@ def is_large(amount: str) -> str:
     return f"{amount} >= threshold_twd - 1e-9 * abs(threshold_twd)"
 
 
-def with_hub_thresholds(hub_legs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the exact ``median_twd`` and ``threshold_twd`` without bringing a hub into one task."""
-    tally = (
-        hub_legs.where("amt_twd IS NOT NULL")
-        .groupBy(*keys, "amt_twd")
-        .agg(*exprs("count(*) AS legs", "amt_twd * count(*) AS mass"))
-    )
+def tally_thresholds(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's exact ``median_twd``, ``spread`` and ``threshold_twd``.
+
+    The tally has the number of ``legs`` for each ``amt_twd``. No group is brought into one task.
+    """
+    weighed = tally.selectExpr("*", "amt_twd * legs AS mass")
     median, spread = median_of("amt_twd", "legs"), deviation_of("amt_twd", "legs", "mass")
-    threshold = large_threshold(median, spread)
-    thresholds = (
-        running_totals(tally, keys, ["amt_twd"], ["legs", "mass"])
+    return (
+        running_totals(weighed, keys, ["amt_twd"], ["legs", "mass"])
         .groupBy(*keys)
-        .agg(*exprs(f"{median} AS median_twd", f"{threshold} AS threshold_twd"))
+        .agg(*exprs(f"{median} AS median_twd", f"{spread} AS spread"))
+        .selectExpr("*", f"{large_threshold('median_twd', 'spread')} AS threshold_twd")
     )
+
+
+def with_hub_thresholds(hub_legs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``median_twd`` and ``threshold_twd`` of each leg's group."""
+    amounts = hub_legs.where("amt_twd IS NOT NULL").groupBy(*keys, "amt_twd")
+    thresholds = tally_thresholds(amounts.agg(*exprs("count(*) AS legs")), keys).drop("spread")
     return lookup_join(hub_legs, thresholds, keys, "left", costly=True)
 
 

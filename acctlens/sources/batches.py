@@ -6,7 +6,7 @@ one writer at a time. Superseded batches stay on disk for readers that are still
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,14 @@ from acctlens.sources.sinks import write_table
 
 
 class BatchTable:
-    """Rows appended batch by batch."""
+    """Rows appended batch by batch. ``layout`` has options for the Parquet writer."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
+        self.layout = layout or {}
 
     def _markers(self) -> dict[int, str]:
         names = filesystem.list_names(self.spark, f"{self.path}/_committed")
@@ -50,7 +53,7 @@ class BatchTable:
             return
         if committed and number < committed[-1]:
             raise ValueError(f"batch {number} cannot follow batch {committed[-1]} in {self.path}")
-        write_table(rows, self.path, f"batch={number}", partition_by=partition_by)
+        write_table(rows, self.path, f"batch={number}", partition_by=partition_by, **self.layout)
         filesystem.write_text(self.spark, self._schema_file(number), rows.schema.json())
         marker = f"{number}.{'snapshot' if snapshot else 'part'}"
         filesystem.write_text(self.spark, f"{self.path}/_committed/{marker}", "")

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from acctlens import filesystem
 from acctlens.plans.concurrency import run_together
 from acctlens.schemas import FEATURES
-from acctlens.sources.files import Source, is_parquet, read_csv_text
+from acctlens.sources.files import Source, is_parquet
 
 ROUTED = "routes"
+QUARANTINE = "quarantine"
 PROBABILITIES = "predict_raw"
 DECISIONS = "predict"
 EXPLANATIONS = "explanations"
@@ -35,18 +37,25 @@ def write_table(
     name: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
+    **options: str,
 ) -> int:
     """Replace the whole dataset ``<out_dir>/<name>``, stale partitions too, and count its rows."""
     written = Observation()
     (
         rows.observe(written, F.expr("count(*) AS row_count"))
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", **FORMAT_OPTIONS[file_format])
+        .options(partitionOverwriteMode="static", **FORMAT_OPTIONS[file_format], **options)
         .save(f"{out_dir}/{name}", file_format, partitionBy=list(partition_by) or None)
     )
     return written.get["row_count"]
 
 
+def withdraw_table(like: DataFrame, out_dir: str, name: str, file_format: str = "parquet") -> None:
+    """Replace an earlier run's dataset, which this run has no rows for, by an empty one."""
+    if filesystem.exists(like.sparkSession, f"{out_dir}/{name}"):
+        write_table(like.limit(0), out_dir, name, file_format)
+
+
 def read_written(
     spark: SparkSession, out_dir: str, name: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
@@ -64,7 +73,7 @@ def read_features(spark: SparkSession, source: Source, numeric: Sequence[str] =
         return source
     if is_parquet(spark, source):
         return spark.read.parquet(source)
-    text = read_csv_text(spark, source)
+    text = spark.read.csv(source, multiLine=True, enforceSchema=False, **FORMAT_OPTIONS["csv"])
     kinds = {**dict.fromkeys(numeric, "double"), **FEATURES, "acct": "string", "label": "int"}
 
     def restored(name: str) -> Column:

@@ -196,6 +196,33 @@ def test_a_merge_writes_touched_accounts_once_and_survives_a_stop(spark, inputs,
     assert_rows(store.read().drop("last_load_day"), account_features(everything, rates))
 
 
+def test_history_is_compacted_and_keeps_hubs_as_tallies(spark, tmp_path, as_if_huge):
+    store, merged = IncrementalFeatures(spark, str(tmp_path), rates_of(spark), compact_every=2), []
+    for number, legs in enumerate([200, 12, 12, 12]):
+        rows = [transfer("hub", None, txn_amt=100.0 + n % 3, txn_date=number) for n in range(legs)]
+        rows += [transfer("rising", f"p{n % 2}", txn_amt=float(n * number)) for n in range(12)]
+        store.apply(number, transfers_of(spark, rows))
+        merged += rows
+    assert store.history.current() == [5, 6]
+    entries = store.history.read([5]).where("acct = 'hub'").selectExpr("explode(entries)")
+    assert entries.count() == 7, "three days, three amounts and a channel"
+    expected = account_features(transfers_of(spark, merged), rates_of(spark))
+    assert_rows(store.read().drop("last_load_day"), expected)
+
+
+def test_a_small_delivery_reads_a_fraction_of_the_history(spark, tmp_path):
+    def records_read():
+        metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
+        return metrics.getSourcesByName("executor").head().METRIC_INPUT_RECORDS_READ().getCount()
+
+    store = IncrementalFeatures(spark, str(tmp_path), rates_of(spark))
+    store.apply(0, transfers_of(spark, [transfer(f"a{n}", f"b{n}") for n in range(20_000)]))
+    before = records_read()
+    store.apply(1, transfers_of(spark, [transfer("a1", "b2")]))
+    assert 0 < records_read() - before < 4_000
+    assert by_key(store.accounts.batches.read([1]))["a1"].txn_count == 2
+
+
 def test_removing_accounts_twice_writes_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.write(0, accounts_of(spark, "007", "7", "a"))

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from acctlens import settings
 from acctlens.catalog import ready_made_queries
+from acctlens.sources.tables import Tables
 from tests.helpers import plan_of
 
 
@@ -34,6 +36,26 @@ def _shuffles_with(column: str, text: str) -> int:
     return len(re.findall(rf"\(\d+\) Exchange\nInput .*\b{column}#", text))
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "3000"])
+@pytest.mark.parametrize("name", ["account_features", "roster_features", "route_transactions"])
+def test_hubs_and_large_lists_cost_two_reads_at_most(
+    spark, sample_dir, as_if_huge, monkeypatch, name, broadcast_bytes
+):
+    spark.conf.set(settings.HEAVY_KEY_ROWS, "1000")
+    spark.conf.set(settings.BROADCAST_BYTES, broadcast_bytes)
+    transfers, read = Tables(spark, sample_dir).transfers, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    watched = transfers.coalesce(2).mapInArrow(counted, transfers.schema)
+    monkeypatch.setattr(Tables, "transfers", watched)
+    ready_made_queries()[name](spark, sample_dir).collect()
+    assert 0 < read.value <= 2 * transfers.count()
+
+
 def test_features_take_one_scan_and_one_shuffle_of_the_legs(plan):
     text = plan("account_features")
     [scan] = _transfer_scans(text)
