@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlens.evaluation.metrics import ROC_AUC, ranked_outcomes
+from acctlens.learning.boosting import Run, add_margin
 from acctlens.learning.encoding import VECTOR
 from acctlens.learning.params import AUC
 from acctlens.plans.scratch import materialize, small_table
@@ -40,20 +40,20 @@ def stop_early(metric: str, values: Iterable[float], patience: int) -> Curve:
     return Curve(metric, seen, best, stopped_early=False)
 
 
-def metric_by_round(
-    metric: str, ensemble: GBTClassificationModel, valid: DataFrame
-) -> Iterable[float]:
-    """The metric on encoded rows with a ``weight`` of 1, using one more tree each time."""
+def metric_by_round(metric: str, run: Run, valid: DataFrame, first: int) -> Iterable[float]:
+    """The metric on encoded rows from round ``first`` on, using one more tree each time."""
     if metric == AUC:
-        return _auc_by_round(ensemble, valid)
+        return _auc_by_round(run, valid, first)
     # MLlib's logistic loss is twice the log-loss.
-    return [loss / 2 for loss in ensemble.evaluateEachIteration(valid)]
+    return [loss / 2 for loss in run.stretch(0).evaluateEachIteration(valid)[first:]]
 
 
-def _auc_by_round(ensemble: GBTClassificationModel, valid: DataFrame) -> Iterator[float]:
+def _auc_by_round(run: Run, valid: DataFrame, first: int) -> Iterator[float]:
     """Add up the trees' outputs row by row, and rank the sums of many rounds in one pass."""
+    ensemble, rows = run.stretch(first), valid.selectExpr(VECTOR, "label", "0D AS margin")
     trees = list(zip(ensemble.trees, ensemble.treeWeights))
-    rows = valid.selectExpr(VECTOR, "label", "0D AS margin")
+    if first:
+        rows = add_margin(run.stretch(0, first), rows)
     for start in range(0, len(trees), _TREES_PER_PASS):
         if start:
             rows = materialize(rows.select(VECTOR, "label", "margin"))

@@ -29,15 +29,21 @@ class Encoder:
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, spec: FeatureSpec, max_bin: int) -> "Encoder":
-        """Give the commonest categories a bin each. Rare, unseen and missing ones share one."""
+    def fit(cls, train: DataFrame, spec: FeatureSpec, max_bin: int, row_count: int) -> "Encoder":
+        """Give every category a bin, or raise ``ValueError``. Unseen and missing ones share one."""
 
-        def commonest(name: str) -> list[str]:
+        def categories(name: str) -> list[str]:
             values = train.selectExpr(f"string({identifier(name)}) AS value").dropna()
-            ranked = values.groupBy("value").count().orderBy(F.desc("count"), "value")
-            return [row.value for row in ranked.take(max_bin - 1)]
-
-        return cls(spec, {name: commonest(name) for name in spec.categorical})
+            found = values.groupBy("value").count().orderBy(F.desc("count"), "value").take(max_bin)
+            if len(found) == max_bin:
+                raise ValueError(
+                    f"{name} has more than {max_bin - 1} categories; group them or raise max_bin"
+                )
+            # MLlib has no more bins than rows. If no two rows share a category, none lacks one, and
+            # the last category has the bin for missing values to itself.
+            return [row.value for row in found[: row_count - 1]]
+
+        return cls(spec, {name: categories(name) for name in spec.categorical})
 
     def encode(self, table: DataFrame) -> DataFrame:
         """Add the vector of the spec's features.

@@ -3,10 +3,15 @@
 from dataclasses import dataclass
 from math import ceil, log2
 
+from pyspark.sql import SparkSession
+
 LOG_LOSS = "binary_logloss"
 AUC = "auc"
 METRICS = (LOG_LOSS, AUC)
 
+QUERY_ROUNDS = "spark.acctlens.queryRounds"
+QUERY_PATIENCE = "spark.acctlens.queryPatience"
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -18,6 +23,8 @@ class BoostingParams:
     # Training stops this many rounds after the best validation ``metric``.
     patience: int = 200
     metric: str = LOG_LOSS
+    # While it runs, it reports that metric after every so many rounds.
+    report_every: int = 50
     # Trees grow level by level, to the depth that has room for this many leaves.
     num_leaves: int = 63
     # A further limit on that depth, if positive.
@@ -34,8 +41,8 @@ class BoostingParams:
     def __post_init__(self) -> None:
         if self.metric not in METRICS:
             raise ValueError(f"metric must be one of {', '.join(METRICS)}, not {self.metric}")
-        if min(self.max_rounds, self.patience) < 1 or self.num_leaves < 2:
-            raise ValueError("max_rounds and patience must be at least 1, num_leaves at least 2")
+        if min(self.max_rounds, self.patience, self.report_every) < 1 or self.num_leaves < 2:
+            raise ValueError("numbers of rounds must be at least 1, and num_leaves at least 2")
         weight = self.pos_weight
         if weight not in (None, "auto") and (isinstance(weight, str) or weight <= 0):
             raise ValueError(f"pos_weight must be None, 'auto' or above 0, not {weight!r}")
@@ -46,5 +53,12 @@ class BoostingParams:
         return min(for_leaves, self.max_depth) if self.max_depth > 0 else for_leaves
 
 
-# Enough to rank accounts. Its probabilities are too high unless the model is calibrated.
-SHORT_RUN = BoostingParams(max_rounds=12, patience=4)
+def query_params(spark: SparkSession) -> BoostingParams:
+    """What the ready-made queries train with: the session's settings, or else a short run.
+
+    That is enough to rank accounts, but its probabilities are too high unless it is calibrated.
+    """
+    return BoostingParams(
+        max_rounds=int(spark.conf.get(QUERY_ROUNDS, "12")),
+        patience=int(spark.conf.get(QUERY_PATIENCE, "4")),
+    )

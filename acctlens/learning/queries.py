@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from acctlens.features.accounts import account_features
 from acctlens.features.datasets import Datasets, prepare_datasets
 from acctlens.features.snapshots import point_in_time_features
-from acctlens.jobs.training import save_fit, tune_and_save
+from acctlens.jobs.training import save_fit, train_and_evaluate, tune_and_save
 from acctlens.learning import experiments, explanation, outliers, segments
+from acctlens.learning.curves import Curve
 from acctlens.learning.model import RiskModel
-from acctlens.learning.params import LOG_LOSS, METRICS, SHORT_RUN
-from acctlens.learning.training import Trainer
+from acctlens.learning.params import LOG_LOSS, METRICS, BoostingParams, query_params
+from acctlens.learning.training import Trainer, log_progress
 from acctlens.plans.concurrency import run_together
 from acctlens.plans.scratch import scratch_folder, small_table
 from acctlens.sources.tables import Tables
@@ -27,8 +28,8 @@ def _datasets(spark: SparkSession, sf_dir: str, predict: bool = False) -> Datase
 def early_stopping_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow log-loss and ROC-AUC through training, and save the model that each would keep."""
     data = _datasets(spark, sf_dir)
-    trainer = Trainer(data.train, data.valid)
-    fits = trainer.fit_for_each(SHORT_RUN, METRICS if trainer.can_rank else [LOG_LOSS])
+    trainer, params = Trainer(data.train, data.valid), query_params(spark)
+    fits = trainer.fit_for_each(params, METRICS if trainer.can_rank else [LOG_LOSS])
     folder = scratch_folder(spark, "curves")
     run_together(spark, lambda fit: save_fit(spark, fit, f"{folder}/{fit.curve.metric}"), fits)
     return small_table(
@@ -39,7 +40,30 @@ def early_stopping_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
             for iteration, value in enumerate(curve.values)
         ),
         "metric string, iteration int, metric_value double, is_best boolean",
-    ).selectExpr("*", f"{SHORT_RUN.max_rounds} AS max_rounds", f"{SHORT_RUN.patience} AS patience")
+    ).selectExpr("*", f"{params.max_rounds} AS max_rounds", f"{params.patience} AS patience")
+
+
+def monitored_training(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train at full length to the early stop, and give the progress reports made on the way.
+
+    ``base_logloss`` is what a model must beat: the loss of always predicting the alert rate.
+    """
+    data, folder, reports = _datasets(spark, sf_dir), scratch_folder(spark, "model"), []
+
+    def record(curve: Curve) -> None:
+        log_progress(curve)
+        best = curve.best_round
+        reports.append((len(curve.values) - 1, curve.values[-1], best, curve.values[best]))
+
+    labelled = data.train, data.valid
+    train_and_evaluate(spark, *labelled, folder, params=BoostingParams(), report=record)
+    base = experiments.base_log_loss(*labelled)
+    return small_table(
+        spark,
+        ((*report, base, report is reports[-1]) for report in reports),
+        """iteration int, valid_logloss double, best_round int, best_logloss double,
+        base_logloss double, is_final boolean""",
+    )
 
 
 def train_class_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,7 +72,7 @@ def train_class_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
     trainer = Trainer(data.train, data.valid)
 
     def fit_and_save(pos_weight: str | None) -> RiskModel:
-        model = trainer.fit(replace(SHORT_RUN, pos_weight=pos_weight)).model
+        model = trainer.fit(replace(query_params(spark), pos_weight=pos_weight)).model
         model.save(scratch_folder(spark, "model"))
         return model
 
@@ -66,7 +90,7 @@ def train_class_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_without_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit on every labelled account, and score the roster before and after saving the model."""
     data = _datasets(spark, sf_dir, predict=True)
-    model = Trainer(data.labelled).fit(SHORT_RUN).model
+    model = Trainer(data.labelled).fit(query_params(spark)).model
     folder = scratch_folder(spark, "model")
     model.save(folder)
     reloaded = RiskModel.load(spark, folder)
@@ -82,21 +106,21 @@ def train_without_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def calibrated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the roster before and after fitting the probabilities to the validation rows."""
     data = _datasets(spark, sf_dir, predict=True)
-    model = Trainer(data.train, data.valid).fit(SHORT_RUN).model
+    model = Trainer(data.train, data.valid).fit(query_params(spark)).model
     scored = model.calibrated_on(data.valid).score(model.score(data.predict, "raw_prob"))
     return scored.select("acct", "raw_prob", "prob")
 
 
 def cross_validated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every labelled account an out-of-fold score, from five folds."""
-    return experiments.cross_validate(_datasets(spark, sf_dir).labelled, SHORT_RUN)
+    return experiments.cross_validate(_datasets(spark, sf_dir).labelled, query_params(spark))
 
 
 def tune_hyperparameters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Try two tree sizes with two leaf minimums, and save the model with the lowest log-loss."""
     data = _datasets(spark, sf_dir)
     folder = scratch_folder(spark, "model")
-    trials = tune_and_save(spark, data.train, data.valid, folder, params=SHORT_RUN)
+    trials = tune_and_save(spark, data.train, data.valid, folder, params=query_params(spark))
     return small_table(
         spark,
         (
@@ -119,20 +143,20 @@ def out_of_time_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the accounts as of day 60, then score them as of day 90 against later alerts."""
     tables = Tables(spark, sf_dir)
     snapshots = point_in_time_features(tables.transfers, tables.rates, tables.alerts, (60, 90))
-    return experiments.backtest(snapshots, 60, 90, SHORT_RUN)
+    return experiments.backtest(snapshots, 60, 90, query_params(spark))
 
 
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a model and measure, by split gain and by shuffling, which features it leans on."""
     data = _datasets(spark, sf_dir)
-    model = Trainer(data.train, data.valid).fit(SHORT_RUN).model
+    model = Trainer(data.train, data.valid).fit(query_params(spark)).model
     return explanation.feature_importance(model, data.valid)
 
 
 def explain_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the roster's accounts and give the five features that weighed most for each."""
     data = _datasets(spark, sf_dir, predict=True)
-    model = Trainer(data.train, data.valid).fit(SHORT_RUN).model
+    model = Trainer(data.train, data.valid).fit(query_params(spark)).model
     return explanation.explain_scores(model, data.predict)
 
 

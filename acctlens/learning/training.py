@@ -1,15 +1,14 @@
 """Fitting gradient-boosted trees, with early stopping on a validation table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 
 from acctlens.functions.expressions import identifier
+from acctlens.learning.boosting import Run
 from acctlens.learning.curves import Curve, metric_by_round, stop_early
 from acctlens.learning.encoding import VECTOR, Encoder, arrange
 from acctlens.learning.model import RiskModel
@@ -20,7 +19,10 @@ from acctlens.sources.specs import FeatureSpec
 
 log = logging.getLogger(__name__)
 
-_FIRST_ATTEMPT_ROUNDS = 100
+_FIRST_STRETCH = 50
+
+# Called during a fit with the curve so far.
+Reporter = Callable[[Curve], None]
 
 
 class Fit(NamedTuple):
@@ -30,6 +32,12 @@ class Fit(NamedTuple):
     curve: Curve | None
 
 
+def log_progress(curve: Curve) -> None:
+    latest = (len(curve.values) - 1, curve.metric, curve.values[-1])
+    best = (curve.values[curve.best_round], curve.best_round)
+    log.info("round %d: %s is %.6f, the best %.6f at round %d", *latest, *best)
+
+
 def class_balance(table: DataFrame, spec: FeatureSpec) -> tuple[int, int]:
     """The numbers of positive and of negative rows. Any other label is an error."""
     spec.check(table, labelled=True)
@@ -59,82 +67,65 @@ class Trainer:
             raise ValueError("there are no rows to train on")
         valid_classes = (0, 0) if valid is None else class_balance(valid, spec)
         self.validates, self.can_rank = any(valid_classes), all(valid_classes)
-        # MLlib uses no more bins than it has rows.
-        self.encoder = Encoder.fit(train, spec, min(max_bin, row_count))
+        self.encoder = Encoder.fit(train, spec, max_bin, row_count)
         identity = [name for name in spec.id_cols if name in train.columns] or train.columns
         # MLlib ships the lineage of its input with the tasks of every tree level.
         self._train = checkpoint(self._encoded(arrange(train, row_count, identity)))
-        self._valid = self._encoded(valid) if self.validates else None
+        self._valid = checkpoint(self._encoded(valid)) if self.validates else None
 
     def _encoded(self, table: DataFrame) -> DataFrame:
         label = f"double({identifier(self.encoder.spec.label)}) AS label"
-        return self.encoder.encode(table).selectExpr(VECTOR, label, "1D AS weight")
+        return self.encoder.encode(table).selectExpr(VECTOR, label)
 
-    def fit(self, params: BoostingParams) -> Fit:
+    def fit(self, params: BoostingParams, report: Reporter = log_progress) -> Fit:
         """Fit one model. Without validation rows it uses all ``max_rounds``."""
-        return self.fit_for_each(params, [params.metric])[0]
+        return self.fit_for_each(params, [params.metric], report)[0]
 
-    def fit_for_each(self, params: BoostingParams, metrics: Sequence[str]) -> list[Fit]:
+    def fit_for_each(
+        self, params: BoostingParams, metrics: Sequence[str], report: Reporter = log_progress
+    ) -> list[Fit]:
         """Grow one run of trees and cut a model from it at each metric's best round.
 
-        MLlib can neither wait out a patience nor resume a run. So the run is made twice as long
-        until patience has run out within it, which costs at most twice the final run.
+        Each curve goes to ``report`` after every ``report_every`` rounds, and after its last.
         """
         if params.pos_weight == "auto":
             pos_weight = balancing_weight(self.positives, self.negatives)
         else:
             pos_weight = float(params.pos_weight or 1)
-        if not self.validates:
-            ensemble = self._grow(params, pos_weight, params.max_rounds)
-            return [Fit(RiskModel(self.encoder, ensemble, params, pos_weight), None)] * len(metrics)
-        if AUC in metrics and not self.can_rank:
+        if self.validates and AUC in metrics and not self.can_rank:
             raise ValueError("stopping on auc needs both classes among the validation rows")
-
-        rounds = min(params.max_rounds, max(_FIRST_ATTEMPT_ROUNDS, 2 * params.patience))
-        while True:
-            ensemble = self._grow(params, pos_weight, rounds)
-            curves = [
-                stop_early(metric, metric_by_round(metric, ensemble, self._valid), params.patience)
-                for metric in metrics
-            ]
-            if rounds == params.max_rounds or all(curve.stopped_early for curve in curves):
-                break
-            rounds = min(params.max_rounds, 2 * rounds)
-
-        fits = []
-        for curve in curves:
-            best = curve.best_round
-            log.info("best %s is %.6f, at round %d", curve.metric, curve.values[best], best)
-            kept = _first_trees(ensemble, best + 1)
-            used = replace(params, metric=curve.metric)
-            fits.append(Fit(RiskModel(self.encoder, kept, used, pos_weight), curve))
-        return fits
-
-    def _grow(
-        self, params: BoostingParams, pos_weight: float, rounds: int
-    ) -> GBTClassificationModel:
-        log.info("growing %d trees on %d rows", rounds, self.positives + self.negatives)
-        learner = GBTClassifier(
-            featuresCol=VECTOR,
-            weightCol="weight",
-            maxIter=rounds,
-            stepSize=params.learning_rate,
-            maxDepth=params.depth,
-            minInstancesPerNode=params.min_child_samples,
-            subsamplingRate=params.row_share,
-            featureSubsetStrategy=str(float(params.feature_share)),
-            maxBins=params.max_bin,
-            seed=params.seed,
-        )
         # With positives alone the balancing weight is 0, which would leave nothing to learn from.
         weight = f"IF(label = 1, {pos_weight or 1.0!r}D, 1D) AS weight"
-        return learner.fit(self._train.selectExpr(VECTOR, "label", weight))
+        rows = self._train.selectExpr("*", weight)
+        run = Run(rows, params, min(params.max_rounds, _FIRST_STRETCH))
+        if not self.validates:
+            while len(run) < params.max_rounds:
+                run.extend_to(min(params.max_rounds, len(run) + params.report_every))
+            model = RiskModel(self.encoder, run.stretch(0), params, pos_weight)
+            return [Fit(model, None)] * len(metrics)
 
+        def cut(curve: Curve) -> Fit:
+            kept, used = run.stretch(0, curve.best_round + 1), replace(params, metric=curve.metric)
+            return Fit(RiskModel(self.encoder, kept, used, pos_weight), curve)
 
-def _first_trees(ensemble: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The first trees as a model of their own. Only the JVM API has this constructor."""
-    jvm, whole = SparkContext._jvm, ensemble._java_obj
-    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        ensemble.uid, whole.trees()[:count], whole.treeWeights()[:count]
-    )
-    return GBTClassificationModel(shorter)._resetUid(ensemble.uid)
+        return list(map(cut, self._follow(run, metrics, report)))
+
+    def _follow(self, run: Run, metrics: Sequence[str], report: Reporter) -> Iterable[Curve]:
+        """Extend the run until every metric's patience has run out, and by no tree more."""
+        params = run.params
+        curves = {metric: Curve(metric, [], 0, stopped_early=False) for metric in metrics}
+        while True:
+            for metric, known, _, stopped in list(curves.values()):
+                if stopped:
+                    continue
+                values = [*known, *metric_by_round(metric, run, self._valid, len(known))]
+                curve = curves[metric] = stop_early(metric, values, params.patience)
+                last = len(curve.values) if curve.stopped_early else params.max_rounds
+                for rounds in range(len(known) + 1, len(curve.values) + 1):
+                    if rounds % params.report_every == 0 or rounds == last:
+                        report(stop_early(metric, values[:rounds], params.patience))
+            waiting = [curve.best_round for curve in curves.values() if not curve.stopped_early]
+            if not waiting or len(run) == params.max_rounds:
+                return curves.values()
+            next_report = (len(run) // params.report_every + 1) * params.report_every
+            run.extend_to(min(next_report, max(waiting) + params.patience + 1, params.max_rounds))

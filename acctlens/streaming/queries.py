@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlens.features.datasets import prepare_datasets
-from acctlens.learning.params import SHORT_RUN
+from acctlens.learning.params import query_params
 from acctlens.learning.training import Trainer
 from acctlens.operators.screening import Watchlist
 from acctlens.plans.scratch import scratch_folder
@@ -78,5 +78,5 @@ def stream_rescore_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save a model, then let every delivery refresh the scores that it affects."""
     tables, folder = _workspace(spark, sf_dir)
     data = prepare_datasets(tables.transfers, tables.rates, tables.alerts, tables.roster)
-    Trainer(data.train, data.valid).fit(SHORT_RUN).model.save(folder)
+    Trainer(data.train, data.valid).fit(query_params(spark)).model.save(folder)
     return replay(LiveScores(spark, folder, tables.rates, folder), _transfer_history(tables))

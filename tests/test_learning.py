@@ -7,6 +7,7 @@ import pytest
 
 from acctlens.evaluation.metrics import score_metrics
 from acctlens.learning import curves, training
+from acctlens.learning.boosting import Run
 from acctlens.learning.calibration import fit_calibration
 from acctlens.learning.curves import stop_early
 from acctlens.learning.experiments import grade
@@ -95,7 +96,7 @@ def test_row_order_does_not_change_the_model(train, valid, model):
 def test_training_stops_and_each_saved_model_is_its_best_round(
     spark, trainer, valid, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(training, "_FIRST_ATTEMPT_ROUNDS", 1)
+    monkeypatch.setattr(training, "_FIRST_STRETCH", 1)
     monkeypatch.setattr(curves, "_TREES_PER_PASS", 3)
     overfitting = replace(
         TINY, max_rounds=5000, patience=2, learning_rate=0.8, num_leaves=32, min_child_samples=1
@@ -111,6 +112,16 @@ def test_training_stops_and_each_saved_model_is_its_best_round(
         assert measured == pytest.approx(curve.values[curve.best_round])
 
 
+def test_progress_is_reported_during_the_fit_and_no_tree_is_grown_twice(trainer, monkeypatch):
+    monkeypatch.setattr(training, "_FIRST_STRETCH", 2)
+    events, next_tree = [], Run._next_tree
+    monkeypatch.setattr(Run, "_next_tree", lambda *args: events.append("tree") or next_tree(*args))
+    params = replace(TINY, max_rounds=7, report_every=3)
+    _, curve = trainer.fit(params, report=lambda so_far: events.append(len(so_far.values)))
+    assert events == ["tree", 3, "tree", "tree", "tree", 6, "tree", 7]
+    assert curve.values == sorted(curve.values, reverse=True)
+
+
 def test_positives_can_be_weighted(spark, trainer, train, valid, model, tmp_path):
     positives = train.where("label = 1").count()
     for setting, weight in [("auto", (1500 - positives) / positives), (9, 9.0)]:
@@ -152,11 +163,14 @@ def test_depth_makes_room_for_the_leaves_unless_it_is_limited():
     assert [BoostingParams(max_depth=limit).depth for limit in (-1, 0, 4, 9)] == [6, 6, 4, 6]
 
 
-def test_more_categories_than_bins_and_none_at_all(train):
-    table = train.selectExpr("*", "string(NULL) AS unknown")
-    spec = FeatureSpec(numeric=(), categorical=("noise", "unknown"))
-    fitted, curve = Trainer(table, spec=spec).fit(replace(TINY, max_rounds=2))
-    assert [len(known) for known in fitted.encoder.categories.values()] == [126, 0]
+def test_every_category_gets_a_bin_or_training_is_refused(train):
+    table = train.selectExpr("*", "noise % 127 AS branch", "string(NULL) AS unknown")
+    spec = FeatureSpec(numeric=(), categorical=("branch", "unknown"))
+    with pytest.raises(ValueError, match="branch has more than 126 categories"):
+        Trainer(table, spec=spec)
+    params = replace(TINY, max_rounds=2, max_bin=128)
+    fitted, curve = Trainer(table, spec=spec, max_bin=128).fit(params)
+    assert [len(known) for known in fitted.encoder.categories.values()] == [127, 0]
     assert curve is None and fitted.best_round == 1
 
 

@@ -5,15 +5,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from acctlens.catalog import ready_made_queries
 from acctlens.features.accounts import account_features
 from acctlens.jobs import queries as jobs
-from acctlens.learning import queries
+from acctlens.learning import experiments, queries, training
 from acctlens.learning.curves import stop_early
 from acctlens.learning.outliers import FAMILIES, unusual_accounts
+from acctlens.learning.params import QUERY_PATIENCE, QUERY_ROUNDS, BoostingParams, query_params
 from acctlens.learning.segments import account_segments
 from acctlens.schemas import FEATURES
+from acctlens.sources.tables import Tables
 from tests.helpers import (
     accounts_of,
     assert_rows,
@@ -31,6 +34,7 @@ GOOD_ENOUGH = 0.7
 _ON_THE_LARGE_SAMPLE = (
     "train_and_evaluate",
     "score_feature_table",
+    "score_roster",
     "early_stopping_curve",
     "train_class_weighted",
     "train_without_validation",
@@ -102,6 +106,35 @@ def test_score_feature_table(rows_of, large_sample_dir):
     assert _auc(found.values(), large_sample_dir) > GOOD_ENOUGH
 
 
+def test_score_roster(rows_of, large_sample_dir):
+    assert _auc(rows_of("score_roster"), large_sample_dir) > GOOD_ENOUGH
+
+
+def test_the_length_of_the_queries_runs_is_a_setting(spark):
+    session = spark.newSession()
+    session.conf.set(QUERY_ROUNDS, "5000")
+    session.conf.set(QUERY_PATIENCE, "200")
+    assert query_params(session) == BoostingParams() != query_params(spark)
+
+
+def test_monitored_training_reports_up_to_its_stop(spark, awkward_dir, monkeypatch):
+    quick = BoostingParams(learning_rate=0.9, patience=5, report_every=2, min_child_samples=1)
+    monkeypatch.setattr(queries, "BoostingParams", lambda: quick)
+    monkeypatch.setattr(training, "_FIRST_STRETCH", 2)
+    *periodic, final = rows = sorted(queries.monitored_training(spark, awkward_dir).collect())
+    assert [row.iteration for row in periodic] == list(range(1, final.iteration, 2))
+    assert [row for row in rows if row.is_final] == [final]
+    assert final.iteration == final.best_round + 5
+    bests = [row.best_logloss for row in rows]
+    assert bests == sorted(bests, reverse=True)
+    assert all(row.best_logloss <= row.valid_logloss for row in rows)
+
+    data = jobs.build_datasets(spark, awkward_dir).collect()
+    share = np.mean([row.label for row in data if row.split == "train"])
+    losses = [-math.log(share if row.label else 1 - share) for row in data if row.split == "valid"]
+    assert [row.base_logloss for row in rows] == pytest.approx([np.mean(losses)] * len(rows))
+
+
 def test_an_account_scores_the_same_alone_and_on_the_roster(spark, sample_dir):
     entries = sorted(jobs.score_roster(spark, sample_dir).collect())
     described = defined_rows("roster_features", sample_dir)
@@ -171,6 +204,31 @@ def test_cross_validated_scores(rows_of, large_sample_dir):
     assert _auc(found.values(), large_sample_dir) > GOOD_ENOUGH
 
 
+def test_no_label_of_its_own_fold_moves_an_accounts_score(spark, awkward_dir):
+    table = ready_made_queries()["account_features"](spark, awkward_dir)
+    params = BoostingParams(max_rounds=2, num_leaves=4, min_child_samples=1)
+    before = experiments.cross_validate(table, params, folds=2)
+    flipped = table.join(before.select("acct", "fold"), "acct").withColumn(
+        "label", F.expr("IF(fold = 0, 1 - label, label)")
+    )
+    after = experiments.cross_validate(flipped.drop("fold"), params, folds=2)
+    moved = before.drop("label").exceptAll(after.drop("label"))
+    assert_rows(moved.select("fold").distinct(), [(1,)])
+
+
+def test_nothing_after_its_scoring_day_moves_a_backtest(spark, sample_dir, tmp_path):
+    tables = Tables(spark, sample_dir)
+    earlier = {
+        "transfers": tables.transfers.where("load_day <= 90"),
+        "acct_alerts": tables.alerts.where("alert_day <= 90"),
+        "fx_rates": tables.rates,
+    }
+    for name, table in earlier.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    runs = (queries.out_of_time_backtest(spark, str(folder)) for folder in (sample_dir, tmp_path))
+    assert_rows(*(run.drop("label") for run in runs))
+
+
 def test_tune_hyperparameters(rows_of):
     rows = rows_of("tune_hyperparameters")
     assert sorted(row[:2] for row in rows) == [(15, 20), (15, 100), (63, 20), (63, 100)]
