@@ -56,6 +56,7 @@ _OPTIONS = {
     "valid_ratio": {"type": float, "help": "the share of accounts to hold out"},
     "threshold": {"type": float, "help": "the probability from which an account is flagged"},
     "calibrate": {"action": "store_true", "help": "fit the probabilities to the validation rows"},
+    "quarantine": {"action": "store_true", "help": "set malformed CSV lines aside, and go on"},
     "leaf_counts": {"type": int, "nargs": "+", "help": "the values of --num-leaves to try"},
     "leaf_minimums": {"type": int, "nargs": "+", "help": "those of --min-child-samples to try"},
     "learning_rate": {"type": float},
@@ -96,7 +97,8 @@ def _parser() -> ArgumentParser:
 
     inputs = ["transfers", "rates", "alerts"]
     subjects = ["features", "acct", "roster", "transfers", "rates"]
-    add("build", build_datasets, inputs, ["exclude", "predict", "valid_ratio", "file_format"])
+    files = ["file_format", "quarantine"]
+    add("build", build_datasets, inputs, ["exclude", "predict", "valid_ratio", *files])
     learner = ["spec", *_LEARNER_OPTIONS]
     train = add("train", train_and_evaluate, ["train"], ["valid", "calibrate", *learner])
     train.set_defaults(valid=None)
@@ -105,19 +107,19 @@ def _parser() -> ArgumentParser:
         "score",
         predict_accounts,
         ["model_dir"],
-        [*subjects, "spec", "threshold", "profile", "file_format"],
+        [*subjects, "spec", "threshold", "profile", *files],
     )
     add("explain", explain_accounts, ["model_dir", "features"], ["file_format"])
     add(
         "build-train-score",
         build_train_score,
         [*inputs, "cohort"],
-        ["valid_ratio", "calibrate", "threshold", "stop_after", *learner],
+        ["valid_ratio", "quarantine", "calibrate", "threshold", "stop_after", *learner],
     )
-    add("screen", screen_transactions, ["transfers", "alerts"], ["file_format"])
+    add("screen", screen_transactions, ["transfers", "alerts"], files)
     add("rescreen", rescreen_transactions, ["alerts"], ["transfers"])
     add("load-uploads", load_upload_folder, ["uploads"], [])
-    add("merge", merge_delivery, ["transfers", "rates", "load_day"], [])
+    add("merge", merge_delivery, ["transfers", "rates", "load_day"], ["quarantine"])
     stream_inputs = ["alerts", "rates", "model_dir", "alert_landing"]
     stream = add("stream", run_stream, ["landing"], [*stream_inputs, "every"])
     stream.add_argument("name", choices=STREAMS)

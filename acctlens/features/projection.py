@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from acctlens.plans.scratch import materialize
 from acctlens.plans.skew import lookup_join
@@ -21,6 +21,18 @@ def _names(names: Iterable[str]):
     return F.lit(list(names)).cast("array<string>")
 
 
+def judge_specs(specs: DataFrame, schema: StructType) -> DataFrame:
+    """Add the ``listed`` features, and the ``reason`` if such a table cannot feed them."""
+    texts = [field.name for field in schema if not isinstance(field.dataType, NumericType)]
+    listed = F.concat("numeric", "categorical")
+    return specs.select(
+        "*",
+        listed.alias("listed"),
+        F.array_except(listed, F.array_except(_names(schema.names), "drop")).alias("lacking"),
+        F.array_intersect("numeric", _names(texts)).alias("not_numbers"),
+    ).selectExpr("*", f"{_REASON} AS reason")
+
+
 def project_by_specs(table: DataFrame, specs: DataFrame) -> Parsed:
     """One row per usable spec of ``parse_feature_specs``, account and listed feature.
 
@@ -31,14 +43,7 @@ def project_by_specs(table: DataFrame, specs: DataFrame) -> Parsed:
     texts = [name for name, kind in kinds.items() if not isinstance(kind, NumericType)]
     counts = [name for name, kind in kinds.items() if isinstance(kind, IntegralType)]
 
-    listed = F.concat("numeric", "categorical")
-    judged = specs.select(
-        "*",
-        listed.alias("listed"),
-        F.array_except(listed, F.array_except(_names(kinds), "drop")).alias("lacking"),
-        F.array_intersect("numeric", _names(texts)).alias("not_numbers"),
-    )
-    judged = materialize(judged.selectExpr("*", f"{_REASON} AS reason"))
+    judged = materialize(judge_specs(specs, table.schema))
     slots = (
         judged.where("reason IS NULL")
         .selectExpr("*", "posexplode(listed) AS (index, feature)")

@@ -13,6 +13,9 @@ _BYTE_ORDER_MARK = characters([0xFEFF])
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
+_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DAY = r"\A[0-9]{1,9}\z"
+
 
 def without_bom(text: str) -> str:
     return f"IF(startswith({text}, {_BYTE_ORDER_MARK}), substr({text}, 2), {text})"
@@ -47,15 +50,28 @@ def known(field: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
     return f"IF({field} IN ({', '.join(map(literal, ['', *null_tokens]))}), NULL, {field})"
 
 
+def is_decimal(field: str) -> str:
+    return f"({field} RLIKE r'{_DECIMAL}')"
+
+
+def day_of(field: str) -> str:
+    return f"IF({field} RLIKE r'{_DAY}', int({field}), NULL)"
+
+
 def json_object(body: str, fields: str) -> str:
     """Parse strict JSON into a struct of ``fields``; null unless it is one object of that shape.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text inside an envelope
-    makes that an error.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed once inside a list
+    and once inside an object, and nothing but a single value leaves both envelopes intact.
     """
-    envelope = f"""from_json(
-        '{{"values": [' || {without_bom(body)} || '], "closed": true}}',
-        'values array<struct<{fields}>>, closed boolean, flaw string',
-        map('columnNameOfCorruptRecord', 'flaw', 'allowSingleQuotes', 'false'))"""
-    sound = "parsed.closed AND parsed.flaw IS NULL AND size(parsed.values) = 1"
-    return f"transform(array({envelope}), parsed -> IF({sound}, parsed.values[0], NULL))[0]"
+
+    def inside(opening: str, kind: str, closing: str) -> str:
+        envelope = f"""from_json(
+            '{{"value": {opening}' || {without_bom(body)} || '{closing}, "closed": true}}',
+            'value {kind}, closed boolean, flaw string',
+            map('columnNameOfCorruptRecord', 'flaw', 'allowSingleQuotes', 'false'))"""
+        sound = "parsed.closed AND parsed.flaw IS NULL"
+        return f"transform(array({envelope}), parsed -> IF({sound}, parsed.value, NULL))[0]"
+
+    listed, alone = inside("[", "array<string>", "]"), inside("", f"struct<{fields}>", "")
+    return f"IF(size({listed}) = 1, {alone}, NULL)"

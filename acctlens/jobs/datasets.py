@@ -10,7 +10,7 @@ from acctlens.plans.scratch import scratch_scope
 from acctlens.sources.files import Source
 from acctlens.sources.lists import read_account_list, read_alerts
 from acctlens.sources.rates import read_rates
-from acctlens.sources.sinks import write_table
+from acctlens.sources.sinks import withdraw_table, write_table
 from acctlens.sources.transfers import read_transfers
 
 log = logging.getLogger(__name__)
@@ -31,16 +31,19 @@ def build_datasets(
     predict: Source | None = None,
     valid_ratio: float = 0.2,
     file_format: str = "parquet",
+    quarantine: bool = False,
 ) -> dict[str, int]:
     """Write the train and validation tables, and the predict table if there is a list for it.
 
     No transfer of an account on the ``exclude`` list reaches the first two. The predict table
-    covers the accounts on the ``predict`` list, from all transfers. Returns each table's row count.
+    covers the accounts on the ``predict`` list, from all transfers; without a list, that of an
+    earlier run is emptied. Malformed CSV lines fail the job, unless it is to ``quarantine`` them.
+    Returns each table's row count.
     """
     excluded = read_account_list(spark, exclude)
     cohort = excluded if predict == exclude else read_account_list(spark, predict)
     datasets = prepare_datasets(
-        read_transfers(spark, transfers),
+        read_transfers(spark, transfers, quarantine_dir=out_dir if quarantine else None),
         read_rates(spark, rates),
         read_alerts(spark, alerts),
         excluded,
@@ -48,7 +51,9 @@ def build_datasets(
         valid_ratio,
     )
     tables = {TRAIN: datasets.train, VALID: datasets.valid}
-    if datasets.predict is not None:
+    if datasets.predict is None:
+        withdraw_table(datasets.train.drop("label"), out_dir, PREDICT, file_format)
+    else:
         tables[PREDICT] = datasets.predict
 
     def write(name: str) -> int:

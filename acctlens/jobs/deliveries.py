@@ -3,27 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acctlens.features.store import IncrementalFeatures
+from acctlens.plans.scratch import scratch_scope
 from acctlens.schemas import DELIVERED_TRANSFER
-from acctlens.sources.files import Source, read_whole_files
+from acctlens.sources.files import Source
 from acctlens.sources.rates import read_rates
 from acctlens.sources.transfers import read_transfers
-from acctlens.sources.uploads import load_uploads
+from acctlens.sources.uploads import judge_folder, load_uploads
 
 
+@scratch_scope()
 def load_upload_folder(spark: SparkSession, uploads: str, out_dir: str) -> DataFrame:
     """Store the usable lines of a folder of raw CSV uploads, and quarantine the others."""
-    return load_uploads(read_whole_files(spark, uploads), out_dir)
+    return load_uploads(judge_folder(spark, uploads), out_dir)
 
 
+@scratch_scope()
 def merge_delivery(
-    spark: SparkSession, transfers: Source, rates: Source, load_day: int, out_dir: str
+    spark: SparkSession,
+    transfers: Source,
+    rates: Source,
+    load_day: int,
+    out_dir: str,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Merge one day's delivery into the stored feature table, and return that table.
 
     Days must ascend, and a day that was merged before is skipped. Transfers that come without a
-    column ``load_day`` get the day of the delivery.
+    column ``load_day`` get the day of the delivery. Malformed CSV lines fail the job, unless it is
+    to ``quarantine`` them under ``<out_dir>/deliveries/<day>``.
     """
-    delivery = read_transfers(spark, transfers)
+    aside = f"{out_dir}/deliveries/{load_day}" if quarantine else None
+    delivery = read_transfers(spark, transfers, quarantine_dir=aside)
     if "load_day" not in delivery.columns:
         delivery = delivery.selectExpr("*", f"{load_day:d} AS load_day")
     kept = [name for name in DELIVERED_TRANSFER if name in delivery.columns]

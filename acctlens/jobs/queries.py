@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from acctlens.evaluation.decisions import usable_scores
 from acctlens.features.datasets import Datasets
-from acctlens.jobs import datasets, scoring, screening, training, workflow
+from acctlens.jobs import audit, datasets, scoring, screening, training, workflow
 from acctlens.jobs.datasets import PREDICT, TRAIN, VALID
-from acctlens.learning.params import SHORT_RUN
+from acctlens.learning.params import query_params
 from acctlens.operators.cohorts import first_entry
 from acctlens.operators.screening import Watchlist
 from acctlens.plans.scratch import scratch_folder, small_table
@@ -35,7 +35,7 @@ def _read_labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 def _train(spark: SparkSession, folder: str) -> training.TrainingRun:
     stored = (f"{folder}/{TRAIN}", f"{folder}/{VALID}")
-    return training.train_and_evaluate(spark, *stored, folder, params=SHORT_RUN)
+    return training.train_and_evaluate(spark, *stored, folder, params=query_params(spark))
 
 
 def _score_from_transfers(tables: Tables, **subject) -> DataFrame:
@@ -97,8 +97,9 @@ def build_train_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all three stages, with a stop after the first, and count the rows of what they stored."""
     tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "run")
     inputs = (tables.transfers, tables.rates, tables.alerts, tables.roster)
+    params = query_params(spark)
     for last_stage in ("build", "score"):
-        workflow.build_train_score(spark, *inputs, folder, params=SHORT_RUN, stop_after=last_stage)
+        workflow.build_train_score(spark, *inputs, folder, params=params, stop_after=last_stage)
     counts = (
         spark.read.schema("acct string")
         .parquet(f"{folder}/{name}")
@@ -117,8 +118,9 @@ def threshold_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def screen_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the transfers by route, and give the counts that prove that none was lost."""
     tables, folder = Tables(spark, sf_dir), scratch_folder(spark, "screening")
-    summary = screening.screen_transactions(spark, tables.transfers, tables.alerts, folder)
-    return small_table(spark, [summary], ddl(dict.fromkeys(summary._fields, "bigint")))
+    summary = screening.screen_transactions(spark, tables.raw_transfers, tables.alerts, folder)
+    counts = small_table(spark, [summary], ddl(dict.fromkeys(summary._fields, "bigint")))
+    return counts.drop("quarantined")
 
 
 def rescreen_new_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,3 +130,10 @@ def rescreen_new_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = screening.RoutedStore(spark, scratch_folder(spark, "screening"))
     store.replace(earlier.route(tables.transfers))
     return store.rescreen(Watchlist.from_alerts(tables.alerts))
+
+
+def input_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Say of every list, rate sheet and feature spec whether each job could use it, and why not."""
+    tables = Tables(spark, sf_dir)
+    files = (tables.list_files, tables.rate_sheets, tables.feature_specs)
+    return audit.audit_inputs(*files, scratch_folder(spark, "report"))

@@ -22,7 +22,7 @@ from acctlens.sources.transfers import read_transfers
 
 log = logging.getLogger(__name__)
 
-_LOGGED_MODELS = 100
+SUMMARY = "decision_summary"
 
 
 class Predictions(NamedTuple):
@@ -47,12 +47,14 @@ def predict_accounts(
     threshold: float = DEFAULT_THRESHOLD,
     profile: Profile = ON_DEMAND,
     file_format: str = "parquet",
+    quarantine: bool = False,
 ) -> Predictions:
     """Score the first that is given of a feature table, one account and a roster.
 
     The last two are described from ``transfers`` and ``rates`` in the given ``profile``; ``BATCH``
     gives them exactly the features that training would. ``spec`` defaults to the one saved with
-    the model. A roster's ``pos`` is written too, so that its order can be restored.
+    the model. A roster's ``pos`` is written too, so that its order can be restored. Malformed CSV
+    lines among the transfers fail the job, unless it is to ``quarantine`` them.
     """
     if features is None and acct is None and roster is None:
         raise ValueError("give a feature table, an account or a roster to score")
@@ -67,7 +69,8 @@ def predict_accounts(
     if features is not None:
         table = read_features(spark, features, spec.numeric)
     else:
-        history = read_transfers(spark, transfers), read_rates(spark, rates)
+        aside = out_dir if quarantine else None
+        history = read_transfers(spark, transfers, quarantine_dir=aside), read_rates(spark, rates)
         if acct is not None:
             table = single_account_features(*history, acct, profile)
         else:
@@ -101,10 +104,12 @@ def publish_decisions(
     """Decide on stored ``(model_name, acct, prob)`` and write the result, a partition per model.
 
     Returns the decisions, each with its model's numbers of accounts ``flagged`` and ``scored``.
+    Those numbers are also logged, and stored as ``decision_summary``.
     """
     decided = materialize(apply_threshold(scores, threshold))
     write_predictions(decided, ["acct"], out_dir, partition_by=["model_name"])
     summary = materialize(decision_summary(decided))
-    for model, flagged, scored in summary.take(_LOGGED_MODELS):
+    write_table(summary, out_dir, SUMMARY)
+    for model, flagged, scored in summary.toLocalIterator():
         log.info("%s at threshold %s: %d flagged of %d scored", model, threshold, flagged, scored)
     return lookup_join(decided, summary, ["model_name"])

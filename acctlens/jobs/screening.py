@@ -12,14 +12,14 @@ from acctlens.plans.skew import lookup_join
 from acctlens.sources.batches import BatchTable
 from acctlens.sources.files import Source
 from acctlens.sources.lists import read_account_list
-from acctlens.sources.sinks import ROUTED, read_written, write_table
-from acctlens.sources.transfers import read_transfers
+from acctlens.sources.sinks import QUARANTINE, ROUTED, read_written, withdraw_table, write_table
+from acctlens.sources.transfers import read_transfers, take_in_transfers
 
 log = logging.getLogger(__name__)
 
 
 class ScreeningSummary(NamedTuple):
-    """The rows read, the rows found on storage per route, and the sum of the latter."""
+    """The rows read, those found on storage per route, their sum, and the lines in quarantine."""
 
     watchlist_size: int
     total_rows: int
@@ -28,6 +28,7 @@ class ScreeningSummary(NamedTuple):
     to_only_rows: int
     neither_rows: int
     check_sum: int
+    quarantined: int
 
 
 @scratch_scope()
@@ -37,23 +38,30 @@ def screen_transactions(
     alerts: Source,
     out_dir: str,
     file_format: str = "parquet",
+    quarantine: bool = False,
 ) -> ScreeningSummary:
     """Write every transfer, with cleaned ids, to ``<out_dir>/routes/route=<route>``.
 
-    A route without transfers gets no folder, even if an earlier run left one. The job fails unless
-    it finds as many rows on storage as it read.
+    A route without transfers gets no folder, even if an earlier run left one. Malformed CSV lines
+    fail the job before it writes anything, unless it is to ``quarantine`` them. It also fails
+    unless it finds as many rows on storage as it read.
     """
-    rows = read_transfers(spark, transfers)
     watchlist = Watchlist.from_alerts(read_account_list(spark, alerts))
-    routed = watchlist.route(rows)
+    intake = take_in_transfers(spark, transfers, quarantine_dir=out_dir if quarantine else None)
+    routed = watchlist.route(intake.rows)
     write_table(routed, out_dir, ROUTED, file_format, partition_by=["route"])
+    if quarantine:
+        set_aside = read_written(spark, out_dir, QUARANTINE, intake.malformed.schema).count()
+    else:
+        set_aside = 0
+        withdraw_table(intake.malformed, out_dir, QUARANTINE)
 
     stored = read_written(spark, out_dir, ROUTED, routed.schema, file_format)
-    _, *per_route = route_summary(stored).first()
-    summary = ScreeningSummary(watchlist.size, rows.count(), *per_route, sum(per_route))
+    (_, *per_route), read = route_summary(stored).first(), intake.read.count()
+    summary = ScreeningSummary(watchlist.size, read, *per_route, sum(per_route), set_aside)
     log.info("%s", summary)
-    if summary.check_sum != summary.total_rows:
-        raise RuntimeError(f"read {summary.total_rows} transfers but stored {summary.check_sum}")
+    if summary.check_sum + set_aside != read:
+        raise RuntimeError(f"read {read} rows but stored {summary.check_sum + set_aside}")
     return summary
 
 

@@ -12,6 +12,7 @@ from acctlens.jobs.datasets import PREDICT, TRAIN, VALID, build_datasets
 from acctlens.jobs.scoring import predict_accounts
 from acctlens.jobs.training import train_and_evaluate
 from acctlens.learning.params import BoostingParams
+from acctlens.plans.concurrency import run_together
 from acctlens.sources.files import Source
 from acctlens.sources.specs import FeatureSpec, read_feature_spec
 
@@ -20,6 +21,14 @@ log = logging.getLogger(__name__)
 STAGES = ("build", "train", "score")
 
 
+def _identity(source: Source) -> str:
+    """A path, or for a table its size and a checksum of its rows in any order."""
+    if isinstance(source, str):
+        return source
+    checksum = "sum(CAST(xxhash64(*) AS decimal(28)))"
+    return "{} rows, checksum {}".format(*source.selectExpr("count(*)", checksum).first())
+
+
 def build_train_score(
     spark: SparkSession,
     transfers: Source,
@@ -29,6 +38,7 @@ def build_train_score(
     out_dir: str,
     *,
     valid_ratio: float = 0.2,
+    quarantine: bool = False,
     spec: FeatureSpec | str = FeatureSpec(),
     params: BoostingParams = BoostingParams(),
     calibrate: bool = False,
@@ -39,18 +49,20 @@ def build_train_score(
 
     Stages hand over through ``out_dir``. Each records its settings there once all its output is
     written, and is skipped while that record matches. A stage that runs again first withdraws its
-    own record and those of later stages. New data under the same paths needs a new ``out_dir``.
+    own record and those of later stages. Tables are recognised by their content and files by their
+    paths, so new data under the same paths needs a new ``out_dir``.
     """
     spec = read_feature_spec(spark, spec)
-    paths = [source for source in (transfers, rates, alerts, cohort) if isinstance(source, str)]
+    inputs = run_together(spark, _identity, (transfers, rates, alerts, cohort))
+    building = {"valid_ratio": valid_ratio, "quarantine": quarantine}
     settings = {
-        "build": {"inputs": paths, "valid_ratio": valid_ratio},
+        "build": {"inputs": inputs, **building},
         "train": {"spec": asdict(spec), "params": asdict(params), "calibrate": calibrate},
         "score": {"threshold": threshold},
     }
     work = {
         "build": lambda: build_datasets(
-            spark, transfers, rates, alerts, out_dir, cohort, cohort, valid_ratio
+            spark, transfers, rates, alerts, out_dir, cohort, cohort, **building
         ),
         "train": lambda: train_and_evaluate(
             spark, f"{out_dir}/{TRAIN}", f"{out_dir}/{VALID}", out_dir, spec, params, calibrate

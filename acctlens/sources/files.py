@@ -1,22 +1,18 @@
 """What all readers share: telling formats apart, and reporting files that cannot be used."""
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acctlens import filesystem
-from acctlens.functions.expressions import identifier
-from acctlens.functions.text_formats import NULL_TOKENS, known
+from acctlens.sources.bulk_csv import BulkCsv
 
 log = logging.getLogger(__name__)
 
 # An input of a job: a table, or the path of a file, a folder or a glob.
 Source = DataFrame | str
 
-_LOGGED_PROBLEMS = 20
-
 
 class Parsed(NamedTuple):
     """The usable rows of many files, and ``(file_name, severity, reason)`` for each problem."""
@@ -24,46 +20,28 @@ class Parsed(NamedTuple):
     rows: DataFrame
     problems: DataFrame
 
-    def reported(self) -> DataFrame:
-        """Log the first problems and how many there are, and return the rows."""
-        first = self.problems.orderBy("severity", "file_name").take(_LOGGED_PROBLEMS + 1)
-        for problem in first[:_LOGGED_PROBLEMS]:
-            log.log(_level(problem.severity), "%s: %s", problem.file_name, problem.reason)
-        if len(first) > _LOGGED_PROBLEMS:
-            for severity, count in self.problems.groupBy("severity").count().collect():
-                log.log(_level(severity), "%d %ss in all", count, severity)
+    def reported(self, out_dir: str) -> DataFrame:
+        """Store every problem in ``<out_dir>/problems``, log their numbers, and return the rows."""
+        path = f"{out_dir}/problems"
+        self.problems.write.mode("overwrite").parquet(path)
+        stored = self.rows.sparkSession.read.schema(self.problems.schema).parquet(path)
+        for severity, count in sorted(stored.groupBy("severity").count().collect()):
+            level = logging.WARNING if severity == "warning" else logging.ERROR
+            log.log(level, "%d %ss, listed by file and reason in %s", count, severity, path)
         return self.rows
 
 
-def _level(severity: str) -> int:
-    return logging.WARNING if severity == "warning" else logging.ERROR
-
-
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the data at ``path`` is Parquet. Raises ``FileNotFoundError`` if there is none."""
     return filesystem.first_data_file(spark, path).lower().endswith(".parquet")
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV as text columns. Large files are split, and files whose headers differ fail."""
-    return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-
-
-def read_table(
-    spark: SparkSession, source: Source, null_tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """A table as it is given, or from Parquet, or from CSV as text with null tokens made null."""
-    if isinstance(source, DataFrame):
-        return source
-    if is_parquet(spark, source):
-        return spark.read.parquet(source)
-    text = read_csv_text(spark, source)
-    names = map(identifier, text.columns)
-    return text.selectExpr(*(f"{known(name, null_tokens)} AS {name}" for name in names))
+def is_csv(spark: SparkSession, source: Source) -> bool:
+    return isinstance(source, str) and not is_parquet(spark, source)
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``(file_name, body)`` for every file at or below ``path``."""
-    filesystem.first_data_file(spark, path)
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_name", "value AS body")
+def read_table(spark: SparkSession, source: Source) -> DataFrame:
+    """A table as it is given, or from Parquet, or the ``forgiving`` reading of CSV."""
+    if is_csv(spark, source):
+        return BulkCsv(spark, source).forgiving()
+    return spark.read.parquet(source) if isinstance(source, str) else source

@@ -16,13 +16,14 @@ from acctlens.functions.text_formats import csv_fields, first_line_of, known, li
 from acctlens.plans.ordering import with_place
 from acctlens.plans.scratch import small_table
 from acctlens.schemas import require_columns
-from acctlens.sources.files import Parsed, Source, read_table
+from acctlens.sources.bulk_csv import ORIGIN, BulkCsv
+from acctlens.sources.files import Parsed, Source, is_csv, read_table
 
 # The names that the account column of an alert file may have, in order of preference.
 LABEL_KEY_COLUMNS = ("acct", "account", "acct_id", "id", "from_acct", "to_acct")
 
 _PLAIN_TEXT_NAME = r"(?is).*\.(txt|list)"
-_IS_PLAIN_TEXT = rf"file_name RLIKE r'\A{_PLAIN_TEXT_NAME}\z'"
+IS_PLAIN_TEXT = rf"file_name RLIKE r'\A{_PLAIN_TEXT_NAME}\z'"
 _ACCT_ELSE_FIRST = "IF(array_contains(header, 'acct'), 'acct', header[0])"
 
 
@@ -65,19 +66,22 @@ def read_roster(spark: SparkSession, source: Source) -> DataFrame:
 
     Without a column ``pos`` they are numbered from 1 as they come, several files in order of name.
     """
-    table = read_table(spark, source)
+    if is_csv(spark, source):
+        table, origin = BulkCsv(spark, source).forgiving(f"{ORIGIN} AS _origin"), "_origin"
+    else:
+        table = read_table(spark, source)
+        splits = "_metadata.file_path, _metadata.file_block_start," if table is not source else ""
+        origin = f"struct({splits} monotonically_increasing_id())"
     require_columns(table, ["acct"], "the roster")
     entries = table.where("acct IS NOT NULL")
     if "pos" not in table.columns:
-        splits = "_metadata.file_path, _metadata.file_block_start," if table is not source else ""
-        origin = f"struct({splits} monotonically_increasing_id()) AS origin"
-        entries = with_place(entries.selectExpr("acct", origin), ["origin"], "pos")
+        entries = with_place(entries.selectExpr("acct", f"{origin} AS origin"), ["origin"], "pos")
     return entries.selectExpr("bigint(pos) AS pos", "string(acct) AS acct")
 
 
 def _csv_files(files: DataFrame) -> DataFrame:
     return (
-        files.where(f"NOT {_IS_PLAIN_TEXT}")
+        files.where(f"NOT {IS_PLAIN_TEXT}")
         .selectExpr("file_name", "body", f"{once(first_line_of('body'))} AS first_line")
         .selectExpr("file_name", "body", f"{once(csv_fields('first_line'))} AS header")
     )
@@ -98,7 +102,7 @@ def _entries(files: DataFrame) -> DataFrame:
 def parse_account_lists(files: DataFrame) -> DataFrame:
     """The distinct ``(file_name, acct)`` of plain-text and CSV lists."""
     plain = (
-        files.where(_IS_PLAIN_TEXT)
+        files.where(IS_PLAIN_TEXT)
         .selectExpr("file_name", r"explode(split(body, '\n')) AS line")
         .selectExpr("file_name", f"{strip_white_space('line')} AS acct")
         .where("acct != ''")

@@ -11,8 +11,8 @@ from acctlens.sources.tables import Tables
 
 def read_transfer_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the usable lines of all uploads as typed transfers and quarantine the others."""
-    files = Tables(spark, sf_dir).transfer_files
-    return uploads.load_uploads(files, scratch_folder(spark, "uploads"))
+    lines = uploads.judge_lines(Tables(spark, sf_dir).transfer_files)
+    return uploads.load_uploads(lines, scratch_folder(spark, "uploads"))
 
 
 def transfer_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,15 +27,18 @@ def read_account_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_alert_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the accounts that each CSV list would label, and those that it would screen for."""
-    return lists.parse_alert_files(Tables(spark, sf_dir).list_files).reported()
+    parsed = lists.parse_alert_files(Tables(spark, sf_dir).list_files)
+    return parsed.reported(scratch_folder(spark, "report"))
 
 
 def read_roster_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the ordered entries of each CSV list that can serve as a scoring roster."""
-    return lists.parse_roster_files(Tables(spark, sf_dir).list_files).reported()
+    parsed = lists.parse_roster_files(Tables(spark, sf_dir).list_files)
+    return parsed.reported(scratch_folder(spark, "report"))
 
 
 def read_rate_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the factor to TWD of every currency on every valid rate sheet."""
-    quotes = parse_rate_sheets(Tables(spark, sf_dir).rate_sheets).reported()
+    parsed = parse_rate_sheets(Tables(spark, sf_dir).rate_sheets)
+    quotes = parsed.reported(scratch_folder(spark, "report"))
     return with_fx_factor(quotes).select("file_name", "currency", "fx_factor")

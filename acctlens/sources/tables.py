@@ -19,9 +19,13 @@ class Tables:
     def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}.parquet")
 
+    @property
+    def raw_transfers(self) -> DataFrame:
+        return self._read("transfers", DELIVERED_TRANSFER)
+
     @property
     def transfers(self) -> DataFrame:
-        return without_nan(self._read("transfers", DELIVERED_TRANSFER))
+        return without_nan(self.raw_transfers)
 
     @property
     def rates(self) -> DataFrame:

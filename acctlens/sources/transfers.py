@@ -1,21 +1,36 @@
 """Bulk transfer tables. Uploads that each have their own layout are read by ``uploads``."""
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlens.functions.text_formats import NULL_TOKENS
+from acctlens.functions.text_formats import NULL_TOKENS, day_of, is_decimal
+from acctlens.plans.scratch import small_table
 from acctlens.schemas import DELIVERED_TRANSFER, TRANSFER, require_columns
-from acctlens.sources.files import Source, read_table
+from acctlens.sources.bulk_csv import ORIGIN, BulkCsv, without_origin
+from acctlens.sources.files import Source, is_csv, read_table
+from acctlens.sources.sinks import QUARANTINE, write_table
+
+log = logging.getLogger(__name__)
 
 # No feature uses the account types, so a table may come without them.
-_OPTIONAL = ("from_acct_type", "to_acct_type")
+_REQUIRED = [name for name in TRANSFER if name not in ("from_acct_type", "to_acct_type")]
 
 _AMOUNT = """IF(txn_amt IS NULL, NULL, coalesce(
     try_cast(txn_amt AS double), raise_error('txn_amt is not a number: ' || txn_amt)))"""
 
 
+class Intake(NamedTuple):
+    """All that was ``read``: typed ``rows``, and ``malformed`` lines with their file and reason."""
+
+    read: DataFrame
+    rows: DataFrame
+    malformed: DataFrame
+
+
 def without_nan(transfers: DataFrame) -> DataFrame:
     """Make NaN amounts null, since in Spark NaN would outrank every number and spoil every sum."""
     return transfers.withColumn("txn_amt", F.expr("nanvl(txn_amt, NULL)"))
@@ -29,18 +44,54 @@ def _typed(name: str, kind: str) -> str:
     return f"CAST({name} AS {kind})"
 
 
-def read_transfers(
-    spark: SparkSession, source: Source, null_tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """Transfers from a table, Parquet or headed CSV, bound by name and given their declared types.
-
-    Further columns are kept. A day that is not a number becomes null; such an amount fails the job.
-    """
-    table = read_table(spark, source, null_tokens)
-    require_columns(table, (name for name in TRANSFER if name not in _OPTIONAL), "the transfers")
+def _with_declared_types(table: DataFrame) -> DataFrame:
+    require_columns(table, _REQUIRED, "the transfers")
     casts = {
         name: F.expr(_typed(name, DELIVERED_TRANSFER[name]))
         for name, kind in table.dtypes
         if DELIVERED_TRANSFER.get(name, kind) != kind
     }
-    return without_nan(table.withColumns(casts))
+    return table.withColumns(casts)
+
+
+def take_in_transfers(
+    spark: SparkSession,
+    source: Source,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    quarantine_dir: str | None = None,
+) -> Intake:
+    """Transfers from a table, Parquet or headed CSV, bound by name and given their declared types.
+
+    Further columns are kept, and a day that is not a number becomes null. A CSV line is malformed
+    if it has an open quote, too many or too few fields, or an amount that is no plain decimal. Such
+    lines replace the table ``<quarantine_dir>/quarantine``; without a folder they are an error.
+    """
+    if is_csv(spark, source):
+        export = BulkCsv(spark, source, null_tokens)
+        require_columns(export, _REQUIRED, "the transfers")
+        read = export.judged(f"IF(NOT {is_decimal('txn_amt')}, 'bad_amount', NULL)")
+        sound, flawed = read.where("_flaw IS NULL"), read.where("_flaw IS NOT NULL")
+        table = without_origin(sound).withColumn("txn_date", F.expr(day_of("txn_date")))
+        malformed = flawed.selectExpr("_file AS file_name", "_flaw AS reason", "_line AS raw_line")
+        if quarantine_dir is None and (first := flawed.orderBy(F.expr(ORIGIN)).first()):
+            raise ValueError(
+                f"{first['_file']}: {first['_flaw']} in the line {first['_line']!r};"
+                f" {flawed.count()} malformed in all"
+            )
+    else:
+        read = table = read_table(spark, source)
+        malformed = small_table(spark, [], "file_name string, reason string, raw_line string")
+    intake = Intake(read, _with_declared_types(table), malformed)
+    if quarantine_dir is not None and (count := write_table(malformed, quarantine_dir, QUARANTINE)):
+        log.warning("%d malformed lines are in %s/%s", count, quarantine_dir, QUARANTINE)
+    return intake
+
+
+def read_transfers(
+    spark: SparkSession,
+    source: Source,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """The rows of ``take_in_transfers``, ready to be computed with."""
+    return without_nan(take_in_transfers(spark, source, null_tokens, quarantine_dir).rows)

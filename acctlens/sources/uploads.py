@@ -2,47 +2,55 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from acctlens import filesystem
 from acctlens.functions.expressions import exprs, once
-from acctlens.functions.text_formats import csv_fields, first_line_of, known, lines_of
+from acctlens.functions.text_formats import (
+    csv_fields,
+    day_of,
+    first_line_of,
+    is_decimal,
+    known,
+    lines_of,
+)
 from acctlens.plans.concurrency import run_together
+from acctlens.plans.ordering import running_totals
+from acctlens.plans.scratch import materialize_measured
+from acctlens.plans.skew import lookup_join
 from acctlens.schemas import TRANSFER
-from acctlens.sources.sinks import write_table
+from acctlens.sources.bulk_csv import read_lines
+from acctlens.sources.sinks import QUARANTINE, write_table
 
 log = logging.getLogger(__name__)
 
-_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_DAY = r"\A[0-9]{1,9}\z"
-_TYPED = {
-    "txn_amt": "double(txn_amt)",
-    "txn_date": f"IF(txn_date RLIKE r'{_DAY}', int(txn_date), NULL)",
-}
+# Up to this size, a file is read as a single row.
+WHOLE_FILE_BYTES = 32 * 2**20
 
+_TYPED = {"txn_amt": "double(txn_amt)", "txn_date": day_of("txn_date")}
 
-def judge_lines(files: DataFrame) -> DataFrame:
-    """Give line 1 and every other non-empty line of ``(file_name, body)`` a verdict.
 
-    ``status`` is the file's: ``empty``, ``missing_columns`` or ``ok``. In a file that is not ok it
-    is also each line's ``verdict``. Otherwise that is ``header``, ``bad_width``, ``bad_amount`` or
-    ``accepted``. The transfer columns come as text. Nothing is shuffled, so streams work too.
-    """
+def _with_layout(files: DataFrame, is_empty: str) -> DataFrame:
+    """Trade ``first_line`` for the header's ``width``, the columns' ``slots`` and a ``status``."""
     slots = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in TRANSFER)
-    cells = [
-        f"{known(f'get(fields, slots[{index}])')} AS {name}" for index, name in enumerate(TRANSFER)
-    ]
     return (
-        files.selectExpr("file_name", "body", f"{once(first_line_of('body'))} AS first_line")
-        .selectExpr("file_name", "body", f"{once(csv_fields('first_line'))} AS header")
-        .selectExpr("file_name", "body", "size(header) AS width", f"array({slots}) AS slots")
+        files.selectExpr("* EXCEPT (first_line)", f"{once(csv_fields('first_line'))} AS header")
+        .selectExpr("* EXCEPT (header)", "size(header) AS width", f"array({slots}) AS slots")
         .selectExpr(
             "*",
-            """CASE WHEN body = '' THEN 'empty'
-                    WHEN array_min(slots) >= 0 THEN 'ok'
-                    ELSE 'missing_columns' END AS status""",
+            f"""CASE WHEN {is_empty} THEN 'empty'
+                     WHEN array_min(slots) >= 0 THEN 'ok'
+                     ELSE 'missing_columns' END AS status""",
         )
-        .selectExpr("* EXCEPT (body)", f"posexplode({lines_of('body')}) AS (index, line)")
-        .where("index = 0 OR line != ''")
+    )
+
+
+def _with_verdict(lines: DataFrame) -> DataFrame:
+    cells = [
+        f"{known(f'get(fields, slots[{index}])')} AS {name}" for index, name in enumerate(TRANSFER)
+    ]
+    return (
+        lines.where("index = 0 OR line != ''")
         .selectExpr("*", f"{once(csv_fields('line'))} AS fields")
         .selectExpr("*", *cells)
         .selectExpr(
@@ -53,13 +61,49 @@ def judge_lines(files: DataFrame) -> DataFrame:
             f"""CASE WHEN status != 'ok' THEN status
                      WHEN index = 0 THEN 'header'
                      WHEN fields IS NULL OR size(fields) != width THEN 'bad_width'
-                     WHEN txn_amt NOT RLIKE r'{_DECIMAL}' THEN 'bad_amount'
+                     WHEN NOT {is_decimal("txn_amt")} THEN 'bad_amount'
                      ELSE 'accepted' END AS verdict""",
             *TRANSFER,
         )
     )
 
 
+def judge_lines(files: DataFrame) -> DataFrame:
+    """Give line 1 and every other non-empty line of ``(file_name, body)`` a verdict.
+
+    ``status`` is the file's: ``empty``, ``missing_columns`` or ``ok``. In a file that is not ok it
+    is also each line's ``verdict``. Otherwise that is ``header``, ``bad_width``, ``bad_amount`` or
+    ``accepted``. The transfer columns come as text. Nothing is shuffled.
+    """
+    headed = files.selectExpr("file_name", "body", f"{once(first_line_of('body'))} AS first_line")
+    lines = f"posexplode({lines_of('body')}) AS (index, line)"
+    return _with_verdict(_with_layout(headed, "body = ''").selectExpr("* EXCEPT (body)", lines))
+
+
+def judge_large_files(text: DataFrame) -> DataFrame | None:
+    """Like ``judge_lines`` for a text source, whose files are split. ``None`` without lines."""
+    lines, count = materialize_measured(read_lines(text).selectExpr("*", "1 AS one"), "count(*)")
+    if not count:
+        return None
+    numbered = running_totals(lines, ["_file"], ["_split", "_place"], ["one"]).selectExpr(
+        "_file AS file_name", "int(one_through - 1) AS index", "_line AS line"
+    )
+    openings = lines.where("_split = 0").groupBy(*exprs("_file AS file_name"))
+    layouts = _with_layout(openings.agg(*exprs("min_by(_line, _place) AS first_line")), "false")
+    return _with_verdict(lookup_join(numbered, layouts, ["file_name"], costly=True))
+
+
+def judge_folder(spark: SparkSession, path: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """``judge_lines`` for all files at or below ``path``, however large some of them are."""
+    filesystem.first_data_file(spark, path)
+    is_small = f"_metadata.file_size <= {whole_bytes}"
+    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
+    small = judge_lines(whole.selectExpr("_metadata.file_path AS file_name", "value AS body"))
+    split = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(f"NOT {is_small}")
+    large = judge_large_files(split)
+    return small if large is None else small.unionByName(large)
+
+
 def accepted_transfers(lines: DataFrame) -> DataFrame:
     """The accepted lines as typed transfers, with the file and line that they came from."""
     typed = (f"{_TYPED.get(name, name)} AS {name}" for name in TRANSFER)
@@ -80,11 +124,10 @@ def audit_uploads(files: DataFrame) -> DataFrame:
     return by_file.agg(*exprs("count_if(line_no > 1) AS data_lines", *counts))
 
 
-def load_uploads(files: DataFrame, out_dir: str) -> DataFrame:
-    """Write the tables ``accepted`` and ``quarantine`` under ``out_dir`` and return the first."""
-    spark = files.sparkSession
-    lines = judge_lines(files)
-    tables = {"accepted": accepted_transfers(lines), "quarantine": quarantined_lines(lines)}
+def load_uploads(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write judged lines to the tables ``accepted`` and ``quarantine``, and return the first."""
+    spark = lines.sparkSession
+    tables = {"accepted": accepted_transfers(lines), QUARANTINE: quarantined_lines(lines)}
     counts = run_together(spark, lambda name: write_table(tables[name], out_dir, name), tables)
     log.info("%d lines accepted, %d quarantined", *counts)
     return spark.read.schema(tables["accepted"].schema).parquet(f"{out_dir}/accepted")

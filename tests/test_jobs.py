@@ -5,6 +5,7 @@ The transfers and their misspelt ids are made up for these tests.
 
 import json
 import logging
+import math
 import re
 from pathlib import Path
 
@@ -12,7 +13,8 @@ import pytest
 
 from acctlens.cli import main
 from acctlens.features.profiles import BATCH
-from acctlens.jobs import training
+from acctlens.jobs import queries, training
+from acctlens.jobs.audit import REPORT, audit_inputs
 from acctlens.jobs.datasets import PREDICT, TRAIN, VALID, build_datasets
 from acctlens.jobs.deliveries import merge_delivery
 from acctlens.jobs.scoring import predict_accounts, publish_decisions
@@ -26,10 +28,26 @@ from acctlens.plans.scratch import small_table
 from acctlens.sources.sinks import read_features
 from acctlens.sources.specs import FeatureSpec
 from tests.awkward import BOM, HEADER
-from tests.helpers import accounts_of, assert_rows, by_key, plan_of, transfer, transfers_of
+from tests.helpers import (
+    accounts_of,
+    assert_rows,
+    by_key,
+    files_of,
+    plan_of,
+    run_definition,
+    transfer,
+    transfers_of,
+)
 
 TINY = BoostingParams(max_rounds=2, num_leaves=2, min_child_samples=1, feature_share=1)
 
+MALFORMED = {
+    "too_many_fields": "a,01,b,02,N,1,250.00,3,01:00:00,TWD,03",
+    "too_few_fields": "a,01",
+    "unclosed_quote": 'a,01,"b,02,N,5,3,01:00:00,TWD,03',
+    "bad_amount": 'a,01,b,02,N,"1,250.00",3,01:00:00,TWD,03',
+}
+
 
 @pytest.fixture(scope="module")
 def inputs(tmp_path_factory) -> dict[str, str]:
@@ -52,8 +70,8 @@ def inputs(tmp_path_factory) -> dict[str, str]:
     return {name.partition(".")[0]: str(folder / name) for name in bodies}
 
 
-def _command(name, **options):
-    main([name, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())])
+def _command(*words, **options):
+    main([*words, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())])
 
 
 @pytest.fixture(scope="module")
@@ -157,8 +175,8 @@ def test_screening_replaces_all_earlier_routes(spark, inputs, file, tmp_path, ca
         return summary, sorted(path.name for path in (tmp_path / "routes").glob("route=*"))
 
     listed = file("listed.csv", "holder,day\n SHOP ,1\n007,2\n7,3\n")
-    assert screen(listed) == ((3, 40, 1, 0, 39, 0, 40), ["route=both", "route=to_only"])
-    assert screen(file("empty.csv", "acct\n")) == ((0, 40, 0, 0, 0, 40, 40), ["route=neither"])
+    assert screen(listed) == ((3, 40, 1, 0, 39, 0, 40, 0), ["route=both", "route=to_only"])
+    assert screen(file("empty.csv", "acct\n")) == ((0, 40, 0, 0, 0, 40, 40, 0), ["route=neither"])
     assert "watchlist is empty" in caplog.text
     assert (tmp_path / "listed.csv").exists()
 
@@ -253,3 +271,80 @@ def test_decisions_replace_those_of_earlier_models(spark, tmp_path, caplog):
 def test_a_ready_made_query_from_the_command_line(spark, awkward_dir, tmp_path):
     main(["query", "transfer_file_audit", "--tables", awkward_dir, "--out-dir", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "transfer_file_audit")).count() == 10
+
+
+@pytest.mark.parametrize("command", ["build", "score", "screen", "merge"])
+def test_bad_lines_are_refused_or_quarantined(spark, inputs, trained, file, tmp_path, command):
+    sound = Path(inputs["transfers"]).read_text()
+    export = file("dirty.csv", "\n".join([sound, *MALFORMED.values()]))
+    options = {"transfers": export, "out_dir": tmp_path / "out"} | {
+        "build": {"rates": inputs["rates"], "alerts": inputs["alerts"]},
+        "score": {"rates": inputs["rates"], "model_dir": trained, "acct": "a"},
+        "screen": {"alerts": inputs["alerts"]},
+        "merge": {"rates": inputs["rates"], "load_day": 1},
+    }[command]
+    _command(command, "--quarantine", **options)
+    [quarantine] = tmp_path.rglob("quarantine")
+    assert_rows(spark.read.parquet(str(quarantine)).drop("file_name"), MALFORMED.items())
+
+    written = sorted(tmp_path.rglob("*"))
+    with pytest.raises(SystemExit, match="dirty.csv: too_many_fields .*1,250.00.*4 malformed"):
+        _command(command, **options)
+    assert sorted(tmp_path.rglob("*")) == written
+
+
+def test_screening_accounts_for_quarantined_lines_and_keeps_nan(spark, inputs, file, tmp_path):
+    export, out = file("dirty.csv", "\n".join([HEADER, *MALFORMED.values()])), str(tmp_path)
+    summary = screen_transactions(spark, export, inputs["alerts"], out, quarantine=True)
+    assert (summary.total_rows, summary.check_sum, summary.quarantined) == (4, 0, 4)
+
+    rows = transfers_of(spark, [transfer("a", "b", txn_amt=math.nan)])
+    screen_transactions(spark, rows, inputs["alerts"], out)
+    assert math.isnan(spark.read.parquet(f"{out}/routes").first().txn_amt)
+    assert spark.read.parquet(f"{out}/quarantine").isEmpty()
+
+
+def test_no_earlier_predict_table_stays_beside_new_tables(spark, inputs, tmp_path):
+    sources = (inputs["transfers"], inputs["rates"], inputs["alerts"], str(tmp_path))
+    for predict, rows in [(inputs["cohort"], 2), (None, 0)]:
+        build_datasets(spark, *sources, predict=predict)
+        assert read_features(spark, f"{tmp_path}/{PREDICT}").count() == rows
+
+
+def test_the_workflow_notices_other_tables(spark, inputs, tmp_path):
+    def run(*ids):
+        sources = (inputs["transfers"], inputs["rates"], inputs["alerts"], accounts_of(spark, *ids))
+        return build_train_score(spark, *sources, str(tmp_path), stop_after="build")
+
+    assert [run("001", "002"), run("002", "001"), run("001", "003")] == [["build"], [], ["build"]]
+
+
+def test_every_model_is_reported(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "acctlens")
+    scores = spark.range(120).selectExpr("'m' || id AS model_name", "'a' AS acct", "1D AS prob")
+    publish_decisions(scores, str(tmp_path))
+    assert caplog.text.count("1 flagged of 1 scored") == 120
+    assert spark.read.parquet(str(tmp_path / "decision_summary")).count() == 120
+
+
+def test_the_audit_covers_every_list_and_rate_sheet(spark, tables_dir):
+    report = queries.input_file_audit(spark, tables_dir)
+    _, expected = run_definition("audited_lists_and_rates", tables_dir)
+    assert_rows(report.where("used_for != 'spec'").drop("reason"), expected)
+    assert report.where("isnull(reason) != (status = 'ok')").isEmpty()
+
+
+def test_the_audit_judges_specs_and_replaces_its_report(spark, tmp_path):
+    specs = {
+        "ok": json.dumps({"features": {"numeric": ["txn_count"], "categorical": ["acct"]}}),
+        "empty": "{}",
+        "alien": json.dumps({"features": {"numeric": ["shoe_size"]}}),
+        "cut": '{"features":',
+    }
+    for bodies in ({"earlier": "{}"}, specs):
+        none = files_of(spark, {})
+        audit_inputs(none, none, files_of(spark, bodies), str(tmp_path))
+    assert_rows(
+        spark.read.parquet(str(tmp_path / REPORT)).select("file_name", "status", "entries"),
+        [("ok", "ok", 2), ("empty", "empty", 0), ("alien", "error", None), ("cut", "error", None)],
+    )

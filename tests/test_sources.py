@@ -8,15 +8,14 @@ import json
 import pytest
 
 from acctlens.plans.scratch import small_table
-from acctlens.sources import lists, queries
+from acctlens.sources import lists
 from acctlens.sources.batches import BatchTable, KeyedTable
-from acctlens.sources.files import read_whole_files
 from acctlens.sources.rates import parse_rate_sheets, read_rates
 from acctlens.sources.sinks import read_features, write_table
 from acctlens.sources.specs import FeatureSpec, read_feature_spec
 from acctlens.sources.tables import Tables
 from acctlens.sources.transfers import read_transfers
-from acctlens.sources.uploads import load_uploads
+from acctlens.sources.uploads import WHOLE_FILE_BYTES, judge_folder, load_uploads
 from tests.awkward import BOM, HEADER
 from tests.helpers import accounts_of, assert_rows, by_key, files_of
 
@@ -49,19 +48,40 @@ def test_bulk_csv_fails_rather_than_guess(spark, file, tmp_path):
     with pytest.raises(ValueError, match="txn_amt"):
         read_transfers(spark, file("renamed.csv", HEADER.replace("txn_amt", "TXN_AMT")))
     in_words = file("words.csv", f"{HEADER}\n{LINE.replace('10.5', 'ten')}")
+    with pytest.raises(ValueError, match="words.csv: bad_amount .*,ten,"):
+        read_transfers(spark, in_words)
     with pytest.raises(Exception, match="not a number: ten"):
-        read_transfers(spark, in_words).collect()
+        read_transfers(spark, spark.read.csv(in_words, header=True)).collect()
     file("mixed/a.csv", f"{HEADER}\n{LINE}")
     file("mixed/b.csv", f"{_reversed(HEADER)}\n{_reversed(LINE)}")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_transfers(spark, str(tmp_path / "mixed")).collect()
+    with pytest.raises(ValueError, match="header of .* differs"):
+        read_transfers(spark, str(tmp_path / "mixed"))
 
 
-def test_uploads_are_stored_or_quarantined_with_a_reason(spark, file, tmp_path):
+def test_a_large_export_is_split_and_loses_only_its_header(spark, file, tmp_path, as_if_huge):
+    path = file("big.csv", "\n".join([HEADER, *[LINE] * 2000, "", HEADER, " "]))
+    rows = read_transfers(spark, path, quarantine_dir=str(tmp_path))
+    assert len(rows.inputFiles()) > 4
+    assert_rows(rows, [TYPED] * 2000)
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "quarantine")).drop("file_name"),
+        [("bad_amount", HEADER), ("too_few_fields", " ")],
+    )
+
+
+def test_a_large_upload_is_split_and_keeps_its_line_numbers(spark, file, tmp_path, as_if_huge):
+    file("in/big.csv", "\r\n".join([HEADER, *(LINE[n % 3 :] + "," * (n % 2) for n in range(2000))]))
+    file("in/small.csv", f"{HEADER}\n{LINE}")
+    assert_rows(*(judge_folder(spark, str(tmp_path / "in"), limit) for limit in (1000, 10**6)))
+
+
+@pytest.mark.parametrize("whole_bytes", [0, WHOLE_FILE_BYTES])
+def test_uploads_are_stored_or_quarantined_with_a_reason(spark, file, tmp_path, whole_bytes):
     file("in/a.csv", f'{HEADER}\n{LINE}\n\n{HEADER}\n"{LINE}\n')
     file("in/day 2/b.csv", f"{BOM}{_reversed(HEADER)}\n{_reversed(LINE)}")
     file("in/c.csv", "from_acct\nx\n")
-    accepted = load_uploads(read_whole_files(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    lines = judge_folder(spark, str(tmp_path / "in"), whole_bytes)
+    accepted = load_uploads(lines, str(tmp_path / "out"))
     assert_rows(accepted.drop("file_name"), [(2, *TYPED)] * 2)
     assert_rows(
         spark.read.parquet(str(tmp_path / "out/quarantine")).drop("file_name"),
@@ -82,10 +102,14 @@ def test_uploads_are_stored_or_quarantined_with_a_reason(spark, file, tmp_path):
         ("a.csv", f"{BOM}day,acct\r\n1,007\r\n2,NA\r\n3, b\r\n", ["007", " b"]),
         ("a.dat", "holder,ACCT\nx,y\n", ["x"]),
         ("a.csv", "", []),
+        ("a.csv", 'acct,note\n"open,x\n"a,b"\n\nc,d,e\n \nacct\n', ["a,b", "c", " ", "acct"]),
+        ("a.csv", "ACCT,,acct,acct\nw,x,y,z\nv\n", ["y"]),
+        ("a.csv", '"acct\nx\n', []),
     ],
 )
 def test_account_lists(spark, file, name, body, ids):
-    assert_rows(lists.read_account_list(spark, file(name, body)), accounts_of(spark, *ids))
+    assert_rows(lists.read_account_list(spark, file(name, body)), zip(ids))
+    assert_rows(lists.parse_account_lists(files_of(spark, {name: body})).select("acct"), zip(ids))
 
 
 def test_no_list_is_no_restriction_but_a_missing_list_is_an_error(spark, tmp_path):
@@ -118,20 +142,37 @@ def test_a_roster_of_several_files_is_numbered_in_order_of_name(spark, file, tmp
     assert_rows(lists.read_roster(spark, given), [(1, "z"), (2, "a")])
 
 
-def test_unusable_list_files_are_reported(spark, awkward_dir, caplog):
+def test_unusable_list_files_are_reported(spark, awkward_dir):
     files = Tables(spark, awkward_dir).list_files
     assert_rows(
         lists.parse_alert_files(files).problems.drop("reason"),
         [("e.csv", "error"), ("g.csv", "error"), ("f.csv", "warning"), ("g.csv", "warning")],
     )
-    queries.read_roster_files(spark, awkward_dir)
-    rejected = ("d.dat", "e.csv", "g.csv")
-    assert caplog.messages == [f"{name}: no column named acct" for name in rejected]
+    assert_rows(
+        lists.parse_roster_files(files).problems,
+        ((name, "error", "no column named acct") for name in ("d.dat", "e.csv", "g.csv")),
+    )
+
 
+def test_a_stored_report_names_every_problem(spark, tmp_path, caplog):
+    bodies = {f"{n}.csv": "holder\nx" if n < 50 else "acct\n" for n in range(55)}
+    lists.parse_alert_files(files_of(spark, bodies)).reported(str(tmp_path))
+    problems = [("error", "no account column to label by")] * 50
+    problems += [("warning", "the watchlist is empty")] * 5
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/problems"),
+        ((name, *problem) for name, problem in zip(bodies, problems)),
+    )
+    assert caplog.messages == [
+        f"{count}, listed by file and reason in {tmp_path}/problems"
+        for count in ("50 errors", "5 warnings")
+    ]
 
-def test_a_long_report_ends_with_the_total(spark, caplog):
-    lists.parse_roster_files(files_of(spark, {f"{n}.csv": "" for n in range(50)})).reported()
-    assert caplog.messages[-1] == "50 errors in all"
+
+def test_a_rate_sheet_is_one_json_value_and_no_more(spark):
+    tails = ['], "x": [1', ', "x": 1', ", {}", '], "closed": true} ', ', "closed": true} ', " "]
+    sheets = files_of(spark, {tail: '{"rates": {}}' + tail for tail in tails})
+    assert_rows(parse_rate_sheets(sheets).rows.select("file_name"), [(" ",)])
 
 
 def test_rate_sheets(spark, file, awkward_dir):
@@ -155,10 +196,15 @@ def test_feature_specs(spark, file):
 def test_feature_tables_keep_types_nulls_and_spelling(spark, tmp_path, file_format):
     table = small_table(
         spark,
-        [("007", 1, None, "03", 0), ("", 2**40, 1 / 3, "nan", 1), (' a,"b" ', 3, 1e-20, "", 0)],
+        [
+            ("007", 1, None, "03", 0),
+            ("", 2**40, 1 / 3, "nan", 1),
+            (' a,"b" ', 3, 1e-20, "", 0),
+            ("two\nlines\n", 1, 0.0, "03", 1),
+        ],
         "acct string, txn_count long, hour_mean double, channel_type_mode string, label int",
     )
-    assert write_table(table, str(tmp_path), "features", file_format) == 3
+    assert write_table(table, str(tmp_path), "features", file_format) == 4
     restored = read_features(spark, str(tmp_path / "features"))
     assert restored.dtypes == table.dtypes
     assert sorted(restored.collect()) == sorted(table.collect())
