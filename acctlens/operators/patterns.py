@@ -1,37 +1,51 @@
-"""Patterns by which money is laundered, which no single transfer gives away.
+"""Patterns by which money is laundered, which no single transfer gives away."""
 
-Transfers are summed per day before any window sees them, so neither the busiest account nor the
-busiest pair brings more rows to a window than the calendar has days.
-"""
+from bisect import bisect_left, insort
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from acctlens.functions.clock import moment_of
 from acctlens.functions.expressions import exprs
-from acctlens.operators.ledger import UNORDERED_PAIR, amount_where
+from acctlens.operators.ledger import UNORDERED_PAIR
+from acctlens.plans.scratch import materialize
+from acctlens.plans.shipping import ship_package
+from acctlens.plans.skew import lookup_join
 
 # The amount in TWD from which a single cash transaction must be reported in Taiwan.
 REPORTING_LIMIT = 500_000.0
 
+_NOON = "'12:00:00'"
+_ROWS_PER_BATCH = 10_000
+
 
 def _payments(transfers: DataFrame) -> DataFrame:
-    """The dated transfers of a positive ``amt_twd`` between two different accounts."""
-    paid = transfers.where("from_acct != to_acct AND txn_date IS NOT NULL AND amt_twd > 0")
-    return paid.selectExpr("from_acct", "to_acct", "bigint(txn_date) AS day", "amt_twd")
+    """The dated transfers of a positive ``amt_twd`` from a known account to any but itself."""
+    return transfers.where(
+        "from_acct IS NOT NULL AND from_acct IS DISTINCT FROM to_acct"
+        " AND txn_date IS NOT NULL AND amt_twd > 0"
+    ).selectExpr("*", "bigint(txn_date) AS day")
 
 
 def structured_payments(
-    transfers: DataFrame, limit_twd: float = REPORTING_LIMIT, span: int = 2, parts: int = 10
+    transfers: DataFrame, limit_twd: float = REPORTING_LIMIT, span: int = 2, floor_twd: float = 0.0
 ) -> DataFrame:
     """The days on which an account has paid out a reportable sum in pieces that are not.
 
-    A piece is a payment below the limit, but of at least one in ``parts`` of it. The pieces are
-    added up from ``span`` days before each day with a piece through that day.
+    Every payment below the limit is a piece, unless a ``floor_twd`` is given that it falls short
+    of. The pieces are added up from ``span`` days before each day with a piece through that day.
+    They are summed per day first, so even the busiest account brings few rows to the window.
     """
     limit = f"{float(limit_twd)!r}D"
     window = f"OVER (PARTITION BY acct ORDER BY day RANGE {span} PRECEDING)"
     return (
         _payments(transfers)
-        .where(f"amt_twd >= {limit} / {parts} AND amt_twd < {limit}")
+        .where(f"amt_twd >= {float(floor_twd)!r}D AND amt_twd < {limit}")
         .groupBy(*exprs("from_acct AS acct", "day"))
         .agg(*exprs("count(*) AS pieces", "sum(amt_twd) AS total", "max(amt_twd) AS largest"))
         .selectExpr(
@@ -45,27 +59,81 @@ def structured_payments(
     )
 
 
-def round_trips(transfers: DataFrame, span: int = 3, tolerance: float = 0.1) -> DataFrame:
-    """The days on which one account paid another a sum that then came back nearly unchanged.
+def _settle(events: Iterable[tuple], tolerance: float) -> Iterator[tuple]:
+    """Pair up ``(sent_second, sent_twd, returned_second, returned_twd)`` that have one half each.
 
-    What comes back is added up over the ``span`` following days, and may differ from what was sent
-    by the share ``tolerance``. Both directions are summed under the unordered pair, so no transfer
-    is ever joined with another.
+    They come in order of time. A return settles the open payment that is nearest in amount, the
+    latest of equal ones. Whatever stays unsettled is passed on.
     """
+    amounts, moments = [], {}
+    for sent_second, sent, *returned in events:
+        if sent is not None:
+            if sent not in moments:
+                insort(amounts, sent)
+            moments.setdefault(sent, []).append(sent_second)
+            continue
+        above = bisect_left(amounts, returned[1])
+        around = range(max(above - 1, 0), min(above + 1, len(amounts)))
+        misses = [(round(abs(returned[1] / amounts[place] - 1), 9), place) for place in around]
+        if not misses or not min(misses)[0] <= tolerance:
+            yield None, None, *returned
+            continue
+        sent = amounts[place := min(misses)[1]]
+        yield moments[sent].pop(), sent, *returned
+        if not moments[sent]:
+            del moments[sent], amounts[place]
+    yield from ((moment, sent, None, None) for sent in amounts for moment in moments[sent])
 
-    def later(amount: str) -> str:
-        days = f"RANGE BETWEEN 1 FOLLOWING AND {span} FOLLOWING"
-        return f"sum({amount}) OVER (PARTITION BY low, high ORDER BY day {days})"
 
-    up, down = amount_where("from_acct < to_acct"), amount_where("from_acct > to_acct")
-    return (
-        _payments(transfers)
-        .groupBy(*exprs(*UNORDERED_PAIR, "day"))
-        .agg(*exprs(f"{up} AS up", f"{down} AS down"))
-        .selectExpr("*", f"{later('up')} AS later_up", f"{later('down')} AS later_down")
-        .selectExpr(
-            "stack(2, low, high, int(day), up, later_down, high, low, int(day), down, later_up)"
-            " AS (from_acct, to_acct, txn_date, sent_twd, returned_twd)"
+def _settle_after(halves: DataFrame, days: int, tolerance: float) -> DataFrame:
+    """Let each day's payments of a pair meet the returns that came ``days`` later."""
+    keys = ["from_acct", "to_acct", "day"]
+    aligned = halves.withColumn("day", *exprs(f"day - nvl2(sent_twd, 0, {days})"))
+    schema = to_arrow_schema(aligned.schema)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        settled = (
+            (*key, *trip)
+            for key, events in groupby(rows, itemgetter(0, 1, 2))
+            for trip in _settle((event[3:] for event in events), tolerance)
         )
-        .where(f"round(abs(try_divide(returned_twd, sent_twd) - 1), 9) <= {float(tolerance)!r}D")
+        for some in batched(settled, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema)
+
+    # At equal moments the returns go first, since a sum cannot be back as soon as it is sent.
+    in_time = exprs("coalesce(sent_second, returned_second)", "sent_twd", "returned_twd")
+    ordered = aligned.repartition(*keys).sortWithinPartitions(*keys, *in_time)
+    settled = ordered.mapInArrow(settle, aligned.schema)
+    return materialize(settled.withColumn("day", *exprs(f"day + nvl2(sent_twd, 0, {days})")))
+
+
+def round_trips(transfers: DataFrame, span: int = 3, tolerance: float = 0.1) -> DataFrame:
+    """The payments that came back from their receiver, give or take the share ``tolerance``.
+
+    A return comes later on the same day, or on one of the ``span`` following days, and sooner days
+    are matched first. A transfer comes back once at most, and settles one other at most. One
+    without a valid time counts as made at noon. Payments are never joined with each other: those
+    of a pair and day are matched in one sorted sweep, so a busy pair spreads over its days.
+    """
+    ship_package(transfers.sparkSession)
+    moment = f"coalesce({moment_of('day', 'txn_time')}, {moment_of('day', _NOON)}) AS moment"
+    paid = _payments(transfers.where("to_acct IS NOT NULL")).selectExpr(
+        *UNORDERED_PAIR, "from_acct < to_acct AS ascends", "day", moment, "amt_twd"
+    )
+    pairs = paid.groupBy("low", "high").agg(*exprs("min(ascends) != max(ascends) AS both_ways"))
+    mutual = pairs.where("both_ways").drop("both_ways")
+    halves = lookup_join(paid, mutual, ["low", "high"], "left_semi", costly=True).selectExpr(
+        """stack(2,
+            IF(ascends, low, high), IF(ascends, high, low), day, moment, amt_twd, NULL, NULL,
+            IF(ascends, high, low), IF(ascends, low, high), day, NULL, NULL, moment, amt_twd
+        ) AS (from_acct, to_acct, day, sent_second, sent_twd, returned_second, returned_twd)"""
+    )
+    trips, is_whole = [], "sent_twd IS NOT NULL AND returned_twd IS NOT NULL"
+    for days in range(span + 1):
+        settled = _settle_after(halves, days, tolerance)
+        trips.append(settled.where(is_whole))
+        halves = settled.where(f"NOT ({is_whole})")
+    return reduce(DataFrame.union, trips).selectExpr(
+        "from_acct", "to_acct", "int(day) AS txn_date", "* EXCEPT (from_acct, to_acct, day)"
     )

@@ -1,5 +1,5 @@
 WITH pieces AS (
-    FROM (${payments}) WHERE amt_twd >= 50000 AND amt_twd < 500000
+    FROM (${payments}) WHERE amt_twd < 500000
 ), days AS (
     SELECT DISTINCT from_acct AS acct, txn_date FROM pieces
 )

@@ -9,7 +9,7 @@ import pytest
 from acctlens.operators import currency, queries, sketches
 from acctlens.operators.cohorts import exclude_transactions, first_entry
 from acctlens.operators.ledger import account_statement
-from acctlens.operators.patterns import round_trips
+from acctlens.operators.patterns import round_trips, structured_payments
 from acctlens.operators.screening import Watchlist, route_summary
 from acctlens.plans.scratch import small_table
 from tests.helpers import (
@@ -144,15 +144,80 @@ def test_large_amounts_from_an_estimated_median(spark, tables_dir, legs):
             assert large == sum(amount >= threshold - 1e-9 * abs(threshold) for amount in amounts)
 
 
-def test_pieces_count_from_a_tenth_of_the_limit_and_within_three_days(spark, awkward_dir):
-    found = queries.structured_payments(spark, awkward_dir).where("acct IN ('smurf', 'mule')")
-    expected = [("smurf", 3, 2, 500_000.0, 450_000.0), ("mule", 6, 2, 855_000.0, 455_000.0)]
-    assert_rows(found, expected)
-
-
-def test_a_round_trip_ends_on_one_of_the_next_three_days(spark):
-    paid = [("ab", 1, 100), ("ba", 1, 999), ("ba", 2, 60), ("ba", 4, 50), ("ba", 5, 7)]
-    paid += [("ab", 8, 7), ("cd", 1, 100), ("dc", 2, 111), ("ee", 1, 5), ("ee", 2, 5)]
-    rows = [transfer(*ends, txn_date=day, txn_amt=float(amount)) for ends, day, amount in paid]
-    found = round_trips(currency.convert_currency(transfers_of(spark, rows), rates_of(spark)))
-    assert_rows(found, [("a", "b", 1, 100.0, 110.0), ("b", "a", 5, 7.0, 7.0)])
+def _paid(spark, payments):
+    """Transfers in TWD from ``(sender and receiver, day, time, amount)``."""
+    rows = (
+        transfer(*ends, txn_date=day, txn_time=time, txn_amt=float(amount))
+        for ends, day, time, amount in payments
+    )
+    return currency.convert_currency(transfers_of(spark, rows), rates_of(spark))
+
+
+def test_every_piece_counts_unless_a_floor_is_asked_for(spark):
+    small = [("ab", 1, None, 49_000)] * 10 + [(("a", None), 1, None, 49_000)] * 10
+    spread = [("cd", 1, None, 50_000), ("cd", 3, None, 450_000), ("cd", 6, None, 499_999)]
+    rows = _paid(spark, [*small, *spread, ("ef", 1, None, 500_000), ("ee", 1, None, 499_999)])
+    expected = [("c", 3, 2, 500_000.0, 450_000.0), ("a", 1, 20, 980_000.0, 49_000.0)]
+    assert_rows(structured_payments(rows), expected)
+    assert_rows(structured_payments(rows, floor_twd=50_000), expected[:1])
+
+
+def test_round_trips_match_payment_by_payment(spark):
+    at_once = [("ab", 1, "10:00:00", 1000), ("ba", 1, "10:05:00", 1000)]
+    beside_another = [("cd", 1, "0:0:0", 1000), ("dc", 2, "0:0:0", 1000), ("dc", 2, "0:0:1", 200)]
+    back_once = [("ef", day, "0:0:0", 1000) for day in (1, 2, 3)] + [("fe", 4, "0:0:0", 1000)]
+    at_the_limits = [("gh", 1, "0:0:0", 100), ("hg", 4, "bad", 110)]
+    beyond = [("ij", 1, None, 100), ("ji", 1, None, 100)]
+    beyond += [("ji", 2, None, 111), ("ji", 5, None, 100)]
+    nearest = [("kl", 1, "0:0:1", 100), ("kl", 1, "0:0:2", 105), ("lk", 1, "0:0:3", 101)]
+    nearest += [("lk", 1, "0:0:4", 101), ("lk", 1, "0:0:5", 101), ("kk", 1, "0:0:6", 101)]
+    rows = _paid(spark, at_once + beside_another + back_once + at_the_limits + beyond + nearest)
+    assert_rows(
+        round_trips(rows),
+        [
+            ("a", "b", 1, 36_000, 1000.0, 36_300, 1000.0),
+            ("c", "d", 1, 0, 1000.0, 86_400, 1000.0),
+            ("e", "f", 3, 2 * 86_400, 1000.0, 3 * 86_400, 1000.0),
+            ("g", "h", 1, 0, 100.0, 3 * 86_400 + 43_200, 110.0),
+            ("k", "l", 1, 1, 100.0, 3, 101.0),
+            ("k", "l", 1, 2, 105.0, 4, 101.0),
+        ],
+    )
+
+
+def test_round_trips_are_real_and_none_is_left_over(spark, tables_dir):
+    def second_of(row):
+        return row["txn_date"] * 86_400 - 43_200 if row["moment"] is None else row["moment"]
+
+    paid = Counter(
+        (row["from_acct"], row["to_acct"], second_of(row), round(row["amt_twd"], 6))
+        for row in defined_rows("timed_transfers", tables_dir)
+        if None not in (row["from_acct"], row["to_acct"], row["txn_date"], row["amt_twd"])
+        and row["from_acct"] != row["to_acct"]
+        and row["amt_twd"] > 0
+    )
+
+    def settles(out, back):
+        soon = out[2] < back[2] and back[2] // 86_400 - out[2] // 86_400 <= 3
+        return soon and round(abs(back[3] / out[3] - 1), 9) <= 0.1
+
+    found = queries.round_trips(spark, tables_dir).collect()
+    outs = [(a, b, second, round(amount, 6)) for a, b, _, second, amount, _, _ in found]
+    backs = [(b, a, second, round(amount, 6)) for a, b, _, _, _, second, amount in found]
+    assert found and all(map(settles, outs, backs))
+    assert Counter(outs) <= paid and Counter(backs) <= paid
+    unused = defaultdict(list)
+    for back in paid - Counter(backs):
+        unused[back[1], back[0]].append(back)
+    assert not any(settles(out, back) for out in paid - Counter(outs) for back in unused[out[:2]])
+
+
+def test_a_pair_with_100_000_payments(spark):
+    rows = spark.range(100_000).selectExpr(
+        "IF(id < 50000, 'a', 'b') AS from_acct",
+        "IF(id < 50000, 'b', 'a') AS to_acct",
+        "int(1 + id DIV 25000) AS txn_date",
+        "id % 24 || ':0:0' AS txn_time",
+        "1000D + id % 50 AS amt_twd",
+    )
+    assert round_trips(rows).count() == 50_000
