@@ -1,15 +1,20 @@
-"""Screening transfers as they arrive, against a watchlist that stays fixed while a job runs."""
+"""Screening transfers as they arrive, against a watchlist that stays fixed while a job runs.
+
+Each micro-batch is screened as a table. So if the watchlist is too large to broadcast, the hot
+accounts of that very batch are measured and spread, and no other id is copied.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from acctlens.operators.screening import ROUTES, Watchlist, route_summary
-from acctlens.plans.scratch import small_table
+from acctlens import filesystem
+from acctlens.operators.screening import ENDS, ROUTES, Watchlist, route_summary
+from acctlens.plans.scratch import scratch_scope, small_table
 from acctlens.schemas import DELIVERED_TRANSFER, TRANSFER, ddl
 from acctlens.sources.batches import BatchTable
-from acctlens.sources.sinks import ROUTED
+from acctlens.sources.sinks import QUARANTINE, ROUTED
 from acctlens.sources.transfers import without_nan
 from acctlens.sources.uploads import accepted_transfers, judge_lines, quarantined_lines
 from acctlens.streaming.runner import BATCH_BYTES, StreamJob, once_per_batch
@@ -24,17 +29,32 @@ class _Screening(StreamJob):
 
 
 class TransferScreening(_Screening):
-    """Appends each transfer, with cleaned ids, to ``routes/route=<route>``."""
+    """Appends each transfer, with cleaned ids, to ``routes/route=<route>/batch=<number>``.
+
+    A batch that is repeated after a failure replaces its own folders, and counts once it is marked.
+    """
 
     columns = DELIVERED_TRANSFER
 
     def writers(self, transfers: DataFrame) -> dict[str, DataStreamWriter]:
-        routed = self.watchlist.route(without_nan(transfers.select(*self.columns)))
-        return {ROUTED: self._append_to(ROUTED, routed).partitionBy("route")}
+        rows = without_nan(transfers.select(*self.columns))
+        return {ROUTED: once_per_batch(rows, lambda number: number <= self._last(), self._append)}
+
+    def _last(self) -> int:
+        marks = filesystem.list_names(self.spark, f"{self.folder}/{ROUTED}/_committed")
+        return max(map(int, marks), default=-1)
+
+    @scratch_scope()
+    def _append(self, number: int, transfers: DataFrame) -> None:
+        routed = self.watchlist.route(transfers).selectExpr("*", f"{number}L AS batch")
+        writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("route", "batch").parquet(f"{self.folder}/{ROUTED}")
+        filesystem.write_text(self.spark, f"{self.folder}/{ROUTED}/_committed/{number}", "")
 
     def result(self) -> DataFrame:
-        schema = ddl({**self.columns, "route": "string"})
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{ROUTED}")
+        last, schema = self._last(), ddl({**self.columns, "route": "string", "batch": "bigint"})
+        stored = self.spark.read.schema(schema).parquet(f"{self.folder}/{ROUTED}")
+        return stored.where(f"batch <= {last}").drop("batch")
 
 
 class UploadScreening(TransferScreening):
@@ -44,8 +64,8 @@ class UploadScreening(TransferScreening):
 
     def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
         lines = judge_lines(files)
-        quarantine = self._append_to("quarantine", quarantined_lines(lines))
-        return {**super().writers(accepted_transfers(lines)), "quarantine": quarantine}
+        quarantine = self._append_to(QUARANTINE, quarantined_lines(lines))
+        return {**super().writers(accepted_transfers(lines)), QUARANTINE: quarantine}
 
 
 def read_upload_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -56,27 +76,26 @@ def read_upload_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_
 
 
 class RouteCounters(_Screening):
-    """Counts transfers per route. The state is a single row, whatever the volume."""
+    """Counts transfers per route. The state is four rows, whatever the volume."""
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: Watchlist) -> None:
         super().__init__(spark, folder, watchlist)
         self.counts = BatchTable(spark, f"{folder}/counts")
 
     def writers(self, transfers: DataFrame) -> dict[str, DataStreamWriter]:
-        summary = route_summary(self.watchlist.route(transfers))
-        writer = once_per_batch(summary, self.counts.has, self._record)
-        return {"counts": writer.outputMode("complete")}
+        return {"counts": once_per_batch(transfers.select(*ENDS), self.counts.has, self._record)}
 
-    def _record(self, number: int, summary: DataFrame) -> None:
-        [(total, *running)] = summary.collect()
+    @scratch_scope()
+    def _record(self, number: int, transfers: DataFrame) -> None:
+        [(arrived, *added)] = route_summary(self.watchlist.route(transfers)).collect()
         before = dict(self.result().drop("total_rows").collect()) if self.counts.committed() else {}
         rows = [
-            (route, count - before.get(route, 0), count, total)
-            for route, count in zip(ROUTES, running)
+            (route, count, before.get(route, 0) + count, sum(before.values()) + arrived)
+            for route, count in zip(ROUTES, added)
         ]
         schema = "route string, batch_rows long, row_count long, total_rows long"
         self.counts.write(number, small_table(self.spark, rows, schema).coalesce(1))
-        log.info("batch %d: %s", number, {route: added for route, added, *_ in rows})
+        log.info("batch %d: %s", number, dict(zip(ROUTES, added)))
 
     def batch_counts(self) -> DataFrame:
         """The transfers that each batch added to each route."""

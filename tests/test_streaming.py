@@ -22,7 +22,12 @@ from acctlens.streaming.accounts import LiveFeatures, LiveScores
 from acctlens.streaming.cases import AlertLookback
 from acctlens.streaming.monitoring import ActivityBursts, HourlyVolume
 from acctlens.streaming.runner import deliveries_by, replay
-from acctlens.streaming.screening import RouteCounters, UploadScreening, read_upload_stream
+from acctlens.streaming.screening import (
+    RouteCounters,
+    TransferScreening,
+    UploadScreening,
+    read_upload_stream,
+)
 from tests.awkward import HEADER
 from tests.helpers import (
     accounts_of,
@@ -103,6 +108,12 @@ def test_cases_survive_crashes(tables, tmp_path, replay_with_crashes):
     assert_rows(result, run_definition("stream_alert_lookback", tables.folder)[1])
 
 
+def test_routed_transfers_survive_crashes(tables, tmp_path, replay_with_crashes):
+    job = TransferScreening(tables.spark, str(tmp_path), Watchlist.from_alerts(tables.alerts))
+    result = replay_with_crashes(job, _out_of_order(tables.transfers, "load_day"))
+    assert_rows(result, run_definition("stream_routes", tables.folder)[1])
+
+
 def test_batch_counts_add_up_to_the_counters(tables, tmp_path, replay_with_crashes):
     job = RouteCounters(tables.spark, str(tmp_path), Watchlist.from_alerts(tables.alerts))
     history = deliveries_by(tables.transfers, "load_day", 2)
@@ -206,7 +217,7 @@ def test_a_stream_from_the_command_line(spark, awkward_dir, landed, tmp_path):
     for _ in range(2):
         main(["stream", "routes", *folders, "--alerts", f"{awkward_dir}/acct_alerts.parquet"])
     _, expected = run_definition("stream_routes", awkward_dir)
-    assert_rows(spark.read.parquet(str(tmp_path / "out/routes")), expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "out/routes")).drop("batch"), expected)
 
 
 def test_a_stream_of_two_landing_folders(spark, tables, landed, tmp_path):
