@@ -1,10 +1,14 @@
-"""Reports on feature tables, with one row per feature. All of them are exact."""
+"""Reports on feature tables, by feature or by pair of features. All of them are exact."""
+
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from acctlens.evaluation.metrics import ROC_AUC, ranked_outcomes
 from acctlens.functions.expressions import exprs
 from acctlens.plans.ordering import deviation_of, median_of, running_totals
+from acctlens.plans.scratch import materialize, small_table
+from acctlens.plans.skew import lookup_join
 from acctlens.schemas import FEATURES, NUMERIC_FEATURES
 
 
@@ -114,3 +118,37 @@ def feature_mismatches(one: DataFrame, other: DataFrame) -> DataFrame:
             " AS (feature, accounts, null_mismatches, value_mismatches)"
         )
     )
+
+
+def rank_correlations(features: DataFrame) -> DataFrame:
+    """Spearman's correlation of each two numeric features, over the accounts that have both.
+
+    A feature is ranked once, among all accounts, and in single precision, with magnitudes below
+    1e-9 taken as 0. Ties share their mean rank. The correlation is null if either rank is constant.
+    """
+    names = sorted(NUMERIC_FEATURES)
+    rounded = ", ".join(f"float(IF(abs({name}) < 1e-9, 0, {name}))" for name in names)
+    rows = features.selectExpr("monotonically_increasing_id() AS row", f"array({rounded}) AS own")
+    values = materialize(rows).selectExpr("row", "posexplode(own) AS (slot, level)").dropna()
+    tally = values.groupBy("slot", "level").count()
+    ranks = running_totals(tally, ["slot"], ["level"], ["count"]).selectExpr(
+        "slot", "level", "count_through - (count - 1) / 2 AS rank"
+    )
+    known = lookup_join(values, ranks, ["slot", "level"], costly=True).groupBy("row")
+    correlation = """IF(min(a) < max(a) AND min(b) < max(b),
+        greatest(least(covar_pop(a, b) / (stddev_pop(a) * stddev_pop(b)), 1D), -1D), NULL)"""
+    report = (
+        known.agg(*exprs("collect_list(struct(slot, rank)) AS ranks"))
+        .selectExpr("ranks", "inline(ranks) AS (slot_a, a)")
+        .selectExpr("slot_a", "a", "inline(ranks) AS (slot_b, b)")
+        .where("slot_a < slot_b")
+        .groupBy("slot_a", "slot_b")
+        .agg(*exprs("count(*) AS accounts", f"{correlation} AS rank_correlation"))
+    )
+    pairs = small_table(
+        features.sparkSession,
+        ((*one, *other) for one, other in combinations(enumerate(names), 2)),
+        "slot_a int, feature_a string, slot_b int, feature_b string",
+    )
+    slots = ["slot_a", "slot_b"]
+    return pairs.join(report, slots, "left").drop(*slots).fillna(0, ["accounts"])

@@ -72,7 +72,8 @@ def exclude_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def apply_feature_specs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List, value by value, what each feature spec would hand to a model."""
     specs = parse_feature_specs(Tables(spark, sf_dir).feature_specs)
-    return project_by_specs(account_features(spark, sf_dir), specs).reported()
+    projected = project_by_specs(account_features(spark, sf_dir), specs)
+    return projected.reported(scratch_folder(spark, "report"))
 
 
 def feature_profile_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,3 +103,9 @@ def cohort_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     roster = AccountSet.of(tables.roster)
     populations = accounts.population_features(tables.transfers, tables.rates, roster, roster)
     return diagnostics.population_drift(populations)
+
+
+def feature_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show which features rank the accounts alike, and so add little to each other."""
+    tables = Tables(spark, sf_dir)
+    return diagnostics.rank_correlations(accounts.account_features(tables.transfers, tables.rates))
