@@ -6,15 +6,16 @@ edges that a busy account would have anyway, so a payment processor does not fus
 into one community, as it would under plain label propagation.
 """
 
-from collections.abc import Iterable, Sequence
-from itertools import count, islice
+from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.functions.expressions import exprs
+from acctlens.graph.components import connected_components
 from acctlens.graph.edges import Adjacency, mutual_edges
-from acctlens.graph.hierarchy import Hierarchy
+from acctlens.graph.hierarchy import Hierarchy, renamed_ends, with_parents
 from acctlens.operators.cohorts import label_accounts
 from acctlens.operators.ledger import active_accounts
 from acctlens.plans.ordering import with_place
@@ -23,73 +24,103 @@ from acctlens.plans.skew import Salting
 
 # The percentage of nodes that may move in one sweep. If all moved at once, neighbours would swap.
 _MOVING_PERCENT = 60
+# Simultaneous moves can undo each other, so a single poor sweep does not yet mean the end.
+_POOR_SWEEPS = 2
 
 
 def _sweep(
     graph: Adjacency, members: DataFrame, node_count: int, total_weight: int, turn: int
 ) -> DataFrame:
-    """Let the nodes that are drawn for this ``turn`` pick their best community."""
+    """Let the nodes that are drawn for this ``turn`` pick their best community.
+
+    Each keeps its ``former`` one, and what it ``held`` there of the modularity before the sweep.
+    """
     volumes = members.groupBy("community").agg(F.expr("sum(strength) AS volume"))
     placed = Salting.of(members, ["community"], at_most=node_count).join(members, volumes)
-    offers = (
-        graph.follow(placed.selectExpr("node AS src", "community", "volume"))
-        .where(f"pmod(xxhash64({turn}, dst), 100) < {_MOVING_PERCENT}")
-        .selectExpr("dst AS node", "strength", "community", "volume", "weight", "false AS is_own")
+    offers = graph.follow(placed.selectExpr("node AS src", "community", "volume")).selectExpr(
+        "dst AS node", "strength", "community", "volume", "weight", "false AS is_own"
     )
     others = "volume - IF(is_own, strength, 0)"
     return (
         offers.unionByName(placed.selectExpr("*", "0L AS weight", "true AS is_own"))
         .groupBy("node", "strength", "community", "volume")
         .agg(*exprs("sum(weight) AS weight", "bool_or(is_own) AS is_own"))
+        .where(f"is_own OR pmod(xxhash64({turn}, node), 100) < {_MOVING_PERCENT}")
         .selectExpr("*", f"weight - strength / {total_weight} * ({others}) AS gain")
         .groupBy("node", "strength")
-        .agg(F.expr("max(struct(gain, is_own, community)).community AS community"))
+        .agg(
+            *exprs(
+                "max(struct(gain, is_own, community)).community AS community",
+                "max(community) FILTER (WHERE is_own) AS former",
+                f"max(gain) FILTER (WHERE is_own) / {total_weight} AS held",
+            )
+        )
     )
 
 
-def _move_nodes(edges: DataFrame, size: int, turns: Iterable[int]) -> DataFrame:
-    """Start every node in a community of its own, and make one sweep per turn."""
+def _move_nodes(
+    edges: DataFrame, size: int, turns: Iterator[int], tolerance: float
+) -> tuple[DataFrame, float]:
+    """Start every node alone and sweep while that pays: ``(node, parent)``, and the gain."""
     alone = edges.groupBy(*exprs("src AS node", "src AS community"))
     members, node_count, total_weight = materialize_measured(
         alone.agg(F.expr("sum(weight) AS strength")), "count(*)", "sum(strength)"
     )
     strengths = members.selectExpr("node AS dst", "strength")
     between = Salting.of(edges, ["dst"], at_most=size).join(edges.where("src != dst"), strengths)
+    # The first sweep measures the starting point, which gains nothing.
+    best, highest, poor = members.select("node", "community"), 0.0, -1
     with Adjacency(between) as graph:
-        for turn in turns if graph.size else ():
-            members = materialize(_sweep(graph, members, node_count, total_weight, turn))
-    return members.selectExpr("node", "community AS parent")
+        while graph.size and poor < _POOR_SWEEPS:
+            swept, gain = materialize_measured(
+                _sweep(graph, members, node_count, total_weight, next(turns)), "sum(held)"
+            )
+            members = swept.drop("former", "held")
+            poor = 0 if gain >= highest + tolerance else poor + 1
+            if gain > highest:
+                best, highest = swept.select("node", "former"), gain
+    return best.toDF("node", "parent"), highest
 
 
-def find_communities(edges: DataFrame, sweeps: Sequence[int] = (4, 4, 3)) -> DataFrame:
-    """``(node, community)`` for the nodes of symmetric ``(src, dst, weight)`` edges.
+def _connected_parts(edges: DataFrame, size: int, parents: DataFrame) -> DataFrame:
+    """Split the communities that fell apart when a node that bridged them moved on."""
+    inner = with_parents(edges.where("src < dst"), size, parents).where("src_parent = dst_parent")
+    return connected_components(inner.selectExpr("src AS from_acct", "dst AS to_acct"))
 
-    ``sweeps`` gives the number of sweeps at each level. More of them refine the result.
+
+def find_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+    """``(node, community)`` from symmetric ``(src, dst, weight)``; a node left alone gets no row.
+
+    Sweeps and levels go on until they raise modularity by less than ``tolerance``. Every community
+    is connected by its own edges.
     """
+    graph = level, size = materialize_measured(edges, "count(*)")
     hierarchy, turns = Hierarchy(), count()
-    for sweep_count in sweeps:
-        edges, size = materialize_measured(edges, "count(*)")
-        parents = _move_nodes(edges, size, islice(turns, sweep_count))
-        merged = hierarchy.contract(edges, size, parents)
-        edges = merged.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
-    return hierarchy.roots().withColumnRenamed("root", "community")
+    while True:
+        parents, gain = _move_nodes(level, size, turns, tolerance)
+        merged = hierarchy.contract(level, size, parents).groupBy("src", "dst")
+        if gain < tolerance:
+            break
+        level, size = materialize_measured(merged.agg(F.expr("sum(weight) AS weight")), "count(*)")
+    found = materialize(hierarchy.roots().toDF("node", "parent"))
+    return _connected_parts(*graph, found).toDF("node", "community")
 
 
 def account_communities(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """The community of every account, ranked from 1 by its share of alerted accounts.
 
     A community is named after its smallest id. Among equal shares the larger community ranks first,
-    and an account that deals with nobody is a community of its own. The search runs on 64-bit
-    hashes of the ids; a collision would only put two accounts into one community.
+    and an account that deals with nobody is a community of its own. Accounts are numbered first, so
+    that the search shuffles no ids.
     """
-    hashed = transfers.where("from_acct != to_acct").selectExpr(
-        "xxhash64(from_acct) AS from_acct", "xxhash64(to_acct) AS to_acct"
-    )
+    labelled = materialize(label_accounts(active_accounts(transfers), alerts))
+    accounts = materialize(with_place(labelled, ["acct"], "node"))
+    edges = materialize_measured(mutual_edges(transfers.where("from_acct != to_acct")), "count(*)")
+    numbered = renamed_ends(*edges, accounts.selectExpr("acct AS node", "node AS parent"))
     members, size = materialize_measured(
-        label_accounts(active_accounts(transfers), alerts)
-        .selectExpr("*", "xxhash64(acct) AS node")
-        .join(find_communities(mutual_edges(hashed)), "node", "left")
-        .selectExpr("acct", "label", "coalesce(community, node) AS community"),
+        accounts.join(find_communities(numbered), "node", "left").selectExpr(
+            "acct", "label", "coalesce(community, -node) AS community"
+        ),
         "count(*)",
     )
     described = members.groupBy("community").agg(

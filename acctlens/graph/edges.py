@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from acctlens.functions.expressions import exprs
 from acctlens.operators.ledger import UNORDERED_PAIR, amount_where, to_legs
 from acctlens.plans.ordering import first_places
-from acctlens.plans.scratch import materialize_measured
+from acctlens.plans.scratch import Succession, materialize_measured
 from acctlens.plans.skew import AccountSet, Salting
 
 
@@ -36,21 +36,31 @@ class Adjacency:
     """Edges laid out once by ``src``, so that an iteration moves only nodes and messages.
 
     The edges of a hub are spread over many partitions. The layout is cached on top of a stored
-    table, from which a lost partition is rebuilt. Use it in a ``with`` block to release the cache.
+    table, from which a lost partition is rebuilt. Use it in a ``with`` block to release both.
     """
 
     def __init__(self, edges: DataFrame) -> None:
-        stored, self.size = materialize_measured(edges, "count(*)")
-        self._salting = Salting.of(stored, ["src"], at_most=self.size)
-        salted, keys = self._salting.spread(stored), self._salting.join_keys
-        self._layout = salted.repartition(*keys).sortWithinPartitions(*keys)
+        self._versions = Succession()
+        self._lay_out(edges)
+
+    def _lay_out(self, edges: DataFrame) -> None:
+        with self._versions.step():
+            self.edges, self.size = materialize_measured(edges, "count(*)")
+            self._salting = Salting.of(self.edges, ["src"], at_most=self.size)
+        salted, keys = self._salting.spread(self.edges), self._salting.join_keys
+        self._layout = salted.repartition(*keys).sortWithinPartitions(*keys).persist()
 
     def __enter__(self) -> "Adjacency":
-        self._layout.persist()
         return self
 
     def __exit__(self, *error) -> None:
         self._layout.unpersist()
+        self._versions.close()
+
+    def narrow_to(self, edges: DataFrame) -> None:
+        """Go on with a part of ``self.edges``, and free the rest."""
+        self._layout.unpersist()
+        self._lay_out(edges)
 
     def follow(self, nodes: DataFrame) -> DataFrame:
         """The edges that leave ``nodes.src``, each with the columns of its node."""

@@ -5,6 +5,22 @@ from pyspark.sql import functions as F
 
 from acctlens.plans.skew import Salting
 
+_ENDS = ("src", "dst")
+
+
+def with_parents(edges: DataFrame, size: int, parents: DataFrame) -> DataFrame:
+    """Add ``src_parent`` and ``dst_parent`` to ``size`` edges, from a table ``(node, parent)``."""
+    joined = edges
+    for end in _ENDS:
+        named = parents.select(F.col("node").alias(end), F.col("parent").alias(f"{end}_parent"))
+        joined = Salting.of(edges, [end], at_most=size).join(joined, named)
+    return joined
+
+
+def renamed_ends(edges: DataFrame, size: int, parents: DataFrame) -> DataFrame:
+    joined = with_parents(edges, size, parents).drop(*_ENDS)
+    return joined.withColumnsRenamed({f"{end}_parent": end for end in _ENDS})
+
 
 class Hierarchy:
     """The successive groupings ``(node, parent)`` of a graph that is being contracted."""
@@ -15,12 +31,7 @@ class Hierarchy:
     def contract(self, edges: DataFrame, size: int, parents: DataFrame) -> DataFrame:
         """Record a grouping, and return the ``size`` edges with their ends replaced by parents."""
         self._levels.append((parents, 2 * size))
-        renamed = edges
-        for end in ("src", "dst"):
-            salting = Salting.of(edges, [end], at_most=size)
-            joined = salting.join(renamed, parents.selectExpr(f"node AS {end}", "parent"))
-            renamed = joined.withColumn(end, F.col("parent")).drop("parent")
-        return renamed
+        return renamed_ends(edges, size, parents)
 
     def roots(self) -> DataFrame:
         """``(node, root)`` for the nodes of the first level. The small levels are joined first."""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acctlens.graph import communities, components, cycles, diffusion, edges, reach
+from acctlens.features.accounts import account_features
+from acctlens.graph import communities, components, cycles, diffusion, edges, neighbourhoods, reach
 from acctlens.operators.currency import convert_currency
 from acctlens.operators.screening import Watchlist
 from acctlens.sources.tables import Tables
@@ -60,3 +61,16 @@ def account_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Assign each account to a close-knit community and rank those by how many are alerted."""
     tables = Tables(spark, sf_dir)
     return communities.account_communities(tables.transfers, tables.alerts)
+
+
+def alert_lookalikes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Name, for each unalerted account, the alerted one whose counterparties are most alike."""
+    tables = Tables(spark, sf_dir)
+    return neighbourhoods.alert_lookalikes(tables.transfers, tables.alerts)
+
+
+def counterparty_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Average the features of those who pay each account, and of those whom it pays."""
+    tables = Tables(spark, sf_dir)
+    features = account_features(tables.transfers, tables.rates)
+    return neighbourhoods.counterparty_profiles(tables.transfers, features)

@@ -1,9 +1,12 @@
 """How far alerted accounts reach, by distance and along the flow of time.
 
-Every step is stored, so a lost executor costs a part of one step at most.
+A step stores only the accounts that it changes, so a lost executor costs a part of one step at
+most. Whenever the number of steps has doubled, the edges that can change nothing more are dropped.
+A long chain then costs its own edges per step, and not those of the graph that it hangs on.
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +15,27 @@ from acctlens.functions.clock import moment_of
 from acctlens.functions.expressions import exprs
 from acctlens.graph.edges import Adjacency, mutual_edges
 from acctlens.operators.ledger import active_accounts
-from acctlens.plans.scratch import materialize_measured
+from acctlens.plans.scratch import Succession, materialize, materialize_measured
 from acctlens.plans.skew import lookup_join
 
 
+def _is_time_to_prune(step: int) -> bool:
+    return step > 1 and step.bit_count() == 1
+
+
 def hops_to_alert(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each account's distance from the nearest alerted account, and which account that is.
 
     A breadth-first search from all alerted accounts at once, ignoring the direction of transfers.
     """
     layers = [alerts.selectExpr("acct", "0 AS hops", "acct AS nearest_alert").dropna().distinct()]
-    with Adjacency(mutual_edges(transfers).drop("weight")) as graph:
-        while True:
+    with Adjacency(mutual_edges(transfers).selectExpr("src", "dst AS acct")) as graph:
+        for step in count(1):
             # A neighbour that was reached before lies in this layer or in the one before it.
             seen = reduce(DataFrame.unionByName, layers[-2:])
             layer, size = materialize_measured(
                 graph.follow(layers[-1].withColumnRenamed("acct", "src"))
-                .groupBy(F.expr("dst AS acct"))
+                .groupBy("acct")
                 .agg(*exprs("min(hops) + 1 AS hops", "min(nearest_alert) AS nearest_alert"))
                 .join(seen, "acct", "left_anti"),
                 "count(*)",
@@ -36,9 +43,16 @@ def hops_to_alert(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
             if size == 0:
                 break
             layers.append(layer)
+            if _is_time_to_prune(step):
+                settled = reduce(DataFrame.unionByName, layers[step // 2 - 1 :]).select("acct")
+                graph.narrow_to(lookup_join(graph.edges, settled, ["acct"], "left_anti"))
     return active_accounts(transfers).join(reduce(DataFrame.unionByName, layers), "acct", "left")
 
 
+def _earliest(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables).groupBy("acct").agg(F.expr("min(arrival) AS arrival"))
+
+
 def trace_funds(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     """The earliest moment at which money from an alerted account can have reached each other one.
 
@@ -53,24 +67,33 @@ def trace_funds(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
         )
         .where("moment IS NOT NULL")
     )
-
-    def arrivals(edges: DataFrame) -> DataFrame:
-        return edges.selectExpr("acct", "struct(moment, src) AS arrival", "bigint(NULL) AS before")
-
+    changes, contested, summaries = [], [], Succession()
     with Adjacency(lookup_join(timed, sources, ["acct"], "left_anti")) as graph:
-        candidates = arrivals(graph.follow(sources.withColumnRenamed("acct", "src")))
-        while True:
-            reached, moved = materialize_measured(
-                candidates.groupBy("acct")
-                .agg(*exprs("min(arrival) AS arrival", "min(before) AS before"))
-                .selectExpr("acct", "arrival", "arrival.moment IS DISTINCT FROM before AS moved"),
-                "count_if(moved)",
-            )
-            if moved == 0:
+        usable = graph.follow(sources.withColumnRenamed("acct", "src"))
+        for step in count(1):
+            offers = _earliest([usable.selectExpr("acct", "struct(moment, src) AS arrival")])
+            if contested:
+                compared = offers.join(_earliest(contested).toDF("acct", "before"), "acct", "left")
+                offers = compared.where("before IS NULL OR arrival < before").drop("before")
+            changed, soonest = materialize_measured(offers, "min(arrival.moment)")
+            changes.append(changed)
+            contested.append(changed)
+            if soonest is None:
                 break
-            frontier = reached.where("moved").selectExpr("acct AS src", "arrival.moment AS since")
-            kept = reached.selectExpr("acct", "arrival", "arrival.moment AS before")
-            candidates = kept.unionByName(arrivals(graph.follow(frontier).where("moment > since")))
-    return reached.selectExpr(
+            if _is_time_to_prune(step):
+                # All further arrivals come after the soonest of this step, and count only if they
+                # beat the known one. Accounts that no such transfer leads to are settled.
+                known = _earliest(contested)
+                ahead = graph.edges.where(f"moment > {soonest}")
+                dues = known.selectExpr("acct", "arrival.moment AS due")
+                compared = lookup_join(ahead, dues, ["acct"], "left")
+                graph.narrow_to(compared.where("due IS NULL OR moment <= due").drop("due"))
+                with summaries.step():
+                    awaited = graph.edges.select("acct").distinct()
+                    contested = [materialize(known.join(awaited, "acct", "left_semi"))]
+            frontier = changed.selectExpr("acct AS src", "arrival.moment AS since")
+            usable = graph.follow(frontier).where("moment > since")
+    summaries.close()
+    return _earliest(changes).selectExpr(
         "acct", "arrival.moment AS reached_second", "arrival.src AS reached_from"
     )

@@ -6,12 +6,24 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from acctlens import filesystem
 from acctlens.graph import queries
 from acctlens.graph.communities import account_communities
 from acctlens.graph.components import connected_components
 from acctlens.graph.diffusion import propagate_risk
-from acctlens.graph.reach import trace_funds
-from tests.helpers import accounts_of, assert_rows, by_key, defined_rows, transfer, transfers_of
+from acctlens.graph.edges import Adjacency
+from acctlens.graph.neighbourhoods import alert_lookalikes
+from acctlens.graph.reach import hops_to_alert, trace_funds
+from acctlens.sources.tables import Tables
+from tests.helpers import (
+    accounts_of,
+    assert_rows,
+    by_key,
+    defined_rows,
+    run_definition,
+    transfer,
+    transfers_of,
+)
 
 
 @pytest.fixture
@@ -70,6 +82,32 @@ def test_a_longer_trail_can_arrive_sooner_but_not_at_the_same_moment(spark):
     )
 
 
+@pytest.mark.parametrize("search", [hops_to_alert, trace_funds])
+def test_a_long_chain_is_followed_without_the_graph_that_it_hangs_on(spark, monkeypatch, search):
+    crowd = [transfer("s", f"n{n}") for n in range(500)]
+    crowd += [transfer(f"n{n % 500}", f"n{n * 7 % 499}", txn_date=2) for n in range(1000)]
+    chain = ["n0", *(f"c{n}" for n in range(10))]
+    links = [transfer(*ends, txn_date=day) for day, ends in enumerate(pairwise(chain), 2)]
+    scanned, follow = [], Adjacency.follow
+
+    def record(graph, nodes):
+        scanned.append((graph.size, graph.edges.inputFiles()[0]))
+        return follow(graph, nodes)
+
+    monkeypatch.setattr(Adjacency, "follow", record)
+    found = by_key(search(transfers_of(spark, crowd + links), accounts_of(spark, "s")))
+    assert found["c9"][1:] in [(11, "s"), (10 * 86_400 + 43_200, "c8")]
+    assert scanned[0][0] > 1000 and max(size for size, _ in scanned[2:]) <= 20
+    assert not any(filesystem.exists(spark, path) for _, path in scanned)
+
+
+@pytest.mark.parametrize("fan_out", [0, 2])
+def test_lookalikes_do_not_depend_on_what_counts_as_a_hub(spark, sample_dir, fan_out):
+    tables = Tables(spark, sample_dir)
+    found = alert_lookalikes(tables.transfers, tables.alerts, fan_out)
+    assert_rows(found, run_definition("alert_lookalikes", sample_dir)[1])
+
+
 def test_risk_propagation(spark, tables_dir, alerted):
     edges = _edges(tables_dir)
     nodes = {end for edge in edges for end in edge[:2]}
@@ -112,12 +150,20 @@ def test_planted_communities_are_found_in_spite_of_a_hub(spark):
     assert (found["c5"].community_rank, found["f5"].community_rank) == (1, 2)
 
 
-def test_communities_are_described_and_ranked(spark, tables_dir, accounts, alerted):
+def test_communities_are_connected_described_and_ranked(spark, tables_dir, accounts, alerted):
     found = by_key(queries.account_communities(spark, tables_dir))
     assert found.keys() == accounts
     groups = _groups((acct, row.community_id) for acct, row in found.items())
     ranked = sorted(groups, key=lambda g: (-len(g & alerted) / len(g), -len(g), min(g)))
+    neighbours = defaultdict(set)
+    for a, b, _ in _edges(tables_dir):
+        neighbours[a].add(b)
+        neighbours[b].add(a)
     for rank, group in enumerate(ranked, start=1):
+        reached = frontier = {min(group)}
+        while frontier := {far for near in frontier for far in neighbours[near] & group} - reached:
+            reached = reached | frontier
+        assert reached == group
         size, hits = len(group), len(group & alerted)
         assert {found[acct][1:] for acct in group} == {(min(group), size, hits, hits / size, rank)}
 
