@@ -1 +1 @@
-"""Preparing a text corpus for training language models. The rest of the library does not need it."""
+"""Preparing a text corpus for training language models. Nothing else in the library needs it."""

@@ -239,8 +239,8 @@ class CharacterModel:
         spans, places = _join_spellings(*split_words(texts))
         meant = self.read(spans)
         offsets = np.append(0, np.flatnonzero(meant.values == _BOUNDARY) + 1)
-        words_of_span = Ragged(np.arange(len(offsets) - 1), np.searchsorted(offsets, meant.offsets))
-        return Ragged(meant.values, offsets), words_of_span.take(places.values).joined(places.offsets)
+        per_span = Ragged(np.arange(len(offsets) - 1), np.searchsorted(offsets, meant.offsets))
+        return Ragged(meant.values, offsets), per_span.take(places.values).joined(places.offsets)
 
     def restored_texts(self, texts: pa.Array) -> tuple[list[str]]:
         words, places = self.restore(texts)
@@ -250,7 +250,7 @@ class CharacterModel:
 
 def _join_spellings(words: list[str], places: Ragged) -> tuple[list[str], Ragged]:
     """Make one span of each run of single characters, since its spaces may be filler."""
-    is_single = np.fromiter((len(word[:1] + word[1:].rstrip(".,;:!?")) == 1 for word in words), bool)
+    is_single = np.fromiter((not word[1:].rstrip(".,;:!?") for word in words), bool)
     single = is_single[places.values]
     joins = np.append(single & np.roll(single, 1), False)
     joins[places.offsets] = False

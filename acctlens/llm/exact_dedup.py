@@ -26,7 +26,7 @@ def md5_bytes(text: Column) -> Column:
 def _contested(hashes: DataFrame) -> DataFrame:
     """``(id_key, slices)`` of the rows that share their hash with others.
 
-    A group of n is compared in sqrt(n) slices, so that no task meets more than sqrt(n) of its texts.
+    A group of n is compared in sqrt(n) slices, so no task meets more than sqrt(n) of its texts.
     """
     sizes = hashes.groupBy("hash").count().where("count > 1")
     members = lookup_join(hashes.select("hash", "id_key"), sizes, ["hash"], costly=True)

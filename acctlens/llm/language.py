@@ -59,7 +59,7 @@ class LanguageModel:
     min_familiarity: float = 0.0
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per text: its logits, the share of its subwords that were seen, and whether it has any."""
+        """Per text: its logits, the share of its subwords that are known, and if it has any."""
         words, places = split_words(texts)
         subwords = _subwords(words)
         buckets, occurrences = subwords.values.astype(np.intp), places.values.astype(np.intp)

@@ -165,4 +165,5 @@ def wordings() -> Iterator[tuple[str, str]]:
         yield from ((identifier, f"{title}\n{text}") for title in ("", *titles))
     for identifier, name in _NAMES.items():
         yield identifier, f"SPDX-License-Identifier: {identifier}"
-        yield from ((identifier, " ".join(words)) for words in product(*_OPENINGS, (identifier, name)))
+        for words in product(*_OPENINGS, (identifier, name)):
+            yield identifier, " ".join(words)

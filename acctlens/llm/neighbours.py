@@ -26,6 +26,7 @@ from acctlens.llm.workers import share
 from acctlens.plans.ordering import first_places
 from acctlens.plans.scratch import materialize, materialize_measured
 
+_RESULT = ("query_id", "rank", "vec_id", "score")
 _MOST_PIVOTS = 2048
 _ROWS_AT_ONCE = 1024
 _SCORES_AT_ONCE = 2**21
@@ -199,7 +200,9 @@ def _exact_scores(queries: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]
         yield (scores.clip(-_LONG.max, _LONG.max) if kind is object else scores).astype(np.int64)
 
 
-def _best_in_block(queries: pa.Table, data: pa.Table, k: int, width: int, skip_own: bool) -> pa.Table:
+def _best_in_block(
+    queries: pa.Table, data: pa.Table, k: int, width: int, skip_own: bool
+) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(data):
         data = data.sort_by("id")
@@ -255,7 +258,7 @@ def top_inner_products(
     queries, query_count, query_width, _ = _points(queries, id_col, vector_col)
     data, data_count, data_width, longest = _points(data, id_col, vector_col)
     if not (query_count and data_count):
-        return data.limit(0).selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "id AS score")
+        return data.limit(0).selectExpr("id", "0", "id", "id").toDF(*_RESULT)
 
     width = max(query_width, data_width)
     sphere = _Cells(width, max(longest, 1))
@@ -273,4 +276,4 @@ def top_inner_products(
         .applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint")
     )
     best = first_places(local, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
+    return best.withColumnRenamed("place", "rank").select(*_RESULT)

@@ -52,7 +52,7 @@ def _kinds_of_characters() -> np.ndarray:
 def _folded(texts: pa.Array) -> pa.Array:
     """Lower-case NFC. Below U+0300 nothing composes and all Unicode versions agree on case."""
     exact = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-    beyond_latin = re.compile(r"(?s)(?:.?[^\x00-˿]+)+")
+    beyond_latin = re.compile(r"(?s)(?:.?[^\x00-\u02ff]+)+")
 
     def fold(text: str) -> str:
         parts, done = [], 0

@@ -128,7 +128,7 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of texts that differ only in the case of A to Z. The largest id stays."""
+    """The groups of texts that differ only in the case of A to Z. The largest id stays."""
     return mark_exact_duplicates(
         read_table(spark, sf_dir, "documents"),
         normalise=lower_ascii,

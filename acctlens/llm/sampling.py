@@ -22,7 +22,7 @@ def draw_evenly(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:
 
 
 def collect_texts(drawn: DataFrame, max_bytes: int) -> tuple[pa.Array, list]:
-    """The texts and labels of as many drawn rows as fit into ``max_bytes``. No text is shortened."""
+    """The texts and labels of as many drawn rows as fit into ``max_bytes``. None is shortened."""
     size, order = F.octet_length("text"), ["turn", "label", "text"]
     so_far = F.sum(size).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     # A text that would take over a tenth of the room is passed over, lest it crowd out the rest.

@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents, from SimHash fingerprints (Charikar, 2002) of word shingles."""
+"""Groups of near duplicates, from SimHash fingerprints (Charikar, 2002) of word shingles."""
 
 from collections.abc import Mapping
 
@@ -26,7 +26,8 @@ def _majority_bits(hashes: pa.Array) -> tuple:
     """Count eight bit positions per addition, each in a byte, in runs too short to overflow it."""
     rows = Ragged.from_arrow(hashes)
     cuts = np.union1d(rows.offsets, np.arange(0, len(rows.values), _LARGEST_BYTE))
-    runs, first_runs = Ragged(rows.values.view(np.uint64), cuts), np.searchsorted(cuts, rows.offsets)
+    runs = Ragged(rows.values.view(np.uint64), cuts)
+    first_runs = np.searchsorted(cuts, rows.offsets)
     fingerprints = np.zeros((len(rows), 8), np.uint8)
     for bit in range(8):
         lanes = runs.sums((runs.values >> np.uint64(bit)) & _LOW_BIT_OF_BYTES)
@@ -57,7 +58,8 @@ def fingerprints(
         .selectExpr(*carry, f"{once(f'regexp_extract_all(text, {literal(_WORD)}, 0)')} AS words")
         .selectExpr(*carry, f"{once(hashes)} AS hashes")
     )
-    return with_computed(hashed, F.col("hashes"), _majority_bits, "fingerprint bigint").drop("hashes")
+    voted = with_computed(hashed, F.col("hashes"), _majority_bits, "fingerprint bigint")
+    return voted.drop("hashes")
 
 
 def _with_leader(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH folded AS (
     SELECT doc_id,
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS body
     FROM documents)
 SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
     doc_id = max(doc_id) OVER equal AS kept, sha256(body) AS text_sha256

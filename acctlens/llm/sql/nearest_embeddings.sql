@@ -7,7 +7,8 @@ scores AS (
         list_inner_product(asking.vector, offered.vector)::BIGINT AS score
     FROM vectors asking JOIN vectors offered ON asking.vec_id != offered.vec_id
     WHERE asking.vec_id % 50 = 0)
-SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+SELECT query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
     vec_id, score
 FROM scores
 QUALIFY rank <= 5

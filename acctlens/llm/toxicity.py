@@ -23,7 +23,7 @@ from acctlens.plans.skew import lookup_join
 
 _SCHEMA = "score double"
 _SHORTEST_STEM, _LONGEST_STEM = 4, 12
-# The odds that a stem offends before any label is seen, and how much likelier toxic texts then hold it.
+# The odds that an unknown stem offends, and how much likelier toxic texts then hold it.
 _PRIOR_ODDS, _OFFENSIVE_LIFT = 1e-3, 100
 # How much likelier toxic texts must hold a stem for one use of it to make even odds.
 _EVEN_LIFT = 20
@@ -97,8 +97,8 @@ def _offence_probabilities(held: Ragged, labels: list[int], stem_count: int) ->
 
     odds = toxic.sum() / harmless.sum()
     per_holder = np.log((1 + odds) / (1 + _OFFENSIVE_LIFT * odds))
-    log_odds = np.log(_PRIOR_ODDS) + toxic * np.log(_OFFENSIVE_LIFT) + (toxic + harmless) * per_holder
-    offends = np.exp(-np.logaddexp(0, -log_odds))
+    log_factor = toxic * np.log(_OFFENSIVE_LIFT) + (toxic + harmless) * per_holder
+    offends = np.exp(-np.logaddexp(0, -log_factor - np.log(_PRIOR_ODDS)))
     return offends * toxic / (toxic + _EVEN_LIFT * odds * harmless + 1)
 
 
@@ -142,4 +142,5 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_col: str = "text"
 ) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns unchanged."""
-    return docs.where(computed(docs, valid_text(text_col), model.score, _SCHEMA)["score"] < threshold)
+    score = computed(docs, valid_text(text_col), model.score, _SCHEMA)["score"]
+    return docs.where(score < threshold)

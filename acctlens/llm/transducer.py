@@ -119,7 +119,7 @@ class CountingTransducer:
             self._forget()
 
     def run(self, states: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lead each state through its column of ``steps``: the states reached and tokens emitted."""
+        """Lead each state through its column of ``steps``: states reached and tokens emitted."""
         emitted = np.zeros(len(states), np.int32)
         for symbols in steps:
             moves = self._table.take(symbols.astype(np.int64) * self._table.shape[1] + states)

@@ -51,7 +51,8 @@ def test_one_row_of_each_text_stays_with_its_columns(odd_docs):
 
 
 def test_no_rows_give_none(no_docs):
-    assert mark_exact_duplicates(no_docs).collect() == drop_exact_duplicates(no_docs).collect() == []
+    assert mark_exact_duplicates(no_docs).collect() == []
+    assert drop_exact_duplicates(no_docs).collect() == []
 
 
 def test_the_sample_equals_the_definition_and_needs_no_python(spark, sample_dir, plans):

@@ -48,8 +48,8 @@ def test_scores_of_short_texts_say_how_often_they_are_right(model, held_out):
 
 
 def test_the_whole_text_counts(model, held_out):
-    texts = {lang: " ".join(text for _, text, own in held_out if own == lang) for lang in ("en", "de")}
-    names, *_ = model.predict(pa.array([f"{texts['en'][:5000]} {texts['de']}"]))
+    en, de = (" ".join(row[1] for row in held_out if row[2] == lang) for lang in ("en", "de"))
+    names, *_ = model.predict(pa.array([f"{en[:5000]} {de}"]))
     assert names.tolist() == ["de"]
 
 

@@ -62,7 +62,8 @@ def test_notices_inside_other_texts(spark):
 
 
 def test_a_catalogue_of_ones_own_even_if_it_is_not_broadcast(spark, as_if_huge):
-    entries = [("B", "Do as you like."), ("A", "do as you LIKE"), ("C", "..."), (None, "x"), ("D", None)]
+    entries = [("B", "Do as you like."), ("A", "do as you LIKE")]
+    entries += [("C", "..."), (None, "x"), ("D", None)]
     known = small_table(spark, entries, "license string, text string")
     found = _scan(spark, ["Do as\nyou like!", "", "x"], known)
     assert [row[2:] for row in found] == [("A", "text", ["A", "B"]), *[(None, None, [])] * 2]
@@ -83,7 +84,7 @@ def test_no_rows_give_none(no_docs):
 def test_every_notice_in_the_sample_is_found_without_python(spark, sample_dir, plans):
     result = queries.license_scan(spark, sample_dir)
     texts = stored_rows(sample_dir, "documents", "doc_id", "text")
-    notice = re.compile(r"(?im)^(all rights reserved|(this work is )?(licens|releas)ed under .*)\.$")
+    notice = re.compile(r"(?im)^(all rights reserved|.*(licens|releas)ed under .*)\.$")
     assert_rows(
         result.selectExpr("doc_id", "license IS NOT NULL"),
         ((key, bool(notice.search(text))) for key, text in texts),

@@ -55,7 +55,7 @@ def test_every_window_is_the_fullest_that_the_remaining_pieces_allow(lengths):
 def test_pieces_that_fit_badly_are_cut_rather_than_padded():
     windows = list(fill_windows(_pieces([60] * 500), 100, max_slack=2, pool_windows=7))
     assert all(98 <= sum(piece.length for piece in window) <= 100 for window in windows[:-1])
-    tokens = [(p.doc_id, p.start + n) for window in windows for p in window for n in range(p.length)]
+    tokens = [(p.doc_id, p.start + n) for each in windows for p in each for n in range(p.length)]
     assert sorted(tokens) == list(product(range(500), range(60)))
 
 
@@ -78,7 +78,8 @@ def test_no_rows_give_no_pieces(no_docs):
 
 
 def test_the_order_within_a_partition_does_not_matter(spark):
-    rows, path = [(key, prose(key, key % 7 + 5)) for key in range(60)], tokenizer_file(WORD_TOKENIZER)
+    rows = [(key, prose(key, key % 7 + 5)) for key in range(60)]
+    path = tokenizer_file(WORD_TOKENIZER)
     assert_rows(*(pack(docs_of(spark, some).coalesce(1), path, 64) for some in (rows, rows[::-1])))
 
 

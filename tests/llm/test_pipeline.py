@@ -23,6 +23,13 @@ PLANTED = {
     -9: prose(9, 30),
     None: prose(10, 30),
 }
+ODD_ROWS_LEFT = {
+    "language_id": 7,
+    "toxicity": 12,
+    "exact_dedup": 7,
+    "simhash_near_dedup": 6,
+    "packing": 12,
+}
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +82,7 @@ def test_a_run_survives_lost_executors_and_leaves_one_table(
     assert len(stored_tables() - before) == 1
 
 
-@pytest.mark.parametrize(("name", "rows"), list(zip(dict(corpus_pipeline.STAGES), [7, 12, 7, 6, 12])))
+@pytest.mark.parametrize(("name", "rows"), ODD_ROWS_LEFT.items())
 def test_a_stage_takes_odd_rows_and_none(spark, sample_dir, odd_docs, no_docs, name, rows):
     stage = dict(corpus_pipeline.STAGES)[name]
     result = stage(spark, odd_docs, sample_dir)

@@ -65,7 +65,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
 
 
 def test_disguised_abuse_is_caught_wherever_it_stands(model):
-    assert min(_scores(model, [f"{prose(1, 80)} {each} {prose(2, 80)}" for each in DISGUISES])) > 0.7
+    texts = [f"{prose(1, 80)} {abuse} {prose(2, 80)}" for abuse in DISGUISES]
+    assert min(_scores(model, texts)) > 0.7
     harmless, abusive = _scores(model, [LONG_TEXT, f"{LONG_TEXT} stup1d m0r0n"])
     assert harmless < 0.5 and abusive > 0.7
 

@@ -78,7 +78,7 @@ def test_unseen_hosts_are_judged_by_their_likeness(spark):
         "allow": ["science", "history", "library", "research", "museum", "lecture"],
         "block": ["casino", "jackpot", "xxx", "cheap-pills", "bonus", "win-cash"],
     }
-    cases = [(verdict, host) for verdict in words for host in [f"{verdict}.test"] * 3 + ["new.test"]]
+    cases = [(verdict, f"{host}.test") for verdict in words for host in [verdict] * 3 + ["new"]]
     rows = [
         (f"http://{host}/{'/'.join(pick.choices(words[verdict], k=3))}/{key}", verdict)
         for key, (verdict, host) in enumerate(cases * 40)
