@@ -62,6 +62,7 @@ _OPTIONS = {
     "learning_rate": {"type": float},
     "max_rounds": {"type": int, "help": "the most trees to grow"},
     "patience": {"type": int, "help": "the trees to grow after the best one before stopping"},
+    "report_every": {"type": int, "help": "the trees between two reports of progress"},
     "num_leaves": {"type": int},
     "max_depth": {"type": int},
     "min_child_samples": {"type": int, "help": "the fewest rows in a leaf"},
