@@ -151,7 +151,7 @@ def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    min_score: float = 0.5,
+    min_score: float = 0.4,
     max_rows: int = 4_000,
     max_bytes: int = 16 * 2**20,
     dimensions: int = 16,
@@ -160,9 +160,10 @@ def fit_language_model(
     """Learn from at most ``max_rows`` whole texts and ``max_bytes``, drawn evenly per language.
 
     A fifth of them is held back to calibrate. The model rejects a text whose language then has a
-    probability below ``min_score``, or which has under half the share of known subwords that
-    held-back texts have, as one in a foreign script does. Rows without a language or a letter teach
-    nothing, and copies count once. With no other rows, the model determines no language.
+    probability below ``min_score``; the default lets an even mix of two known languages stay. It
+    also rejects one with under half the share of known subwords that held-back texts have, such as
+    one in a foreign script. Rows without a language or a letter teach nothing, and copies count
+    once. With no other rows, the model determines no language.
     """
     rows = docs.select(
         valid_text(text_col).alias("text"), column(lang_col).cast("string").alias("label")
