@@ -22,7 +22,7 @@ START = 1
 _COUNT_BITS = 8
 _FIRST_CAPACITY = 2**12
 # Beyond this many states, the machine starts afresh with the next block of texts.
-_STATES_KEPT = 2**16
+_STATES_KEPT = 120_000
 
 
 class _Guess(NamedTuple):
