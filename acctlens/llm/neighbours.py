@@ -28,8 +28,7 @@ from acctlens.plans.scratch import materialize, materialize_measured
 
 _RESULT = ("query_id", "rank", "vec_id", "score")
 _MOST_PIVOTS = 2048
-_ROWS_AT_ONCE = 1024
-_SCORES_AT_ONCE = 2**21
+_VALUES_AT_ONCE = 2**21
 # Far more than rounding can move a distance, so that no bound is ever too tight.
 _TOLERANCE = 1e-6
 _LONG = np.iinfo(np.int64)
@@ -105,14 +104,15 @@ class _Routes:
         return groups, blocks, *rows.take(copied).columns[:2]
 
 
-def _mapped(rows: DataFrame, compute: Callable[[pa.RecordBatch], tuple], schema: str) -> DataFrame:
-    shared = share(rows.sparkSession, compute)
+def _mapped(rows: DataFrame, compute: Callable, schema: str, values_per_row: int) -> DataFrame:
+    """Apply ``compute`` to slices so short that the values it makes for each row fit in memory."""
+    shared, step = share(rows.sparkSession, compute), max(1, _VALUES_AT_ONCE // values_per_row)
     names = [field.split()[0] for field in schema.split(", ")]
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                yield pa.record_batch(list(shared.value(batch.slice(start, _ROWS_AT_ONCE))), names)
+            for start in range(0, len(batch), step):
+                yield pa.record_batch(list(shared.value(batch.slice(start, step))), names)
 
     return rows.mapInArrow(in_slices, schema)
 
@@ -139,7 +139,7 @@ def _nearest_pivot(cells: _Cells, rows: pa.RecordBatch) -> tuple:
 def _summarise_data(data: DataFrame, cells: _Cells, depth: int) -> tuple[np.ndarray, ...]:
     """Per cell: its rows, its radius, and the ``depth`` smallest distances from its pivot."""
     schema = "cell bigint, distance double"
-    placed = materialize(_mapped(data, partial(_nearest_pivot, cells), schema))
+    placed = materialize(_mapped(data, partial(_nearest_pivot, cells), schema, len(cells.pivots)))
     sizes, radii = np.zeros((2, len(cells.pivots)))
     for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
         sizes[cell], radii[cell] = size, radius
@@ -194,7 +194,7 @@ def _exact_scores(queries: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]
     peaks = [np.abs(each.astype(float)).max(initial=0) for each in (queries, data)]
     largest = peaks[0] * peaks[1] * data.shape[1]
     kind = float if largest < 2**52 else np.int64 if largest < 2**62 else object
-    columns, step = data.astype(kind).T, max(1, _SCORES_AT_ONCE // len(data))
+    columns, step = data.astype(kind).T, max(1, _VALUES_AT_ONCE // len(data))
     for start in range(0, len(queries), step):
         scores = queries[start : start + step].astype(kind) @ columns
         yield (scores.clip(-_LONG.max, _LONG.max) if kind is object else scores).astype(np.int64)
@@ -227,10 +227,21 @@ def _route(
     """The copies of queries and of data rows, each with the ``(group, block)`` that needs it."""
     summary = _summarise_data(data, cells, depth)
     schema = "id bigint, vector array<bigint>, draw bigint, cell bigint, reach double"
-    placed = materialize(_mapped(queries, partial(_reach_of_queries, cells, summary[2]), schema))
+    bounded = partial(_reach_of_queries, cells, summary[2])
+    placed = materialize(_mapped(queries, bounded, schema, len(cells.pivots) + depth**2))
     routes = _plan_routes(placed, cells, summary, group_size, block_size)
-    schema = "group bigint, block bigint, id bigint, vector array<bigint>"
-    return _mapped(placed, routes.of_queries, schema), _mapped(data, routes.of_data, schema)
+
+    def copied(rows: DataFrame, compute: Callable, most_copies: int) -> DataFrame:
+        schema = "group bigint, block bigint, id bigint, vector array<bigint>"
+        return _mapped(rows, compute, schema, len(cells.pivots) + most_copies * cells.width)
+
+    asking = copied(placed, routes.of_queries, int(routes.blocks.max()))
+    return asking, copied(data, routes.of_data, len(routes.blocks))
+
+
+def _share_of_a_task(rows: int, least: int, most: int) -> int:
+    """Larger shares mean fewer copies of the other side, but also fewer and longer tasks."""
+    return min(max(32 * isqrt(rows), least), most)
 
 
 def top_inner_products(
@@ -240,14 +251,15 @@ def top_inner_products(
     skip_own: bool = True,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    group_size: int = 1024,
-    block_size: int = 8192,
+    group_size: int | None = None,
+    block_size: int | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best rows, or all if there are fewer.
 
     Ids and vectors are integers (see ``quantise``), so scores are exact; one beyond 64 bits counts
     as the largest that fits. Ties go to the smaller id. With ``skip_own``, a query does not match
-    the row that has its id. A task scores about ``group_size`` queries against ``block_size`` rows.
+    the row that has its id. A task scores about ``group_size`` queries against ``block_size`` rows,
+    which by default grow with the inputs up to a fixed size.
 
     Rows with a null id, vector or component take no part. Rows that repeat an id count once, with
     their smallest vector. Short vectors are filled up with zeros. Other columns are ignored, and
@@ -265,6 +277,8 @@ def top_inner_products(
     drawn = data.orderBy("draw").limit(min(isqrt(data_count), _MOST_PIVOTS)).toArrow()
     pivots = np.unique(sphere.lifted(drawn["vector"].combine_chunks()), axis=0)
     cells = _Cells(width, sphere.longest, pivots)
+    group_size = group_size or _share_of_a_task(query_count, 2**10, 2**14)
+    block_size = block_size or _share_of_a_task(data_count, 2**13, 2**15)
     asking, offered = _route(queries, data, cells, k + skip_own, group_size, block_size)
 
     def solve(some_queries: pa.Table, some_data: pa.Table) -> pa.Table:
