@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from acctlens.llm.ragged import Ragged, offsets_of, ranges, runs_within
 from acctlens.llm.words import bucket_of, extend_hash, is_letter, split_words
-from acctlens.llm.workers import blocks, valid_text, with_computed
-from acctlens.plans.shipping import ship_package
+from acctlens.llm.workers import blocks, prepare, valid_text, with_computed
 
 # The letters that a digit, a sign or a Cyrillic twin is written for. A star masks any vowel.
 LOOKALIKES = {
@@ -270,7 +269,7 @@ def _join_spellings(words: list[str], places: Ragged) -> tuple[list[str], Ragged
 
 def fit_character_model(docs: DataFrame, text_col: str = "text") -> CharacterModel:
     """Count all plainly written words of all texts. With none, every letter is equally likely."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**_TABLE_BITS, np.int64)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.llm.ragged import ranges, runs_within
+from acctlens.llm.workers import prepare
 from acctlens.plans.scratch import materialize_measured
-from acctlens.plans.shipping import ship_package
 from acctlens.plans.skew import lookup_join
 
 _PAIRS_AT_ONCE = 2**20
@@ -129,7 +129,7 @@ def hamming_links(
     segments = segments or max_distance // 2 + 1
     if max_distance < 0 or not 1 <= segments <= 64:
         raise ValueError("the distance must not be negative, and there are 1 to 64 segments")
-    ship_package(codes.sparkSession)
+    prepare(codes.sparkSession)
     # A pair need only be found from one side: that with the larger segment.
     probes = _ball(codes, segments, max_distance // segments).where("(code ^ flips) <= code")
     rows = probes.selectExpr(f"{_BUCKET} AS bucket", "code", "flips")

@@ -72,20 +72,22 @@ class ToxicityModel:
         return (worst / (worst + 1e6 * _EVEN_EVIDENCE),)
 
 
-def _stems_held(characters: CharacterModel, texts: pa.Array) -> tuple[np.ndarray, Ragged]:
+def _stems_held(characters: CharacterModel, texts: pa.Array) -> tuple[np.ndarray, list]:
     """All distinct stems of the restored texts, and which of them each text holds."""
     held = []
     for block in blocks(texts):
         words, places = characters.restore(texts[block])
         stems = _stems(words).to_lists()
         held += [stems.take(own).flatten().unique() for own in places]
-    distinct = pa.chunked_array(held, pa.uint64()).combine_chunks().dictionary_encode()
-    offsets = offsets_of(np.fromiter(map(len, held), np.int64))
-    return distinct.dictionary.to_numpy(), Ragged(distinct.indices.to_numpy(), offsets)
+    distinct = pa.chunked_array(held, pa.uint64()).dictionary_encode().combine_chunks()
+    places = Ragged(distinct.indices.to_numpy(), offsets_of(np.fromiter(map(len, held), np.int64)))
+    return distinct.dictionary.to_numpy(), list(places)
 
 
-def _offence_probabilities(held: Ragged, labels: list[int], stem_count: int) -> np.ndarray:
-    holders = np.bincount(held.values, minlength=stem_count)
+def _offence_probabilities(held: list, labels: list[int], stem_count: int) -> np.ndarray:
+    holders = np.zeros(stem_count, np.int32)
+    for own in held:
+        holders[own] += 1
     tallies = np.zeros((2, stem_count))
     for own, label in zip(held, labels):
         if len(own):

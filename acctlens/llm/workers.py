@@ -13,15 +13,29 @@ from acctlens.llm.columns import text_of
 from acctlens.llm.ragged import Ragged, runs_within
 from acctlens.plans.shipping import ship_package
 
-# The working arrays of a block take some twenty times its size.
-BLOCK_BYTES = 4 * 2**20
+# The working arrays of a block take some thirty times its size.
+BLOCK_BYTES = 2 * 2**20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Compute = Callable[[pa.Array], tuple]
 
 
+def prepare(spark: SparkSession) -> None:
+    """Ship the library, and have batches fit a block unless the session chose their size itself.
+
+    Spark's default would hold 64 MB per task in both the JVM and Python, outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(BLOCK_BYTES * 7 // 8))
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Send the executors a model whose size is fixed by its parameters, not by the corpus."""
-    ship_package(spark)
+    prepare(spark)
+    # Arrow would otherwise hold on to all that fitting the model took.
+    pa.default_memory_pool().release_unused()
     return spark.sparkContext.broadcast(model)
 
 
