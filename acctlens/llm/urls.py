@@ -17,7 +17,7 @@ from acctlens.functions.expressions import exprs
 from acctlens.learning.calibration import Calibration
 from acctlens.llm.columns import column, lower_ascii, text_of
 from acctlens.plans.scratch import materialize
-from acctlens.plans.skew import lookup_join
+from acctlens.plans.skew import Salting
 
 VERDICTS = ("allow", "block")
 
@@ -84,9 +84,14 @@ def _witten_bell(verdict: str) -> str:
     return f"aggregate(levels, {_UNIFORM}D, (p, level) -> IF({total} > 0, {mixed}, p))"
 
 
+def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join a table that grows with the corpus, where a key such as ``https://`` is in every URL."""
+    return Salting.of(rows, [key]).join(rows, table)
+
+
 @dataclass(frozen=True)
 class MarkovModels:
-    """For each verdict: how often a suffix was seen, and how often and variously a context went on."""
+    """Per verdict: how often a suffix was seen, and how often and variously a context went on."""
 
     order: int
     suffixes: DataFrame
@@ -110,9 +115,9 @@ class MarkovModels:
         return cls(order, suffixes.drop("context"), materialize(contexts))
 
     def _gram_ratios(self, grams: DataFrame) -> DataFrame:
-        levels = _with_suffixes(grams, self.order)
-        levels = lookup_join(levels, self.suffixes, ["suffix"], "left")
-        levels = lookup_join(levels, self.contexts, ["context"], "left")
+        levels = sought = _with_suffixes(grams, self.order)
+        for key, table in (("suffix", self.suffixes), ("context", self.contexts)):
+            levels = Salting.of(sought, [key]).join(levels, table, "left")
         level = F.struct("depth", *self.suffixes.columns[1:], *self.contexts.columns[1:])
         stacked = levels.groupBy("gram").agg(F.sort_array(F.collect_list(level)).alias("levels"))
         # Fixed-point terms add up to the same score in any order.
@@ -120,15 +125,15 @@ class MarkovModels:
         return stacked.selectExpr("gram", f"bigint(1e9 * {ratio}) AS nano_ratio")
 
     def log_ratios(self, urls: DataFrame) -> DataFrame:
-        """Add ``log_ratio`` to stored rows with distinct ``url``: block against allow, per character.
+        """Add ``log_ratio`` to rows with a ``url``: block against allow, per character.
 
         Each distinct gram is looked up in the models once, however many URLs hold it.
         """
-        keyed = urls.withColumn("url_key", F.unhex(F.sha2("url", 256)))
+        keyed = materialize(urls.withColumn("url_key", F.monotonically_increasing_id()))
         grams = _grams(keyed, self.order, "url_key")
-        ratios = self._gram_ratios(materialize(grams.select("gram").distinct()))
+        ratios = materialize(self._gram_ratios(materialize(grams.select("gram").distinct())))
         scores = (
-            lookup_join(grams, ratios, ["gram"], costly=True)
+            _look_up(grams, ratios, "gram")
             .groupBy("url_key")
             .agg(F.expr("sum(nano_ratio) / 1e9 / count(*) AS log_ratio"))
         )
@@ -186,7 +191,7 @@ def judge_urls(
 
     probability = calibration.probability(F.col("log_ratio"))
     guessed = F.when(probability > threshold, "block").otherwise("allow")
-    return lookup_join(ruled, scored.drop("verdict"), ["url"]).select(
+    return _look_up(ruled, scored.drop("verdict"), "url").select(
         "page_id",
         "host",
         "path",
