@@ -1,8 +1,9 @@
 """A run of boosted trees that can be made longer at any time.
 
 MLlib grows the first stretch in one call, which is fastest, but it cannot resume a run. Further
-trees are fitted one at a time, as Newton steps on the log-loss (Friedman, Hastie and Tibshirani,
-2000): a regression on each row's step, weighted by the curvature of its loss.
+trees take Newton steps on the log-loss (Friedman, Hastie and Tibshirani, 2000): they regress on
+each row's step, weighted by the curvature of its loss. One tree changes those steps but little, so
+a few trees, each with its own rows and features, share them and the same passes over the data.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,8 @@ from acctlens.plans.scratch import checkpoint
 # In log-odds. Without it, a row that the trees are sure of and wrong about would ask for any step.
 _LONGEST_STEP = 4
 _LEAST_CURVATURE = 1e-9
+# The learning rates of trees that share their steps add up to no more than this.
+_SHARED_RATE = 0.25
 
 
 def ensemble_of(uid: str, trees: Sequence, weights: Sequence[float]) -> GBTClassificationModel:
@@ -29,8 +32,7 @@ def ensemble_of(uid: str, trees: Sequence, weights: Sequence[float]) -> GBTClass
     gateway, ml = SparkContext._gateway, SparkContext._jvm.org.apache.spark.ml
     tree_array = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(trees))
     weight_array = gateway.new_array(gateway.jvm.double, len(trees))
-    for place, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
-        tree_array[place], weight_array[place] = tree, float(weight)
+    tree_array[:], weight_array[:] = trees, weights
     whole = ml.classification.GBTClassificationModel(uid, tree_array, weight_array)
     whole.setFeaturesCol(VECTOR)
     return GBTClassificationModel(whole)._resetUid(uid).setFeaturesCol(VECTOR)
@@ -73,19 +75,20 @@ class Run:
         return ensemble_of(self._uid, self._trees[start:stop], self._weights[start:stop])
 
     def extend_to(self, rounds: int) -> None:
-        self._rows = checkpoint(add_margin(self.stretch(self._counted), self._rows))
-        self._counted, rows = len(self), self._rows
-        while len(self) < rounds:
-            self._trees.append(self._next_tree(rows))
-            self._weights.append(self.params.learning_rate / LOG_ODDS_PER_MARGIN)
-            rows = add_margin(self.stretch(self._counted), self._rows)
-
-    def _next_tree(self, rows: DataFrame):
+        together = max(1, int(_SHARED_RATE / self.params.learning_rate))
+        while (count := min(together, rounds - len(self))) > 0:
+            # MLlib ships the lineage of its input, trees included, with the tasks of every level.
+            self._rows = checkpoint(add_margin(self.stretch(self._counted), self._rows))
+            self._counted = len(self)
+            self._trees += self._next_trees(count)
+            self._weights += [self.params.learning_rate / LOG_ODDS_PER_MARGIN] * count
+
+    def _next_trees(self, count: int) -> list:
         prob = f"(1 / (1 + exp(-{LOG_ODDS_PER_MARGIN} * margin)))"
         damping = f"abs(label - {prob}) / {_LONGEST_STEP}"
         curvature = f"greatest({prob} * (1 - {prob}), {damping}, {_LEAST_CURVATURE}D)"
-        steps = rows.selectExpr(
+        steps = self._rows.selectExpr(
             VECTOR, f"(label - {prob}) / {curvature} AS label", f"weight * {curvature} AS weight"
         )
-        learner = RandomForestRegressor(numTrees=1, bootstrap=False, **self._tree_settings)
-        return learner.setSeed(self.params.seed + len(self)).fit(steps)._java_obj.trees()[0]
+        learner = RandomForestRegressor(numTrees=count, bootstrap=False, **self._tree_settings)
+        return list(learner.setSeed(self.params.seed + len(self)).fit(steps)._java_obj.trees())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from acctlens.evaluation.metrics import ROC_AUC, ranked_outcomes
 from acctlens.learning.boosting import Run, add_margin
 from acctlens.learning.encoding import VECTOR
+from acctlens.learning.model import log_odds_of
 from acctlens.learning.params import AUC
 from acctlens.plans.scratch import materialize, small_table
 
@@ -66,6 +67,7 @@ def _auc_by_round(run: Run, valid: DataFrame, first: int) -> Iterator[float]:
         by_round = rows.selectExpr(
             "label", f"posexplode(array({', '.join(margins)})) AS (iteration, margin)"
         )
-        ranked = ranked_outcomes(by_round, ["iteration"], "margin")
+        scored = by_round.withColumn("log_odds", log_odds_of(F.col("margin")))
+        ranked = ranked_outcomes(scored, ["iteration"], "log_odds")
         areas = ranked.groupBy("iteration").agg(F.expr(ROC_AUC)).collect()
         yield from (area for _, area in sorted(areas))

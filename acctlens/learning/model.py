@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlens import filesystem
@@ -23,6 +23,11 @@ LOG_ODDS_PER_MARGIN = 2
 _DESCRIPTION = "description.json"
 
 
+def log_odds_of(margin: Column) -> Column:
+    """Rounded far below what matters, so that the order of adding up the trees breaks no tie."""
+    return F.rint(LOG_ODDS_PER_MARGIN * margin * 2.0**36) / 2.0**36
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """The trees up to the best round, and all that is needed to feed them."""
@@ -60,7 +65,7 @@ class RiskModel:
 
     def _with_log_odds(self, features: DataFrame) -> DataFrame:
         scored = self.ensemble.transform(self.encoder.encode(features))
-        log_odds = LOG_ODDS_PER_MARGIN * vector_to_array("_margins")[1]
+        log_odds = log_odds_of(vector_to_array("_margins")[1])
         return scored.withColumn("_log_odds", log_odds).drop(VECTOR, "_margins")
 
     def save(self, out_dir: str) -> None:

@@ -114,8 +114,13 @@ def test_training_stops_and_each_saved_model_is_its_best_round(
 
 def test_progress_is_reported_during_the_fit_and_no_tree_is_grown_twice(trainer, monkeypatch):
     monkeypatch.setattr(training, "_FIRST_STRETCH", 2)
-    events, next_tree = [], Run._next_tree
-    monkeypatch.setattr(Run, "_next_tree", lambda *args: events.append("tree") or next_tree(*args))
+    events, next_trees = [], Run._next_trees
+
+    def record(run, count):
+        events.extend(["tree"] * count)
+        return next_trees(run, count)
+
+    monkeypatch.setattr(Run, "_next_trees", record)
     params = replace(TINY, max_rounds=7, report_every=3)
     _, curve = trainer.fit(params, report=lambda so_far: events.append(len(so_far.values)))
     assert events == ["tree", 3, "tree", "tree", "tree", 6, "tree", 7]
