@@ -5,9 +5,11 @@ accounts of that very batch are measured and spread, and no other id is copied.
 """
 
 import logging
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from acctlens import filesystem
 from acctlens.operators.screening import ENDS, ROUTES, Watchlist, route_summary
@@ -16,11 +18,20 @@ from acctlens.schemas import DELIVERED_TRANSFER, TRANSFER, ddl
 from acctlens.sources.batches import BatchTable
 from acctlens.sources.sinks import QUARANTINE, ROUTED
 from acctlens.sources.transfers import without_nan
-from acctlens.sources.uploads import accepted_transfers, judge_lines, quarantined_lines
+from acctlens.sources.uploads import (
+    WHOLE_FILE_BYTES,
+    accepted_transfers,
+    judge_large_files,
+    judge_lines,
+    quarantined_lines,
+)
 from acctlens.streaming.runner import BATCH_BYTES, StreamJob, once_per_batch
 
 log = logging.getLogger(__name__)
 
+_LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
+
 
 class _Screening(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, watchlist: Watchlist) -> None:
@@ -36,19 +47,23 @@ class TransferScreening(_Screening):
 
     columns = DELIVERED_TRANSFER
 
-    def writers(self, transfers: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = without_nan(transfers.select(*self.columns))
-        return {ROUTED: once_per_batch(rows, lambda number: number <= self._last(), self._append)}
+    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        writer = once_per_batch(arrivals, lambda number: number <= self._last(), self._append)
+        return {ROUTED: writer}
 
     def _last(self) -> int:
         marks = filesystem.list_names(self.spark, f"{self.folder}/{ROUTED}/_committed")
         return max(map(int, marks), default=-1)
 
+    def _store(self, name: str, number: int, rows: DataFrame, *partitions: str) -> None:
+        writer = rows.selectExpr("*", f"{number}L AS batch").write.partitionBy(*partitions, "batch")
+        replacing = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.parquet(f"{self.folder}/{name}")
+
     @scratch_scope()
-    def _append(self, number: int, transfers: DataFrame) -> None:
-        routed = self.watchlist.route(transfers).selectExpr("*", f"{number}L AS batch")
-        writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("route", "batch").parquet(f"{self.folder}/{ROUTED}")
+    def _append(self, number: int, arrivals: DataFrame) -> None:
+        routed = self.watchlist.route(without_nan(arrivals.select(*self.columns)))
+        self._store(ROUTED, number, routed, "route")
         filesystem.write_text(self.spark, f"{self.folder}/{ROUTED}/_committed/{number}", "")
 
     def result(self) -> DataFrame:
@@ -58,21 +73,38 @@ class TransferScreening(_Screening):
 
 
 class UploadScreening(TransferScreening):
-    """Screens raw CSV uploads ``(file_name, body)``. What is unusable goes to ``quarantine``."""
-
-    columns = {"file_name": "string", "line_no": "int", **TRANSFER}
+    """Screens raw CSV uploads ``(file_name, body)``. What is unusable goes to ``quarantine``.
 
-    def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = judge_lines(files)
-        quarantine = self._append_to(QUARANTINE, quarantined_lines(lines))
-        return {**super().writers(accepted_transfers(lines)), QUARANTINE: quarantine}
+    An upload that comes without a body is read from its path, by as many tasks as its size needs.
+    """
 
+    columns = {"file_name": "string", "line_no": "int", **TRANSFER}
 
-def read_upload_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The files that land at or below ``path``, as a stream of ``(file_name, body)``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_name", "value AS body")
+    @scratch_scope()
+    def _append(self, number: int, arrivals: DataFrame) -> None:
+        lines = judge_lines(arrivals.where("body IS NOT NULL"))
+        if large := arrivals.where("body IS NULL").select("file_name").collect():
+            paths = [_GLOB_SIGNS.sub(r"\\\g<0>", unquote(path)) for [path] in large]
+            lines = lines.unionByName(judge_large_files(self.spark.read.text(paths, lineSep="\n")))
+        self._store(QUARANTINE, number, quarantined_lines(lines))
+        super()._append(number, accepted_transfers(lines))
+
+
+def read_upload_stream(
+    spark: SparkSession,
+    path: str,
+    batch_bytes: int = BATCH_BYTES,
+    whole_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The files that land at or below ``path`` as ``(file_name, body)``. Large ones get no body."""
+
+    def reader() -> DataStreamReader:
+        return spark.readStream.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+
+    name, is_small = "_metadata.file_path AS file_name", f"_metadata.file_size <= {whole_bytes}"
+    small = reader().text(path, wholetext=True).where(is_small).selectExpr(name, "value AS body")
+    large = reader().load(path, "binaryFile", _LISTED_FILE).where(f"NOT {is_small}")
+    return small.unionByName(large.selectExpr(name), allowMissingColumns=True)
 
 
 class RouteCounters(_Screening):

@@ -186,18 +186,19 @@ def test_late_and_untimed_rows_are_set_aside(spark, tmp_path):
     )
 
 
-def test_each_landed_upload_is_taken_once(spark, file, tmp_path):
+@pytest.mark.parametrize("whole_bytes", [10, 10_000])
+def test_each_landed_upload_is_taken_once(spark, file, tmp_path, whole_bytes):
     line = "A,01,b,01,N,5,1,01:00:00,TWD,03"
-    uploads = {"1.csv": f"{HEADER}\n{line}\nshort\n", "later/2.csv": f"x,{HEADER}\n,{line}"}
+    uploads = {"1.csv": f"{HEADER}\n{line}\nshort\n", "a b/[2].csv": f"x,{HEADER}\n,{line}"}
     watchlist = Watchlist.from_alerts(accounts_of(spark, "a"))
     job = UploadScreening(spark, str(tmp_path / "out"), watchlist)
     for name, body in uploads.items():
         file(f"landing/{name}", body)
         for _ in range(2):
-            job.catch_up(read_upload_stream(spark, str(tmp_path / "landing")))
+            job.catch_up(read_upload_stream(spark, f"{tmp_path}/landing", whole_bytes=whole_bytes))
     assert_rows(job.result().select("from_acct", "txn_amt", "route"), [("a", 5.0, "from_only")] * 2)
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
-    assert_rows(quarantine.drop("file_name"), [(3, "bad_width", "short")])
+    assert_rows(quarantine.drop("file_name", "batch"), [(3, "bad_width", "short")])
 
 
 @pytest.fixture
