@@ -16,7 +16,7 @@ from acctlens.llm.workers import valid_text, with_computed
 
 # Few enough for the arrays of a round to stay in the processor's cache.
 _SYMBOLS_AT_ONCE = 2**17
-_REMEMBERED_BYTES = 24 * 2**20
+_REMEMBERED_BYTES = 12 * 2**20
 
 
 def _leftmost_of_overlapping(pairs: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from acctlens.llm.workers import blocks, share, valid_text
 _ID_TYPE = np.dtype("<u4")
 # Windows are numbered within their partition, whose number makes up the higher bits.
 _WINDOW_BITS = 32
-_PIECES_PER_BATCH = 2_000
+_PIECES_PER_BATCH = 256
 
 
 class Piece(NamedTuple):

@@ -34,7 +34,6 @@ def prepare(spark: SparkSession) -> None:
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Send the executors a model whose size is fixed by its parameters, not by the corpus."""
     prepare(spark)
-    # Arrow would otherwise hold on to all that fitting the model took.
     pa.default_memory_pool().release_unused()
     return spark.sparkContext.broadcast(model)
 
@@ -47,7 +46,9 @@ def valid_text(name: str) -> Column:
 def blocks(batch: pa.Array) -> Iterator[slice]:
     """Runs of texts or lists that hold ``BLOCK_BYTES`` at most, or else a single row."""
     rows = Ragged.from_arrow(batch)
-    return runs_within(rows.lengths * rows.values.itemsize, BLOCK_BYTES)
+    yield from runs_within(rows.lengths * rows.values.itemsize, BLOCK_BYTES)
+    # Arrow would otherwise hold on to its freed memory for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def computed(rows: DataFrame, source: Column, compute: Compute, schema: str) -> Column:
