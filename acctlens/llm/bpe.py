@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from acctlens.llm.workers import valid_text, with_computed
 # Few enough for the arrays of a round to stay in the processor's cache.
 _SYMBOLS_AT_ONCE = 2**17
 _REMEMBERED_BYTES = 12 * 2**20
+# A longer word is merged in pieces. Whole, it would be gone through for each of thousands of ranks.
+_LONGEST_WHOLE_WORD = 2048
+_PIECE_SYMBOLS = 32
 
 
 def _leftmost_of_overlapping(pairs: np.ndarray) -> np.ndarray:
@@ -62,6 +66,34 @@ def merge_rounds(vocabulary: Vocabulary, words: Ragged) -> Ragged:
     return Ragged(tokens, words.offsets).where(tokens >= 0)
 
 
+def _torn_cuts(
+    vocabulary: Vocabulary, symbols: np.ndarray, cuts: np.ndarray, pieces: Ragged
+) -> np.ndarray:
+    """Whether a merge would reach across each cut, if the two tokens beside it were one word."""
+    left, right = (pieces.values[pieces.offsets[1:-1] + side] for side in (-1, 0))
+    sizes = vocabulary.spellings.lengths
+    spelt = Ragged.cut_from(symbols, cuts - sizes[left], sizes[left] + sizes[right])
+    merged = merge_rounds(vocabulary, spelt)
+    return merged.values[merged.offsets[:-1]] != left
+
+
+def _merge_in_pieces(vocabulary: Vocabulary, word: Ragged) -> Ragged:
+    """The same as ``merge_rounds`` for a single word, in as many rounds as its pieces need.
+
+    Tokens are those of the whole word exactly if each two neighbours would be left as they are
+    (Berglund, Martens and van der Merwe, 2024). So cuts are given up until that holds at all.
+    """
+    cuts = np.arange(_PIECE_SYMBOLS, len(word.values), _PIECE_SYMBOLS)
+    for attempt in count():
+        pieces = merge_rounds(vocabulary, Ragged(word.values, np.insert(word.offsets, 1, cuts)))
+        torn = _torn_cuts(vocabulary, word.values, cuts, pieces)
+        if not torn.any():
+            return pieces.joined(np.array([0, -1]))
+        # In a periodic word each mended cut tears the next, so ever more of them go at once.
+        places = np.arange(len(cuts))
+        cuts = cuts[places - np.maximum.accumulate(np.where(torn, places, -np.inf)) >= 8**attempt]
+
+
 class Codec:
     """Encodes and decodes blocks. It remembers the words it has merged, up to a fixed size."""
 
@@ -75,11 +107,14 @@ class Codec:
 
     def _merged(self, words: pa.Array) -> Iterator[pa.ListArray]:
         inner_ids, final_ids = self.vocabulary.byte_ids
-        for run in runs_within(Ragged.from_arrow(words).lengths, _SYMBOLS_AT_ONCE):
+        lengths = Ragged.from_arrow(words).lengths
+        is_long = lengths > _LONGEST_WHOLE_WORD
+        for run in runs_within(np.where(is_long, _SYMBOLS_AT_ONCE, lengths), _SYMBOLS_AT_ONCE):
             spellings = Ragged.from_arrow(words[run])
             symbols, last = inner_ids[spellings.values], spellings.offsets[1:] - 1
             symbols[last] = final_ids[spellings.values[last]]
-            yield merge_rounds(self.vocabulary, Ragged(symbols, spellings.offsets)).to_lists()
+            merge = _merge_in_pieces if is_long[run.start] else merge_rounds
+            yield merge(self.vocabulary, Ragged(symbols, spellings.offsets)).to_lists()
 
     def _tokens_of(self, words: pa.Array) -> Ragged:
         if self._words.nbytes + self._tokens.nbytes > _REMEMBERED_BYTES:

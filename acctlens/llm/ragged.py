@@ -52,6 +52,11 @@ class Ragged:
         lengths = np.fromiter(map(len, strings), np.int64, len(strings))
         return cls(np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), offsets_of(lengths))
 
+    @classmethod
+    def cut_from(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
+        """Copies of stretches of ``values``, which may overlap."""
+        return cls(values.take(ranges(starts, lengths)), offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -68,9 +73,7 @@ class Ragged:
         return np.repeat(np.arange(len(self), dtype=np.int32), self.lengths)
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        lengths = self.lengths.take(rows)
-        positions = ranges(self.offsets.take(rows), lengths)
-        return Ragged(self.values.take(positions), offsets_of(lengths))
+        return Ragged.cut_from(self.values, self.offsets.take(rows), self.lengths.take(rows))
 
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same rows with only the values to ``keep``."""

@@ -62,6 +62,28 @@ def test_long_words(agrees):
     agrees(LONG_WORDS)
 
 
+@pytest.mark.parametrize("size", [1, 3, 7])
+def test_cutting_words_into_pieces_changes_nothing(tokenizer, vocabulary, monkeypatch, size):
+    monkeypatch.setattr(bpe, "_LONGEST_WHOLE_WORD", 4)
+    monkeypatch.setattr(bpe, "_PIECE_SYMBOLS", size)
+    texts = [*LONG_WORDS, prose(1, 60), prose(2, 60).replace(" ", ""), "😀漢字é" * 9]
+    found = bpe.Codec(vocabulary).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == library_ids(tokenizer, texts)
+
+
+def test_a_long_word_is_never_merged_whole(tokenizer, vocabulary, monkeypatch):
+    longest, merge_rounds = [], bpe.merge_rounds
+
+    def measured(vocabulary, words):
+        longest.append(words.lengths.max())
+        return merge_rounds(vocabulary, words)
+
+    monkeypatch.setattr(bpe, "merge_rounds", measured)
+    word = "".join(random.Random(2).choices(ascii_lowercase, k=100_000))
+    found = bpe.Codec(vocabulary).encode(pa.array([word]))
+    assert [found.values.tolist()] == library_ids(tokenizer, [word]) and max(longest) < 5000
+
+
 def test_forgetting_words_and_states_changes_nothing(agrees, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 2000)
     monkeypatch.setattr(bpe, "_SYMBOLS_AT_ONCE", 50)
