@@ -56,6 +56,8 @@ _STRETCHING_COST = 0.5
 _INNER_BOUNDARY_COST = 3.0
 # A path this much dearer than the best one to the same character is given up.
 _BEAM = 14.0
+# So is one with this many better rivals. In a table of digits, thousands stay within the beam.
+_MOST_PATHS = 32
 # However much text the model has seen, an unknown word must stay cheaper than rewriting it.
 _DEAREST_CHARACTER = 10.0
 
@@ -69,7 +71,9 @@ _SMOOTHING = 8.0
 # A state holds the last letters of the current word, and is 0 between words.
 _WORD_START = np.uint64(0)
 _SHORTEST_SPELLING = 3
-_CHARACTERS_AT_ONCE = 2**18
+_CHARACTERS_AT_ONCE = 2**17
+# A long span is decoded in windows, with margins that are many times the model's context.
+_WINDOW, _MARGIN = 256, 32
 
 
 def _after(states: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -161,7 +165,7 @@ def _lattice(spans: Ragged) -> tuple[Ragged, np.ndarray]:
 
 
 def _best_paths(spans: np.ndarray, states: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Of paths ordered by span, the cheapest into each state that lie within the beam."""
+    """Of paths ordered by span, the cheapest into each state that are still worth following."""
     firsts = np.flatnonzero(np.diff(spans, prepend=-1))
     lowest = np.repeat(np.minimum.reduceat(costs, firsts), np.diff(firsts, append=len(spans)))
     close = np.flatnonzero(costs <= lowest + _BEAM)
@@ -169,7 +173,20 @@ def _best_paths(spans: np.ndarray, states: np.ndarray, costs: np.ndarray) -> np.
     rivals = close[np.append(shared, False) | np.append(False, shared)]
     rivals = rivals[np.lexsort((costs[rivals], states[rivals], spans[rivals]))]
     beaten = rivals[1:][(np.diff(spans[rivals]) == 0) & (np.diff(states[rivals]) == 0)]
-    return np.delete(close, np.searchsorted(close, beaten))
+    best = np.delete(close, np.searchsorted(close, beaten))
+
+    crowded = best[np.bincount(spans[best])[spans[best]] > _MOST_PATHS]
+    crowded = crowded[np.lexsort((costs[crowded], spans[crowded]))]
+    later, earlier = crowded[_MOST_PATHS:], crowded[:-_MOST_PATHS]
+    return np.delete(best, np.searchsorted(best, later[spans[later] == spans[earlier]]))
+
+
+def _windows(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Four rows: where windows over the spans start and end, with their margins and without."""
+    counts = -((starts - ends) // _WINDOW)
+    starts, ends = np.repeat(starts, counts), np.repeat(ends, counts)
+    firsts = starts + _WINDOW * ranges(0 * counts, counts)
+    return np.add.outer([-_MARGIN, _WINDOW + _MARGIN, 0, _WINDOW], firsts).clip(starts, ends)
 
 
 @dataclass(frozen=True)
@@ -205,19 +222,23 @@ class CharacterModel:
             kept = _best_paths(spans, states, costs)
             spans, states, costs = spans[kept], states[kept], costs[kept]
             ends = lengths[spans] == len(trail) + 1
-            trail.append((parents[kept], np.where(silent, _NOTHING, points)[kept], spans, ends))
+            points, ended = np.where(silent, _NOTHING, points)[kept], np.flatnonzero(ends)
+            trail.append((parents[kept].astype(np.int32), points, ended, spans[ended]))
             alive = np.flatnonzero(~ends)
 
         # The closing boundary leads every path into one state, so each span ends with just one.
-        meant, paths = np.zeros_like(written.values), np.empty(0, np.int64)
-        for step, (parents, points, spans, ends) in reversed(list(enumerate(trail))):
-            paths = np.append(paths, np.flatnonzero(ends))
-            meant[written.offsets[spans[paths]] + step] = points[paths]
+        meant, (paths, starts) = np.zeros_like(written.values), np.empty((2, 0), np.int64)
+        for step, (parents, points, ended, spans) in reversed(list(enumerate(trail))):
+            paths, starts = np.append(paths, ended), np.append(starts, written.offsets[spans])
+            meant[starts + step] = points[paths]
             paths = parents[paths]
         return meant
 
     def read(self, spans: list[str]) -> Ragged:
-        """The letters of each span's likeliest reading, with a boundary after every word."""
+        """The letters of each span's likeliest reading, with a boundary after every word.
+
+        The windows of a long span are decoded side by side, so it takes no more steps than one.
+        """
         written = _characters(spans)
         letters = is_letter(written.values)
         closes = ~letters & np.roll(letters, 1)
@@ -227,11 +248,19 @@ class CharacterModel:
         mimics = _lookalike_table().lengths.take(written.values, mode="clip") > 0
         forks = written.reduce(np.logical_or, mimics | (letters & _repeats(written.values)[0]))
         doubtful = np.flatnonzero(forks | (written.sums(closes, np.int32) > 1))
-        lengths = written.lengths
-        for run in runs_within(lengths[doubtful], _CHARACTERS_AT_ONCE):
-            some = doubtful[run]
-            meant[ranges(written.offsets[some], lengths[some])] = self._viterbi(written.take(some))
-        return Ragged(meant, written.offsets).where(meant != _NOTHING)
+        windows = _windows(written.offsets[doubtful], written.offsets[doubtful + 1])
+        for run in runs_within(windows[1] - windows[0], _CHARACTERS_AT_ONCE):
+            starts, ends, own_starts, own_ends = windows[:, run]
+            some = Ragged.cut_from(written.values, starts, ends - starts)
+            some.values[some.offsets[1:] - 1] = _BOUNDARY
+            own = ranges(some.offsets[:-1] + own_starts - starts, own_ends - own_starts)
+            meant[ranges(own_starts, own_ends - own_starts)] = self._viterbi(some)[own]
+
+        # Two windows may put the same boundary on either side of their seam.
+        meant[written.offsets[1:] - 1] = _BOUNDARY
+        spelt = Ragged(meant, written.offsets).where(meant != _NOTHING)
+        is_boundary = spelt.values == _BOUNDARY
+        return spelt.where(~(is_boundary & np.roll(is_boundary, 1)))
 
     def restore(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
         """Restored words, each closed by a boundary, and each text as places among them."""

@@ -71,6 +71,39 @@ def test_disguised_abuse_is_caught_wherever_it_stands(model):
     assert harmless < 0.5 and abusive > 0.7
 
 
+def test_abuse_is_restored_at_any_place_in_an_unbroken_span(model):
+    spans = [f"{'.' * shift}$tup1d,,1d10t,,{'the,,' * 100}" for shift in range(230, 270)]
+    [restored] = model.characters.restored_texts(pa.array(spans))
+    assert set(restored) == {"stupid idiot" + " the" * 100}
+
+
+def test_windows_read_a_long_span_as_one_pass_does(model, monkeypatch):
+    plain = prose(3, 400)
+    disguised = plain.translate(str.maketrans("eoa ", "304,"))
+    texts = pa.array([disguised, " ".join(plain), f"the{'!' * 900}", "." * 900])
+    in_windows = model.characters.restored_texts(texts)
+    monkeypatch.setattr(deobfuscation, "_WINDOW", 10**6)
+    assert in_windows == model.characters.restored_texts(texts)
+
+
+def test_a_long_span_takes_no_more_steps_than_a_window(model, monkeypatch):
+    steps, best_paths = [], deobfuscation._best_paths
+
+    def counted(*paths):
+        steps.append(len(paths))
+        return best_paths(*paths)
+
+    monkeypatch.setattr(deobfuscation, "_best_paths", counted)
+    [score] = _scores(model, [f"{prose(1, 20_000)} stup1d m0r0n".replace(" ", ",")])
+    assert score > 0.7 and len(steps) <= deobfuscation._WINDOW + 2 * deobfuscation._MARGIN
+
+
+def test_only_the_cheapest_paths_of_a_crowded_span_are_followed():
+    spans, states = np.repeat([0, 1], [100, 2]), np.arange(102, dtype=np.uint64)
+    followed = deobfuscation._best_paths(spans, states, np.linspace(1, 0, 102))
+    assert followed.tolist() == list(range(100 - deobfuscation._MOST_PATHS, 102))
+
+
 @settings(max_examples=60, deadline=None, derandomize=True)
 @given(texts=tricky_texts)
 def test_any_text_is_read_the_same_alone_as_in_a_block(model, texts):
