@@ -26,13 +26,19 @@ def md5_bytes(text: Column) -> Column:
 def _contested(hashes: DataFrame) -> DataFrame:
     """``(id_key, slices)`` of the rows that share their hash with others.
 
-    A group of n is compared in sqrt(n) slices, so no task meets more than sqrt(n) of its texts.
+    A group of n is compared in sqrt(n) slices, so a task meets about sqrt(n) of its texts.
     """
     sizes = hashes.groupBy("hash").count().where("count > 1")
     members = lookup_join(hashes.select("hash", "id_key"), sizes, ["hash"], costly=True)
     return materialize(members.groupBy("id_key").agg(F.expr("floor(sqrt(max(count))) AS slices")))
 
 
+def _sliced(candidates: DataFrame) -> DataFrame:
+    """Add ``slice``. The input partition takes part, so rows that share an id are spread too."""
+    draw = F.xxhash64("id_key", F.spark_partition_id())
+    return candidates.withColumn("slice", F.pmod(draw, "slices"))
+
+
 def _compare_bytes(candidates: DataFrame, keep_largest: bool) -> DataFrame:
     """Group equal texts within each slice, and then one text of each across the slices."""
     best, best_first = (F.max, F.desc_nulls_last) if keep_largest else (F.min, F.asc_nulls_last)
@@ -56,10 +62,10 @@ def _compare_bytes(candidates: DataFrame, keep_largest: bool) -> DataFrame:
         *_VARIANT,
         best("id").over(same_bytes).alias("keep_id"),
         F.sum("rows").over(same_bytes).alias("group_size"),
+        (F.row_number().over(same_bytes.orderBy(best_first("id"), "slice")) == 1).alias("wins"),
     )
-    # Rows with the same id share a slice, so just one of them leads.
     return members.join(groups, _VARIANT).selectExpr(
-        "id", "keep_id", "group_size", "leads AND id <=> keep_id AS kept", "carried"
+        "id", "keep_id", "group_size", "leads AND wins AS kept", "carried"
     )
 
 
@@ -89,10 +95,7 @@ def mark_exact_duplicates(
     unique = lookup_join(hashes, contested.select("id_key"), ["id_key"], "left_anti").selectExpr(
         "id", "id AS keep_id", "1L AS group_size", "true AS kept", "carried"
     )
-    candidates = lookup_join(rows, contested, ["id_key"])
-    compared = _compare_bytes(
-        candidates.withColumn("slice", F.pmod("id_key", "slices")), keep_largest
-    )
+    compared = _compare_bytes(_sliced(lookup_join(rows, contested, ["id_key"])), keep_largest)
     return unique.union(compared).select(
         F.col("id").alias("doc_id"),
         "keep_id",

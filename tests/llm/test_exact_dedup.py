@@ -37,6 +37,17 @@ def test_a_hot_group_is_compared_in_slices(spark):
     assert_rows(exact_dedup._contested(hashes).groupBy("slices").count(), [(100, 10_000)])
 
 
+@pytest.mark.parametrize("key", [7, None])
+def test_copies_that_share_their_id_are_spread_and_one_is_kept(spark, key):
+    docs = spark.range(0, 400, 1, 16).select(
+        F.lit(key).cast("bigint").alias("doc_id"), F.lit("hot").alias("text")
+    )
+    sliced = exact_dedup._sliced(docs.selectExpr("xxhash64(doc_id) AS id_key", "20 AS slices"))
+    assert sliced.select("slice").distinct().count() >= 8
+    assert_rows(mark_exact_duplicates(docs), _expected([(key, "hot")] * 400, min))
+    assert drop_exact_duplicates(docs).collect() == [(key, "hot")]
+
+
 def test_only_a_to_z_are_folded(spark):
     texts = ["Éa", "ÉA", "éa", "k", "K", "\N{KELVIN SIGN}"]
     found = mark_exact_duplicates(docs_of(spark, enumerate(texts)), normalise=lower_ascii)
