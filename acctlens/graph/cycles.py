@@ -9,57 +9,78 @@ from acctlens.operators.cohorts import label_accounts
 from acctlens.plans.scratch import materialize, materialize_measured
 from acctlens.plans.skew import Salting
 
-_ROTATIONS = "array(src, dst, top), array(dst, top, src), array(top, src, dst)"
+_CORNERS = ("src", "dst", "top")
 
 
-def three_account_cycles(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Every directed cycle over three accounts, starting from the smallest id.
+def _with_ends(edges: DataFrame, size: int, of_src: DataFrame, of_dst: DataFrame) -> DataFrame:
+    by_src, by_dst = (Salting.of(edges, [end], at_most=size) for end in ("src", "dst"))
+    return by_dst.join(by_src.join(edges, of_src), of_dst)
 
-    Accounts are ranked by degree, and each lists only its neighbours of higher rank. With m edges
-    no such list is longer than the square root of 2m, and those of hubs are nearly empty. A cycle
-    is found once, on the edge opposite its highest-ranked account: that account is both a payee of
-    the edge's receiver and a payer of its sender. No pairs of neighbours are ever generated.
-    """
-    edges, size = materialize_measured(directed_edges(transfers), "count(*)")
-    saltings = {end: Salting.of(edges, [end], at_most=size) for end in ("src", "dst")}
 
-    def with_ends(rows: DataFrame, of_src: DataFrame, of_dst: DataFrame) -> DataFrame:
-        return saltings["dst"].join(saltings["src"].join(rows, of_src), of_dst)
-
-    degrees = (
-        edges.selectExpr("stack(2, src, true, dst, false) AS (acct, pays)")
-        .groupBy("acct")
-        .agg(*exprs("count(*) AS degree", "bool_or(pays) AND bool_or(NOT pays) AS passes_on"))
-        .where("passes_on")
+def _ranked_edges(edges: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
+    """The edges between the numbers of their ends, and whether each ``climbs`` in rank."""
+    ends = (
+        nodes.selectExpr(f"acct AS {end}", f"struct(degree, node) AS {end}_rank")
+        for end in ("src", "dst")
     )
-    nodes = materialize(label_accounts(degrees, alerts))
-    ranked = materialize(
-        with_ends(
-            edges,
-            nodes.selectExpr("acct AS src", "degree AS src_degree", "label AS src_label"),
-            nodes.selectExpr("acct AS dst", "degree AS dst_degree", "label AS dst_label"),
-        ).selectExpr(
-            "* EXCEPT (src_degree, dst_degree)",
-            "src_degree < dst_degree OR src_degree = dst_degree AND src < dst AS climbs",
-        )
+    return _with_ends(edges, size, *ends).selectExpr(
+        "src_rank.node AS src", "dst_rank.node AS dst", "weight", "src_rank < dst_rank AS climbs"
     )
 
+
+def _closed(ranked: DataFrame, size: int) -> DataFrame:
+    """Each edge once per ``top``, a node of higher rank than both ends that closes a cycle."""
+
     def higher(climbs: str, owner: str, neighbour: str) -> DataFrame:
-        entry = f"struct({neighbour}, struct(weight, {neighbour}_label AS label))"
-        listed = F.expr(f"map_from_entries(collect_list({entry}))")
+        listed = F.expr(f"map_from_entries(collect_list(struct({neighbour}, weight)))")
         return ranked.where(climbs).groupBy(owner).agg(listed)
 
     payers = higher("NOT climbs", "dst", "src").toDF("src", "payers")
     payees = higher("climbs", "src", "dst").toDF("dst", "payees")
     return (
-        with_ends(ranked, payers, payees)
+        _with_ends(ranked, size, payers, payees)
         .selectExpr("*", "explode(array_intersect(map_keys(payers), map_keys(payees))) AS top")
-        .selectExpr("*", f"least({_ROTATIONS}) AS ring")
-        .selectExpr(
-            "ring[0] AS acct_a",
-            "ring[1] AS acct_b",
-            "ring[2] AS acct_c",
-            "least(weight, payees[top].weight, payers[top].weight) AS weakest_edge_count",
-            "src_label + dst_label + payers[top].label AS alerted_members",
+        .selectExpr(*_CORNERS, "least(weight, payees[top], payers[top]) AS weakest_edge_count")
+    )
+
+
+def _named(cycles: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
+    """Replace the numbers of the corners by accounts, and turn the smallest to the front."""
+    named = cycles
+    for corner in _CORNERS:
+        of_corner = nodes.selectExpr(
+            f"node AS {corner}", f"acct AS {corner}_acct", f"label AS {corner}_label"
         )
+        named = Salting.of(cycles, [corner], at_most=size).join(named, of_corner)
+    accts = [f"{corner}_acct" for corner in _CORNERS]
+    rotations = (F.array(*accts[turn:], *accts[:turn]) for turn in range(len(accts)))
+    return named.withColumn("ring", F.least(*rotations)).selectExpr(
+        "ring[0] AS acct_a",
+        "ring[1] AS acct_b",
+        "ring[2] AS acct_c",
+        "weakest_edge_count",
+        "src_label + dst_label + top_label AS alerted_members",
+    )
+
+
+def three_account_cycles(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Every directed cycle over three accounts, starting from the smallest id.
+
+    Accounts are ranked by degree, and each lists only its neighbours of higher rank. With m edges
+    no such list is longer than the square root of 2m, and those of hubs are nearly empty. A cycle
+    is found once, on the edge opposite its highest-ranked account: that account is both a payee of
+    the edge's receiver and a payer of its sender. No pairs of neighbours are ever generated. The
+    lists travel with the edges, so they hold numbers, and only the cycles get their ids back.
+    """
+    edges, size = materialize_measured(directed_edges(transfers), "count(*)")
+    degrees = (
+        edges.selectExpr("stack(2, src, true, dst, false) AS (acct, pays)")
+        .groupBy("acct")
+        .agg(*exprs("count(*) AS degree", "bool_or(pays) AND bool_or(NOT pays) AS passes_on"))
+        .where("passes_on")
     )
+    labelled = label_accounts(degrees, alerts)
+    nodes = materialize(labelled.withColumn("node", F.monotonically_increasing_id()))
+    ranked, size = materialize_measured(_ranked_edges(edges, size, nodes), "count(*)")
+    cycles, size = materialize_measured(_closed(ranked, size), "count(*)")
+    return _named(cycles, size, nodes)
