@@ -1,13 +1,14 @@
 """Gathering the recent transfers of each new alert, from two streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from acctlens.functions.expressions import exprs
 from acctlens.operators.currency import convert_currency
 from acctlens.operators.ledger import DIRECTED_AMOUNTS, DIRECTED_COUNTS, to_legs
 from acctlens.plans.skew import lookup_join
-from acctlens.sources.batches import BatchTable
+from acctlens.sources.batches import BatchTable, KeyedTable
 from acctlens.streaming.runner import StreamJob, once_per_batch
 
 _CASE = ["acct", "alert_day"]
@@ -19,6 +20,7 @@ class AlertLookback(StreamJob):
     Either side may come first and any time later, so a stream-stream join could never release a
     row from executor state. Both streams are logged to Parquet instead. Each batch matches its new
     legs with all cases, and its new cases with the earlier legs of just the days that they cover.
+    A small table says which batches hold which periods of days, so the others are never opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rates: DataFrame, days: int = 30) -> None:
@@ -26,7 +28,8 @@ class AlertLookback(StreamJob):
         self.rates = rates
         self.days = days
         self.transfers = BatchTable(spark, f"{folder}/transfers")
-        self.cases = BatchTable(spark, f"{folder}/cases")
+        self.periods = KeyedTable(spark, f"{folder}/periods", ["period", "arrival"])
+        self.cases = KeyedTable(spark, f"{folder}/cases", _CASE)
         self.case_legs = BatchTable(spark, f"{folder}/case_legs")
 
     def writers(self, transfers: DataFrame, alerts: DataFrame) -> dict[str, DataStreamWriter]:
@@ -37,33 +40,40 @@ class AlertLookback(StreamJob):
         return {"case_legs": once_per_batch(events, self.case_legs.has, self._match)}
 
     def _match(self, number: int, events: DataFrame) -> None:
-        earlier = self.case_legs.committed()
         opened = events.select(*_CASE).dropna().distinct()
-        if earlier:
-            opened = opened.join(self.cases.read(earlier), _CASE, "left_anti")
-        self.cases.write(number, opened)
+        if self.cases.exists():
+            opened = opened.join(self.cases.read(), _CASE, "left_anti")
+        self.cases.upsert(number, opened.withColumn("arrival", F.lit(number).cast("bigint")))
         self.transfers.write(number, events.where("transfer IS NOT NULL").select("transfer.*"))
+        arrived = self.transfers.read([number])
+        held = arrived.selectExpr(f"{self._period('txn_date')} AS period", "batch AS arrival")
+        self.periods.upsert(number, held.distinct())
 
-        matches = self._legs_of(self.cases.read(), self.transfers.read([number]))
-        opened = self.cases.read([number])
-        first, last = opened.selectExpr("min(alert_day)", "max(alert_day)").first()
-        if earlier and first is not None:
+        matches = self._legs_of(self.cases.read(), arrived)
+        opened = self.cases.read(where=f"arrival = {number}")
+        if earlier := self._batches_covering(opened, before=number):
+            first, last = opened.selectExpr("min(alert_day)", "max(alert_day)").first()
             covered = f"txn_date BETWEEN {first - self.days} AND {last}"
             history = self.transfers.read(earlier).where(covered)
             matches = matches.unionByName(self._legs_of(opened, history))
         self.case_legs.write(number, matches)
 
-    def _legs_of(self, cases: DataFrame, transfers: DataFrame) -> DataFrame:
-        """Match by account and period. A lookback is one period long, so it touches at most two."""
+    def _period(self, day: str) -> str:
+        return f"floor(({day}) / {self.days + 1})"
+
+    def _lookbacks(self, cases: DataFrame) -> DataFrame:
+        """Each case once per ``period`` that it touches. It is one long, so that is two at most."""
+        first, last = map(self._period, (f"alert_day - {self.days}L", "alert_day"))
+        return cases.selectExpr(*_CASE, f"explode(sequence({first}, {last})) AS period")
 
-        def period(day: str) -> str:
-            return f"floor(({day}) / {self.days + 1})"
+    def _batches_covering(self, cases: DataFrame, before: int) -> list[int]:
+        held = self.periods.read(self._lookbacks(cases).select("period"), f"arrival < {before}")
+        return sorted(row.arrival for row in held.select("arrival").distinct().collect())
 
-        periods = f"sequence({period(f'alert_day - {self.days}L')}, {period('alert_day')})"
-        lookbacks = cases.selectExpr(*_CASE, f"explode({periods}) AS period")
-        legs = to_legs(transfers).selectExpr("*", f"{period('txn_date')} AS period")
+    def _legs_of(self, cases: DataFrame, transfers: DataFrame) -> DataFrame:
+        legs = to_legs(transfers).selectExpr("*", f"{self._period('txn_date')} AS period")
         return (
-            lookup_join(legs, lookbacks, ["acct", "period"])
+            lookup_join(legs, self._lookbacks(cases), ["acct", "period"])
             .where(f"txn_date BETWEEN alert_day - {self.days}L AND alert_day")
             .select(*_CASE, "partner", "is_in", "is_out", "txn_date", "txn_time", "amt_twd")
         )

@@ -171,6 +171,25 @@ def test_a_case_covers_thirty_days_whichever_side_comes_first(spark, tmp_path):
     assert_rows(job.case_legs.read().select("txn_date"), [(10,), (40,)] * 3)
 
 
+def test_a_new_case_opens_only_the_batches_that_hold_its_days(spark, tmp_path, monkeypatch):
+    days = ([1], [400], [2, 390], [100], [])
+    legs = [transfers_of(spark, [transfer("a", None, txn_date=d) for d in some]) for some in days]
+    alerts = small_table(spark, [("a", 1), ("a", 400)], "acct string, alert_day int")
+    job = AlertLookback(spark, str(tmp_path), rates_of(spark))
+    job.cases.snapshot_every = job.periods.snapshot_every = 3
+    opened, read = [], job.transfers.read
+
+    def record(numbers):
+        opened.append(numbers)
+        return read(numbers)
+
+    monkeypatch.setattr(job.transfers, "read", record)
+    found = replay(job, legs, [*[alerts.where("alert_day = 1")] * 4, alerts])
+    assert_rows(found, [("a", 1, 0, 1, 0.0, 100.0), ("a", 400, 0, 2, 0.0, 200.0)])
+    assert opened == [[0], [1], [2], [3], [4], [1, 2]]
+    assert job.cases.batches.current() == job.periods.batches.current() == [3, 4]
+
+
 def test_late_and_untimed_rows_are_set_aside(spark, tmp_path):
     rows = [
         transfer("punctual", "b", load_day=4),
