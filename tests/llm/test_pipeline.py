@@ -1,13 +1,12 @@
 """The stages of the corpus pipeline, one by one and together. The insult is made up."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import DataFrameReader
 
 import corpus_pipeline
 from acctlens.llm import queries
-from acctlens.plans.scratch import materialize, shared_folder, small_table
+from acctlens.plans import scratch
+from acctlens.plans.scratch import materialize, small_table
 from tests.helpers import assert_rows, lose_all_executors
 from tests.llm.corpus import prose, with_clashes
 
@@ -66,10 +65,10 @@ def test_each_stage_drops_what_it_is_there_for(handovers):
 
 
 def test_a_run_survives_lost_executors_and_leaves_one_table(
-    spark, planted_dir, handovers, monkeypatch
+    spark, planted_dir, handovers, monkeypatch, tmp_path
 ):
     def stored_tables():
-        return set(Path(shared_folder(spark).removeprefix("file:")).glob("acctlens-table-*"))
+        return set(tmp_path.glob("acctlens-table-*"))
 
     def read_after_loss(reader, *paths):
         lose_all_executors(spark)
@@ -77,6 +76,7 @@ def test_a_run_survives_lost_executors_and_leaves_one_table(
 
     read, before = DataFrameReader.parquet, stored_tables()
     monkeypatch.setattr(DataFrameReader, "parquet", read_after_loss)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     packed = corpus_pipeline.run(spark, planted_dir)
     assert_rows(*(each.groupBy("doc_id").sum("length") for each in (packed, handovers[-1])))
     assert len(stored_tables() - before) == 1
