@@ -51,6 +51,7 @@ LOOKALIKES = {
 _LOOKALIKE_COST = 1.0
 _TRAILING_SIGN_COST = 4.0
 _FILLER_COST = 1.0
+_FILLER_DIGIT_COST = 5.0
 _DOUBLING_COST = 5.0
 _STRETCHING_COST = 0.5
 _INNER_BOUNDARY_COST = 3.0
@@ -71,7 +72,7 @@ _SMOOTHING = 8.0
 # A state holds the last letters of the current word, and is 0 between words.
 _WORD_START = np.uint64(0)
 _SHORTEST_SPELLING = 3
-_CHARACTERS_AT_ONCE = 2**17
+_CHARACTERS_AT_ONCE = 2**18
 # A long span is decoded in windows, with margins that are many times the model's context.
 _WINDOW, _MARGIN = 256, 32
 
@@ -136,9 +137,9 @@ def _lookalike_table() -> Ragged:
 def _lattice(spans: Ragged) -> tuple[Ragged, np.ndarray]:
     """The readings of each character, the literal one first, and their costs."""
     points, letters = spans.values, is_letter(spans.values)
-    repeats, stretches = _repeats(points)
+    digits, (repeats, stretches) = points - ord("0") < 10, _repeats(points)
     # A sign trails if no letter or digit follows it in its span, and is inner if one precedes too.
-    solid = np.cumsum(letters | (points - ord("0") < 10))
+    solid = np.cumsum(letters | digits)
     before = np.append(0, solid[:-1])
     trails = before == np.repeat(solid[spans.offsets[1:] - 1], spans.lengths)
     inner = ~letters & ~trails & (solid > np.repeat(before[spans.offsets[:-1]], spans.lengths))
@@ -151,13 +152,14 @@ def _lattice(spans: Ragged) -> tuple[Ragged, np.ndarray]:
     mimics = np.repeat(mimics, mimicked.lengths)
     skipped = np.flatnonzero(inner | repeats)
     repeat_costs = np.where(stretches[skipped], _STRETCHING_COST, _DOUBLING_COST)
+    filler_costs = np.where((digits & ~stretches)[skipped], _FILLER_DIGIT_COST, _FILLER_COST)
 
     places = np.concatenate([np.arange(len(points)), mimics, skipped])
     readings = [np.where(letters, points, _BOUNDARY), mimicked.values, 0 * points[skipped]]
     costs = [
         np.where(inner, _INNER_BOUNDARY_COST, 0),
         np.where(trails[mimics], _TRAILING_SIGN_COST, _LOOKALIKE_COST),
-        np.where(letters[skipped], repeat_costs, _FILLER_COST),
+        np.where(letters[skipped], repeat_costs, filler_costs),
     ]
     order = np.argsort(places, kind="stable")
     arcs = Ragged(np.concatenate(readings)[order], offsets_of(np.bincount(places)))

@@ -22,6 +22,7 @@ DISGUISES = {
     "LOOOOSER the tr4$h": "loser the trash",
     "w0rthl3$$ c-l-o-w-n": "worthless clown",
     "p a t h 3 t 1 c scuuum": "pathetic scum",
+    "1-0-5-3-r m.0.r.0.n": "loser moron",
     "st*pid id\N{ZERO WIDTH SPACE}i\N{CYRILLIC SMALL LETTER O}t": "stupid idiot",
     "ｍｏｒｏｎ,loser$$$": "moron loser",
 }
