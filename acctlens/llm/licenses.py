@@ -17,8 +17,12 @@ _SCOPES = ("text", "paragraph", "line")
 
 # "Copyright" also starts wrapped lines of licence texts, but then no sign, year or blank follows.
 _COPYRIGHT_LINE = r"(copyright\W*?(\(c\)|©|\d|[<\[{])|©|\(c\)\s*\d{4}).*"
-_LIST_MARKER = r"(\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s"
-_IGNORED = rf"^[^\p{{L}}\p{{N}}©]*?({_COPYRIGHT_LINE}|{_LIST_MARKER})"
+_ORDINAL = r"(\d{1,2}|[a-z]|[ivx]{2,4})"
+_LINE_START = rf"^[^\p{{L}}\p{{N}}©]*?({_COPYRIGHT_LINE}|{_ORDINAL}[.)]\s)"
+# Markers in brackets go wherever they stand, since wrapping may move any to the start of a line.
+_IGNORED = rf"{_LINE_START}|\({_ORDINAL}\)(?!\S)"
+# Wrapping may also part a reference from its number, which then only looks like a list marker.
+_WRAPPED_REFERENCE = r"(sections?|version)\h*\R[^\p{L}\p{N}\v]*(?=\d)"
 _WORD = r"[\p{L}\p{N}]+|&"
 _RESERVATION = "all rights reserved"
 
@@ -34,7 +38,8 @@ def _canonical_lines(text: Column) -> Column:
         bare = F.regexp_replace(line, _IGNORED, "")
         return F.concat_ws(" ", F.transform(F.regexp_extract_all(bare, F.lit(_WORD), 0), respelt))
 
-    return F.transform(F.split(F.lower(text), r"\R"), canonical)
+    rejoined = F.regexp_replace(F.lower(text), _WRAPPED_REFERENCE, "$1 ")
+    return F.transform(F.split(rejoined, r"\R"), canonical)
 
 
 def _digest(wording: Column) -> Column:
