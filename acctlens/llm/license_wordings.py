@@ -39,6 +39,12 @@ EQUIVALENT_WORDS = {
     "wilful": "willful",
 }
 EQUIVALENT_PHRASES = {"copyright owner": "copyright holder"}
+# The canonical words between which the short licences let the holder put their own name.
+AROUND_HOLDER = (
+    ("neither the name of", "nor the names of"),
+    ("this software is provided by", "as is"),
+    ("in no event shall", "be liable for any"),
+)
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -126,7 +132,7 @@ TEXTS = {
     "0BSD": (_ISC_GRANT + _ISC_DISCLAIMER, "BSD Zero Clause License"),
     "BSD-2-Clause": (_BSD_CONDITIONS + _BSD_DISCLAIMER, "BSD 2-Clause License"),
     "BSD-3-Clause": (_BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER, "BSD 3-Clause License"),
-    "Apache-2.0": (_APACHE_HEADER,),
+    "Apache-2.0": (_APACHE_HEADER, "Apache Software License 2.0"),
     "GPL-2.0-or-later": (_GPL_HEADER.format(2),),
     "GPL-3.0-or-later": (_GPL_HEADER.format(3),),
     "MPL-2.0": (_MPL_HEADER,),

@@ -1,15 +1,24 @@
 """Recognising licences by the digest of their canonical wording.
 
 Wordings are made canonical after the SPDX matching guidelines: case, punctuation, list markers,
-copyright lines and equivalent spellings play no part. Any other change makes a different licence.
+copyright lines, equivalent spellings and the holder's name in a disclaimer play no part. Any other
+change makes a different licence.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlens.functions.expressions import literal
 from acctlens.llm.columns import column, text_of
-from acctlens.llm.license_wordings import EQUIVALENT_PHRASES, EQUIVALENT_WORDS, wordings
+from acctlens.llm.license_digests import FULL_TEXT_DIGESTS
+from acctlens.llm.license_wordings import (
+    AROUND_HOLDER,
+    EQUIVALENT_PHRASES,
+    EQUIVALENT_WORDS,
+    wordings,
+)
 from acctlens.plans.skew import lookup_join
 
 # From the widest to the narrowest. A wider match names the document's licence.
@@ -25,6 +34,7 @@ _IGNORED = rf"{_LINE_START}|\({_ORDINAL}\)(?!\S)"
 _WRAPPED_REFERENCE = r"(sections?|version)\h*\R[^\p{L}\p{N}\v]*(?=\d)"
 _WORD = r"[\p{L}\p{N}]+|&"
 _RESERVATION = "all rights reserved"
+_HOLDER = ".{1,80}?"
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -46,6 +56,8 @@ def _digest(wording: Column) -> Column:
     """The SHA-256 of canonical words. Before other terms, reserving all rights says nothing."""
     for phrase, equivalent in {f"{_RESERVATION} ": "", **EQUIVALENT_PHRASES}.items():
         wording = F.replace(wording, F.lit(phrase), F.lit(equivalent))
+    for before, after in AROUND_HOLDER:
+        wording = F.regexp_replace(wording, f"{before} {_HOLDER} {after}", f"{before} {after}")
     return F.sha2(wording, 256)
 
 
@@ -57,10 +69,21 @@ def canonical_digest(text: Column) -> Column:
     return _digest(_passage(_canonical_lines(text)))
 
 
+def digest_licenses(texts: DataFrame) -> DataFrame:
+    """``(license, digest)`` for the rows ``(license, text)`` that have a name and some wording."""
+    digests = texts.select("license", canonical_digest(text_of("text")).alias("digest"))
+    return digests.dropna().where(F.col("digest") != canonical_digest(F.lit("")))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``(license, text)``: the short licences in full, and the usual notices of common ones."""
-    entries = ", ".join(f"({literal(name)}, {literal(text)})" for name, text in wordings())
-    return spark.sql(f"SELECT * FROM VALUES {entries} AS known(license, text)")
+    """``(license, digest)`` for the entire texts and the usual notices of common licences."""
+
+    def listed(rows: Iterable[tuple[str, str]], value: str) -> DataFrame:
+        entries = ", ".join(f"({literal(name)}, {literal(entry)})" for name, entry in rows)
+        return spark.sql(f"SELECT * FROM VALUES {entries} AS known(license, {value})")
+
+    long_ones = ((name, digest) for name, forms in FULL_TEXT_DIGESTS.items() for digest in forms)
+    return digest_licenses(listed(wordings(), "text")).union(listed(long_ones, "digest"))
 
 
 def _parts(lines: Column) -> Column:
@@ -82,8 +105,8 @@ def scan_licenses(
 ) -> DataFrame:
     """``(doc_id, digest, license, scope, licenses)`` for every document.
 
-    ``digest`` is that of the entire canonical text. It is looked up among the ``known`` wordings
-    ``(license, text)``, and so are the digests of every entire paragraph and line, which finds the
+    ``digest`` is that of the entire canonical text. It is looked up among the ``known`` ones (see
+    ``digest_licenses``), and so are the digests of every entire paragraph and line, which finds the
     notices inside other texts. ``licenses`` lists all that match. ``license`` is the one with the
     widest ``scope``, the first by name if there are several, and null if there is none.
 
@@ -91,11 +114,7 @@ def scan_licenses(
     null id is an id like any other. Other columns are ignored, and no rows give none.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    digests = (
-        known.select(canonical_digest(text_of("text")).alias("sought"), "license")
-        .where(F.col("license").isNotNull() & (F.col("sought") != canonical_digest(F.lit(""))))
-        .distinct()
-    )
+    digests = known.selectExpr("digest AS sought", "license").distinct()
     lines = docs.select(
         column(id_col).alias("doc_id"), _canonical_lines(text_of(text_col)).alias("lines")
     )

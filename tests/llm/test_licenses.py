@@ -3,14 +3,21 @@
 import re
 import textwrap
 from hashlib import sha256
+from pathlib import Path
+
+import pytest
 
 from acctlens.llm import queries
+from acctlens.llm.license_digests import FULL_TEXT_DIGESTS
 from acctlens.llm.license_wordings import MIT, TEXTS, wordings
-from acctlens.llm.licenses import scan_licenses
+from acctlens.llm.licenses import digest_licenses, scan_licenses
 from acctlens.plans.scratch import small_table
 from tests.helpers import assert_rows, by_key
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, docs_of, stored_rows
 
+# Where Debian and its relatives keep the published texts.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def _scan(spark, texts, known=None):
     found = by_key(scan_licenses(docs_of(spark, enumerate(texts)), known), "doc_id")
@@ -38,6 +45,30 @@ def test_layout_copyright_lines_and_spellings_play_no_part(spark):
     assert one[1:] == other[1:] and one.license == "BSD-3-Clause"
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence texts")
+def test_the_listed_digests_are_those_of_the_published_texts(spark):
+    texts, expected = [], []
+    for name, digests in FULL_TEXT_DIGESTS.items():
+        text = (SYSTEM_LICENSES / re.sub(r"(\.0)?-only|-1\.0-Perl", "", name)).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        texts += dict.fromkeys([text.replace("[yyyy]", "2031"), terms + end, terms])
+        expected += [(digest, name, "text") for digest in digests]
+    assert [row[1:4] for row in _scan(spark, texts)] == expected
+
+
+def test_wrapping_does_not_turn_references_into_list_markers(spark):
+    terms = "Under section 7. You may (a) copy it, (ii) sell it, or (3) use version 2. That is all."
+    found = _scan(spark, [textwrap.fill(terms, width) for width in range(8, 90)])
+    assert len({row.digest for row in found}) == 1
+
+
+def test_a_holder_may_put_their_own_name_into_a_disclaimer(spark):
+    bsd = TEXTS["BSD-3-Clause"][0]
+    named = re.sub(r"(?i)the copyright holders?", "Some Company, Inc.", bsd)
+    reversed_terms = named.replace("without specific", "with specific")
+    assert [row.license for row in _scan(spark, [named, reversed_terms])] == ["BSD-3-Clause", None]
+
+
 def test_changed_terms_are_another_licence(spark):
     changed = [
         MIT.replace("free of charge", "for a fee"),
@@ -64,7 +95,7 @@ def test_notices_inside_other_texts(spark):
 def test_a_catalogue_of_ones_own_even_if_it_is_not_broadcast(spark, as_if_huge):
     entries = [("B", "Do as you like."), ("A", "do as you LIKE")]
     entries += [("C", "..."), (None, "x"), ("D", None)]
-    known = small_table(spark, entries, "license string, text string")
+    known = digest_licenses(small_table(spark, entries, "license string, text string"))
     found = _scan(spark, ["Do as\nyou like!", "", "x"], known)
     assert [row[2:] for row in found] == [("A", "text", ["A", "B"]), *[(None, None, [])] * 2]
 
