@@ -1,8 +1,8 @@
 """Filtering URLs by rules, and by character language models where no rule speaks.
 
-One variable-order Markov model is counted from the URLs that the rules allow and one from those
-that they block. A URL's score is how much likelier the second finds it, per character. The models
-are tables, so they may grow with the corpus.
+One variable-order Markov model is counted from the URLs that rules or given examples allow, and
+one from those that they block. A URL's score is how much likelier the second finds it, per
+character. The models are tables, so they may grow with the corpus.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from acctlens.functions.expressions import exprs
 from acctlens.learning.calibration import Calibration
 from acctlens.llm.columns import column, lower_ascii, text_of
 from acctlens.plans.scratch import materialize
-from acctlens.plans.skew import Salting
+from acctlens.plans.skew import Salting, lookup_join
 
 VERDICTS = ("allow", "block")
 
@@ -155,6 +155,16 @@ def _calibrate(held_back: DataFrame) -> Calibration:
     return Calibration(slope, log(block.rows / allow.rows) - slope * (allow.mean + block.mean) / 2)
 
 
+def _with_examples(urls: DataFrame, examples: DataFrame) -> DataFrame:
+    """One ``(url, verdict)`` per URL. A rule outranks the examples, and among those a block."""
+    usable = examples.where(F.col("url").isNotNull() & F.col("verdict").isin(*VERDICTS))
+    return (
+        urls.unionByName(usable.selectExpr("url", "verdict AS example"), allowMissingColumns=True)
+        .groupBy("url")
+        .agg(F.expr("coalesce(max(verdict), max(example)) AS verdict"))
+    )
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
@@ -162,15 +172,18 @@ def judge_urls(
     threshold: float = 0.5,
     id_col: str = "page_id",
     url_col: str = "url",
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, log_ratio, block_probability)`` for every row.
 
     The verdict is that of the ``fitting_rule``. Without one, a URL is blocked if its probability
     exceeds ``threshold``. The models look back up to ``order`` characters. Every distinct URL that
-    a rule fits is used once: four in five for counting, and the others for calibration.
+    a rule fits is used once: four in five for counting, and the others for calibration. So are the
+    ``examples``, any number of ``(url, verdict)``, which teach the models but decide nothing
+    themselves. Those with a null URL or another verdict than allow or block are passed over.
 
-    A null URL counts as empty, and is judged by the models like any that no rule fits. Unless the
-    rules both allow and block some URL there is nothing to compare, and the models block none.
+    A null URL counts as empty, and is judged by the models like any that no rule fits. Without both
+    allowed and blocked URLs to learn from there is nothing to compare, and the models block none.
     Null ids and repeated rows stay, other columns are ignored, and no rows give none.
     """
     url = text_of(url_col)
@@ -181,7 +194,8 @@ def judge_urls(
     ruling = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = materialize(parsed.withColumns({"rule": ruling["rule"], "verdict": ruling["verdict"]}))
 
-    urls = materialize(ruled.select("url", "verdict").distinct())
+    urls = ruled.select("url", "verdict")
+    urls = materialize(urls.distinct() if examples is None else _with_examples(urls, examples))
     is_held_back = f"pmod(xxhash64(url), {_HELD_BACK_ONE_IN}) = 0"
     counted = urls.where(f"verdict IS NOT NULL AND NOT {is_held_back}")
     has_both = counted.select("verdict").distinct().count() == len(VERDICTS)
@@ -200,3 +214,13 @@ def judge_urls(
         "log_ratio",
         probability.alias("block_probability"),
     )
+
+
+def drop_blocked(
+    pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", **options
+) -> DataFrame:
+    """The rows that ``judge_urls`` allows with these ``options``, with all columns unchanged."""
+    rows = pages.select(text_of(url_col).alias("url"), F.struct("*").alias("row"))
+    judged = judge_urls(rows, rules, id_col="url", **options)
+    blocked = judged.where("verdict = 'block'").selectExpr("page_id AS url").distinct()
+    return lookup_join(rows, blocked, ["url"], "left_anti", costly=True).select("row.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from acctlens.llm import queries
 from acctlens.llm.queries import URL_RULES
-from acctlens.llm.urls import MarkovModels, Rule, fitting_rule, judge_urls
+from acctlens.llm.urls import MarkovModels, Rule, drop_blocked, fitting_rule, judge_urls
 from acctlens.plans.scratch import small_table
 from tests.helpers import assert_rows, by_key
 from tests.llm.corpus import stored_rows, with_clashes
@@ -89,6 +89,18 @@ def test_unseen_hosts_are_judged_by_their_likeness(spark):
     assert [found[key].verdict for key in range(len(rows))] == [verdict for _, verdict in rows]
 
 
+def test_examples_teach_what_no_rule_says_and_blocked_pages_go(spark):
+    hosts = {"allow": "city-library", "block": "casino-win"}
+    taught = [(f"http://{host}{n}.test/", kind) for kind, host in hosts.items() for n in range(60)]
+    taught += [(None, "block"), ("http://a.test/", None), ("http://a.test/", "maybe"), taught[0]]
+    examples = small_table(spark, taught, "url string, verdict string")
+    staying = [(1, "http://casino-win.org/"), *[(None, "http://city-library.net/")] * 2]
+    pages = _pages(spark, [*staying, *[(1, "http://casino-win.net/")] * 2])
+    kept = drop_blocked(pages, [Rule("allow", "org")], examples=examples)
+    assert kept.dtypes == pages.dtypes
+    assert_rows(kept, _pages(spark, staying))
+
+
 @pytest.mark.parametrize("rules", [[], [Rule("block", "org")]])
 def test_nothing_is_guessed_without_both_verdicts(spark, rules):
     rows = [(key, f"http://a.{'org' if key else 'net'}/{key}") for key in range(9)]
