@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -190,3 +191,26 @@ def pack(
             yield pa.record_batch(list(zip(*records)), arrow_schema)
 
     return rows.sortWithinPartitions("id", "text").mapInArrow(pack_partition, schema)
+
+
+def assemble_windows(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
+    """What a trainer reads: ``(sequence_id, token_ids, n_tokens, doc_ids, offsets)`` per window.
+
+    ``token_ids`` are those of the pieces that ``pack`` put there, filled up to ``capacity`` with
+    ``pad_id``; a longer window stays whole. ``offsets`` say where each piece starts, so that
+    attention can be kept within it. No group exceeds a window, and the one shuffle also mixes
+    windows that were packed side by side. No pieces give no windows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    windows = pieces.groupBy("sequence_id").agg(
+        in_order.alias("pieces"), F.sum("length").alias("n_tokens")
+    )
+    joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
+    size = (F.greatest("n_tokens", F.lit(capacity)) * _ID_TYPE.itemsize).cast("int")
+    return windows.select(
+        "sequence_id",
+        F.rpad(joined, size, F.lit(np.array(pad_id, _ID_TYPE).tobytes())).alias("token_ids"),
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )

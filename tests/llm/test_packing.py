@@ -7,9 +7,10 @@ from zlib import crc32
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from acctlens.llm import queries
-from acctlens.llm.packing import Piece, fill_windows, fullest_subset, pack
+from acctlens.llm.packing import Piece, assemble_windows, fill_windows, fullest_subset, pack
 from acctlens.llm.queries import WORD_TOKENIZER
 from acctlens.llm.vocabulary import tokenizer_file
 from tests.helpers import assert_rows, plan_of
@@ -73,8 +74,21 @@ def test_odd_rows_are_packed_whole(odd_docs):
     )
 
 
+def test_assembled_windows_hold_their_pieces_in_order_and_then_padding(odd_docs):
+    pieces, placed = pack(odd_docs, tokenizer_file(WORD_TOKENIZER), capacity=128), []
+    for window in assemble_windows(pieces, capacity=128, pad_id=70_000).collect():
+        *own, padding = np.split(
+            np.frombuffer(window.token_ids, "<u4"), [*window.offsets[1:], window.n_tokens]
+        )
+        assert padding.tolist() == [70_000] * (128 - window.n_tokens)
+        for key, offset, ids in zip(window.doc_ids, window.offsets, own, strict=True):
+            placed.append((window.sequence_id, offset, key, crc32(ids.tobytes())))
+    assert_rows(pieces.select("sequence_id", "offset", "doc_id", F.crc32("token_ids")), placed)
+
+
 def test_no_rows_give_no_pieces(no_docs):
-    assert pack(no_docs, tokenizer_file(WORD_TOKENIZER)).collect() == []
+    pieces = pack(no_docs, tokenizer_file(WORD_TOKENIZER))
+    assert pieces.collect() == assemble_windows(pieces).collect() == []
 
 
 def test_the_order_within_a_partition_does_not_matter(spark):
