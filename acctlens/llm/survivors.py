@@ -1,7 +1,5 @@
 """Carrying decisions that were taken on narrow rows back to the documents."""
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +12,11 @@ from acctlens.plans.skew import lookup_join
 def row_keys(id_col: str, text_col: str) -> dict[str, Column]:
     """Two numbers, never null, that tell rows apart unless they agree in both id and text.
 
-    The first is one-to-one on integer ids. The names are fresh, so they clash with no column.
+    The first is one-to-one on integer ids.
     """
-    suffix = uuid4().hex[:12]
     return {
-        f"id_{suffix}": F.xxhash64(column(id_col)),
-        f"text_{suffix}": F.xxhash64(column(id_col), text_of(text_col)),
+        "id_key": F.xxhash64(column(id_col)),
+        "text_key": F.xxhash64(column(id_col), text_of(text_col)),
     }
 
 
@@ -27,14 +24,15 @@ def survivors(docs: DataFrame, keys: dict[str, Column], decisions: DataFrame) ->
     """The rows of ``docs`` that ``decisions``, a row for each with its ``keys``, mark as ``kept``.
 
     Only the keys of rows that go are looked up. Of rows that share their keys, one stays at most.
+    The documents pass through the join as one struct, so that no name of theirs can clash.
     """
     by_key = decisions.groupBy(*keys).agg(*exprs("bool_or(kept) AS one_stays", "count(*) AS rows"))
     thinned, repeated = materialize_measured(
         by_key.where("rows > 1 OR NOT one_stays").drop("rows"), "count_if(one_stays)"
     )
-    fate = f"fate_{uuid4().hex[:12]}"
-    marked = lookup_join(docs.withColumns(keys), thinned.toDF(*keys, fate), list(keys), "left")
-    kept = marked.where(F.col(fate).isNull())
+    rows = docs.select(*(key.alias(name) for name, key in keys.items()), F.struct("*").alias("row"))
+    marked = lookup_join(rows, thinned, list(keys), "left")
+    kept = marked.where("one_stays IS NULL")
     if repeated:
-        kept = kept.union(marked.where(fate).dropDuplicates(list(keys)))
-    return kept.drop(*keys, fate)
+        kept = kept.union(marked.where("one_stays").dropDuplicates(list(keys)))
+    return kept.select("row.*")

@@ -18,6 +18,7 @@ CLASHING = """
 bucket carried code component_id count decoded digest draw fingerprint group group_size hash hashes
 host id id_key keep_id kept label lang_pred leader length license lines n_tokens offset path place
 rank rejected root rows rule scope score sequence_id slice start token_ids turn vector verdict words
+one_stays row text_key _salt _salts _slot
 """.split()
 
 # What trips tokenizers: contractions, kinds of white space, case and composition, special tokens.

@@ -61,6 +61,13 @@ def test_one_row_of_each_text_stays_with_its_columns(odd_docs):
     assert_rows(kept, ((*row, *["extra"] * len(CLASHING)) for row in expected + ODD_ROWS[-2:]))
 
 
+def test_columns_named_like_the_salt_survive_a_salted_join(spark, as_if_huge):
+    docs = docs_of(spark, [(1, "hot")] * 300 + [(2, "cold"), (3, "cold")])
+    kept = drop_exact_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept, docs.where("doc_id < 3").distinct())
+
+
 def test_no_rows_give_none(no_docs):
     assert mark_exact_duplicates(no_docs).collect() == []
     assert drop_exact_duplicates(no_docs).collect() == []
