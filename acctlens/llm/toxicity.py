@@ -123,7 +123,9 @@ def fit_toxicity_model(
     drawn = draw_evenly(named.where("id IS NOT NULL AND label IN (0, 1)"), F.col("id"), max_rows)
     rows = docs.select(column(id_col).alias("id"), valid_text(text_col).alias("text"))
     examples = lookup_join(rows, drawn, ["id"], costly=True).distinct()
-    texts, verdicts = collect_texts(examples, max_bytes)
+    # One id may stand for any number of texts, so the drawn ids alone do not bound the sample.
+    sample = examples.orderBy("turn", "label", "text").limit(max_rows)
+    texts, verdicts = collect_texts(sample, max_bytes)
 
     characters = fit_character_model(docs, text_col)
     stems, held = _stems_held(characters, texts)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from pyspark.sql import functions as F
 
-from acctlens.llm import deobfuscation, queries
+from acctlens.llm import deobfuscation, queries, toxicity
 from acctlens.llm.deobfuscation import deobfuscate
 from acctlens.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from acctlens.plans.scratch import small_table
@@ -150,3 +150,17 @@ def test_nothing_is_toxic_without_examples_of_both_kinds(spark, odd_docs, labels
 def test_no_rows_give_none(spark, no_docs):
     fitted = fit_toxicity_model(no_docs, small_table(spark, [(1, 1)], "doc_id bigint, toxic int"))
     assert score_toxicity(no_docs, fitted).collect() == []
+
+
+def test_the_sample_keeps_its_bound_when_many_texts_share_an_id(spark, monkeypatch):
+    sizes, collect = [], toxicity.collect_texts
+
+    def record(drawn, max_bytes):
+        sizes.append(drawn.count())
+        return collect(drawn, max_bytes)
+
+    monkeypatch.setattr(toxicity, "collect_texts", record)
+    docs = docs_of(spark, [(key % 2, prose(key, 5)) for key in range(300)])
+    labels = small_table(spark, [(0, 0), (1, 1)], "doc_id bigint, toxic int")
+    fit_toxicity_model(docs, labels, max_rows=20)
+    assert sizes == [20]
