@@ -5,17 +5,24 @@ which the two classifiers learn. All but the last return the kept rows with thei
 whatever those are called. Null ids are no reason to drop a row, and no rows give none.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from acctlens import filesystem
 from acctlens.llm import queries
 from acctlens.llm.columns import lower_ascii
 from acctlens.llm.exact_dedup import drop_exact_duplicates
 from acctlens.llm.language import drop_rejected
-from acctlens.llm.packing import pack
+from acctlens.llm.packing import assemble_windows, pack
 from acctlens.llm.simhash import drop_near_duplicates
 from acctlens.llm.toxicity import drop_toxic
 from acctlens.llm.vocabulary import tokenizer_file
-from acctlens.plans.scratch import Succession, materialize
+from acctlens.plans.scratch import Succession, materialize_measured
+from acctlens.session import open_session
+
+log = logging.getLogger("corpus_pipeline")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +62,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each hands over a Parquet table in the shared folder."""
     docs, handovers = queries.read_table(spark, sf_dir, "documents"), Succession()
-    for _, stage in STAGES:
+    for name, stage in STAGES:
         with handovers.step():
-            docs = materialize(stage(spark, docs, sf_dir))
+            docs, rows = materialize_measured(stage(spark, docs, sf_dir), "count(*)")
+        log.info("%s hands over %d rows", name, rows)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Turn a folder of documents into padded training windows."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("windows", help="Parquet table to write, which must not exist yet")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = open_session()
+    if filesystem.exists(spark, options.windows):
+        parser.error(f"{options.windows} already exists")
+    windows = assemble_windows(run(spark, options.tables), queries.WINDOW_TOKENS)
+    windows.write.parquet(options.windows)
+
+
+if __name__ == "__main__":
+    main()
