@@ -82,6 +82,18 @@ def test_a_run_survives_lost_executors_and_leaves_one_table(
     assert len(stored_tables() - before) == 1
 
 
+def test_the_command_writes_every_token_and_overwrites_nothing(
+    spark, planted_dir, handovers, tmp_path, caplog
+):
+    arguments = [planted_dir, str(tmp_path / "windows")]
+    corpus_pipeline.main(arguments)
+    assert f"toxicity hands over {handovers[2].count()} rows" in caplog.messages
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    windows = spark.read.parquet(arguments[1]).where("length(token_ids) = 4 * 2048")
+    assert_rows(windows.selectExpr("sum(n_tokens)"), handovers[-1].selectExpr("sum(length)"))
+
+
 @pytest.mark.parametrize(("name", "rows"), ODD_ROWS_LEFT.items())
 def test_a_stage_takes_odd_rows_and_none(spark, sample_dir, odd_docs, no_docs, name, rows):
     stage = dict(corpus_pipeline.STAGES)[name]
