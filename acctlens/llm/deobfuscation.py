@@ -6,18 +6,32 @@ which the Viterbi algorithm finds the reading that is cheapest under a character
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from acctlens import settings
+from acctlens.llm.grams import (
+    GRAM,
+    GramCounts,
+    count_endings,
+    endings,
+    extended,
+    gram_table,
+    grams_in,
+)
 from acctlens.llm.ragged import Ragged, offsets_of, ranges, runs_within
-from acctlens.llm.words import bucket_of, extend_hash, is_letter, split_words
-from acctlens.llm.workers import blocks, prepare, valid_text, with_computed
+from acctlens.llm.words import is_letter, split_words
+from acctlens.llm.workers import blocks, prepare, share, valid_text, with_computed
+from acctlens.plans.scratch import materialize, materialize_measured, scratch_scope
+from acctlens.plans.skew import Salting, total_bytes
 
 # The letters that a digit, a sign or a Cyrillic twin is written for. A star masks any vowel.
 LOOKALIKES = {
@@ -64,30 +78,27 @@ _DEAREST_CHARACTER = 10.0
 
 _BOUNDARY, _NOTHING = ord(" "), 0
 _CONTEXT = 4
-_TABLE_BITS = 21
-_SYMBOL_BITS = 16
 _UNIFORM = 1 / 64
 # How many observations the estimate from a shorter context counts for.
 _SMOOTHING = 8.0
-# A state holds the last letters of the current word, and is 0 between words.
-_WORD_START = np.uint64(0)
+# A state is the gram that the current word ends in so far, and is 0 between words.
+_WORD_START = 0
 _SHORTEST_SPELLING = 3
 _CHARACTERS_AT_ONCE = 2**18
 # A long span is decoded in windows, with margins that are many times the model's context.
 _WINDOW, _MARGIN = 256, 32
 
 
-def _after(states: np.ndarray, points: np.ndarray) -> np.ndarray:
-    longer = states << np.uint64(_SYMBOL_BITS) | points.astype(np.uint16)
-    return np.where(points == _BOUNDARY, _WORD_START, longer)
+def _contexts(states: np.ndarray) -> np.ndarray:
+    """What the next character follows. For the first letter of a word that is the boundary."""
+    contexts = np.broadcast_to(states, (2, states.shape[-1])).astype(np.int64, order="C")
+    contexts[1, contexts[1] == _WORD_START] = _BOUNDARY
+    return contexts
 
 
-def _slots(states: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per context length: where the context is counted, and where it is with the next character."""
-    for length in range(_CONTEXT + 1):
-        mixed = extend_hash(states & (2 ** (length * _SYMBOL_BITS) - 1), 1)
-        context = extend_hash(mixed ^ mixed >> 32, length)
-        yield bucket_of(context, _TABLE_BITS), bucket_of(extend_hash(context, points), _TABLE_BITS)
+def _after(states: np.ndarray, points: np.ndarray) -> np.ndarray:
+    longer = endings(extended(_contexts(states), points), _CONTEXT)
+    return np.where(points == _BOUNDARY, _WORD_START, longer)
 
 
 def _characters(spans: list[str]) -> Ragged:
@@ -105,7 +116,7 @@ def _repeats(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeats, repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))
 
 
-def _count_block(texts: pa.Array, counts: np.ndarray) -> None:
+def _count_block(texts: pa.Array) -> pa.Table:
     """Count the plainly written words: one run of letters, none of them three times in a row."""
     words, places = split_words(texts)
     spans = _characters(words)
@@ -116,15 +127,13 @@ def _count_block(texts: pa.Array, counts: np.ndarray) -> None:
     spans = spans.where((letters | closes) & np.repeat(is_plain, spans.lengths))
     points = np.where(is_letter(spans.values), spans.values, _BOUNDARY)
 
-    states = np.zeros(len(points), np.uint64)
+    states = np.full((2, len(points)), _WORD_START)
     for _ in range(_CONTEXT):
-        states = np.roll(_after(states, points), 1)
+        states = np.roll(_after(states, points), 1, axis=1)
     often = np.repeat(np.bincount(places.values, minlength=len(words)), spans.lengths)
-    events = pa.table({"state": states, "point": points, "often": often})
-    tallied = events.group_by(["state", "point"], use_threads=False).aggregate([("often", "sum")])
-    states, points, often = (values.to_numpy() for values in tallied.columns)
-    for slots in _slots(states, points):
-        np.add.at(counts, np.concatenate(slots), np.tile(often, 2))
+    events = gram_table(extended(_contexts(states), points), often=often)
+    tallied = events.group_by(GRAM, use_threads=False).aggregate([("often", "sum")])
+    return tallied.rename_columns([*GRAM, "count"])
 
 
 @cache
@@ -173,8 +182,9 @@ def _best_paths(spans: np.ndarray, states: np.ndarray, costs: np.ndarray) -> np.
     close = np.flatnonzero(costs <= lowest + _BEAM)
     shared = spans[close[1:]] == spans[close[:-1]]
     rivals = close[np.append(shared, False) | np.append(False, shared)]
-    rivals = rivals[np.lexsort((costs[rivals], states[rivals], spans[rivals]))]
-    beaten = rivals[1:][(np.diff(spans[rivals]) == 0) & (np.diff(states[rivals]) == 0)]
+    keys = np.vstack([states.take(rivals, axis=-1), spans[rivals]])
+    order = np.lexsort((costs[rivals], *keys))
+    beaten = rivals[order[1:]][~np.diff(keys.take(order, axis=1)).any(axis=0)]
     best = np.delete(close, np.searchsorted(close, beaten))
 
     crowded = best[np.bincount(spans[best])[spans[best]] > _MOST_PATHS]
@@ -191,18 +201,81 @@ def _windows(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.add.outer([-_MARGIN, _WINDOW + _MARGIN, 0, _WINDOW], firsts).clip(starts, ends)
 
 
+def _doubtful_windows(written: Ragged) -> Iterator[tuple[Ragged, np.ndarray]]:
+    """The characters and the ``_windows`` of the spans with several readings, some at a time."""
+    letters = is_letter(written.values)
+    closes = ~letters & np.roll(letters, 1)
+    # Most spans are plain letters and stops, and their lattices have a single path.
+    mimics = _lookalike_table().lengths.take(written.values, mode="clip") > 0
+    forks = written.reduce(np.logical_or, mimics | (letters & _repeats(written.values)[0]))
+    doubtful = np.flatnonzero(forks | (written.sums(closes, np.int32) > 1))
+    windows = _windows(written.offsets[doubtful], written.offsets[doubtful + 1])
+    for run in runs_within(windows[1] - windows[0], _CHARACTERS_AT_ONCE):
+        starts, ends = windows[:2, run]
+        some = Ragged.cut_from(written.values, starts, ends - starts)
+        some.values[some.offsets[1:] - 1] = _BOUNDARY
+        yield some, windows[:, run]
+
+
+def _possible_grams(written: Ragged) -> Iterator[pa.Table]:
+    """Every gram on any path through the lattice, in tables of bounded size that may overlap."""
+    arcs, _ = _lattice(written)
+    sounding = arcs.where(arcs.values != _NOTHING)
+    # A stretch ends with a character that cannot be skipped. Before that one, whatever can follow a
+    # letter can follow an earlier use of it too, so only the nearest use of each need be tried.
+    skippable = sounding.lengths < arcs.lengths
+    stretches = offsets_of(~skippable)[:-1]
+    order = np.argsort(sounding.values, kind="stable")
+    points, places = sounding.values[order], sounding.owners[order]
+    again = (points[1:] == points[:-1]) & skippable[places[1:]]
+    after_last_use = np.append(0, np.where(again, places[:-1] + 1, 0))
+    firsts = np.maximum(after_last_use, np.searchsorted(stretches, stretches[places]))
+    origins = ranges(firsts, places - firsts + 1)
+    uses = np.repeat(np.arange(len(places)), places - firsts + 1)
+    nearest = Ragged(uses[np.argsort(origins, kind="stable")], offsets_of(np.bincount(origins)))
+    choices = nearest.lengths
+
+    def continued(grams: np.ndarray, starts: np.ndarray, length: int) -> Iterator[pa.Table]:
+        for run in runs_within(choices[starts], _CHARACTERS_AT_ONCE):
+            taken = nearest.take(starts[run])
+            read = points[taken.values]
+            longer = extended(grams[:, run].take(taken.owners, axis=1), read)
+            # The boundary that closes one span opens the next, and the last one the first.
+            onward = (places[taken.values] + 1) % len(arcs)
+            found = gram_table(longer, stretch=stretches[onward], start=onward)
+            yield found.group_by(GRAM, use_threads=False).aggregate([])
+            if length < _CONTEXT:
+                unclosed = found.filter(read != _BOUNDARY) if length else found
+                alike = unclosed.group_by([*GRAM, "stretch"], use_threads=False)
+                first = alike.aggregate([("start", "min")])
+                yield from continued(grams_in(first), first["start_min"].to_numpy(), length + 1)
+
+    yield gram_table(np.zeros((2, 1), np.int64))
+    yield from continued(np.zeros((2, len(arcs)), np.int64), np.arange(len(arcs)), 0)
+
+
+def _needed_grams(texts: pa.Array) -> Iterator[pa.Table]:
+    """All grams whose counts can bear on how the texts are read."""
+    spans, _ = _join_spellings(*split_words(texts))
+    for some, _ in _doubtful_windows(_characters(spans)):
+        yield from _possible_grams(some)
+
+
 @dataclass(frozen=True)
 class CharacterModel:
-    """An interpolated 5-gram model of words, whose counts are hashed into a table of fixed size."""
+    """An interpolated 5-gram model of words, with exact counts in memory."""
 
-    counts: np.ndarray
+    counts: GramCounts
 
     def costs(self, states: np.ndarray, points: np.ndarray) -> np.ndarray:
-        probabilities = _UNIFORM
-        for context_slots, gram_slots in _slots(states, points):
-            total = self.counts.take(context_slots)
-            seen = np.minimum(self.counts.take(gram_slots), total)
-            probabilities = (seen + _SMOOTHING * probabilities) / (total + _SMOOTHING)
+        contexts, probabilities = _contexts(states), np.full(len(points), _UNIFORM)
+        grams, rows = extended(contexts, points), np.arange(len(points))
+        for length in range(_CONTEXT + 1):
+            # Every context goes on, if only with a boundary, so its total is its count as a gram.
+            total = self.counts.of(endings(contexts.take(rows, axis=1), length))
+            rows, total = rows[total > 0], total[total > 0]
+            seen = self.counts.of(endings(grams.take(rows, axis=1), length + 1))
+            probabilities[rows] = (seen + _SMOOTHING * probabilities[rows]) / (total + _SMOOTHING)
         return np.minimum(-np.log(probabilities), _DEAREST_CHARACTER)
 
     def _viterbi(self, written: Ragged) -> np.ndarray:
@@ -210,19 +283,20 @@ class CharacterModel:
         arcs, arc_costs = _lattice(written)
         choices, lengths = arcs.lengths, written.lengths
         spans = np.arange(len(written))
-        states, costs = np.full(len(spans), _WORD_START), np.zeros(len(spans))
+        states, costs = np.full((2, len(spans)), _WORD_START), np.zeros(len(spans))
         trail, alive = [], spans
         while len(alive):
             places = written.offsets[spans[alive]] + len(trail)
             taken = ranges(arcs.offsets[places], choices[places])
             parents = np.repeat(alive, choices[places])
-            spans, states, points = spans[parents], states[parents], arcs.values[taken]
-            silent = (points == _NOTHING) | ((points == _BOUNDARY) & (states == _WORD_START))
-            costs = costs[parents] + arc_costs[taken] + ~silent * self.costs(states, points)
+            spans, states, points = spans[parents], states.take(parents, axis=1), arcs.values[taken]
+            silent = (points == _NOTHING) | ((points == _BOUNDARY) & (states[1] == _WORD_START))
+            costs, heard = costs[parents] + arc_costs[taken], np.flatnonzero(~silent)
+            costs[heard] += self.costs(states.take(heard, axis=1), points[heard])
             states = np.where(silent, states, _after(states, points))
 
             kept = _best_paths(spans, states, costs)
-            spans, states, costs = spans[kept], states[kept], costs[kept]
+            spans, states, costs = spans[kept], states.take(kept, axis=1), costs[kept]
             ends = lengths[spans] == len(trail) + 1
             points, ended = np.where(silent, _NOTHING, points)[kept], np.flatnonzero(ends)
             trail.append((parents[kept].astype(np.int32), points, ended, spans[ended]))
@@ -246,15 +320,7 @@ class CharacterModel:
         closes = ~letters & np.roll(letters, 1)
         meant = np.where(letters, written.values, closes * np.uint32(_BOUNDARY))
 
-        # Most spans are plain letters and stops, and their lattices have a single path.
-        mimics = _lookalike_table().lengths.take(written.values, mode="clip") > 0
-        forks = written.reduce(np.logical_or, mimics | (letters & _repeats(written.values)[0]))
-        doubtful = np.flatnonzero(forks | (written.sums(closes, np.int32) > 1))
-        windows = _windows(written.offsets[doubtful], written.offsets[doubtful + 1])
-        for run in runs_within(windows[1] - windows[0], _CHARACTERS_AT_ONCE):
-            starts, ends, own_starts, own_ends = windows[:, run]
-            some = Ragged.cut_from(written.values, starts, ends - starts)
-            some.values[some.offsets[1:] - 1] = _BOUNDARY
+        for some, (starts, _, own_starts, own_ends) in _doubtful_windows(written):
             own = ranges(some.offsets[:-1] + own_starts - starts, own_ends - own_starts)
             meant[ranges(own_starts, own_ends - own_starts)] = self._viterbi(some)[own]
 
@@ -298,28 +364,123 @@ def _join_spellings(words: list[str], places: Ragged) -> tuple[list[str], Ragged
     return words + spelt, Ragged(values, places.offsets).where(stays)
 
 
-def fit_character_model(docs: DataFrame, text_col: str = "text") -> CharacterModel:
-    """Count all plainly written words of all texts. With none, every letter is equally likely."""
+@dataclass(frozen=True)
+class StoredCharacterModel:
+    """The same model where its ``counts``, rows of ``(head, tail, count)``, are too many to share.
+
+    Texts are dealt into parcels of a block each, and every parcel is joined with the counts that
+    its doubtful spans can need. They are read exactly as they would be with all counts at hand.
+    """
+
+    counts: DataFrame
+
+    def _counts_for(self, parcels: DataFrame) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                names = batch["parcel"].to_numpy()
+                for name in np.unique(names):
+                    for grams in _needed_grams(batch["text"].filter(names == name)):
+                        named = grams.append_column("parcel", pa.repeat(name, len(grams)))
+                        yield from named.to_batches()
+
+        asked = parcels.mapInArrow(ask, "head bigint, tail bigint, parcel bigint").distinct()
+        needed, rows = materialize_measured(asked, "count(*)")
+        return Salting.of(needed, GRAM, rows).join(needed, self.counts)
+
+    def with_computed(
+        self,
+        docs: DataFrame,
+        text_col: str,
+        compute: Callable[[CharacterModel, pa.Array], tuple],
+        schema: str,
+    ) -> DataFrame:
+        """Each of ``docs`` as the struct ``row``, beside the fields that ``compute`` derives."""
+        shared = share(docs.sparkSession, compute)
+        struct = StructType.fromDDL(f"key bigint, {schema}")
+        fields = to_arrow_schema(struct)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in blocks(batch["text"]):
+                    rows = batch[block]
+                    yield rows.append_column("parcel", pa.repeat(rows["key"][0], len(rows)))
+
+        def decode(rows: pa.Table, counts: pa.Table) -> pa.Table:
+            model = CharacterModel(GramCounts.from_arrow(counts))
+            results = shared.value(model, rows["text"].combine_chunks())
+            return pa.table([rows["key"], *map(pa.array, results)], fields.names).cast(fields)
+
+        key = F.monotonically_increasing_id().alias("key")
+        keyed = materialize(docs.select(F.struct("*").alias("row"), key))
+        texts = keyed.select("key", F.col("row")[text_col].alias("text"))
+        texts = texts.withColumn("text", valid_text("text"))
+        parcels = materialize(texts.mapInArrow(deal, "key bigint, text string, parcel bigint"))
+        paired = parcels.groupBy("parcel").cogroup(self._counts_for(parcels).groupBy("parcel"))
+        return keyed.join(paired.applyInArrow(decode, struct), "key").drop("key")
+
+
+def with_read(
+    docs: DataFrame,
+    model: CharacterModel | StoredCharacterModel,
+    text_col: str,
+    compute: Callable[[CharacterModel, pa.Array], tuple],
+    schema: str,
+) -> DataFrame:
+    """Add or replace the fields in ``schema``, which ``compute`` derives with the model."""
+    if isinstance(model, CharacterModel):
+        return with_computed(docs, valid_text(text_col), partial(compute, model), schema)
+    row = F.col("row")
+    for name in StructType.fromDDL(schema).names:
+        row = row.withField(name, F.col(name))
+    found = model.with_computed(docs, text_col, compute, schema)
+    return found.select(row.alias("row")).select("row.*")
+
+
+def restore_blocks(
+    model: CharacterModel | StoredCharacterModel, texts: pa.Array
+) -> Iterator[tuple[Ragged, Ragged]]:
+    """Like ``CharacterModel.restore``, a block at a time, for texts that are held in memory."""
+    if isinstance(model, CharacterModel):
+        yield from (model.restore(texts[block]) for block in blocks(texts))
+    elif len(texts):
+        numbered = pa.table({"place": np.arange(len(texts)), "text": texts})
+        with scratch_scope():
+            found = deobfuscate(model.counts.sparkSession.createDataFrame(numbered), model)
+            in_order = found.select("place", "restored").toArrow().sort_by("place")
+        restored = in_order["restored"].combine_chunks()
+        for block in blocks(restored):
+            words, places = split_words(restored[block])
+            closed = Ragged.code_points([f"{word} " for word in words])
+            yield closed, places.where(closed.lengths[places.values] > 1)
+
+
+def fit_character_model(
+    docs: DataFrame, text_col: str = "text"
+) -> CharacterModel | StoredCharacterModel:
+    """Count all plainly written words of all texts. With none, every letter is equally likely.
+
+    The counts are a table with a row per gram, and are fetched only if they measure small.
+    """
     prepare(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**_TABLE_BITS, np.int64)
         for batch in batches:
             for block in blocks(batch["text"]):
-                _count_block(batch["text"][block], counts)
-        yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
+                yield from _count_block(batch["text"][block]).to_batches()
 
     texts = docs.select(valid_text(text_col).alias("text"))
-    partial = texts.mapInArrow(count, "slot bigint, count bigint")
-    totals = partial.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(2**_TABLE_BITS, np.float32)
-    counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-    return CharacterModel(counts)
+    totals = count_endings(texts.mapInArrow(count, "head bigint, tail bigint, count bigint"))
+    counts, size_bytes = materialize_measured(totals, total_bytes(totals))
+    if size_bytes > settings.broadcast_bytes(docs.sparkSession):
+        return StoredCharacterModel(counts)
+    return CharacterModel(GramCounts.from_arrow(counts.toArrow()))
 
 
-def deobfuscate(docs: DataFrame, model: CharacterModel, text_col: str = "text") -> DataFrame:
+def deobfuscate(
+    docs: DataFrame, model: CharacterModel | StoredCharacterModel, text_col: str = "text"
+) -> DataFrame:
     """Add or replace ``restored``: the likeliest reading, as lower-case words between spaces.
 
     It is empty for a null or empty text. All rows and other columns stay as they are.
     """
-    return with_computed(docs, valid_text(text_col), model.restored_texts, "restored string")
+    return with_read(docs, model, text_col, CharacterModel.restored_texts, "restored string")

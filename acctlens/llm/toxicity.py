@@ -6,6 +6,7 @@ its words, and a text is as toxic as its worst passage, so length neither hides
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.llm.columns import column
-from acctlens.llm.deobfuscation import CharacterModel, fit_character_model
+from acctlens.llm.deobfuscation import (
+    CharacterModel,
+    StoredCharacterModel,
+    fit_character_model,
+    restore_blocks,
+    with_read,
+)
 from acctlens.llm.ragged import Ragged, offsets_of
 from acctlens.llm.sampling import collect_texts, draw_evenly
 from acctlens.llm.words import extend_hash
-from acctlens.llm.workers import blocks, computed, valid_text, with_computed
+from acctlens.llm.workers import computed, valid_text
 from acctlens.plans.skew import lookup_join
 
 _SCHEMA = "score double"
@@ -52,12 +59,15 @@ def _stems(words: Ragged) -> Ragged:
 class ToxicityModel:
     """A stem of the ``lexicon`` offends with the probability ``1 - exp(-evidence)``."""
 
-    characters: CharacterModel
+    characters: CharacterModel | StoredCharacterModel
     lexicon: np.ndarray
     evidence: np.ndarray
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray]:
-        words, places = self.characters.restore(texts)
+        restored = restore_blocks(self.characters, texts)
+        return (np.concatenate([[], *(self._score_words(*block) for block in restored)]),)
+
+    def _score_words(self, words: Ragged, places: Ragged) -> np.ndarray:
         stems = _stems(words)
         listed = pc.index_in(pa.array(stems.values), pa.array(self.lexicon)).fill_null(-1)
         evidence = stems.reduce(np.maximum, np.append(self.evidence, 0)[listed.to_numpy()])
@@ -67,16 +77,23 @@ class ToxicityModel:
         passage_ends = np.minimum(hits + _PASSAGE_WORDS, places.offsets[owners + 1])
         # Whole millionths add up exactly, so a score does not depend on the texts beside it.
         so_far = offsets_of(np.rint(1e6 * evidence[places.values[hits]]).astype(np.int64))
-        worst = np.zeros(len(texts), np.int64)
+        worst = np.zeros(len(places), np.int64)
         np.maximum.at(worst, owners, so_far[np.searchsorted(hits, passage_ends)] - so_far[:-1])
-        return (worst / (worst + 1e6 * _EVEN_EVIDENCE),)
+        return worst / (worst + 1e6 * _EVEN_EVIDENCE)
+
+
+def _score(
+    lexicon: np.ndarray, evidence: np.ndarray, characters: CharacterModel, texts: pa.Array
+) -> tuple[np.ndarray]:
+    return ToxicityModel(characters, lexicon, evidence).score(texts)
 
 
-def _stems_held(characters: CharacterModel, texts: pa.Array) -> tuple[np.ndarray, list]:
+def _stems_held(
+    characters: CharacterModel | StoredCharacterModel, texts: pa.Array
+) -> tuple[np.ndarray, list]:
     """All distinct stems of the restored texts, and which of them each text holds."""
     held = []
-    for block in blocks(texts):
-        words, places = characters.restore(texts[block])
+    for words, places in restore_blocks(characters, texts):
         stems = _stems(words).to_lists()
         held += [stems.take(own).flatten().unique() for own in places]
     distinct = pa.chunked_array(held, pa.uint64()).dictionary_encode().combine_chunks()
@@ -139,12 +156,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     Null and empty texts score 0. Every row stays, repeats too, and so do the other columns.
     """
-    return with_computed(docs, valid_text(text_col), model.score, _SCHEMA)
+    score = partial(_score, model.lexicon, model.evidence)
+    return with_read(docs, model.characters, text_col, score, _SCHEMA)
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_col: str = "text"
 ) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns unchanged."""
+    if isinstance(model.characters, StoredCharacterModel):
+        compute = partial(_score, model.lexicon, model.evidence)
+        scored = model.characters.with_computed(docs, text_col, compute, _SCHEMA)
+        return scored.where(F.col("score") < threshold).select("row.*")
     score = computed(docs, valid_text(text_col), model.score, _SCHEMA)["score"]
     return docs.where(score < threshold)

@@ -1,18 +1,20 @@
 """Restoring disguised words and scoring them. The insults are made up for these tests."""
 
-from itertools import product
+from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from acctlens.llm import deobfuscation, queries, toxicity
-from acctlens.llm.deobfuscation import deobfuscate
+from acctlens.llm.deobfuscation import deobfuscate, fit_character_model
 from acctlens.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from acctlens.plans.scratch import small_table
+from acctlens.settings import BROADCAST_BYTES
 from tests.helpers import assert_rows, by_key, pairwise_auc
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, docs_of, prose, stored_rows, tricky_texts
 
@@ -42,6 +44,79 @@ def test_disguises_are_undone(spark, model):
     assert dict(found.select("text", "restored").collect()) == {**DISGUISES, None: ""}
 
 
+def _without_and_with_noise(spark, folder, word_length):
+    # A million ideographs in made-up words, which share no letter with the disguised ones.
+    shape = (100, 10_000 // word_length, word_length + 1)
+    points = np.random.default_rng(0).integers(0x4E00, 0x9FA0, shape, np.uint32)
+    points[..., -1] = ord(" ")
+    noise = [(text.tobytes().decode("utf-32-le") * 5,) for text in points]
+    plain = queries.read_table(spark, folder, "documents").select("text")
+    return map(fit_character_model, (plain, plain.union(small_table(spark, noise, "text string"))))
+
+
+def test_millions_of_unrelated_grams_change_no_reading(spark, sample_dir):
+    leet = prose(4, 300).translate(str.maketrans("eoat", "3047"))
+    docs = docs_of(spark, enumerate([*DISGUISES, "a l o s e r", "and,clown", "1d107", leet]))
+    before, after = (
+        dict(deobfuscate(docs, characters).select("text", "restored").collect())
+        for characters in _without_and_with_noise(spark, sample_dir, 1000)
+    )
+    assert after == before and after["a l o s e r"] == "a loser"
+
+
+def test_unrelated_words_make_only_first_letters_dearer(spark, sample_dir):
+    spark.conf.set(BROADCAST_BYTES, str(2**30))
+    try:
+        before, after = _without_and_with_noise(spark, sample_dir, 10)
+    finally:
+        spark.conf.unset(BROADCAST_BYTES)
+    for word in ("aloser ", "andclown ", "diot ", "idiot "):
+        state, points = np.zeros(1, np.uint64), np.array([[ord(c)] for c in word], np.uint32)
+        for last, point in pairwise(points):
+            state = deobfuscation._after(state, last)
+            assert after.costs(state, point) == pytest.approx(before.costs(state, point), abs=0.01)
+
+
+def test_letters_that_agree_in_their_low_bits_are_counted_apart(spark):
+    seen, twin = "\U00024e00", "\u4e00"
+    characters = fit_character_model(docs_of(spark, [(1, f"{seen}a {twin}b " * 100)]))
+    states = deobfuscation._after(np.zeros(2, np.uint64), np.uint32([ord(seen), ord(twin)]))
+    usual, unseen = characters.costs(states, np.full(2, ord("a"), np.uint32))
+    assert usual < 0.1 and unseen > 5
+
+
+def test_joined_counts_give_what_broadcast_ones_give(spark, sample_dir):
+    shared = queries.toxicity_model(spark, sample_dir)
+    spark.conf.set(BROADCAST_BYTES, "0")
+    try:
+        joined = queries.toxicity_model(spark, sample_dir)
+    finally:
+        spark.conf.unset(BROADCAST_BYTES)
+    assert isinstance(joined.characters, deobfuscation.StoredCharacterModel)
+    assert dict(zip(joined.lexicon, joined.evidence)) == dict(zip(shared.lexicon, shared.evidence))
+
+    docs = docs_of(spark, [*ODD_ROWS, *enumerate([*DISGUISES, f"x{7**700}y"])])
+    for operator in (score_toxicity, drop_toxic):
+        assert_rows(operator(docs, joined), operator(docs, shared).collect())
+    expected = deobfuscate(docs, shared.characters).collect()
+    assert_rows(deobfuscate(docs, joined.characters), expected)
+    for rows in ([], [(1, None)], [(1, "plain")]):
+        assert score_toxicity(docs_of(spark, rows), joined).where("score = 0").count() == len(rows)
+
+
+@settings(max_examples=200, deadline=None, derandomize=True)
+@given(span=st.text("aax11*.7 ", min_size=1, max_size=6))
+def test_the_grams_of_all_paths_are_asked_for(span):
+    written = deobfuscation._characters([span])
+    expected = {""}
+    for path in product(*(arcs.tolist() for arcs in deobfuscation._lattice(written)[0])):
+        for word in "".join(map(chr, filter(None, path))).split():
+            expected |= {f" {word} "[i : i + n] for i in range(len(word) + 2) for n in range(6)}
+    rows = pa.concat_tables(deobfuscation._possible_grams(written)).to_pylist()
+    keys = {sum(ord(c) << 21 * i for i, c in enumerate(gram[::-1])) for gram in expected}
+    assert keys <= {row["head"] << 63 | row["tail"] for row in rows}
+
+
 def test_plain_words_and_mere_punctuation_are_left_alone(model):
     plain = prose(1, 2000)
     texts = pa.array([plain, "The$$$ of*** AND!! to, 1999 | in."])
