@@ -5,6 +5,7 @@ weighs whether it offends or met the toxic documents by chance. A passage gather
 its words, and a text is as toxic as its worst passage, so length neither hides nor feigns abuse.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,7 @@ from acctlens.llm.deobfuscation import (
     restore_blocks,
     with_read,
 )
-from acctlens.llm.ragged import Ragged, offsets_of
+from acctlens.llm.ragged import Ragged, offsets_of, ranges
 from acctlens.llm.sampling import collect_texts, draw_evenly
 from acctlens.llm.words import extend_hash
 from acctlens.llm.workers import computed, valid_text
@@ -30,6 +31,19 @@ from acctlens.plans.skew import lookup_join
 
 _SCHEMA = "score double"
 _SHORTEST_STEM, _LONGEST_STEM = 4, 12
+# Where the scripts that put no spaces between words begin and end. Their words have few letters.
+_UNSPACED_SCRIPTS = (
+    *(0x0E00, 0x10A0),  # Thai, Lao, Tibetan and Myanmar
+    *(0x1780, 0x1800),  # Khmer
+    *(0x1950, 0x1B80),  # Tai scripts, Buginese and Balinese
+    *(0x3000, 0xA4D0),  # Kana, Han and Yi
+    *(0xA980, 0xAAE0),  # Javanese to Tai Viet
+    *(0xF900, 0xFB00),  # Variants of Han
+    *(0x20000, 0x40000),  # Rare Han
+)
+_LONGEST_UNSPACED_STEM = 4
+# In a run of several words, a passage counts this many letters as one.
+_LETTERS_PER_WORD, _UNSPACED_LETTERS_PER_WORD = 6, 2
 # The odds that an unknown stem offends, and how much likelier toxic texts then hold it.
 _PRIOR_ODDS, _OFFENSIVE_LIFT = 1e-3, 100
 # How much likelier toxic texts must hold a stem for one use of it to make even odds.
@@ -40,19 +54,49 @@ _PASSAGE_WORDS = 300
 _EVEN_EVIDENCE = 1.2
 
 
-def _stems(words: Ragged) -> Ragged:
-    """The hashes of each word's beginnings. One that takes in the boundary is the whole word."""
-    lengths = words.lengths
-    offsets = offsets_of(np.maximum(np.minimum(lengths, _LONGEST_STEM) - _SHORTEST_STEM + 1, 0))
-    stems = np.empty(offsets[-1], np.uint64)
-    rows, hashes = np.arange(len(words)), np.zeros(len(words), np.uint64)
+def _is_unspaced(points: np.ndarray) -> np.ndarray:
+    return np.searchsorted(_UNSPACED_SCRIPTS, points, "right") % 2 == 1
+
+
+def _starts(runs: Ragged) -> Ragged:
+    """Where a word may start in each run of letters: anywhere, if the run may hold several."""
+    letters = runs.lengths - 1
+    several = (letters > _LONGEST_STEM) | runs.reduce(np.logical_or, _is_unspaced(runs.values))
+    counts = np.where(several, letters, 1)
+    return Ragged(ranges(runs.offsets[:-1], counts), offsets_of(counts))
+
+
+def _stems(runs: Ragged, starts: Ragged) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per length: which of the ``starts`` have such a stem, and its hash.
+
+    A stem that takes in the boundary ends a word. So a whole word is a stem, however short.
+    """
+    places, owners = starts.values, starts.owners
+    room, whole = runs.offsets[owners + 1] - places, runs.lengths[owners]
+    unspaced = _is_unspaced(runs.values[places])
+    shortest = np.where(unspaced, 1, np.minimum(whole, _SHORTEST_STEM))
+    longest = np.minimum(room, np.where(unspaced, _LONGEST_UNSPACED_STEM, _LONGEST_STEM))
+    rows, hashes = np.arange(len(places)), np.zeros(len(places), np.uint64)
     for length in range(1, _LONGEST_STEM + 1):
-        long_enough = lengths[rows] >= length
+        long_enough = longest[rows] >= length
         rows = rows[long_enough]
-        hashes = extend_hash(hashes[long_enough], words.values[words.offsets[rows] + length - 1])
-        if length >= _SHORTEST_STEM:
-            stems[offsets[rows] + length - _SHORTEST_STEM] = hashes
-    return Ragged(stems, offsets)
+        hashes = extend_hash(hashes[long_enough], runs.values[places[rows] + length - 1])
+        is_stem = shortest[rows] <= length
+        yield length, rows[is_stem], hashes[is_stem]
+
+
+def _strongest_apart(places: np.ndarray, lengths: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Which of the matches, ordered by place, count if each letter serves only the strongest."""
+    ends = places + lengths
+    overlaps = places[1:] < np.maximum.accumulate(ends)[:-1]
+    kept, used = np.ones(len(places), bool), set()
+    rivals = np.flatnonzero(np.append(overlaps, False) | np.append(False, overlaps))
+    for match in rivals[np.argsort(-evidence[rivals], kind="stable")]:
+        letters = range(places[match], ends[match])
+        kept[match] = used.isdisjoint(letters)
+        if kept[match]:
+            used.update(letters)
+    return kept
 
 
 @dataclass(frozen=True)
@@ -67,16 +111,42 @@ class ToxicityModel:
         restored = restore_blocks(self.characters, texts)
         return (np.concatenate([[], *(self._score_words(*block) for block in restored)]),)
 
-    def _score_words(self, words: Ragged, places: Ragged) -> np.ndarray:
-        stems = _stems(words)
-        listed = pc.index_in(pa.array(stems.values), pa.array(self.lexicon)).fill_null(-1)
-        evidence = stems.reduce(np.maximum, np.append(self.evidence, 0)[listed.to_numpy()])
-
-        hits = np.flatnonzero((evidence > 0)[places.values])
-        owners = np.searchsorted(places.offsets, hits, "right") - 1
-        passage_ends = np.minimum(hits + _PASSAGE_WORDS, places.offsets[owners + 1])
+    def _matches(self, runs: Ragged, starts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ``starts`` begin an offensive word, and the evidence of each."""
+        evidence, lengths = np.zeros(len(starts.values)), np.zeros(len(starts.values), np.int8)
+        lexicon, weights = pa.array(self.lexicon), np.append(self.evidence, 0)
+        for length, rows, hashes in _stems(runs, starts):
+            found = weights[pc.index_in(pa.array(hashes), lexicon).fill_null(-1).to_numpy()]
+            stronger = found > evidence[rows]
+            evidence[rows[stronger]], lengths[rows[stronger]] = found[stronger], length
+        rows = np.flatnonzero(evidence)
+        # Within a run, letters also form stems by chance. A match there is taken for a word only as
+        # far as it is likely to offend, lest many faint ones add up.
+        inner = rows[starts.values[rows] > runs.offsets[starts.owners[rows]]]
+        evidence[inner] *= -np.expm1(-evidence[inner])
+        rows = rows[_strongest_apart(starts.values[rows], lengths[rows], evidence[rows])]
+        return rows, evidence[rows]
+
+    def _score_words(self, runs: Ragged, places: Ragged) -> np.ndarray:
+        starts = _starts(runs)
+        rows, evidence = self._matches(runs, starts)
+        per_run = Ragged(np.arange(len(rows)), np.searchsorted(rows, starts.offsets))
+        offending = np.flatnonzero(per_run.lengths[places.values])
+        matches = per_run.take(places.values[offending])
+        uses = offending[matches.owners]
+
+        # Passages are measured in letters, of which a word on its own takes the usual number.
+        unspaced = _is_unspaced(runs.values[starts.values])
+        steps = offsets_of(np.where(unspaced, _LETTERS_PER_WORD // _UNSPACED_LETTERS_PER_WORD, 1))
+        widths = np.maximum(np.diff(steps[starts.offsets]), _LETTERS_PER_WORD)
+        positions = offsets_of(widths[places.values])
+        within = steps[rows] - steps[starts.offsets[per_run.owners]]
+        hits = positions[uses] + within[matches.values]
+        owners = np.searchsorted(places.offsets, uses, "right") - 1
+        text_ends = positions[places.offsets[owners + 1]]
+        passage_ends = np.minimum(hits + _PASSAGE_WORDS * _LETTERS_PER_WORD, text_ends)
         # Whole millionths add up exactly, so a score does not depend on the texts beside it.
-        so_far = offsets_of(np.rint(1e6 * evidence[places.values[hits]]).astype(np.int64))
+        so_far = offsets_of(np.rint(1e6 * evidence[matches.values]).astype(np.int64))
         worst = np.zeros(len(places), np.int64)
         np.maximum.at(worst, owners, so_far[np.searchsorted(hits, passage_ends)] - so_far[:-1])
         return worst / (worst + 1e6 * _EVEN_EVIDENCE)
@@ -93,8 +163,12 @@ def _stems_held(
 ) -> tuple[np.ndarray, list]:
     """All distinct stems of the restored texts, and which of them each text holds."""
     held = []
-    for words, places in restore_blocks(characters, texts):
-        stems = _stems(words).to_lists()
+    for runs, places in restore_blocks(characters, texts):
+        starts = _starts(runs)
+        _, rows, hashes = zip(*_stems(runs, starts))
+        owners = starts.owners[np.concatenate(rows)]
+        offsets = offsets_of(np.bincount(owners, minlength=len(runs)))
+        stems = Ragged(np.concatenate(hashes)[owners.argsort(kind="stable")], offsets).to_lists()
         held += [stems.take(own).flatten().unique() for own in places]
     distinct = pa.chunked_array(held, pa.uint64()).dictionary_encode().combine_chunks()
     places = Ragged(distinct.indices.to_numpy(), offsets_of(np.fromiter(map(len, held), np.int64)))

@@ -147,6 +147,28 @@ def test_disguised_abuse_is_caught_wherever_it_stands(model):
     assert harmless < 0.5 and abusive > 0.7
 
 
+def test_glued_abuse_is_caught_at_any_place_in_a_run(model):
+    filler = prose(1, 300).replace(" ", "")
+    glued = ["youstupididiot", f"{filler}stupididiot{filler}", f"{filler}worthlessmoron"]
+    assert min(_scores(model, glued)) > 0.7
+    assert max(_scores(model, [filler, "closer", LONG_TEXT.replace(" ", "")])) < 0.5
+
+
+@pytest.mark.parametrize("insult", ["笨蛋", " zq "])
+def test_short_insults_are_learnt_and_found_in_text_without_spaces(spark, insult):
+    # Made-up clauses of random ideographs.
+    def clause(seed, length=40):
+        return "".join(map(chr, np.random.default_rng(seed).integers(0x4E00, 0x4F00, length)))
+
+    rows = [(key, clause(key) + insult * (key % 2) + clause(key + 500)) for key in range(200)]
+    labels = small_table(spark, [(key, key % 2) for key, _ in rows], "doc_id bigint, toxic int")
+    fitted = fit_toxicity_model(docs_of(spark, rows), labels)
+    long = clause(1000, 5000)
+    texts = [long, long + insult + long, insult.join([long] * 3), long + insult * 2 + long]
+    harmless, once, far_apart, together = _scores(fitted, texts)
+    assert harmless < 0.5 and 0.7 < once == far_apart < together
+
+
 def test_abuse_is_restored_at_any_place_in_an_unbroken_span(model):
     spans = [f"{'.' * shift}$tup1d,,1d10t,,{'the,,' * 100}" for shift in range(230, 270)]
     [restored] = model.characters.restored_texts(pa.array(spans))
