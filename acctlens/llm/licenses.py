@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical wording.
 
 Wordings are made canonical after the SPDX matching guidelines: case, punctuation, list markers,
-copyright lines, equivalent spellings and the holder's name in a disclaimer play no part. Any other
-change makes a different licence.
+copyright notices, equivalent spellings and the holder's name in a disclaimer play no part. Any
+other change makes a different licence.
 """
 
 from collections.abc import Iterable
@@ -25,15 +25,28 @@ from acctlens.plans.skew import lookup_join
 _SCOPES = ("text", "paragraph", "line")
 
 # "Copyright" also starts wrapped lines of licence texts, but then no sign, year or blank follows.
-_COPYRIGHT_LINE = r"(copyright\W*?(\(c\)|©|\d|[<\[{])|©|\(c\)\s*\d{4}).*"
+_COPYRIGHT_SIGN = r"(copyright\W*?(\(c\)|©|\d|[<\[{])|©|\(c\)\s*\d{4})"
+# The words with which terms begin, even where no stop parts them from the holder's name.
+_TERMS = (
+    r"\b(all rights reserved|spdx-license-identifier|permission (is|to)|redistribution and"
+    r"|(not\s+)?(licen[sc]ed|released|distributed) under|everyone is permitted"
+    r"|this (work|project|software|program|source code form) is)\b"
+)
+# The stop after an initial or a title ends no notice, nor does one that more of the name follows.
+_INITIAL = r"[^\p{L}\p{N}](\p{L}|dr|mrs?|ms|prof|st)"
+_MORE_OF_NAME = (
+    r"(and|et al|inc|ltd|llc|co|corp|gmbh|kg|jr|sr)\b|&|\S*?(@|://|www\.)|\([^()]*\)\W*$"
+)
+_NOTICE_END = rf"((?<!{_INITIAL})\.|[;!?])\s++(?!{_MORE_OF_NAME})|(?={_TERMS})|$"
+_COPYRIGHT = rf"{_COPYRIGHT_SIGN}\P{{L}}*+.*?({_NOTICE_END})"
 _ORDINAL = r"(\d{1,2}|[a-z]|[ivx]{2,4})"
-_LINE_START = rf"^[^\p{{L}}\p{{N}}©]*?({_COPYRIGHT_LINE}|{_ORDINAL}[.)]\s)"
+_LINE_START = rf"^[^\p{{L}}\p{{N}}©]*?(({_COPYRIGHT})++|{_ORDINAL}[.)]\s)"
 # Markers in brackets go wherever they stand, since wrapping may move any to the start of a line.
 _IGNORED = rf"{_LINE_START}|\({_ORDINAL}\)(?!\S)"
 # Wrapping may also part a reference from its number, which then only looks like a list marker.
 _WRAPPED_REFERENCE = r"(sections?|version)\h*\R[^\p{L}\p{N}\v]*(?=\d)"
 _WORD = r"[\p{L}\p{N}]+|&"
-_RESERVATION = "all rights reserved"
+_RESERVATION, _RESERVED = "all rights reserved", "LicenseRef-All-Rights-Reserved"
 _HOLDER = ".{1,80}?"
 
 
@@ -108,7 +121,8 @@ def scan_licenses(
     ``digest`` is that of the entire canonical text. It is looked up among the ``known`` ones (see
     ``digest_licenses``), and so are the digests of every entire paragraph and line, which finds the
     notices inside other texts. ``licenses`` lists all that match. ``license`` is the one with the
-    widest ``scope``, the first by name if there are several, and null if there is none.
+    widest ``scope``, the first by name if there are several, and null if there is none. A mere
+    reservation of all rights, which many copyright notices end with, yields to any other licence.
 
     Null and empty texts match nothing. Rows that agree in id and digest are reported once, and a
     null id is an id like any other. Other columns are ignored, and no rows give none.
@@ -125,7 +139,8 @@ def scan_licenses(
     sought = units.withColumn("sought", F.coalesce(_digest(F.col("wording")), "digest"))
     matches = lookup_join(sought.drop("wording"), digests, ["sought"], "left", costly=True)
 
-    widest = F.min(F.when(F.col("license").isNotNull(), F.struct("scope", "license")))
+    rank = F.struct((F.col("license") == _RESERVED).alias("yields"), "scope", "license")
+    widest = F.min(F.when(F.col("license").isNotNull(), rank))
     return (
         matches.where("scope = 0 OR license IS NOT NULL")
         .groupBy("doc_id", "digest")

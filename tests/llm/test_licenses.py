@@ -45,6 +45,38 @@ def test_layout_copyright_lines_and_spellings_play_no_part(spark):
     assert one[1:] == other[1:] and one.license == "BSD-3-Clause"
 
 
+NOTICES = [
+    "Copyright 2024 Acme.",
+    "Copyright (c) 2024 Ann Author",
+    "© 2019-2024. Acme Co., Ltd. All rights reserved.",
+    "Copyright (C) 2024 Dr. J.R. Author Jr. <ann@example.org>",
+    "# Copyright 2024 Example.com, Inc. and contributors;",
+    "Copyright 2023 Acme Inc. Copyright 2024 Ann Q. Author.",
+]
+
+
+def test_terms_on_the_line_of_a_copyright_notice_are_read(spark):
+    terms = ["Licensed under the MIT License.", " ".join(MIT.split()), f"\n{MIT}"]
+    found = _scan(spark, [f"{notice} {each}" for notice in ["", *NOTICES] for each in terms])
+    expected = [(row.digest, "MIT", "text", ["MIT"]) for row in found[:3] * (len(NOTICES) + 1)]
+    # There the reservation is all that remains of its line.
+    expected[11][3].insert(0, "LicenseRef-All-Rights-Reserved")
+    assert [row[1:] for row in found] == expected
+
+
+def test_a_reservation_after_a_copyright_notice_yields_to_a_licence(spark):
+    notice = "Copyright 2024 Acme. All rights reserved."
+    found = _scan(spark, [notice, f"{notice}\n\nLicensed under the MIT License.\nprint()"])
+    assert [row.license for row in found] == ["LicenseRef-All-Rights-Reserved", "MIT"]
+
+
+def test_only_the_copyright_notice_is_left_out_of_the_digest(spark):
+    texts = ["No resale.", "Copyright 2024 Acme Inc. No resale.", "© 2024 Ann. " * 9000]
+    bare, noticed, many, restricted = _scan(spark, [*texts, f"{texts[1]}\n{MIT.strip()}"])
+    assert bare.digest == noticed.digest and many.digest == sha256().hexdigest()
+    assert restricted.scope != "text"
+
+
 @pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence texts")
 def test_the_listed_digests_are_those_of_the_published_texts(spark):
     texts, expected = [], []
