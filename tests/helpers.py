@@ -73,6 +73,15 @@ def lose_all_executors(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+def bytes_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many bytes an action shuffles, and how many it writes to files."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counters = (metrics.METRIC_SHUFFLE_BYTES_WRITTEN(), metrics.METRIC_OUTPUT_BYTES_WRITTEN())
+    before = [counter.getCount() for counter in counters]
+    action()
+    return tuple(counter.getCount() - start for counter, start in zip(counters, before))
+
+
 def run_ahead(request, names: Iterable[str], run: Callable[[str], object]) -> dict[str, Future]:
     """Run, side by side, the queries that the module's selected tests are named after.
 

@@ -17,7 +17,7 @@ from acctlens.learning.params import AUC, LOG_LOSS, METRICS, BoostingParams
 from acctlens.learning.training import Trainer
 from acctlens.plans.scratch import small_table
 from acctlens.sources.specs import FeatureSpec
-from tests.helpers import by_key
+from tests.helpers import by_key, bytes_moved
 
 SPEC = FeatureSpec(numeric=("signal", "noise", "constant"), categorical=("channel",))
 TINY = BoostingParams(max_rounds=3, num_leaves=8, min_child_samples=10, feature_share=1)
@@ -127,6 +127,17 @@ def test_progress_is_reported_during_the_fit_and_no_tree_is_grown_twice(trainer,
     assert curve.values == sorted(curve.values, reverse=True)
 
 
+def test_later_rounds_shuffle_nothing_and_their_losses_are_those_of_the_model(spark, trainer):
+    rows, valid = trainer._train.selectExpr("*", "1D AS weight"), trainer._valid
+    with Run(rows, TINY, 1, valid) as run:
+        run.extend_to(7)
+        assert len(run.log_losses()) == 7
+        assert bytes_moved(spark, lambda: run.extend_to(12)) == (0, 0)
+        expected = [loss / 2 for loss in run.stretch(0).evaluateEachIteration(valid)]
+        assert run.log_losses() == pytest.approx(expected, rel=1e-9)
+        assert expected == sorted(set(expected), reverse=True)
+
+
 def test_positives_can_be_weighted(spark, trainer, train, valid, model, tmp_path):
     positives = train.where("label = 1").count()
     for setting, weight in [("auto", (1500 - positives) / positives), (9, 9.0)]:
