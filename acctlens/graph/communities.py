@@ -7,55 +7,132 @@ into one community, as it would under plain label propagation.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.functions.expressions import exprs
 from acctlens.graph.components import connected_components
-from acctlens.graph.edges import Adjacency, mutual_edges
-from acctlens.graph.hierarchy import Hierarchy, renamed_ends, with_parents
+from acctlens.graph.edges import Adjacency
+from acctlens.graph.hierarchy import Hierarchy, with_parents
+from acctlens.graph.numbering import Numbering
 from acctlens.operators.cohorts import label_accounts
-from acctlens.operators.ledger import active_accounts
 from acctlens.plans.ordering import with_place
 from acctlens.plans.scratch import materialize, materialize_measured
+from acctlens.plans.shipping import ship_package
 from acctlens.plans.skew import Salting
 
 # The percentage of nodes that may move in one sweep. If all moved at once, neighbours would swap.
 _MOVING_PERCENT = 60
 # Simultaneous moves can undo each other, so a single poor sweep does not yet mean the end.
 _POOR_SWEEPS = 2
+# A task holds its offers in memory, at about 150 bytes each.
+_FEWEST_OFFERS_PER_TASK, _MOST_OFFERS_PER_TASK = 100_000, 1_000_000
+_CHOICE = """node long, strength long, gain double, is_own boolean, community long,
+    former long, held double"""
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """A task's offers in one batch, if any. Should a hub bring too many, they are summed early."""
+    held, rows, limit = [], 0, 2 * _MOST_OFFERS_PER_TASK
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (rows := rows + len(batch)) > limit:
+            keys = [name for name in batch.schema.names if name != "weight"]
+            summed = pa.Table.from_batches(held).group_by(keys).aggregate([("weight", "sum")])
+            summed = summed.rename_columns({"weight_sum": "weight"}).select(batch.schema.names)
+            held, rows = summed.cast(batch.schema).to_batches(), len(summed)
+            limit = max(limit, 2 * rows)
+    return pa.Table.from_batches(held).combine_chunks().to_batches() if held else []
+
+
+def _best_offers(total_weight: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each node's offers by community, and keep the greatest ``(gain, is_own, community)``.
+
+    A node comes with one row of no weight, which has its ``strength`` and its own community.
+    """
+    if not (gathered := _gathered(batches)):
+        return
+    [offers] = gathered
+    nodes, communities = (offers[name].dictionary_encode() for name in ("node", "community"))
+    slot = nodes.indices.to_numpy().astype(np.int64)
+    community, volume, weight, strength, is_drawn = (
+        offers[name].to_numpy(zero_copy_only=False)
+        for name in ("community", "volume", "weight", "strength", "is_drawn")
+    )
+    own = np.flatnonzero(strength >= 0)
+    own = own[slot[own].argsort()]
+    strength, former = strength[own], community[own]
+
+    pair = slot * len(communities.dictionary) + communities.indices.to_numpy()
+    order = pair.argsort()
+    starts = _starts(pair[order])
+    weight, first = np.add.reduceat(weight[order], starts), order[starts]
+    slot, community, volume = slot[first], community[first], volume[first]
+
+    is_own, starts = community == former[slot], _starts(slot)
+    gain = weight - (strength / total_weight)[slot] * (volume - is_own * strength[slot])
+    held = gain[is_own]
+    best = np.where(is_drawn[own], np.maximum.reduceat(gain, starts), held)
+    winner = np.maximum.reduceat(np.where(gain == best[slot], community, community.min()), starts)
+    stays = best == held
+    yield pa.record_batch(
+        {
+            "node": nodes.dictionary,
+            "strength": strength,
+            "gain": best,
+            "is_own": stays,
+            "community": np.where(stays, former, winner),
+            "former": former,
+            "held": held / total_weight,
+        }
+    )
 
 
 def _sweep(
-    graph: Adjacency, members: DataFrame, node_count: int, total_weight: int, turn: int
+    graph: Adjacency,
+    members: DataFrame,
+    hubs: Salting,
+    node_count: int,
+    total_weight: int,
+    turn: int,
 ) -> DataFrame:
     """Let the nodes that are drawn for this ``turn`` pick their best community.
 
     Each keeps its ``former`` one, and what it ``held`` there of the modularity before the sweep.
+    Offers are shuffled once. Those to ``hubs`` are dealt over several tasks by community.
     """
     volumes = members.groupBy("community").agg(F.expr("sum(strength) AS volume"))
     placed = Salting.of(members, ["community"], at_most=node_count).join(members, volumes)
     offers = graph.follow(placed.selectExpr("node AS src", "community", "volume")).selectExpr(
-        "dst AS node", "strength", "community", "volume", "weight", "false AS is_own"
+        "dst AS node", "-1L AS strength", "community", "volume", "weight"
     )
-    others = "volume - IF(is_own, strength, 0)"
-    return (
-        offers.unionByName(placed.selectExpr("*", "0L AS weight", "true AS is_own"))
-        .groupBy("node", "strength", "community", "volume")
-        .agg(*exprs("sum(weight) AS weight", "bool_or(is_own) AS is_own"))
-        .where(f"is_own OR pmod(xxhash64({turn}, node), 100) < {_MOVING_PERCENT}")
-        .selectExpr("*", f"weight - strength / {total_weight} * ({others}) AS gain")
-        .groupBy("node", "strength")
-        .agg(
-            *exprs(
-                "max(struct(gain, is_own, community)).community AS community",
-                "max(community) FILTER (WHERE is_own) AS former",
-                f"max(gain) FILTER (WHERE is_own) / {total_weight} AS held",
-            )
-        )
+    own = hubs.replicate(placed.selectExpr("*", "0L AS weight"))
+    rows, cores = graph.size + node_count, members.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(rows / _FEWEST_OFFERS_PER_TASK, cores), rows / _MOST_OFFERS_PER_TASK)
+    chosen = (
+        hubs.spread(offers, by="community")
+        .unionByName(own)
+        .repartition(ceil(tasks), *hubs.join_keys)
+        .selectExpr("*", f"pmod(xxhash64({turn}, node), 100) < {_MOVING_PERCENT} AS is_drawn")
+        .mapInArrow(partial(_best_offers, total_weight), _CHOICE)
     )
+    if not hubs.is_needed:
+        return chosen.drop("gain", "is_own")
+    # A task that lacks the offers of a hub's own community can only underrate that one.
+    chosen = materialize(hubs.mark(chosen, "is_hub"))
+    best = exprs("max(struct(gain, is_own, community)).community AS community", "max(held) AS held")
+    of_hubs = chosen.where("is_hub").groupBy("node", "strength", "former").agg(*best)
+    return chosen.where("NOT is_hub").select(of_hubs.columns).union(of_hubs)
 
 
 def _move_nodes(
@@ -66,14 +143,13 @@ def _move_nodes(
     members, node_count, total_weight = materialize_measured(
         alone.agg(F.expr("sum(weight) AS strength")), "count(*)", "sum(strength)"
     )
-    strengths = members.selectExpr("node AS dst", "strength")
-    between = Salting.of(edges, ["dst"], at_most=size).join(edges.where("src != dst"), strengths)
+    hubs = Salting.of(edges, ["dst"], at_most=min(size, node_count)).on("node")
     # The first sweep measures the starting point, which gains nothing.
     best, highest, poor = members.select("node", "community"), 0.0, -1
-    with Adjacency(between) as graph:
+    with Adjacency(edges.where("src != dst")) as graph:
         while graph.size and poor < _POOR_SWEEPS:
             swept, gain = materialize_measured(
-                _sweep(graph, members, node_count, total_weight, next(turns)), "sum(held)"
+                _sweep(graph, members, hubs, node_count, total_weight, next(turns)), "sum(held)"
             )
             members = swept.drop("former", "held")
             poor = 0 if gain >= highest + tolerance else poor + 1
@@ -92,8 +168,9 @@ def find_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """``(node, community)`` from symmetric ``(src, dst, weight)``; a node left alone gets no row.
 
     Sweeps and levels go on until they raise modularity by less than ``tolerance``. Every community
-    is connected by its own edges.
+    is connected by its own edges. All three columns are of type long.
     """
+    ship_package(edges.sparkSession)
     graph = level, size = materialize_measured(edges, "count(*)")
     hierarchy, turns = Hierarchy(), count()
     while True:
@@ -113,10 +190,8 @@ def account_communities(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     and an account that deals with nobody is a community of its own. Accounts are numbered first, so
     that the search shuffles no ids.
     """
-    labelled = materialize(label_accounts(active_accounts(transfers), alerts))
-    accounts = materialize(with_place(labelled, ["acct"], "node"))
-    edges = materialize_measured(mutual_edges(transfers.where("from_acct != to_acct")), "count(*)")
-    numbered = renamed_ends(*edges, accounts.selectExpr("acct AS node", "node AS parent"))
+    numbering = Numbering(transfers)
+    accounts, numbered = label_accounts(numbering.accounts, alerts), numbering.mutual_edges()
     members, size = materialize_measured(
         accounts.join(find_communities(numbered), "node", "left").selectExpr(
             "acct", "label", "coalesce(community, -node) AS community"

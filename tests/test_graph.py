@@ -4,22 +4,25 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
 from acctlens import filesystem
-from acctlens.graph import queries
+from acctlens.graph import communities, queries
 from acctlens.graph.communities import account_communities
 from acctlens.graph.components import connected_components
 from acctlens.graph.diffusion import propagate_risk
 from acctlens.graph.edges import Adjacency
 from acctlens.graph.neighbourhoods import alert_lookalikes
 from acctlens.graph.reach import hops_to_alert, trace_funds
+from acctlens.plans.scratch import small_table
 from acctlens.sources.tables import Tables
 from tests.helpers import (
     accounts_of,
     assert_rows,
     by_key,
     defined_rows,
+    plan_of,
     run_definition,
     transfer,
     transfers_of,
@@ -150,6 +153,31 @@ def test_planted_communities_are_found_in_spite_of_a_hub(spark):
     assert (found["c5"].community_rank, found["f5"].community_rank) == (1, 2)
 
 
+def test_a_sweep_picks_communities_without_sorting_the_offers(spark, monkeypatch):
+    plans, store = [], communities.materialize_measured
+
+    def record(rows, *aggregates):
+        plans.append(plan_of(rows))
+        return store(rows, *aggregates)
+
+    monkeypatch.setattr(communities, "materialize_measured", record)
+    links = [(1, 2, 1), (2, 1, 1), (3, 4, 1), (4, 3, 1)]
+    edges = small_table(spark, links, "src long, dst long, weight long")
+    communities._move_nodes(edges, len(links), iter(range(100)), 1e-3)
+    assert len(plans) > 3 and not any("SortAggregate" in plan for plan in plans)
+
+
+def test_the_offers_to_a_hub_are_summed_before_they_fill_a_task(monkeypatch):
+    monkeypatch.setattr(communities, "_MOST_OFFERS_PER_TASK", 3)
+    names = ("node", "strength", "community", "volume", "weight", "is_drawn")
+    rows = [(1, 100, 1, 100, 0, True), *[(1, -1, 2, 60, 1, True)] * 60]
+    rows += [(1, -1, 3, 40, 1, True)] * 40
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, row))]) for row in rows]
+    assert len(communities._gathered(batches)[0]) <= 6
+    [[choice]] = (batch.to_pylist() for batch in communities._best_offers(200, batches))
+    assert (choice["community"], choice["gain"], choice["former"], choice["held"]) == (2, 30, 1, 0)
+
+
 def test_communities_are_connected_dense_and_ranked(
     spark, tables_dir, sample_dir, accounts, alerted
 ):
