@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.functions.expressions import exprs
-from acctlens.graph.edges import directed_edges, mutual_edges
+from acctlens.graph.edges import directed_edges
+from acctlens.graph.numbering import Numbering
 from acctlens.operators.cohorts import label_accounts
 from acctlens.plans.scratch import materialize
 from acctlens.plans.skew import AccountSet, Salting, lookup_join
@@ -58,9 +59,14 @@ def alert_lookalikes(transfers: DataFrame, alerts: DataFrame, fan_out: int = 16)
     Similarity is Jaccard's, the two must share at least two, and ties go to the smallest id. Pairs
     are formed only through counterparties of up to ``fan_out`` alerted accounts, so an edge makes
     no more pairs than that. The others are hubs, which each account carries as a set. The result
-    is exact whatever ``fan_out`` is.
+    is exact whatever ``fan_out`` is. Pairs and sets hold the numbers of accounts, not their ids.
     """
-    links = mutual_edges(transfers.where("from_acct != to_acct"))
+    numbering = Numbering(transfers)
+    found = _lookalikes(numbering.mutual_edges(), numbering.numbers_of(alerts), fan_out)
+    return numbering.named(found, "alerted_acct")
+
+
+def _lookalikes(links: DataFrame, alerts: DataFrame, fan_out: int) -> DataFrame:
     edges = materialize(links.selectExpr("src AS acct", "dst AS partner"))
     of_alerted = materialize(AccountSet.of(alerts).own_rows(edges))
     hubs = materialize(of_alerted.groupBy("partner").count().where(f"count > {fan_out}"))

@@ -6,6 +6,7 @@ from acctlens import settings
 from acctlens.features.accounts import account_features
 from acctlens.features.aggregation import spells_out_partners
 from acctlens.features.store import IncrementalFeatures
+from acctlens.graph.neighbourhoods import alert_lookalikes
 from acctlens.sources.batches import BatchTable
 from tests.helpers import assert_rows, bytes_moved, rates_of, transfer, transfers_of
 
@@ -38,6 +39,10 @@ def _ids_per_transfer(spark, action):
     return [size / (_TRANSFERS * _ID_BYTES) for size in bytes_moved(spark, action)]
 
 
+def _with_alerts(transfers):
+    return transfers, transfers.where("txn_date = 1").selectExpr("from_acct AS acct")
+
+
 def test_merges_do_not_move_the_ids_of_partners(spark, transfers, tmp_path):
     store = IncrementalFeatures(spark, str(tmp_path), rates_of(spark))
 
@@ -73,3 +78,8 @@ def test_a_history_that_spells_out_partners_is_continued(spark, tmp_path):
     BatchTable(spark, store.history.path).write(0, outdated)
     store.apply(1, rows)
     assert_rows(store.read().drop("last_load_day"), account_features(rows.union(rows), rates))
+
+
+def test_lookalikes_are_paired_without_their_ids(spark, transfers):
+    moved = _ids_per_transfer(spark, lambda: alert_lookalikes(*_with_alerts(transfers)).collect())
+    assert sum(moved) < 2
