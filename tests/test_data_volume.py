@@ -83,3 +83,10 @@ def test_a_history_that_spells_out_partners_is_continued(spark, tmp_path):
 def test_lookalikes_are_paired_without_their_ids(spark, transfers):
     moved = _ids_per_transfer(spark, lambda: alert_lookalikes(*_with_alerts(transfers)).collect())
     assert sum(moved) < 2
+
+
+def test_a_first_load_shuffles_nothing_but_its_legs(spark, transfers, tmp_path):
+    store = IncrementalFeatures(spark, str(tmp_path), rates_of(spark))
+    legs, _ = bytes_moved(spark, lambda: account_features(transfers, store.rates).collect())
+    shuffled, _ = bytes_moved(spark, lambda: store.apply(0, transfers))
+    assert shuffled < 1.05 * legs
