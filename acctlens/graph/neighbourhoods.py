@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.functions.expressions import exprs
+from acctlens.functions.ids import short_key
 from acctlens.graph.edges import directed_edges
 from acctlens.graph.numbering import Numbering
 from acctlens.operators.cohorts import label_accounts
+from acctlens.operators.ledger import active_accounts
 from acctlens.plans.scratch import materialize
 from acctlens.plans.skew import AccountSet, Salting, lookup_join
 from acctlens.schemas import NUMERIC_FEATURES
@@ -16,17 +18,44 @@ _SHARED_HUBS = "bigint(size(array_intersect(hubs, alerted_hubs)))"
 
 
 def counterparty_profiles(transfers: DataFrame, features: DataFrame) -> DataFrame:
-    """The mean numeric features of those who pay each account, and of those whom it pays."""
-    sides = directed_edges(transfers).selectExpr(
-        "stack(2, dst, 'senders', src, src, 'receivers', dst) AS (acct, side, partner)"
+    """The mean numeric features of those who pay each account, and of those whom it pays.
+
+    Edges hold short keys in place of ids. A task holds a partner or two of an ordinary account, so
+    averaging before the shuffle would only widen the rows. A hub's partners are summed in parts.
+    """
+    ends = (f"{short_key(end)} AS {end}" for end in ("from_acct", "to_acct"))
+    sides = materialize(directed_edges(transfers.selectExpr(*ends)).drop("weight")).selectExpr(
+        "stack(2, dst, 'senders', src, src, 'receivers', dst) AS (key, side, partner)"
     )
-    theirs = features.selectExpr("acct AS partner", *NUMERIC_FEATURES)
-    means = (f"avg({name}) AS mean_{name}" for name in NUMERIC_FEATURES)
-    return (
-        lookup_join(materialize(sides), theirs, ["partner"], costly=True)
-        .groupBy("acct", "side")
-        .agg(*exprs("count(*) AS partner_count", *means))
+    theirs = materialize(
+        features.selectExpr("acct", f"{short_key('acct')} AS partner", *NUMERIC_FEATURES)
+    )
+    # Every edge is there both ways, so the same keys are hot at either end.
+    salting = Salting.of(sides, ["key"])
+    values = salting.on("partner").join(sides, theirs.drop("acct")).drop("partner")
+    sums = {"partner_count": "count(*)"}
+    for name in NUMERIC_FEATURES:
+        sums |= {f"{name}_sum": f"sum(double({name}))", f"{name}_known": f"count({name})"}
+    totals = (
+        salting.spread(values)
+        .repartition(*salting.join_keys)
+        .groupBy(*salting.join_keys, "side")
+        .agg(*exprs(*(f"{sql} AS {name}" for name, sql in sums.items())))
+        .join(salting.replicate(_ids_by_key(transfers, sides, theirs)), salting.join_keys)
     )
+    if salting.is_needed:
+        merged = exprs(*(f"sum({name}) AS {name}" for name in sums))
+        totals = totals.groupBy("acct", "side").agg(*merged)
+    means = (f"try_divide({name}_sum, {name}_known) AS mean_{name}" for name in NUMERIC_FEATURES)
+    return totals.selectExpr("acct", "side", "partner_count", *means)
+
+
+def _ids_by_key(transfers: DataFrame, sides: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Ids come from the features, unless these leave out an account."""
+    described = theirs.selectExpr("acct", "partner AS key")
+    is_whole = sides.select("key").distinct().join(described, "key", "left_anti").isEmpty()
+    accounts = described.select("acct").distinct() if is_whole else active_accounts(transfers)
+    return accounts.selectExpr("acct", f"{short_key('acct')} AS key")
 
 
 def _sharing_only_hubs(unalerted: DataFrame, alerted: DataFrame) -> DataFrame:

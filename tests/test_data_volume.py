@@ -6,7 +6,8 @@ from acctlens import settings
 from acctlens.features.accounts import account_features
 from acctlens.features.aggregation import spells_out_partners
 from acctlens.features.store import IncrementalFeatures
-from acctlens.graph.neighbourhoods import alert_lookalikes
+from acctlens.graph.neighbourhoods import alert_lookalikes, counterparty_profiles
+from acctlens.schemas import NUMERIC_FEATURES
 from acctlens.sources.batches import BatchTable
 from tests.helpers import assert_rows, bytes_moved, rates_of, transfer, transfers_of
 
@@ -90,3 +91,18 @@ def test_a_first_load_shuffles_nothing_but_its_legs(spark, transfers, tmp_path):
     legs, _ = bytes_moved(spark, lambda: account_features(transfers, store.rates).collect())
     shuffled, _ = bytes_moved(spark, lambda: store.apply(0, transfers))
     assert shuffled < 1.05 * legs
+
+
+@pytest.mark.parametrize("described", ["true", "acct < '8'"])
+def test_profiles_are_averaged_without_ids_on_the_edges(spark, transfers, described):
+    accounts = transfers.selectExpr("explode(array(from_acct, to_acct)) AS acct").distinct()
+    features = accounts.selectExpr("acct", *(f"2D AS {name}" for name in NUMERIC_FEATURES))
+    features, found = features.where(described), []
+    moved = _ids_per_transfer(
+        spark, lambda: found.extend(counterparty_profiles(transfers, features).collect())
+    )
+    assert sum(moved) < 2
+    paid = transfers.where("from_acct != to_acct").selectExpr("from_acct AS acct", "to_acct")
+    senders = [(row.acct, row.partner_count) for row in found if row.side == "senders"]
+    assert_rows(senders, paid.where(described).distinct().groupBy("to_acct").count())
+    assert {mean for row in found for mean in row[3:]} == {2}
