@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from acctlens.functions.clock import moment_of
 from acctlens.functions.expressions import exprs
 from acctlens.graph.edges import Adjacency, mutual_edges
+from acctlens.graph.numbering import Numbering
 from acctlens.operators.ledger import active_accounts
 from acctlens.plans.scratch import Succession, materialize, materialize_measured
 from acctlens.plans.skew import lookup_join
@@ -59,14 +60,15 @@ def trace_funds(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     Money leaves an account only after it arrived. Each step follows the transfers of the accounts
     whose arrival has just moved forward, until none does.
     """
-    sources = alerts.select("acct").dropna().distinct()
-    timed = (
+    numbering = Numbering(transfers)
+    sources = numbering.numbers_of(alerts)
+    timed = numbering.edges(
         transfers.where("from_acct != to_acct")
         .selectExpr(
-            "from_acct AS src", "to_acct AS acct", f"{moment_of('txn_date', 'txn_time')} AS moment"
+            "from_acct AS src", "to_acct AS dst", f"{moment_of('txn_date', 'txn_time')} AS moment"
         )
         .where("moment IS NOT NULL")
-    )
+    ).withColumnRenamed("dst", "acct")
     changes, contested, summaries = [], [], Succession()
     with Adjacency(lookup_join(timed, sources, ["acct"], "left_anti")) as graph:
         usable = graph.follow(sources.withColumnRenamed("acct", "src"))
@@ -94,6 +96,7 @@ def trace_funds(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
             frontier = changed.selectExpr("acct AS src", "arrival.moment AS since")
             usable = graph.follow(frontier).where("moment > since")
     summaries.close()
-    return _earliest(changes).selectExpr(
+    reached = _earliest(changes).selectExpr(
         "acct", "arrival.moment AS reached_second", "arrival.src AS reached_from"
     )
+    return numbering.named(reached, "reached_from")

@@ -7,6 +7,7 @@ from acctlens.features.accounts import account_features
 from acctlens.features.aggregation import spells_out_partners
 from acctlens.features.store import IncrementalFeatures
 from acctlens.graph.neighbourhoods import alert_lookalikes, counterparty_profiles
+from acctlens.graph.reach import trace_funds
 from acctlens.schemas import NUMERIC_FEATURES
 from acctlens.sources.batches import BatchTable
 from tests.helpers import assert_rows, bytes_moved, rates_of, transfer, transfers_of
@@ -106,3 +107,8 @@ def test_profiles_are_averaged_without_ids_on_the_edges(spark, transfers, descri
     senders = [(row.acct, row.partner_count) for row in found if row.side == "senders"]
     assert_rows(senders, paid.where(described).distinct().groupBy("to_acct").count())
     assert {mean for row in found for mean in row[3:]} == {2}
+
+
+def test_funds_are_traced_without_ids_on_the_edges(spark, transfers):
+    moved = _ids_per_transfer(spark, lambda: trace_funds(*_with_alerts(transfers)).collect())
+    assert sum(moved) < 2
