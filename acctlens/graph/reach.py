@@ -3,6 +3,7 @@
 A step stores only the accounts that it changes, so a lost executor costs a part of one step at
 most. Whenever the number of steps has doubled, the edges that can change nothing more are dropped.
 A long chain then costs its own edges per step, and not those of the graph that it hangs on.
+The searches run on the numbers of the accounts, and only their results are given ids.
 """
 
 from functools import reduce
@@ -13,9 +14,8 @@ from pyspark.sql import functions as F
 
 from acctlens.functions.clock import moment_of
 from acctlens.functions.expressions import exprs
-from acctlens.graph.edges import Adjacency, mutual_edges
+from acctlens.graph.edges import Adjacency
 from acctlens.graph.numbering import Numbering
-from acctlens.operators.ledger import active_accounts
 from acctlens.plans.scratch import Succession, materialize, materialize_measured
 from acctlens.plans.skew import lookup_join
 
@@ -29,8 +29,9 @@ def hops_to_alert(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
 
     A breadth-first search from all alerted accounts at once, ignoring the direction of transfers.
     """
-    layers = [alerts.selectExpr("acct", "0 AS hops", "acct AS nearest_alert").dropna().distinct()]
-    with Adjacency(mutual_edges(transfers).selectExpr("src", "dst AS acct")) as graph:
+    numbering = Numbering(transfers)
+    layers = [numbering.numbers_of(alerts).selectExpr("acct", "0 AS hops", "acct AS nearest_alert")]
+    with Adjacency(numbering.mutual_edges().selectExpr("src", "dst AS acct")) as graph:
         for step in count(1):
             # A neighbour that was reached before lies in this layer or in the one before it.
             seen = reduce(DataFrame.unionByName, layers[-2:])
@@ -47,7 +48,7 @@ def hops_to_alert(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
             if _is_time_to_prune(step):
                 settled = reduce(DataFrame.unionByName, layers[step // 2 - 1 :]).select("acct")
                 graph.narrow_to(lookup_join(graph.edges, settled, ["acct"], "left_anti"))
-    return active_accounts(transfers).join(reduce(DataFrame.unionByName, layers), "acct", "left")
+    return numbering.named(reduce(DataFrame.unionByName, layers), "nearest_alert", everyone=True)
 
 
 def _earliest(tables: list[DataFrame]) -> DataFrame:

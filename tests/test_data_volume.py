@@ -7,7 +7,7 @@ from acctlens.features.accounts import account_features
 from acctlens.features.aggregation import spells_out_partners
 from acctlens.features.store import IncrementalFeatures
 from acctlens.graph.neighbourhoods import alert_lookalikes, counterparty_profiles
-from acctlens.graph.reach import trace_funds
+from acctlens.graph.reach import hops_to_alert, trace_funds
 from acctlens.schemas import NUMERIC_FEATURES
 from acctlens.sources.batches import BatchTable
 from tests.helpers import assert_rows, bytes_moved, rates_of, transfer, transfers_of
@@ -112,3 +112,8 @@ def test_profiles_are_averaged_without_ids_on_the_edges(spark, transfers, descri
 def test_funds_are_traced_without_ids_on_the_edges(spark, transfers):
     moved = _ids_per_transfer(spark, lambda: trace_funds(*_with_alerts(transfers)).collect())
     assert sum(moved) < 2
+
+
+def test_hops_are_counted_without_ids_on_the_edges(spark, transfers):
+    moved = _ids_per_transfer(spark, lambda: hops_to_alert(*_with_alerts(transfers)).collect())
+    assert sum(moved) < 2
