@@ -11,6 +11,7 @@ from acctlens.functions.clock import moment_of
 from acctlens.functions.expressions import exprs
 from acctlens.operators.currency import convert_currency
 from acctlens.operators.ledger import amount_where, enrich, to_legs
+from acctlens.plans.skew import Salting
 from acctlens.sources.batches import KeyedTable
 from acctlens.streaming.runner import StreamJob, once_per_batch
 
@@ -92,7 +93,7 @@ class ActivityBursts(StreamJob):
 
     Runs of every length are stored, since a late row may extend one or join two. Spark's session
     window would hold them all in executor state and send every leg of a hub to one task. Here a
-    batch is first reduced to slots of one gap's length, of which a day has only a few dozen.
+    hub's legs are first reduced to slots of one gap's length, of which a day has only a few dozen.
     """
 
     def __init__(
@@ -117,20 +118,35 @@ class ActivityBursts(StreamJob):
         legs = to_legs(timed.where("moment IS NOT NULL")).select("acct", "moment", "amt_twd")
         return {"runs": once_per_batch(legs, self.runs.has, self._merge)}
 
-    def _merge(self, number: int, legs: DataFrame) -> None:
-        pieces = (
-            legs.groupBy(*exprs("acct", f"floor(moment / {self.gap_seconds}) AS slot"))
+    def _pieces(self, legs: DataFrame) -> DataFrame:
+        """An ordinary account seldom has two legs in a slot, so each is a piece as it comes."""
+        salting = Salting.of(legs, ["acct"])
+        marked = salting.mark(legs, "is_hub")
+        single = marked.where("NOT is_hub").selectExpr(
+            "acct",
+            "moment AS start_second",
+            "moment AS end_second",
+            "1L AS leg_count",
+            "coalesce(amt_twd, 0D) AS amt_twd_sum",
+        )
+        if not salting.is_needed:
+            return single
+        slots = (
+            marked.where("is_hub")
+            .groupBy(*exprs("acct", f"floor(moment / {self.gap_seconds}) AS slot"))
             .agg(
                 *exprs(
                     "min(moment) AS start_second",
                     "max(moment) AS end_second",
                     "count(*) AS leg_count",
                     f"{amount_where()} AS amt_twd_sum",
-                    "true AS is_new",
                 )
             )
-            .drop("slot")
         )
+        return single.unionByName(slots.drop("slot"))
+
+    def _merge(self, number: int, legs: DataFrame) -> None:
+        pieces = self._pieces(legs).selectExpr("*", "true AS is_new")
         if self.runs.exists():
             # A run only grows, so the files of runs that ended before this batch can be skipped.
             earliest = legs.selectExpr("coalesce(min(moment), 0)").first()[0]
@@ -140,4 +156,5 @@ class ActivityBursts(StreamJob):
         self.runs.upsert(number, _join_runs(pieces, self.gap_seconds))
 
     def result(self) -> DataFrame:
-        return self.runs.read().where(f"leg_count >= {self.fewest_legs}").drop("absorbed")
+        # A run only grows, and an absorbed one has the count of the run that took it in.
+        return self.runs.read(where=f"leg_count >= {self.fewest_legs}").drop("absorbed")

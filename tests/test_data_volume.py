@@ -10,6 +10,8 @@ from acctlens.graph.neighbourhoods import alert_lookalikes, counterparty_profile
 from acctlens.graph.reach import hops_to_alert, trace_funds
 from acctlens.schemas import NUMERIC_FEATURES
 from acctlens.sources.batches import BatchTable
+from acctlens.streaming.monitoring import ActivityBursts
+from acctlens.streaming.runner import replay
 from tests.helpers import assert_rows, bytes_moved, rates_of, transfer, transfers_of
 
 _TRANSFERS, _ACCOUNTS, _ID_BYTES = 10_000, 1_000, 1_024
@@ -117,3 +119,9 @@ def test_funds_are_traced_without_ids_on_the_edges(spark, transfers):
 def test_hops_are_counted_without_ids_on_the_edges(spark, transfers):
     moved = _ids_per_transfer(spark, lambda: hops_to_alert(*_with_alerts(transfers)).collect())
     assert sum(moved) < 2
+
+
+def test_bursts_take_one_shuffle_of_the_legs(spark, transfers, tmp_path):
+    job = ActivityBursts(spark, str(tmp_path), rates_of(spark))
+    shuffled, _ = _ids_per_transfer(spark, lambda: replay(job, [transfers]).collect())
+    assert shuffled < 2.5
