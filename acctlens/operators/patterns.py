@@ -108,27 +108,53 @@ def _settle_after(halves: DataFrame, days: int, tolerance: float) -> DataFrame:
     return materialize(settled.withColumn("day", *exprs(f"day + nvl2(sent_twd, 0, {days})")))
 
 
+def _day_bits(first: int, last: int) -> str:
+    """A bit for each day from ``day + first`` to ``day + last``. Days 64 apart share theirs."""
+    offsets = sorted({offset % 64 for offset in range(first, last + 1)})
+    return f"({' | '.join(f'shiftleft(1L, int(pmod(day + {n}, 64)))' for n in offsets)})"
+
+
+def _with_days_back(paid: DataFrame, span: int) -> DataFrame:
+    """The payments of pairs that paid both ways within ``span``, with the ``days_back`` as bits.
+
+    Pairs go by a hash. Pairs or days that are taken for each other only let more payments through.
+    """
+    hashed = paid.selectExpr("*", "xxhash64(low, high) AS pair")
+    calendars = hashed.groupBy("pair").agg(
+        *exprs(
+            f"bit_or(IF(ascends, {_day_bits(0, 0)}, 0)) AS up",
+            f"bit_or(IF(ascends, 0, {_day_bits(0, 0)})) AS down",
+            f"bit_or(IF(ascends, {_day_bits(-span, span)}, 0)) AS around_up",
+        )
+    )
+    mutual = calendars.where("(around_up & down) != 0").drop("around_up")
+    joined = lookup_join(hashed, mutual, ["pair"], costly=True)
+    return joined.selectExpr(*paid.columns, "IF(ascends, down, up) AS days_back")
+
+
 def round_trips(transfers: DataFrame, span: int = 3, tolerance: float = 0.1) -> DataFrame:
     """The payments that came back from their receiver, give or take the share ``tolerance``.
 
     A return comes later on the same day, or on one of the ``span`` following days, and sooner days
     are matched first. A transfer comes back once at most, and settles one other at most. One
     without a valid time counts as made at noon. Payments are never joined with each other: those
-    of a pair and day are matched in one sorted sweep, so a busy pair spreads over its days.
+    of a pair and day are matched in one sorted sweep, so a busy pair spreads over its days. Only
+    payments with one the other way within reach take part.
     """
     ship_package(transfers.sparkSession)
     moment = f"coalesce({moment_of('day', 'txn_time')}, {moment_of('day', _NOON)}) AS moment"
     paid = _payments(transfers.where("to_acct IS NOT NULL")).selectExpr(
         *UNORDERED_PAIR, "from_acct < to_acct AS ascends", "day", moment, "amt_twd"
     )
-    pairs = paid.groupBy("low", "high").agg(*exprs("min(ascends) != max(ascends) AS both_ways"))
-    mutual = pairs.where("both_ways").drop("both_ways")
-    halves = lookup_join(paid, mutual, ["low", "high"], "left_semi", costly=True).selectExpr(
+    halves = _with_days_back(paid, span).selectExpr(
         """stack(2,
             IF(ascends, low, high), IF(ascends, high, low), day, moment, amt_twd, NULL, NULL,
             IF(ascends, high, low), IF(ascends, low, high), day, NULL, NULL, moment, amt_twd
-        ) AS (from_acct, to_acct, day, sent_second, sent_twd, returned_second, returned_twd)"""
+        ) AS (from_acct, to_acct, day, sent_second, sent_twd, returned_second, returned_twd)""",
+        "days_back",
     )
+    reach = f"nvl2(sent_twd, {_day_bits(0, span)}, {_day_bits(-span, 0)})"
+    halves = halves.where(f"(days_back & {reach}) != 0").drop("days_back")
     trips, is_whole = [], "sent_twd IS NOT NULL AND returned_twd IS NOT NULL"
     for days in range(span + 1):
         settled = _settle_after(halves, days, tolerance)

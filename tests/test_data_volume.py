@@ -8,6 +8,7 @@ from acctlens.features.aggregation import spells_out_partners
 from acctlens.features.store import IncrementalFeatures
 from acctlens.graph.neighbourhoods import alert_lookalikes, counterparty_profiles
 from acctlens.graph.reach import hops_to_alert, trace_funds
+from acctlens.operators.patterns import round_trips
 from acctlens.schemas import NUMERIC_FEATURES
 from acctlens.sources.batches import BatchTable
 from acctlens.streaming.monitoring import ActivityBursts
@@ -125,3 +126,16 @@ def test_bursts_take_one_shuffle_of_the_legs(spark, transfers, tmp_path):
     job = ActivityBursts(spark, str(tmp_path), rates_of(spark))
     shuffled, _ = _ids_per_transfer(spark, lambda: replay(job, [transfers]).collect())
     assert shuffled < 2.5
+
+
+def test_payments_that_nothing_answers_are_not_shuffled(spark, transfers):
+    paid = transfers.selectExpr("*", "txn_amt AS amt_twd")
+    assert sum(_ids_per_transfer(spark, lambda: round_trips(paid).collect())) < 0.5
+
+
+@pytest.mark.parametrize(("span", "senders"), [(3, "ae"), (1, "e")])
+def test_round_trips_tell_apart_days_that_share_a_bit(spark, span, senders):
+    days = {"ab": 63, "ba": 66, "cd": 1, "dc": 66, "ef": -1, "fe": 0}
+    rows = transfers_of(spark, [transfer(*ends, txn_date=day) for ends, day in days.items()])
+    found = round_trips(rows.selectExpr("*", "txn_amt AS amt_twd"), span)
+    assert_rows(found.select("from_acct"), senders)
