@@ -65,6 +65,13 @@ def test_features_take_one_scan_and_one_shuffle_of_the_legs(plan):
     assert "Expand" not in text and "Window" not in text
 
 
+def test_the_flags_of_a_leg_are_shuffled_as_one_column(plan):
+    text = plan("feature_profile_mismatch")
+    assert _shuffles_with("partner", text) == 2
+    flags = ("is_in", "is_out", "self_flag", "currency_type", "txn_hour")
+    assert not any(_shuffles_with(name, text) for name in flags)
+
+
 @pytest.mark.parametrize(
     "name",
     ["enrich_transfers", "route_transactions", "cohort_transactions", "exclude_transactions"],
