@@ -58,7 +58,8 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
 def _best_offers(total_weight: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up each node's offers by community, and keep the greatest ``(gain, is_own, community)``.
 
-    A node comes with one row of no weight, which has its ``strength`` and its own community.
+    A node comes with a row of no weight, which has its ``strength`` and its own community. A hub
+    has a copy of that row for each of its salts that the task holds.
     """
     if not (gathered := _gathered(batches)):
         return
@@ -70,7 +71,7 @@ def _best_offers(total_weight: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         for name in ("community", "volume", "weight", "strength", "is_drawn")
     )
     own = np.flatnonzero(strength >= 0)
-    own = own[slot[own].argsort()]
+    own = own[np.unique(slot[own], return_index=True)[1]]
     strength, former = strength[own], community[own]
 
     pair = slot * len(communities.dictionary) + communities.indices.to_numpy()

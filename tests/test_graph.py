@@ -171,7 +171,7 @@ def test_the_offers_to_a_hub_are_summed_before_they_fill_a_task(monkeypatch):
     monkeypatch.setattr(communities, "_MOST_OFFERS_PER_TASK", 3)
     names = ("node", "strength", "community", "volume", "weight", "is_drawn")
     rows = [(1, 100, 1, 100, 0, True), *[(1, -1, 2, 60, 1, True)] * 60]
-    rows += [(1, -1, 3, 40, 1, True)] * 40
+    rows += [(1, -1, 3, 40, 1, True)] * 40 + rows[:1]
     batches = [pa.RecordBatch.from_pylist([dict(zip(names, row))]) for row in rows]
     assert len(communities._gathered(batches)[0]) <= 6
     [[choice]] = (batch.to_pylist() for batch in communities._best_offers(200, batches))
