@@ -17,11 +17,16 @@ _LEAST_SHARED = 2
 _SHARED_HUBS = "bigint(size(array_intersect(hubs, alerted_hubs)))"
 
 
-def counterparty_profiles(transfers: DataFrame, features: DataFrame) -> DataFrame:
+def counterparty_profiles(
+    transfers: DataFrame, features: DataFrame, complete: bool = False
+) -> DataFrame:
     """The mean numeric features of those who pay each account, and of those whom it pays.
 
     Edges hold short keys in place of ids. A task holds a partner or two of an ordinary account, so
     averaging before the shuffle would only widen the rows. A hub's partners are summed in parts.
+
+    ``complete`` features are those of every account, over these very transfers. They tell all ids
+    and all hubs, so the edges need not be searched for either.
     """
     ends = (f"{short_key(end)} AS {end}" for end in ("from_acct", "to_acct"))
     sides = materialize(directed_edges(transfers.selectExpr(*ends)).drop("weight")).selectExpr(
@@ -30,8 +35,10 @@ def counterparty_profiles(transfers: DataFrame, features: DataFrame) -> DataFram
     theirs = materialize(
         features.selectExpr("acct", f"{short_key('acct')} AS partner", *NUMERIC_FEATURES)
     )
+    known = Salting.of_counts(theirs, ["partner"], "unique_counterparty") if complete else None
     # Every edge is there both ways, so the same keys are hot at either end.
-    salting = Salting.of(sides, ["key"])
+    salting = known.on("key") if known else Salting.of(sides, ["key"])
+    ids = _ids_by_key(transfers, sides, theirs, complete)
     values = salting.on("partner").join(sides, theirs.drop("acct")).drop("partner")
     sums = {"partner_count": "count(*)"}
     for name in NUMERIC_FEATURES:
@@ -41,7 +48,7 @@ def counterparty_profiles(transfers: DataFrame, features: DataFrame) -> DataFram
         .repartition(*salting.join_keys)
         .groupBy(*salting.join_keys, "side")
         .agg(*exprs(*(f"{sql} AS {name}" for name, sql in sums.items())))
-        .join(salting.replicate(_ids_by_key(transfers, sides, theirs)), salting.join_keys)
+        .join(salting.replicate(ids), salting.join_keys)
     )
     if salting.is_needed:
         merged = exprs(*(f"sum({name}) AS {name}" for name in sums))
@@ -50,9 +57,13 @@ def counterparty_profiles(transfers: DataFrame, features: DataFrame) -> DataFram
     return totals.selectExpr("acct", "side", "partner_count", *means)
 
 
-def _ids_by_key(transfers: DataFrame, sides: DataFrame, theirs: DataFrame) -> DataFrame:
+def _ids_by_key(
+    transfers: DataFrame, sides: DataFrame, theirs: DataFrame, complete: bool
+) -> DataFrame:
     """Ids come from the features, unless these leave out an account."""
     described = theirs.selectExpr("acct", "partner AS key")
+    if complete:
+        return described
     is_whole = sides.select("key").distinct().join(described, "key", "left_anti").isEmpty()
     accounts = described.select("acct").distinct() if is_whole else active_accounts(transfers)
     return accounts.selectExpr("acct", f"{short_key('acct')} AS key")

@@ -73,4 +73,4 @@ def counterparty_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Average the features of those who pay each account, and of those whom it pays."""
     tables = Tables(spark, sf_dir)
     features = account_features(tables.transfers, tables.rates)
-    return neighbourhoods.counterparty_profiles(tables.transfers, features)
+    return neighbourhoods.counterparty_profiles(tables.transfers, features, complete=True)

@@ -82,6 +82,14 @@ def bytes_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
     return tuple(counter.getCount() - start for counter, start in zip(counters, before))
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action reads from files."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    before = metrics.METRIC_INPUT_RECORDS_READ().getCount()
+    action()
+    return metrics.METRIC_INPUT_RECORDS_READ().getCount() - before
+
+
 def run_ahead(request, names: Iterable[str], run: Callable[[str], object]) -> dict[str, Future]:
     """Run, side by side, the queries that the module's selected tests are named after.
 
