@@ -57,7 +57,7 @@ def upsert_account_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     store = IncrementalFeatures(spark, scratch_folder(spark, "features"), tables.rates)
     for number, delivered in enumerate(_DELIVERIES):
-        store.apply(number, tables.transfers.where(delivered))
+        store.apply(number, tables.transfers.where(delivered), costly=number > 0)
     return store.read()
 
 

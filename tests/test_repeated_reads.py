@@ -5,6 +5,7 @@ import pytest
 from acctlens import settings
 from acctlens.catalog import ready_made_queries
 from acctlens.features.accounts import account_features
+from acctlens.features.store import IncrementalFeatures
 from acctlens.graph.neighbourhoods import counterparty_profiles
 from acctlens.plans import skew
 from acctlens.sources.tables import Tables
@@ -47,3 +48,36 @@ def test_hot_keys_are_told_by_their_counts(spark):
     counts = spark.range(3).selectExpr("id", f"id * {limit // 2} AS size")
     marked = skew.Salting.of_counts(counts, ["id"], "size").mark(counts, "is_hot")
     assert_rows(marked.where("is_hot").select("id"), [(2,)])
+
+
+def test_later_deliveries_are_read_once(spark, sample_dir, monkeypatch):
+    transfers, read = Tables(spark, sample_dir).transfers, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Tables, "transfers", transfers.mapInArrow(counted, transfers.schema))
+    ready_made_queries()["upsert_account_features"](spark, sample_dir)
+    assert read.value == (2 + 3) * transfers.count(), "the first load twice, three deliveries once"
+
+
+def test_a_merge_with_a_hub_reads_the_history_once(spark, tmp_path):
+    accounts = 40_000
+    rows = [transfer(f"a{n}", None) for n in range(accounts)]
+    store = IncrementalFeatures(spark, str(tmp_path), rates_of(spark))
+    store.apply(0, transfers_of(spark, rows))
+    # The delivery touches most buckets, and has enough legs of one account to make it a hub.
+    late = transfers_of(spark, rows[: accounts // 3] + [transfer("hub", None)] * 60_000)
+    store._record(1, late)
+    assert rows_read(spark, lambda: store.apply(1, late)) < 3.5 * accounts
+    assert store.read().where("acct = 'hub'").first().txn_count == 60_000
+
+
+def test_costly_deliveries_of_odd_rows_or_none_are_merged(spark, as_if_huge, tmp_path):
+    store = IncrementalFeatures(spark, str(tmp_path), rates_of(spark))
+    for number, rows in enumerate([[], _ODD_ROWS, _ODD_ROWS[:9]]):
+        store.apply(number, transfers_of(spark, rows), costly=True)
+    everything = transfers_of(spark, _ODD_ROWS + _ODD_ROWS[:9])
+    assert_rows(store.read().drop("last_load_day"), account_features(everything, store.rates))
