feature_profile_mismatch: scan and shuffle the legs once for both profiles

Symptom: Each profile sampled, scanned and shuffled all transfers and summarised the hubs by itself, though their legs differ only in self-loops and missing channels.
Evidence: On 2 million transfers there were four full scans and two shuffles of the legs at 339 MB each.
Fix: account_features now takes several profiles. The legs are shuffled once, each profile applies its conventions after the shuffle in tasks of its own, and the hubs are summarised together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1382 -> 1226 s, shuffle 6.64 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 3.77 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 177 -> 286 MB; at 6 GB of input CPU 5952 -> 5466 s, shuffle 39.83 -> 22.75 GB, spill 0.00 -> 0.00 GB, read 36.29 -> 22.15 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 1401 -> 1342 s, shuffle 6.43 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 3.84 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 252 -> 470 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlens.features.aggregation import aggregate_features
-from acctlens.features.profiles import BATCH, ON_DEMAND, Profile
+from acctlens.features.profiles import BATCH, ON_DEMAND, Profile, Profiles
 from acctlens.operators.ledger import account_statement, enrich, to_legs
 from acctlens.plans.scratch import small_table
 from acctlens.plans.skew import AccountSet, Salting
@@ -15,12 +15,16 @@ def account_features(
     transfers: DataFrame,
     rates: DataFrame,
     cohort: DataFrame | None = None,
-    profile: Profile = BATCH,
+    profile: Profiles = BATCH,
 ) -> DataFrame:
-    """One row of features for every account with a transfer, or only for those of a cohort."""
+    """One row of features for every account with a transfer, or only for those of a cohort.
+
+    Given several profiles, an account has a row for each, and the transfers are read no more often.
+    """
+    loops_once = profile.loops_once if isinstance(profile, Profile) else True
     if cohort is None:
-        return aggregate_features(to_legs(enrich(transfers, rates), profile.loops_once), profile)
-    legs = AccountSet.of(cohort).own_rows(to_legs(transfers, profile.loops_once))
+        return aggregate_features(to_legs(enrich(transfers, rates), loops_once), profile)
+    legs = AccountSet.of(cohort).own_rows(to_legs(transfers, loops_once))
     return aggregate_features(enrich(legs, rates), profile, costly=True)
 
 

@@ -11,13 +11,14 @@ The features are arithmetic on the summary. Parts can be stored, and merged with
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from acctlens.features.profiles import Profile
-from acctlens.functions.expressions import exprs, once
+from acctlens.features.profiles import Profile, Profiles
+from acctlens.functions.expressions import exprs, literal, once
 from acctlens.functions.ids import short_key
 from acctlens.operators.amounts import is_large, large_threshold, tally_thresholds
 from acctlens.operators.ledger import amount_where
@@ -90,7 +91,7 @@ _NO_CHANNEL = "'UNK'"
 
 def gather_parts(
     legs: DataFrame,
-    profile: Profile,
+    profile: Profiles,
     keys: Sequence[str] = ("acct",),
     latest: Mapping[str, str] | None = None,
     costly: bool = False,
@@ -103,9 +104,13 @@ def gather_parts(
     are read for a sample of their ids and then shuffled once, hubs and others together. Legs that
     are more ``costly`` to make than to store are made only once. They are ``dealt_by`` one of the
     keys, which all legs of an account must share. Partners are only counted, so they go by key.
+
+    Several profiles share the sample and the shuffle. For them, a self-loop must come as one leg.
     """
     latest = latest or {}
-    legs = _with_channel_of(legs.select(*keys, *_LEG_COLUMNS, *latest.values()), profile)
+    legs = legs.select(*keys, *_LEG_COLUMNS, *latest.values())
+    if isinstance(profile, Profile):
+        legs = _with_channel_of(legs, profile)
     legs = legs.withColumn("partner", F.expr(short_key("partner")))
     legs, size = materialize_measured(legs, "count(*)") if costly else (legs, None)
     salting = Salting.of(legs, ["acct"], at_most=size)
@@ -114,9 +119,31 @@ def gather_parts(
     packed = legs.withColumn("packed", F.expr(_PACKED)).drop(*_UNPACKED)
     dealt = salting.spread(packed).repartition(*salting.on(dealt_by).join_keys)
     unpacked = dealt.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _UNPACKED.items()))
+    if isinstance(profile, Profile):
+        return _parts_of(unpacked, salting, keys, latest), salting.is_needed
+    # Each profile reads the shuffle in tasks of its own, so a task holds no more legs than for one.
+    views = {name: _as_seen_by(unpacked, one) for name, one in profile.items()}
+    parts = (
+        _parts_of(view, salting, keys, latest).withColumn("profile", F.lit(name))
+        for name, view in views.items()
+    )
+    return reduce(DataFrame.unionByName, parts), salting.is_needed
+
+
+def _as_seen_by(legs: DataFrame, profile: Profile) -> DataFrame:
+    """Apply a profile to legs that have their channels as given, and each self-loop once."""
+    if not profile.loops_once:
+        sides = F.expr("explode(IF(is_in AND is_out, array(true, false), array(is_out)))")
+        legs = legs.withColumn("is_out", sides).withColumn("is_in", F.expr("NOT is_out"))
+    return _with_channel_of(legs, profile)
+
+
+def _parts_of(
+    dealt: DataFrame, salting: Salting, keys: Sequence[str], latest: Mapping[str, str]
+) -> DataFrame:
     number = f"IF(is_hub, {_PART_NUMBER}, 0)" if salting.is_needed else "0"
     parts = (
-        _per_group(salting.mark(unpacked, "is_hub"), keys)
+        _per_group(salting.mark(dealt, "is_hub"), keys)
         .withColumn("number", F.expr(number))
         .groupBy(*dict.fromkeys([*keys, *salting.join_keys]), "is_hub", "number")
         .agg(
@@ -125,7 +152,7 @@ def gather_parts(
             F.expr(f"collect_list({_LEG}) AS entries"),
         )
     )
-    return parts.drop(SALT, "number"), salting.is_needed
+    return parts.drop(SALT, "number")
 
 
 def spells_out_partners(parts: DataFrame) -> bool:
@@ -174,12 +201,15 @@ def condense_hubs(parts: DataFrame, latest: Iterable[str] = ()) -> DataFrame:
 def features_of_parts(
     parts: DataFrame,
     has_hubs: bool,
-    profile: Profile,
+    profile: Profiles,
     keys: Sequence[str] = ("acct",),
     latest: Iterable[str] = (),
 ) -> DataFrame:
     """The features of each group. Only those marked ``is_hub`` may have several parts."""
-    formulas = _formulas(profile)
+    if isinstance(profile, Profile):
+        formulas = _formulas(profile)
+    else:
+        formulas, keys = _formulas_by_profile(profile), [*keys, "profile"]
     columns = [*keys, *(f"{formulas.get(name, name)} AS {name}" for name in FEATURES), *latest]
     if not has_hubs:
         return _summarize_ordinary(parts).selectExpr(*columns)
@@ -195,7 +225,7 @@ def features_of_parts(
 
 
 def aggregate_features(
-    legs: DataFrame, profile: Profile, keys: Sequence[str] = ("acct",), costly: bool = False
+    legs: DataFrame, profile: Profiles, keys: Sequence[str] = ("acct",), costly: bool = False
 ) -> DataFrame:
     """The features of each group of enriched legs, by way of ``gather_parts``."""
     return features_of_parts(*gather_parts(legs, profile, keys, costly=costly), profile, keys)
@@ -318,6 +348,17 @@ def _formulas(profile: Profile) -> dict[str, str]:
     return formulas
 
 
+def _formulas_by_profile(profiles: Mapping[str, Profile]) -> dict[str, str]:
+    """Formulas that follow the column ``profile`` wherever the profiles disagree."""
+    own = {name: _formulas(profile) for name, profile in profiles.items()}
+    formulas = {}
+    for feature, first in next(iter(own.values())).items():
+        cases = " ".join(f"WHEN {literal(name)} THEN {own[name][feature]}" for name in own)
+        agreed = all(own[name][feature] == first for name in own)
+        formulas[feature] = first if agreed else f"CASE profile {cases} END"
+    return formulas
+
+
 def trailing_sum(field: str, zero: str, days: int) -> str:
     """Add up a field of the ``calendar`` entries from ``days`` before ``last_day`` on."""
     counted = f"entry.day >= last_day - {days} AND entry.{field} IS NOT NULL"

@@ -1,5 +1,6 @@
 """The two established sets of conventions for the corner cases of the features."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 
@@ -19,6 +20,9 @@ class Profile:
     missing_channel: str | None
 
 
+# One profile, or several by name. With several, each row names its own in the column ``profile``.
+Profiles = Profile | Mapping[str, Profile]
+
 # For building whole feature tables, and so for training.
 BATCH = Profile(
     loops_once=False,

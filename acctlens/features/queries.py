@@ -79,10 +79,9 @@ def apply_feature_specs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_profile_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the accounts that look different to training and to on-demand scoring."""
     tables = Tables(spark, sf_dir)
+    features = accounts.account_features(tables.transfers, tables.rates, profile=PROFILES)
     batch, on_demand = run_together(
-        spark,
-        lambda profile: accounts.account_features(tables.transfers, tables.rates, profile=profile),
-        PROFILES.values(),
+        spark, lambda name: features.where(features.profile == name), PROFILES
     )
     return diagnostics.feature_mismatches(batch, on_demand)
 

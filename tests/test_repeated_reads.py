@@ -5,6 +5,7 @@ import pytest
 from acctlens import settings
 from acctlens.catalog import ready_made_queries
 from acctlens.features.accounts import account_features
+from acctlens.features.profiles import PROFILES
 from acctlens.features.store import IncrementalFeatures
 from acctlens.graph.neighbourhoods import counterparty_profiles
 from acctlens.plans import skew
@@ -81,3 +82,18 @@ def test_costly_deliveries_of_odd_rows_or_none_are_merged(spark, as_if_huge, tmp
         store.apply(number, transfers_of(spark, rows), costly=True)
     everything = transfers_of(spark, _ODD_ROWS + _ODD_ROWS[:9])
     assert_rows(store.read().drop("last_load_day"), account_features(everything, store.rates))
+
+
+def test_both_profiles_share_one_sample_and_one_scan(spark, sample_dir):
+    assert _reads_per_transfer(spark, "feature_profile_mismatch", sample_dir) < 2.1
+
+
+@pytest.mark.parametrize("heavy_key_rows", ["30", "100000"])
+def test_profiles_together_equal_each_alone(spark, as_if_huge, heavy_key_rows):
+    inputs = transfers_of(spark, _ODD_ROWS), rates_of(spark)
+    spark.conf.set(settings.HEAVY_KEY_ROWS, heavy_key_rows)
+    together = account_features(*inputs, profile=PROFILES).collect()
+    spark.conf.set(settings.HEAVY_KEY_ROWS, "100000")
+    for name, profile in PROFILES.items():
+        own = [(row.acct, *row[2:]) for row in together if row.profile == name]
+        assert_rows(own, account_features(*inputs, profile=profile))
